@@ -1,122 +1,107 @@
 """Toppings: what is added and left out, how orders read, and how much of each is used.
 
 A list's codes are matched to the toppings as text. Unknown codes give nothing, and a topping counts
-once per list.
+once per list. Most lines are one of a few variants of a pizza, so lists are split and labels are built
+once per variant rather than once per line.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.domains.delivery.menu import pizzas, toppings
+from tallymill.domains.delivery.menu import pizza_names, pizzas, toppings
 from tallymill.domains.delivery.orders import delivered_orders
-from tallymill.functions.text import join_or_null, list_codes
+from tallymill.functions.text import join_in_order, list_codes
 from tallymill.operators.broadcast import broadcast_if_small
-from tallymill.operators.lists import apply_modifiers, resolve_codes
-from tallymill.operators.skew import find_hot_keys, salted_join
+from tallymill.operators.lists import apply_modifiers
+from tallymill.operators.skew import measured_join, salted_join
+
+LISTS = ("exclusions", "extras")
+VARIANT = ("pizza_id", *LISTS)
 
 
 def top_modifiers(lines: DataFrame, lookups: DataFrame) -> DataFrame:
     """Toppings ranked by the pizzas that add them, and by the pizzas that exclude them."""
-    counts = _modifier_codes(lines).groupBy("modifier", "code").agg(F.count("*").alias("pizzas"))
+    counts = _modifier_codes(lines, []).groupBy("modifier", "code").agg(F.count("*").alias("pizzas"))
     place = F.row_number().over(Window.partitionBy("modifier").orderBy(F.desc("pizzas"), "topping_id"))
     return _named(counts, lookups).select("modifier", "topping_id", "topping_name", "pizzas", place.alias("place"))
 
 
 def item_labels(lines: DataFrame, lookups: DataFrame) -> DataFrame:
     """A label such as 'Name - Exclude a, b - Extra c' for each line, and one merged over its order's like pizzas."""
-    keys = ["order_id", "pizza_id"]
-    known = _with_pizza(lines.dropna(subset="order_id"), lookups)
-    codes = {"exclusion": list_codes("exclusions"), "extra": list_codes("extras")}
-    own = resolve_codes(known, codes, _dictionary(lookups)).select(
-        *keys, "pizza_name", F.concat("pizza_name", _changes_text()).alias("line_label")
-    )
-
-    gathered = [F.sort_array(F.collect_set(F.when(F.col("modifier") == name, _entry()))).alias(name) for name in codes]
-    merged = _named(_modifier_codes(lines), lookups).groupBy(*keys).agg(*gathered)
-    changes = merged.select(*keys, _changes_text().alias("changes"))
-    return salted_join(own, changes, keys, "left", find_hot_keys(lines, "order_id")).select(
-        *keys, "line_label", F.concat_ws("", "pizza_name", "changes").alias("merged_label")
+    alike = ["order_id", "pizza_id"]
+    ordered = lines.dropna(subset=alike).select(*alike, *LISTS)
+    merged = _changes_text(ordered, alike, lookups, "merged")
+    own = _changes_text(ordered.select(*LISTS).distinct(), LISTS, lookups, "own")
+    described = measured_join(salted_join(ordered, merged, alike, "left"), own, LISTS, "left")
+    return described.join(broadcast_if_small(pizza_names(lookups)), "pizza_id").select(
+        *alike,
+        F.concat_ws("", "pizza_name", "own").alias("line_label"),
+        F.concat_ws("", "pizza_name", "merged").alias("merged_label"),
     )
 
 
 def ingredient_labels(lines: DataFrame, lookups: DataFrame) -> DataFrame:
     """Each line's final ingredients with '2x' before a double portion, in topping order and in name order."""
-    once, twice = _portions()
-    resolved = resolve_codes(_with_pizza(lines, lookups), {"once": once, "twice": twice}, _dictionary(lookups))
-
-    def shown(found: str, prefix: str) -> Column:
-        return F.transform(found, lambda entry: entry.withField("text", F.concat(F.lit(prefix), entry["topping_name"])))
-
-    def label(ordered: Column) -> Column:
-        return F.when(F.size("parts") > 0, F.concat("pizza_name", F.lit(": "), F.array_join(ordered["text"], ", ")))
-
-    by_name = F.transform("parts", lambda part: F.struct(part["sort_name"], part["topping_id"], part["text"].alias("text")))
-    return resolved.withColumn("parts", F.concat(shown("once", ""), shown("twice", "2x"))).select(
+    used = _ingredients(lines.select(*VARIANT).distinct(), lookups).where(F.col("portions") > 0)
+    shown = F.concat(F.when(F.col("portions") == 2, "2x").otherwise(""), "topping_name")
+    texts = used.groupBy(*VARIANT).agg(
+        join_in_order(shown, ["topping_id"]).alias("by_id"),
+        join_in_order(shown, [F.lower("topping_name"), "topping_id"]).alias("by_name"),
+    )
+    described = measured_join(lines.select("order_id", *VARIANT), texts, VARIANT, "left")
+    return described.join(broadcast_if_small(pizza_names(lookups)), "pizza_id").select(
         "order_id",
         "pizza_id",
-        label(F.sort_array("parts")).alias("label_by_id"),
-        label(F.sort_array(by_name)).alias("label_by_name"),
+        F.concat("pizza_name", F.lit(": "), "by_id").alias("label_by_id"),
+        F.concat("pizza_name", F.lit(": "), "by_name").alias("label_by_name"),
     )
 
 
 def ingredient_usage(lines: DataFrame, runs: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The portions of each topping that went into delivered pizzas. Each distinct pizza is worked out once."""
-    variant = ["pizza_id", "exclusions", "extras"]
-    ordered = lines.dropna(subset="order_id").select("order_id", *variant)
+    """The portions of each topping that went into delivered pizzas."""
+    ordered = lines.dropna(subset="order_id").select("order_id", *VARIANT)
     delivered = salted_join(ordered, delivered_orders(runs), ["order_id"], "left_semi")
-    variants = _with_pizza(delivered.groupBy(*variant).agg(F.count("*").alias("pizzas")), lookups)
-    once, twice = _portions()
-    used = variants.select(F.explode(F.concat(once, twice, twice)).alias("code"), "pizzas")
-    totals = used.groupBy("code").agg(F.sum("pizzas").alias("portions"))
-    return _named(totals, lookups).select("topping_id", "topping_name", "portions")
+    used = _ingredients(delivered.groupBy(*VARIANT).agg(F.count("*").alias("pizzas")), lookups)
+    return (
+        used.where(F.col("portions") > 0)
+        .groupBy("topping_id", "topping_name")
+        .agg(F.sum(F.col("portions") * F.col("pizzas")).alias("portions"))
+    )
 
 
 def line_ingredient_set(numbered_lines: DataFrame, lookups: DataFrame) -> DataFrame:
     """The kitchen's pick list: one row per line and topping of its recipe or extras, with the portions to use."""
-    once, twice = _portions()
-    offered = F.array_union(list_codes("recipe"), list_codes("extras"))
-    rows = (
-        _with_pizza(numbered_lines, lookups)
-        .withColumns({"once": once, "twice": twice})
-        .withColumn("code", F.explode(offered))
-    )
-    code = F.col("code")
-    portions = F.when(F.array_contains("twice", code), 2).when(F.array_contains("once", code), 1).otherwise(0)
-    return _named(rows, lookups).select(
-        "order_id", "line_no", "pizza_id", "topping_id", "topping_name", portions.alias("portions")
-    )
+    picks = _ingredients(numbered_lines, lookups)
+    return picks.select("order_id", "line_no", "pizza_id", "topping_id", "topping_name", "portions")
 
 
-def _with_pizza(lines: DataFrame, lookups: DataFrame) -> DataFrame:
-    return lines.join(broadcast_if_small(pizzas(lookups)), "pizza_id")
+def _ingredients(lines: DataFrame, lookups: DataFrame) -> DataFrame:
+    """One row per line of a known pizza and topping of its recipe or extras, with the ``portions``."""
+    recipes = pizzas(lookups).select("pizza_id", list_codes("recipe").alias("recipe"))
+    known = lines.join(broadcast_if_small(recipes), "pizza_id")
+    parts = apply_modifiers(known, F.col("recipe"), list_codes("extras"), list_codes("exclusions"), "code")
+    return _named(parts, lookups)
 
 
 def _named(codes: DataFrame, lookups: DataFrame) -> DataFrame:
     return codes.join(broadcast_if_small(toppings(lookups)), "code")
 
 
-def _entry() -> Column:
-    return F.struct("topping_id", "topping_name", F.lower("topping_name").alias("sort_name"))
-
-
-def _dictionary(lookups: DataFrame) -> DataFrame:
-    return toppings(lookups).select("code", _entry().alias("entry"))
-
-
-def _portions() -> tuple[Column, Column]:
-    return apply_modifiers(list_codes("recipe"), list_codes("extras"), list_codes("exclusions"))
-
-
-def _modifier_codes(lines: DataFrame) -> DataFrame:
+def _modifier_codes(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per line, kind of ``modifier`` and distinct ``code`` in that list."""
     lists = [F.col("exclusions").alias("exclusion"), F.col("extras").alias("extra")]
-    by_kind = lines.unpivot(["order_id", "pizza_id"], lists, "modifier", "list")
+    by_kind = lines.unpivot(list(keep), lists, "modifier", "list")
     return by_kind.where(F.col("list") != "").withColumn("code", F.explode(list_codes("list")))
 
 
-def _changes_text() -> Column:
-    """The part of a label that follows the pizza's name. A section without toppings is left out."""
-    sections = {"exclusion": " - Exclude ", "extra": " - Extra "}
-    return F.concat_ws(
-        "", *[F.concat(F.lit(lead), join_or_null(F.col(name)["topping_name"])) for name, lead in sections.items()]
-    )
+def _changes_text(lines: DataFrame, keys: Sequence[str], lookups: DataFrame, name: str) -> DataFrame:
+    """Per group of lines with any change, what follows the pizza's name. An empty section is left out."""
+
+    def section(modifier: str, lead: str) -> Column:
+        titles = F.when(F.col("modifier") == modifier, F.col("topping_name"))
+        return F.concat(F.lit(lead), join_in_order(titles, ["topping_id"]))
+
+    text = F.concat_ws("", section("exclusion", " - Exclude "), section("extra", " - Extra "))
+    return _named(_modifier_codes(lines, keys), lookups).groupBy(*keys).agg(text.alias(name))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import or_zero
-from tallymill.functions.text import equals_any_case, join_or_null, list_codes, list_tokens
+from tallymill.functions.text import equals_any_case, join_in_order, list_codes, list_tokens
 from tallymill.sources.lookups import entries
 from tallymill.sources.store import TableStore
 
@@ -37,13 +36,11 @@ def pizza_recipes(lookups: DataFrame) -> DataFrame:
 
 def standard_ingredients(names: DataFrame, recipes: DataFrame, lookups: DataFrame) -> DataFrame:
     """Each pizza's toppings by name, in alphabetical order whatever their case."""
-    entry = F.struct(F.lower("topping_name"), "topping_id", "topping_name")
-    listed = recipes.join(toppings(lookups), "topping_id").groupBy("pizza_id").agg(F.collect_set(entry).alias("found"))
-    return names.join(listed, "pizza_id", "left").select(
-        "pizza_id",
-        "pizza_name",
-        or_zero(F.array_size("found")).alias("topping_count"),
-        join_or_null(F.sort_array("found")["topping_name"]).alias("ingredients"),
+    alphabetical = join_in_order(F.col("topping_name"), [F.lower("topping_name"), "topping_id"])
+    return (
+        names.join(recipes.join(toppings(lookups), "topping_id"), "pizza_id", "left")
+        .groupBy("pizza_id", "pizza_name")
+        .agg(F.count("topping_id").cast("int").alias("topping_count"), alphabetical.alias("ingredients"))
     )
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tallymill.domains.delivery.orders import order_summary
 from tallymill.functions.dates import MICROSECONDS_PER_MINUTE, elapsed_microseconds, elapsed_minutes
 from tallymill.functions.numbers import WIDE_INTEGER, hundredths, mean, or_zero, percent, quotient, ratio
-from tallymill.operators.skew import find_hot_keys, salted_join
+from tallymill.operators.columns import evaluate_once
+from tallymill.operators.skew import salted_join
 from tallymill.sources.scratch import materialize
 
 
 def run_speed(runs: DataFrame) -> DataFrame:
     """The speed of every delivered run that has a distance. Implausible speeds stay, to be looked into."""
-    measured = runs.where(F.col("cancellation").isNull() & F.col("distance").isNotNull())
+    measured = evaluate_once(runs.where(F.col("cancellation").isNull()), "distance").dropna(subset="distance")
     return measured.select("runner_id", "order_id", "distance", "duration", _speed().alias("speed_kmh"))
 
 
@@ -65,8 +66,7 @@ def runner_scorecard(lines: DataFrame, runs: DataFrame) -> DataFrame:
     assigned = runs.dropna(subset=["runner_id", "order_id"]).select(
         "order_id", "runner_id", "pickup_time", F.col("cancellation").isNull().alias("delivered")
     )
-    hot = find_hot_keys(assigned, "order_id")
-    timed = salted_join(assigned, order_summary(lines), ["order_id"], "left", hot).withColumn("wait", _wait())
+    timed = salted_join(assigned, order_summary(lines), ["order_id"], "left").withColumn("wait", _wait())
 
     pickup = ["order_id", "order_time", "pickup_time"]
     spread = F.col("wait").isNotNull() & (F.col("order_time") < F.col("last_line_time"))
@@ -108,10 +108,12 @@ def _waits_over_lines(pickups: DataFrame, lines: DataFrame) -> DataFrame:
     marks = pickups.withColumn("offset", elapsed_microseconds(F.col("order_time"), F.col("pickup_time")))
     marks = marks.withColumn("phase", F.pmod("offset", minute_length))
     grids = marks.groupBy("order_id").agg(F.min("order_time").alias("origin"), F.collect_set("phase").alias("phases"))
-    placed = salted_join(lines.select("order_id", "order_time").dropna(), grids, ["order_id"]).select(
-        "order_id",
-        F.explode("phases").alias("phase"),
-        elapsed_microseconds(F.col("origin"), F.col("order_time")).alias("offset"),
+    offset = elapsed_microseconds(F.col("origin"), F.col("order_time")).alias("offset")
+    placed = (
+        salted_join(lines.select("order_id", "order_time").dropna(), grids, ["order_id"])
+        .groupBy("order_id", "phases", offset)
+        .agg(F.count("*").alias("lines"))
+        .select("order_id", F.explode("phases").alias("phase"), "offset", "lines")
     )
 
     shifted = F.col("offset") - F.col("phase")
@@ -120,15 +122,16 @@ def _waits_over_lines(pickups: DataFrame, lines: DataFrame) -> DataFrame:
         placed.unionByName(marks.drop("order_time"), allowMissingColumns=True)
         .groupBy("order_id", "phase", quotient(shifted - inside, minute_length).alias("minute"))
         .agg(
-            F.count_if(F.col("pickup_time").isNull()).cast(WIDE_INTEGER).alias("lines"),
-            F.count_if(inside > 0).alias("lines_inside"),
+            F.sum("lines").cast(WIDE_INTEGER).alias("lines"),
+            F.sum(F.when(inside > 0, F.col("lines"))).alias("lines_inside"),
             F.max("pickup_time").alias("pickup_time"),
         )
     )
     grid = Window.partitionBy("order_id", "phase")
+    earlier = grid.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     differences = F.col("minute") * F.sum("lines").over(grid) - F.sum(F.col("lines") * F.col("minute")).over(grid)
-    inside_earlier = or_zero(F.sum("lines_inside").over(grid.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)))
-    return timeline.select("order_id", "pickup_time", (differences - inside_earlier).alias("minutes")).dropna()
+    minutes = differences - or_zero(F.sum("lines_inside").over(earlier))
+    return timeline.select("order_id", "pickup_time", minutes.alias("minutes")).dropna()
 
 
 def _with_orders(runs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import month_start
 from tallymill.functions.numbers import or_zero, percent
 from tallymill.operators import panel as panels
+from tallymill.operators.columns import evaluate_once
 from tallymill.operators.shares import cumulative_share
-from tallymill.operators.skew import salted_join
+from tallymill.operators.skew import find_hot_keys, salted_join
 
 MIN_MONTHS = 6
 
@@ -46,8 +47,10 @@ def detail(panel: DataFrame, interest_map: DataFrame) -> DataFrame:
     ``before_creation``. ``before_creation_month`` marks the cases that this does not explain.
     """
     figures = ["composition", "index_value", "ranking", "percentile_ranking"]
-    dated = panel.select("interest_id", F.col("month_year").alias("month_start"), *figures)
-    joined = salted_join(dated.dropna(subset=["interest_id", "month_start"]), described(interest_map), ["interest_id"])
+    monthly = panel.select("interest_id", F.col("month_year").alias("month_start"), *figures)
+    dated = evaluate_once(monthly, "month_start").dropna(subset="month_start")
+    hot = find_hot_keys(panel.dropna(subset="interest_id"), "interest_id")
+    joined = salted_join(dated.dropna(subset="interest_id"), described(interest_map), ["interest_id"], hot=hot)
     month, created = F.col("month_start"), F.col("created_at")
     return joined.withColumns(
         {

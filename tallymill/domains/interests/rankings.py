@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.domains.interests.quality import MIN_MONTHS, described
 from tallymill.functions.numbers import hundredths, mean, ratio, sample_deviation
 from tallymill.operators import panel as panels
+from tallymill.operators.columns import evaluate_once
 from tallymill.operators.ranking import top_overall, top_per_group, top_values
 from tallymill.operators.skew import find_hot_keys, repeat_rows, salted_join
 
@@ -109,4 +110,5 @@ def _well_covered(panel: DataFrame, min_months: int, *measures: Column) -> DataF
 def _average_compositions(panel: DataFrame) -> DataFrame:
     """Composition over index, which is the interest's share among all clients' customers, where it can be had."""
     average = ratio(hundredths(F.col("composition")), hundredths(F.col("index_value")))
-    return panel.select(F.col("month_year").alias("month_start"), "interest_id", average.alias("average_composition")).dropna()
+    scores = panel.select(F.col("month_year").alias("month_start"), "interest_id", average.alias("average_composition"))
+    return evaluate_once(scores, "month_start", "average_composition").dropna()

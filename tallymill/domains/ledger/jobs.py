@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.domains.ledger import accounts, nodes, storage
 from tallymill.sources.reading import read_source
+from tallymill.sources.scratch import materialize
 from tallymill.sources.store import TableStore
 
 REPORT_YEAR = 2020
@@ -66,7 +67,7 @@ def storage_by_node(
 
 def storage_forecast(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
     """Each region's expected storage demand in the coming months, with a range to plan capacity by."""
-    return storage.storage_forecast(_flows(spark, source_dir), _allocations(spark, source_dir), horizon)
+    return storage.storage_forecast(materialize(_flows(spark, source_dir)), _allocations(spark, source_dir), horizon)
 
 
 def _allocations(spark: SparkSession, source_dir: str) -> DataFrame:

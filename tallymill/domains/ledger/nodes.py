@@ -25,15 +25,23 @@ def node_report(allocations: DataFrame, lookups: DataFrame) -> DataFrame:
         F.count("node_id").alias("allocations"), F.sum(_days()).alias("days"), F.count(_days()).alias("closed")
     )
     per_customer = allocations.select("region_id", "customer_id").distinct()
-    reduced = per_node.unionByName(per_customer, allowMissingColumns=True)
-    figures = (
-        or_zero(F.sum("allocations")).alias("allocations"),
-        F.count_distinct("node_id").alias("nodes"),
-        F.count_distinct("customer_id").alias("customers"),
-        ratio(F.sum("days"), F.sum("closed"), 0).alias("mean_days"),
+    # A rollup of no rows has no total, so a blank row, which counts for nothing, keeps it there.
+    blank = allocations.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias("region_id"))
+    levels = (
+        per_node.unionByName(per_customer, allowMissingColumns=True)
+        .unionByName(blank, allowMissingColumns=True)
+        .rollup("region_id")
+        .agg(
+            or_zero(F.sum("allocations")).alias("allocations"),
+            F.count_distinct("node_id").alias("nodes"),
+            F.count_distinct("customer_id").alias("customers"),
+            ratio(F.sum("days"), F.sum("closed"), 0).alias("mean_days"),
+            (F.grouping("region_id") == 1).alias("is_total"),
+        )
     )
-    by_region = broadcast_if_small(_regions(lookups)).join(reduced.groupBy("region_id").agg(*figures), "region_id")
-    return by_region.unionByName(reduced.agg(*figures), allowMissingColumns=True)
+    named = levels.join(broadcast_if_small(_regions(lookups)), "region_id", "left")
+    reported = named.where(F.col("is_total") | F.col("region_name").isNotNull())
+    return reported.select("region_id", "region_name", "allocations", "nodes", "customers", "mean_days")
 
 
 def reallocation_quantiles(allocations: DataFrame, lookups: DataFrame, levels: Sequence[int] = (50, 80, 95)) -> DataFrame:

@@ -54,7 +54,7 @@ def weekly_signups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = read_source(spark, source_dir, "customer_orders")
-    return purchases.daily_sales(orders, read_source(spark, source_dir, "lookups"))
+    return purchases.menu_sales(orders, read_source(spark, source_dir, "lookups"))
 
 
 def _members(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Analyses of what customers and members buy.
 
-They start from ``daily_sales``. A customer has at most one row there per day and menu item, so no join
-or window that follows is skewed by a busy account.
+Each one aggregates the sales before it joins or ranks them. A customer then has at most one row per day
+and menu item, so a busy account skews nothing.
 """
 
 from datetime import date
@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import MONEY, or_zero, points
+from tallymill.functions.numbers import from_hundredths, hundredths, or_zero, points
 from tallymill.functions.text import equals_any_case
 from tallymill.operators.broadcast import broadcast_if_small
 from tallymill.operators.ranking import top_per_group
@@ -22,57 +22,51 @@ BONUS_MULTIPLIER = 2
 WELCOME_DAYS = 7
 
 
-def daily_sales(orders: DataFrame, lookups: DataFrame) -> DataFrame:
-    """``purchases`` per customer, day and menu item. A sale needs a customer, a time and a known item."""
+def menu_sales(orders: DataFrame, lookups: DataFrame) -> DataFrame:
+    """One row per sale: an order line with a customer, a time and a known item. Identical lines all count."""
     menu = entries(lookups, "Pizza", pizza_id="id", product_name="title", price="price")
-    return (
-        orders.dropna(subset=["customer_id", "order_time"])
-        .groupBy("customer_id", F.col("order_time").cast("date").alias("order_date"), "pizza_id")
-        .agg(F.count("*").alias("purchases"))
-        .join(broadcast_if_small(menu), "pizza_id")
-    )
+    dated = orders.select("customer_id", F.col("order_time").cast("date").alias("order_date"), "pizza_id").dropna()
+    return dated.join(broadcast_if_small(menu), "pizza_id")
 
 
 def customer_report(sales: DataFrame, members: DataFrame, bonus_item: str) -> DataFrame:
     """Each customer's purchases, spend, visit days and points, and a member's totals from before joining."""
     before_joining = (F.col("order_date") < F.col("join_date")).cast("int")
+    days = sales.groupBy("customer_id", "order_date").agg(
+        F.count("*").alias("purchases"),
+        F.sum(_cents()).alias("cents"),
+        F.sum(_points(equals_any_case("product_name", bonus_item))).alias("points"),
+    )
     return (
-        sales.join(members, "customer_id", "left")
-        .groupBy("customer_id", "order_date")
-        .agg(
-            F.sum("purchases").alias("purchases"),
-            F.sum(_cost()).alias("spend"),
-            F.sum(_points(equals_any_case("product_name", bonus_item))).alias("points"),
-            F.min("join_date").alias("join_date"),
-        )
+        days.join(members, "customer_id", "left")
         .groupBy("customer_id")
         .agg(
             F.sum("purchases").alias("purchases"),
-            F.sum("spend").cast(MONEY).alias("spend"),
+            from_hundredths(F.sum("cents")).alias("spend"),
             F.count("*").alias("visit_days"),
-            F.sum("points").cast(MONEY).alias("points"),
+            from_hundredths(F.sum("points")).alias("points"),
             F.min("join_date").alias("join_date"),
             F.sum(F.col("purchases") * before_joining).alias("purchases_before"),
-            F.sum(F.col("spend") * before_joining).cast(MONEY).alias("spend_before"),
+            from_hundredths(F.sum(F.col("cents") * before_joining)).alias("spend_before"),
         )
     )
 
 
 def first_items(sales: DataFrame) -> DataFrame:
     """The distinct items that each customer bought on their first day."""
-    first_day = top_per_group(sales, ["customer_id"], ["order_date"], ties="keep")
-    return first_day.select("customer_id", "pizza_id", "product_name", "order_date")
+    firsts = sales.groupBy("customer_id", "pizza_id", "product_name").agg(F.min("order_date").alias("order_date"))
+    return top_per_group(firsts, ["customer_id"], ["order_date"], ties="keep").drop("place")
 
 
 def favourite_items(sales: DataFrame) -> DataFrame:
     """Each customer's most purchased items, with all ties."""
-    totals = sales.groupBy("customer_id", "pizza_id", "product_name").agg(F.sum("purchases").alias("purchases"))
+    totals = sales.groupBy("customer_id", "pizza_id", "product_name").agg(F.count("*").alias("purchases"))
     return top_per_group(totals, ["customer_id"], [F.desc("purchases")], ties="dense").drop("place")
 
 
 def items_around_join(sales: DataFrame, members: DataFrame) -> DataFrame:
     """Every sale on a member's last day of buying before they joined, and on their first since."""
-    nearest = nearest_to_anchor(sales, members, "customer_id", "order_date", "join_date")
+    nearest = nearest_to_anchor(_counted(sales), members, "customer_id", "order_date", "join_date")
     columns = ["customer_id", "side", "join_date", "order_date", "pizza_id", "product_name"]
     return repeat_rows(nearest.select(*columns, "purchases"), "purchases").select(columns)
 
@@ -80,9 +74,16 @@ def items_around_join(sales: DataFrame, members: DataFrame) -> DataFrame:
 def promo_points(sales: DataFrame, members: DataFrame, bonus_item: str, cutoff: date) -> DataFrame:
     """Members' points through ``cutoff``, doubled for the bonus item or in the first week of membership."""
     welcome = F.datediff("order_date", "join_date").between(0, WELCOME_DAYS - 1)
-    earned = _points(equals_any_case("product_name", bonus_item), welcome)
-    counted = sales.where(F.col("order_date") <= cutoff).join(members, "customer_id")
-    return counted.groupBy("customer_id").agg(F.sum(earned).cast(MONEY).alias("points"))
+    days = (
+        sales.where(F.col("order_date") <= cutoff)
+        .groupBy("customer_id", "order_date")
+        .agg(
+            F.sum(_points(equals_any_case("product_name", bonus_item))).alias("usual"),
+            F.sum(_points(F.lit(True))).alias("doubled"),
+        )
+    )
+    earned = F.when(welcome, F.col("doubled")).otherwise(F.col("usual"))
+    return days.join(members, "customer_id").groupBy("customer_id").agg(from_hundredths(F.sum(earned)).alias("points"))
 
 
 def member_ranking(sales: DataFrame, members: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def member_ranking(sales: DataFrame, members: DataFrame) -> DataFrame:
     flag = F.when(F.col("order_date") >= F.col("join_date"), "Y").otherwise("N")
     day_rank = F.dense_rank().over(Window.partitionBy("customer_id", "member_flag").orderBy("order_date"))
     ranked = (
-        sales.join(members, "customer_id", "left")
+        _counted(sales)
+        .join(members, "customer_id", "left")
         .withColumn("member_flag", flag)
         .withColumn("ranking", F.when(F.col("member_flag") == "Y", day_rank))
     )
@@ -98,9 +100,15 @@ def member_ranking(sales: DataFrame, members: DataFrame) -> DataFrame:
     return repeat_rows(ranked.select(*columns, "purchases"), "purchases").select(columns)
 
 
-def _cost() -> Column:
-    return or_zero("price") * F.col("purchases")
+def _counted(sales: DataFrame) -> DataFrame:
+    """Identical sales as one row with their number of ``purchases``."""
+    return sales.groupBy(*sales.columns).agg(F.count("*").alias("purchases"))
+
+
+def _cents() -> Column:
+    return or_zero(hundredths(F.col("price")))
 
 
-def _points(*doubled_when: Column) -> Column:
-    return points(_cost(), POINTS_PER_UNIT, [(condition, BONUS_MULTIPLIER) for condition in doubled_when])
+def _points(doubled: Column) -> Column:
+    """A sale's points, in hundredths."""
+    return points(_cents(), POINTS_PER_UNIT, [(doubled, BONUS_MULTIPLIER)])

@@ -17,8 +17,9 @@ def product_details(spark: SparkSession, source_dir: str, output_dir: str | None
 
 def sales_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store units, revenue, discount and revenue share for each product, segment and category, and in total."""
-    report = products.sales_report(_product_sales(spark, source_dir), _products(spark, source_dir))
-    return TableStore(spark, output_dir).replace("retail_sales_report", report)
+    store = TableStore(spark, output_dir)
+    sales = store.replace("retail_product_sales", _product_sales(spark, source_dir))
+    return store.replace("retail_sales_report", products.sales_report(sales, _products(spark, source_dir)))
 
 
 def best_sellers(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.domains.retail.products import line_discount, line_revenue
-from tallymill.functions.numbers import MONEY, mean, or_zero, percent
+from tallymill.functions.numbers import from_hundredths, hundredths, mean, or_zero, percent, ratio
 from tallymill.operators.quantiles import quantiles
 
 # A sketch of this accuracy misses a rank by at most 0.01% of the receipts.
@@ -15,29 +14,30 @@ SKETCH_ACCURACY = 10_000
 
 def transaction_stats(lines: DataFrame) -> DataFrame:
     """Per shopper group: receipts, their share of all, and their mean products, revenue and discount."""
+    cents = _line_cents()
     per_product = (
         lines.dropna(subset="txn_id")
         .groupBy("txn_id", "prod_id")
-        .agg(*_sums_by_group(revenue=or_zero(line_revenue()), discount=or_zero(line_discount())))
+        .agg(*_sums_by_group(cents=cents, percent_cents=cents * or_zero("discount")))
     )
     receipts = per_product.groupBy("txn_id").agg(
         *[
             F.struct(
-                F.count_if(F.col("prod_id").isNotNull() & F.col(f"{group}_revenue").isNotNull()).alias("products"),
-                F.sum(f"{group}_revenue").alias("revenue"),
-                F.round(F.sum(f"{group}_discount")).cast("bigint").alias("discount"),
+                F.count_if(F.col("prod_id").isNotNull() & F.col(f"{group}_cents").isNotNull()).alias("products"),
+                F.sum(f"{group}_cents").alias("cents"),
+                ratio(F.sum(f"{group}_percent_cents"), F.lit(100 * 100), 0).alias("discount"),
             ).alias(group)
             for group in _shopper_groups()
         ]
     )
     groups = (
         receipts.unpivot([], list(_shopper_groups()), "shopper_group", "receipt")
-        .where(F.col("receipt.revenue").isNotNull())
+        .where(F.col("receipt.cents").isNotNull())
         .groupBy("shopper_group")
         .agg(
             F.count("*").alias("receipts"),
             mean("receipt.products", 0).alias("mean_products"),
-            mean("receipt.revenue").alias("mean_revenue"),
+            ratio(F.sum("receipt.cents"), F.count("*") * 100).alias("mean_revenue"),
             mean("receipt.discount").alias("mean_discount"),
         )
     )
@@ -47,15 +47,15 @@ def transaction_stats(lines: DataFrame) -> DataFrame:
 
 def revenue_quartiles(lines: DataFrame) -> DataFrame:
     """One row: the number of receipts and the exact quartiles of their revenue."""
-    revenue = or_zero(F.sum(line_revenue())).cast(MONEY).alias("revenue")
+    revenue = from_hundredths(F.sum(_line_cents())).alias("revenue")
     receipts = lines.dropna(subset="txn_id").groupBy("txn_id").agg(revenue)
     return quantiles(receipts, "revenue", (25, 50, 75)).withColumnRenamed("total", "receipts")
 
 
 def revenue_quantiles_approx(lines: DataFrame, levels: Sequence[int] = (25, 50, 75, 80, 95)) -> DataFrame:
     """Sketched percentiles of revenue per receipt for each shopper group. Each is the value of a real receipt."""
-    receipts = lines.dropna(subset="txn_id").groupBy("txn_id").agg(*_sums_by_group(revenue=or_zero(line_revenue())))
-    values = [F.col(f"{group}_revenue").cast(MONEY).alias(group) for group in _shopper_groups()]
+    receipts = lines.dropna(subset="txn_id").groupBy("txn_id").agg(*_sums_by_group(cents=_line_cents()))
+    values = [from_hundredths(F.col(f"{group}_cents")).alias(group) for group in _shopper_groups()]
     estimates = F.percentile_approx("revenue", [level / 100 for level in levels], SKETCH_ACCURACY)
     groups = (
         receipts.unpivot([], values, "shopper_group", "revenue")
@@ -67,6 +67,11 @@ def revenue_quantiles_approx(lines: DataFrame, levels: Sequence[int] = (25, 50,
     return by_level.select("shopper_group", "percentile_level", "receipts", "approx_revenue")
 
 
+def _line_cents() -> Column:
+    """A line's revenue in whole cents, which take a third of the room of wide decimals in a shuffle."""
+    return or_zero(F.col("qty") * hundredths(F.col("price")))
+
+
 def _shopper_groups() -> dict[str, Column]:
     return {"all": F.lit(True), "member": F.col("is_member"), "non_member": ~F.col("is_member")}
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import parse_day_first
 from tallymill.functions.numbers import ratio
 from tallymill.functions.text import decode
+from tallymill.operators.columns import evaluate_once
 from tallymill.operators.periods import with_calendar
 from tallymill.sources.store import TableStore
 
@@ -21,11 +22,15 @@ DEMOGRAPHICS = {"C": "Couples", "F": "Families"}
 AGE_BANDS = {"1": "Young Adults", "2": "Middle Aged", "3": "Retirees", "4": "Retirees"}
 
 
+def with_real_dates(weekly_sales: DataFrame) -> DataFrame:
+    """Turn ``week_date`` from day-first text into a date, or into null where it is unreadable."""
+    return evaluate_once(weekly_sales.withColumn("week_date", parse_day_first(F.col("week_date"))), "week_date")
+
+
 def clean(weekly_sales: DataFrame) -> DataFrame:
-    """Real dates, calendar fields, decoded segments and sales per transaction. An unreadable date is null."""
+    """Real dates, calendar fields, decoded segments and sales per transaction."""
     segment = F.upper("segment")
-    dated = with_calendar(weekly_sales.withColumn("week_date", parse_day_first(F.col("week_date"))), "week_date")
-    return dated.select(
+    return with_calendar(with_real_dates(weekly_sales), "week_date").select(
         "week_date",
         "week_number",
         "month_number",

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.domains.weekly.cleaning import with_real_dates
 from tallymill.functions.dates import parse_day_first
 from tallymill.sources.store import TableStore
 
@@ -24,10 +25,8 @@ def load_delivery(store: TableStore, delivery: DataFrame, delivery_name: str) ->
     The history is partitioned by date. Each date in the delivery is replaced whole and no other date is
     read or written, so loading a delivery again, after a stop or by mistake, doubles nothing.
     """
-    day = parse_day_first(F.col("week_date"))
-    store.replace(undated_table(delivery_name), delivery.where(day.isNull()))
-    dated = delivery.withColumn("week_date", day).dropna(subset="week_date")
-    return store.replace_partitions(HISTORY_TABLE, dated, "week_date")
+    store.replace(undated_table(delivery_name), delivery.where(parse_day_first(F.col("week_date")).isNull()))
+    return store.replace_partitions(HISTORY_TABLE, with_real_dates(delivery).dropna(subset="week_date"), "week_date")
 
 
 def weekly_totals(history: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.domains.weekly.cleaning import DEMOGRAPHICS, UNKNOWN
 from tallymill.functions.dates import day_name
 from tallymill.functions.numbers import or_zero, ratio
-from tallymill.functions.text import decode, equals_any_case
+from tallymill.functions.text import decode, equals_any_case, join_in_order
 from tallymill.operators.periods import with_missing_values
 from tallymill.operators.shares import share_where
 
@@ -17,8 +17,9 @@ LAST_WEEK = 53
 def calendar_audit(sales: DataFrame) -> DataFrame:
     """For weeks 1 to 53, all years pooled: the records, whether there are none, and their weekdays."""
     days = sales.groupBy("week_number", F.dayofweek("week_date").alias("weekday")).agg(F.count("*").alias("records"))
-    names = F.transform(F.sort_array(F.collect_set("weekday")), day_name)
-    weeks = days.groupBy("week_number").agg(F.sum("records").alias("records"), F.array_join(names, ", ").alias("day_names"))
+    weeks = days.groupBy("week_number").agg(
+        F.sum("records").alias("records"), join_in_order(day_name(F.col("weekday")), ["weekday"]).alias("day_names")
+    )
     return with_missing_values(weeks, "week_number", 1, LAST_WEEK).select(
         "week_number", or_zero("records").alias("records"), "is_missing", "day_names"
     )

@@ -17,10 +17,14 @@ def or_zero(value: Column | str) -> Column:
 
 
 def hundredths(value: Column) -> Column:
-    """A two-place decimal as a whole number, which Spark divides far faster than a decimal."""
+    """A two-place decimal as a whole number, which Spark sums and divides far faster than a decimal."""
     return (value * 100).cast("bigint")
 
 
+def from_hundredths(units: Column) -> Column:
+    return (units * F.lit(Decimal("0.01"))).cast(MONEY)
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, truncated toward zero."""
     return F.call_function("div", dividend, F.lit(divisor))
@@ -69,7 +73,7 @@ def sample_deviation(value: Column) -> Column:
     total = F.sum(units).cast(WIDE_INTEGER)
     spread = count * F.sum((units * units).cast(WIDE_INTEGER)) - total * total
     variance = F.try_divide(spread.cast("double"), (count * (count - 1)).cast("double"))
-    return (F.round(F.sqrt(variance)).cast("bigint") * F.lit(Decimal("0.01"))).cast(MONEY)
+    return from_hundredths(F.round(F.sqrt(variance)).cast("bigint"))
 
 
 def points(amount: Column, rate: int, bonuses: Sequence[tuple[Column, int]]) -> Column:

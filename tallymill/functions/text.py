@@ -53,9 +53,13 @@ def list_codes(text: Column | str) -> Column:
     return F.array_distinct(F.array_remove(F.split(compact, ","), ""))
 
 
-def join_or_null(words: Column, separator: str = ", ") -> Column:
-    """Join an array of words; an empty array gives null rather than empty text."""
-    return F.when(F.size(words) > 0, F.array_join(words, separator))
+def join_in_order(word: Column, order: Sequence[Column | str]) -> Column:
+    """Aggregate: the group's non-null words joined by ', ' in the given order, or null if there are none.
+
+    Rows that agree in word and order count once, so the group is bounded by its vocabulary.
+    """
+    ordered = F.sort_array(F.collect_set(F.when(word.isNotNull(), F.struct(*order, word.alias("_word")))))
+    return F.when(F.size(ordered) > 0, F.array_join(ordered["_word"], ", "))
 
 
 def decode(code: Column, labels: Mapping[Any, Any], default: Any = None) -> Column:

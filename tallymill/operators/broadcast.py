@@ -11,15 +11,18 @@ MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_FILES = 256
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if the files that it is read from are measured to be small.
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files that ``rows`` is read from are small enough to send to every executor.
 
-    Otherwise, and for rows that come from no file, the join is left to Spark, which shuffles it.
-    ``rows`` must not be much larger than its files, which holds after filters, aggregations and
-    joins on a key.
+    This bounds ``rows`` as long as it is not much larger than its files, which holds after filters,
+    aggregations and joins on a key. Rows that come from no file are of unknown size, so not small.
     """
     files = rows.inputFiles()
     if not files or len(files) > MAX_BROADCAST_FILES:
-        return rows
-    size = sum(Location(rows.sparkSession, unquote(file)).size_in_bytes() for file in files)
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+        return False
+    return sum(Location(rows.sparkSession, unquote(file)).size_in_bytes() for file in files) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if it ``is_small``. Otherwise Spark shuffles the join."""
+    return F.broadcast(rows) if is_small(rows) else rows

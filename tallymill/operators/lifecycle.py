@@ -123,7 +123,7 @@ def monthly_holders(log: DataFrame, names: LogColumns, first_month: date, last_m
     holders = F.sum(F.col("gained") - F.col("lost")).over(Window.partitionBy(names.state).orderBy("moved_in"))
     filled = carry_forward(moves.withColumn("holders", holders), names.state, "moved_in", last_month, "month_start")
     moved = F.col("month_start") == F.col("moved_in")
-    return filled.where(F.col("month_start") >= first_month).select(
+    return filled.where((F.col("month_start") >= first_month) & (moved | (F.col("holders") > 0))).select(
         "month_start",
         names.state,
         "holders",

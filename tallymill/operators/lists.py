@@ -1,15 +1,10 @@
-"""Lists held inside a row: laying them out as rows, and translating their codes."""
+"""Lists held inside a row: laying them out as rows, and combining them."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import salted_join
-
-MAX_INLINED_ENTRIES = 200
-
 
 def explode_lists(rows: DataFrame, lists: Mapping[str, Column], position: str) -> DataFrame:
     """Lay arrays of text side by side, one row per position from 1, and at least one row per input row.
@@ -26,42 +21,16 @@ def explode_lists(rows: DataFrame, lists: Mapping[str, Column], position: str) -
     )
 
 
-def apply_modifiers(base: Column, extras: Column, exclusions: Column) -> tuple[Column, Column]:
-    """Change a bill of materials, and return the parts needed once and the parts needed twice.
-
-    A part in both the base and the extras is needed twice. An excluded part is not needed at all.
-    """
-    both = F.array_intersect(base, extras)
-    return F.array_except(F.concat(base, extras), F.concat(both, exclusions)), F.array_except(both, exclusions)
-
-
-def resolve_codes(rows: DataFrame, lists: Mapping[str, Column], dictionary: DataFrame) -> DataFrame:
-    """Add, for each named array of codes, the sorted array of the entries that the codes stand for.
+def apply_modifiers(rows: DataFrame, base: Column, extras: Column, exclusions: Column, part: str) -> DataFrame:
+    """Explode each row's bill of materials into one row per ``part`` of its base or extras, with its ``portions``.
 
-    ``dictionary`` has the columns ``code`` and ``entry`` (a struct). Unknown codes give nothing. A
-    short dictionary becomes a constant of the plan, which needs no shuffle; a longer one is joined.
+    The base and the extras each give one portion. An excluded part gets none, even if it is also an extra.
     """
-    array_type = f"array<{dictionary.schema['entry'].dataType.simpleString()}>"
-    head = dictionary.take(MAX_INLINED_ENTRIES + 1)
-    if len(head) <= MAX_INLINED_ENTRIES:
-        constant = _constant_map(head).cast(f"map<string,{array_type}>")
-        return rows.withColumns({name: _look_up(codes, constant) for name, codes in lists.items()})
-    rows = rows.withColumns({name: F.array_join(codes, ",") for name, codes in lists.items()})
-    for name in lists:
-        codes = rows.select(name).distinct().withColumn("code", F.explode(F.split(name, ",")))
-        resolved = codes.join(dictionary, "code").groupBy(name).agg(F.collect_set("entry").alias("_entries"))
-        found = F.coalesce(F.sort_array("_entries"), F.array().cast(array_type))
-        rows = salted_join(rows, resolved, [name], "left").withColumn(name, found).drop("_entries")
-    return rows
-
-
-def _constant_map(dictionary: Sequence[Row]) -> Column:
-    by_code = defaultdict(list)
-    for row in dictionary:
-        by_code[row["code"]].append(F.struct(*map(F.lit, row["entry"])))
-    return F.map_from_arrays(F.lit(list(by_code)), F.array(*[F.array(*found) for found in by_code.values()]))
-
-
-def _look_up(codes: Column, entries_by_code: Column) -> Column:
-    found = F.transform(codes, lambda code: F.try_element_at(entries_by_code, code))
-    return F.sort_array(F.flatten(F.array_compact(found)))
+    lists = {"_base": base, "_extras": extras, "_exclusions": exclusions}
+    in_base, in_extras, excluded = [F.array_contains(name, F.col(part)) for name in lists]
+    return (
+        rows.withColumns(lists)
+        .withColumn(part, F.explode(F.array_union("_base", "_extras")))
+        .withColumn("portions", F.when(excluded, 0).otherwise(in_base.cast("int") + in_extras.cast("int")))
+        .drop(*lists)
+    )

@@ -11,64 +11,80 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.broadcast import is_small
+from tallymill.sources.scratch import materialize
+
+JoinType = Literal["inner", "left", "left_semi"]
+
 HOT_KEY_ROWS = 1_000
 MAX_HOT_KEYS = 1_000
-SLICES_PER_HOT_KEY = 1_024
 MIN_COPIES_PER_CHUNK = 1_000
 
+# Pieces are hashed to partitions, and it takes several pieces per partition for that to come out even.
+PIECES_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of one column that are too frequent to be left to one task each. Null can be among them."""
+    """The keys that are too frequent to be left to one task each, known by their hashes.
+
+    A hash stands for a key of any type and any number of columns, null included. A rare key that shares
+    a hot key's hash is split too, which does no harm.
+    """
 
-    column: str
-    values: tuple
+    columns: tuple[str, ...]
+    hashes: tuple[int, ...]
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return bool(self.hashes)
 
     def condition(self) -> Column:
-        """Whether a row has a hot key. Never null."""
-        key = F.col(self.column)
-        named = [value for value in self.values if value is not None]
-        return F.when(key.isNull(), None in self.values).otherwise(key.isin(named))
+        return F.xxhash64(*self.columns).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Count the rows of each key, reading that column only, and return the most frequent keys.
+def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
+    """Count the rows of each key, reading the key columns only, and return the most frequent keys.
 
-    At most ``MAX_HOT_KEYS`` come back. Any other key holds under a thousandth of the rows, and is
-    processed in full on the ordinary path.
+    At most ``MAX_HOT_KEYS`` come back. Any other key is small or holds under a thousandth of the rows,
+    and is processed in full on the ordinary path.
     """
-    crowded = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > HOT_KEY_ROWS)
-    return HotKeys(key, tuple(row[key] for row in crowded.orderBy(F.desc("_rows"), key).take(MAX_HOT_KEYS)))
+    counts = rows.groupBy(F.xxhash64(*columns).alias("hash")).count()
+    crowded = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
+    return HotKeys(columns, tuple(row["hash"] for row in crowded.take(MAX_HOT_KEYS)))
 
 
 def salted_join(
-    facts: DataFrame,
-    per_key: DataFrame,
-    on: Sequence[str],
-    how: Literal["inner", "left", "left_semi"] = "inner",
-    hot: HotKeys | None = None,
+    facts: DataFrame, per_key: DataFrame, on: Sequence[str], how: JoinType = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join facts to a table with one row per key, spreading each hot key's facts over all tasks.
 
     Spark's adaptive skew handling does not apply when one side is aggregated on the join key, which
-    is the usual case here. Hot values of the first key column are looked for in ``facts``, unless the
-    caller has found them in a table that is cheaper to read.
+    is the usual case here. Hot keys are looked for in ``facts``, unless the caller has found them in a
+    table that is cheaper to read. If there are none, this is a plain join.
 
     The salt comes from a row's content and its input partition: identical rows are spread too, and a
     retried task assigns the same salts again, which a random salt would not.
     """
-    hot = find_hot_keys(facts, on[0]) if hot is None else hot
+    if any(facts.schema[name].dataType != per_key.schema[name].dataType for name in on):
+        raise TypeError(f"The keys {list(on)} need the same types on both sides to hash alike.")
+    hot = find_hot_keys(facts, *on) if hot is None else hot
     if not hot:
         return facts.join(per_key, list(on), how)
-    salts = F.when(hot.condition(), _shuffle_partitions(facts)).otherwise(1)
+    salts = F.when(hot.condition(), _shuffle_partitions(facts) * PIECES_PER_PARTITION).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def measured_join(facts: DataFrame, per_key: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """Join facts to a derived table that is usually small but has no bound: broadcast if it proves small.
+
+    The table is stored first, so its size is known before the facts are shuffled for nothing.
+    """
+    stored = materialize(per_key)
+    return facts.join(F.broadcast(stored), list(on), how) if is_small(stored) else salted_join(facts, stored, on, how)
+
+
 def repeat_rows(rows: DataFrame, copies: str, copy_index: str = "_copy") -> DataFrame:
     """Undo a count: emit each row ``copies`` times (at least once), numbered from 0 in ``copy_index``.
 
@@ -86,7 +102,7 @@ def repeat_rows(rows: DataFrame, copies: str, copy_index: str = "_copy") -> Data
 def number_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Number each key's rows 1, 2, 3 ... so that identical rows get separate identities.
 
-    The numbers depend on the rows' content alone, not on their order or partitioning.
+    Rows are numbered in the order of their content, so their order of arrival does not matter.
     """
     by_content = F.row_number().over(Window.partitionBy(key).orderBy(*rows.columns)).cast("bigint")
     hot = find_hot_keys(rows, key)
@@ -97,12 +113,14 @@ def number_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def _number_in_slices(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Number the rows of hot keys within slices, then shift each slice by the size of those before it."""
+    """Number the rows of hot keys within ranges, then shift each range by the size of those before it."""
     copies = F.col("_copies")
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    sliced = counted.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), F.lit(SLICES_PER_HOT_KEY)))
+    ranges = counted.repartitionByRange(_shuffle_partitions(rows) * PIECES_PER_PARTITION, key, *rows.columns)
+    # Spark picks new range bounds on every evaluation, so the slices are stored before they are used twice.
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
-    # At most MAX_HOT_KEYS * SLICES_PER_HOT_KEY rows, whatever the size of the table.
+    # At most one row per hot key plus one per slice, whatever the size of the table.
     sizes = sliced.groupBy(key, "_slice").agg(F.sum(copies).alias("_copies"))
     offsets = sizes.select(
         F.col(key).alias("_key"),

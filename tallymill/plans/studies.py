@@ -20,10 +20,10 @@ from tallymill.plans.study import Step, Study
 
 
 def loyalty() -> Study:
-    sales, members = "loyalty_daily_sales", "loyalty_members"
+    sales, members = "loyalty_sales", "loyalty_members"
     return Study(
         clean=[
-            Step(sales, purchases.daily_sales, "customer_orders", "lookups"),
+            Step(sales, purchases.menu_sales, "customer_orders", "lookups"),
             Step(members, membership.members, "registrations"),
         ],
         answer=[

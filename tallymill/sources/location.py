@@ -37,9 +37,12 @@ class Location:
         """Create an empty marker file."""
         self._files.createNewFile(self._path)
 
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def create_temporary_folder(self) -> None:
         """Create a new folder that lasts until the Spark application ends."""
         if self.exists():
             raise FileExistsError(self.uri())
-        self._files.mkdirs(self._path)
+        self.create_folder()
         self._files.deleteOnExit(self._path)

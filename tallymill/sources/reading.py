@@ -12,7 +12,7 @@ from tallymill.sources.schemas import declared_schema
 _INTEGERS_BY_WIDTH = (ByteType(), ShortType(), IntegerType(), LongType())
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
-_ANY_FILE_AGE = "36500d"
+ANY_FILE_AGE = "36500d"
 
 
 class SchemaMismatchError(ValueError):
@@ -56,7 +56,7 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batc
         # A file stream takes a folder or a glob, so a lone file is named by a glob that matches only it.
         path = table_path(source_dir, f"{{{table}}}")
     reader = spark.readStream.schema(declared_schema(table))
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE).parquet(path)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(path)
 
 
 def _fits(found: DataType, declared: DataType) -> bool:

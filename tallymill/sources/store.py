@@ -43,13 +43,13 @@ class TableStore:
         _writer(rows, "append").parquet(self.path(table))
         return self.read(table, rows.schema)
 
-    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> DataFrame:
+    def replace_partitions(self, table: str, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the partitions that ``rows`` holds values for, keep all others, and return all rows.
 
         Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         """
-        writer = _writer(rows.hint("rebalance", column), "overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(self.path(table))
+        writer = _writer(rows.hint("rebalance", *columns), "overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*columns).parquet(self.path(table))
         return self.read(table, rows.schema)
 
 

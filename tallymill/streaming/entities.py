@@ -73,6 +73,5 @@ def order_status(orders: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def visit_summary(events: DataFrame) -> DataFrame:
-    """Each visit's first and last time and its events of each type. An event that is sent again counts once."""
-    distinct = events.dropna(subset="visit_id").dropDuplicates()
-    return visit_counts(distinct).withColumnsRenamed({"start_time": "visit_start_time", "end_time": "visit_end_time"})
+    """Each visit's first and last time, and its events of each type."""
+    return visit_counts(events).withColumnsRenamed({"start_time": "visit_start_time", "end_time": "visit_end_time"})

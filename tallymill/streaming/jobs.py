@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.sources.reading import read_source, read_stream
 from tallymill.sources.store import TableStore
 from tallymill.streaming import entities, restatements
+from tallymill.streaming.resends import without_resends
 
 FILES_PER_BATCH = 1_000
 
@@ -18,8 +19,9 @@ def visit_summary(
 ) -> DataFrame:
     """Keep a table of visits current, despite late and re-sent events."""
     events = read_stream(spark, source_dir, "web_events", files_per_batch)
-    visits, anonymous = entities.visit_summary(events), events.where(F.col("visit_id").isNull())
-    return entities.keep_current(TableStore(spark, output_dir), "stream_visit_summary", "visit_id", visits, anonymous)
+    store = TableStore(spark, output_dir)
+    distinct = without_resends(store, "stream_visit_events", events, "event_time", F.col("visit_id").isNotNull())
+    return entities.keep_current(store, "stream_visit_summary", "visit_id", entities.visit_summary(distinct))
 
 
 def product_funnel(

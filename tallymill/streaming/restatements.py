@@ -7,7 +7,7 @@ touches, read as they were before the batch. The stored tables are the only stat
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,7 +79,7 @@ def keep_funnel(store: TableStore, name: str, events: DataFrame, lookups: DataFr
     return products.read()
 
 
-def _sums(*columns: str) -> list:
+def _sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
