@@ -29,7 +29,7 @@ def frequent_itemsets(lines: DataFrame, min_support_percent: Decimal = Decimal(1
     total = lines.agg(F.count_distinct("txn_id")).first()[0]
     needed = max(MIN_RECEIPTS, math.ceil(total * min_support_percent / 100))
     contents = baskets.weighted_baskets(lines.where(_is_held()), "txn_id", "prod_id", needed)
-    return baskets.frequent_itemsets(contents, needed, min_size=2).select(
+    return baskets.frequent_itemsets(contents, needed).select(
         F.array_join("items", ",").alias("prod_ids"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("receipts"),

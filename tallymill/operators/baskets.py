@@ -41,51 +41,56 @@ def weighted_baskets(lines: DataFrame, basket: str, item: str, min_baskets: int)
     return materialize(contents.groupBy("items").agg(F.count("*").alias("baskets")))
 
 
-def frequent_itemsets(
-    baskets: DataFrame, min_baskets: int, min_size: int = 1, max_size: int | None = None
-) -> DataFrame:
-    """Every set of ``items`` held by at least ``min_baskets`` baskets, with its number of ``baskets``.
+def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int | None = None) -> DataFrame:
+    """Every set of two or more ``items`` held by at least ``min_baskets`` baskets, with its number of ``baskets``.
 
     ``baskets`` is shaped like the result of ``weighted_baskets``, and is scanned once per set size.
     """
     growing = baskets.select(F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("rest"), "baskets")
     levels = []
-    for size in count(1):
+    for size in count(2):
+        growing = _lengthen_prefixes(growing)
         extended = growing.select("prefix", F.explode("rest").alias("item"), "baskets")
         counted = extended.groupBy("prefix", "item").agg(F.sum("baskets").alias("baskets"))
         levels.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
         # A frequent set of the next size has size + 1 frequent subsets of this size.
-        if size == max_size or levels[-1].count() <= size:
+        if size == max_size or len(levels[-1].take(size + 1)) <= size:
             break
-        growing = _grow(growing, levels[-1])
+        growing = _keep_frequent_extensions(growing, levels[-1])
     found = reduce(DataFrame.unionByName, levels)
-    sets = found.select(F.concat("prefix", F.array("item")).alias("items"), "baskets")
-    return sets.where(F.size("items") >= min_size)
+    return found.select(F.concat("prefix", F.array("item")).alias("items"), "baskets")
 
 
 def commonest_itemsets(baskets: DataFrame, size: int) -> DataFrame:
-    """The sets of ``size`` items that the most baskets hold, with all ties.
+    """The sets of ``size`` items that the most baskets hold, with all ties. ``baskets`` may hold rare items.
 
     No winner can have fewer baskets than some known set has, so one good guess gives a threshold under
-    which the search is pruned without losing any winner.
+    which items and sets are pruned without losing any winner.
     """
     eligible = baskets.where(F.size("items") >= size)
     votes = eligible.groupBy(F.slice("items", 1, size).alias("guess")).agg(F.sum("baskets").alias("votes"))
     guess = votes.agg(F.max_by("guess", "votes")).scalar()
-    holding_guess = eligible.where(F.size(F.array_intersect("items", guess)) == size)
-    threshold = holding_guess.agg(F.sum("baskets")).first()[0] or 1
-    return rows_at_maximum(frequent_itemsets(eligible, threshold, size, size), "baskets")
+    threshold = eligible.where(F.size(F.array_intersect("items", guess)) == size).agg(F.sum("baskets")).first()[0] or 1
 
+    support = eligible.select(F.explode("items").alias("item"), "baskets").groupBy("item").sum("baskets")
+    contenders = support.where(F.col("sum(baskets)") >= threshold).agg(F.collect_list("item")).scalar()
+    pruned = eligible.withColumn("items", F.array_intersect("items", contenders))
+    return rows_at_maximum(frequent_itemsets(pruned, threshold, size).where(F.size("items") == size), "baskets")
 
-def _grow(growing: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Move one more item from ``rest`` to ``prefix``, using only items that keep the prefix frequent."""
-    allowed = frequent.groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
-    pruned = growing.join(broadcast_if_small(allowed), "prefix").select(
-        "prefix", F.array_intersect("rest", "allowed").alias("rest"), "baskets"
-    )
-    picked = pruned.select("*", F.posexplode("rest").alias("index", "item"))
+
+def _lengthen_prefixes(growing: DataFrame) -> DataFrame:
+    """Move each item of ``rest`` in turn to the end of ``prefix``, keeping the items after it as the new rest."""
+    picked = growing.select("*", F.posexplode("rest").alias("index", "item"))
     return picked.where(F.col("index") + 1 < F.size("rest")).select(
         F.concat("prefix", F.array("item")).alias("prefix"),
         F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
         "baskets",
     )
+
+
+def _keep_frequent_extensions(growing: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Reduce ``rest`` to the items that make a frequent set with ``prefix``, and drop the prefixes that have none."""
+    allowed = frequent.groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
+    return growing.join(broadcast_if_small(allowed), "prefix").select(
+        "prefix", F.array_intersect("rest", "allowed").alias("rest"), "baskets"
+    )

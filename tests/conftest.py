@@ -1,4 +1,5 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -25,3 +26,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def output(tmp_path: Path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def shuffled_joins(spark: SparkSession) -> Iterator[None]:
+    """Plan as for large tables: nothing is broadcast unless the code asks for it, and no partitions are merged."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

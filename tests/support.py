@@ -2,9 +2,12 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from importlib import import_module
+from importlib.util import find_spec
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -76,13 +79,20 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(str(value) if isinstance(value, (date, Decimal)) else value for value in row) for row in ordered]
 
 
-def job_sql(name: str) -> str | None:
-    """The SQL statement that is kept beside a job under the job's name, if there is one."""
-    job = all_jobs()[name]
-    try:
-        return getattr(import_module(job.__module__.removesuffix("jobs") + "sql"), job.__name__.upper(), None)
-    except ModuleNotFoundError:
-        return None
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def stated_jobs() -> dict[str, str]:
+    """The jobs that have an SQL statement of the same name beside them, with that statement."""
+    statements = {}
+    for name, job in all_jobs().items():
+        module = job.__module__.removesuffix("jobs") + "sql"
+        if find_spec(module) and hasattr(import_module(module), job.__name__.upper()):
+            statements[name] = getattr(import_module(module), job.__name__.upper())
+    return statements
 
 
 def run_sql(folder: Path | str, statement: str) -> pa.Table:
@@ -93,13 +103,14 @@ def run_sql(folder: Path | str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, folder: Path | str, statement: str) -> None:
-    """The same column names and types, and the same rows the same number of times."""
+def assert_matches_sql(result: DataFrame, folder: Path | str, statement: str) -> int:
+    """Require the same column names and types, and the same rows as often. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(folder, statement)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     ours, theirs = _bag(actual), _bag(expected)
     surplus, lacking = list((ours - theirs).items()), list((theirs - ours).items())
     assert (surplus[:5], lacking[:5]) == ([], [])
+    return actual.num_rows
 
 
 def _bag(table: pa.Table) -> Counter:
