@@ -47,6 +47,11 @@ def clean_runs(raw_runs: DataFrame) -> DataFrame:
     )
 
 
+def is_delivered() -> Column:
+    """Whether a row of ``clean_runs`` is a successful delivery."""
+    return F.col("cancellation").isNull()
+
+
 def unreadable_runs(raw_runs: DataFrame) -> DataFrame:
     """The raw text of the runs that ``clean_runs`` flags, for someone to correct."""
     return raw_runs.where(_is_unreadable())

@@ -15,7 +15,8 @@ from tallymill.domains.delivery.orders import delivered_orders
 from tallymill.functions.text import join_in_order, list_codes
 from tallymill.operators.broadcast import broadcast_if_small
 from tallymill.operators.lists import apply_modifiers
-from tallymill.operators.skew import measured_join, salted_join
+from tallymill.operators.skew import lookup_join, salted_join
+from tallymill.sources.scratch import materialize
 
 LISTS = ("exclusions", "extras")
 VARIANT = ("pizza_id", *LISTS)
@@ -34,7 +35,7 @@ def item_labels(lines: DataFrame, lookups: DataFrame) -> DataFrame:
     ordered = lines.dropna(subset=alike).select(*alike, *LISTS)
     merged = _changes_text(ordered, alike, lookups, "merged")
     own = _changes_text(ordered.select(*LISTS).distinct(), LISTS, lookups, "own")
-    described = measured_join(salted_join(ordered, merged, alike, "left"), own, LISTS, "left")
+    described = lookup_join(salted_join(ordered, merged, alike, "left"), materialize(own), LISTS, "left")
     return described.join(broadcast_if_small(pizza_names(lookups)), "pizza_id").select(
         *alike,
         F.concat_ws("", "pizza_name", "own").alias("line_label"),
@@ -50,7 +51,7 @@ def ingredient_labels(lines: DataFrame, lookups: DataFrame) -> DataFrame:
         join_in_order(shown, ["topping_id"]).alias("by_id"),
         join_in_order(shown, [F.lower("topping_name"), "topping_id"]).alias("by_name"),
     )
-    described = measured_join(lines.select("order_id", *VARIANT), texts, VARIANT, "left")
+    described = lookup_join(lines.select("order_id", *VARIANT), materialize(texts), VARIANT, "left")
     return described.join(broadcast_if_small(pizza_names(lookups)), "pizza_id").select(
         "order_id",
         "pizza_id",

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.domains.delivery.cleaning import is_delivered
 from tallymill.domains.delivery.menu import pizzas
 from tallymill.functions.dates import day_name
-from tallymill.functions.numbers import ratio
+from tallymill.functions.numbers import WIDE_INTEGER, or_zero, ratio
 from tallymill.functions.text import equals_any_case
 from tallymill.operators.broadcast import broadcast_if_small
 from tallymill.operators.skew import find_hot_keys, salted_join
@@ -16,7 +17,7 @@ from tallymill.operators.skew import find_hot_keys, salted_join
 
 def delivered_orders(runs: DataFrame) -> DataFrame:
     """One row per delivered order, so that several runs never multiply a line."""
-    delivered = runs.where(F.col("cancellation").isNull() & F.col("order_id").isNotNull())
+    delivered = runs.where(is_delivered() & F.col("order_id").isNotNull())
     return delivered.select("order_id").distinct().withColumn("delivered", F.lit(True))
 
 
@@ -39,7 +40,7 @@ def order_summary(lines: DataFrame) -> DataFrame:
 def order_overview(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """One row: pizzas and orders, the largest delivered order, and the spread of run durations."""
     both = lines.select("order_id", "pizza_id", F.col("order_id").alias("ordered")).unionByName(
-        runs.select("order_id", "duration", F.col("cancellation").isNull().alias("delivered")), allowMissingColumns=True
+        runs.select("order_id", "duration", is_delivered().alias("delivered")), allowMissingColumns=True
     )
     per_order = both.groupBy("order_id").agg(
         F.count("ordered").alias("lines"),
@@ -51,7 +52,7 @@ def order_overview(lines: DataFrame, runs: DataFrame) -> DataFrame:
     competes = F.col("delivered") & F.col("order_id").isNotNull() & (F.col("pizzas") > 0)
     largest = F.min(F.when(competes, F.struct(-F.col("pizzas"), "order_id", "pizzas")))
     return per_order.agg(
-        F.coalesce(F.sum("lines"), F.lit(0)).alias("pizzas"),
+        or_zero(F.sum("lines")).alias("pizzas"),
         F.count_if(F.col("lines") > 0).alias("order_count"),
         largest["order_id"].alias("largest_order_id"),
         largest["pizzas"].alias("largest_order_pizzas"),
@@ -99,7 +100,7 @@ def customer_distance(lines: DataFrame, runs: DataFrame) -> DataFrame:
     ordered = lines.dropna(subset=["order_id", "customer_id"])
     sizes = ordered.groupBy("order_id", "customer_id").agg(F.count("*").alias("lines"))
     travelled = runs.groupBy("order_id").agg(F.sum("distance").alias("km"), F.count("distance").alias("runs"))
-    weight = F.col("lines").cast("decimal(15,0)")
+    weight = F.col("lines").cast(WIDE_INTEGER)
     return (
         salted_join(sizes, travelled, ["order_id"], hot=find_hot_keys(ordered, "order_id"))
         .groupBy("customer_id")

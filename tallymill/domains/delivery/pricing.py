@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.domains.delivery.cleaning import is_delivered
 from tallymill.domains.delivery.menu import pizzas, toppings
 from tallymill.functions.numbers import MONEY, or_zero
 from tallymill.functions.text import decode, list_codes
@@ -41,7 +42,7 @@ def profit_report(lines: DataFrame, runs: DataFrame, lookups: DataFrame, tariff:
     sold = lines.join(broadcast_if_small(pizza_prices), "pizza_id").select("order_id", "revenue")
     extras = lines.where(F.col("extras") != "").select("order_id", F.explode(list_codes("extras")).alias("code"))
     charged = extras.join(broadcast_if_small(extra_prices), "code").drop("code")
-    delivered = runs.where(F.col("cancellation").isNull()).select("order_id", "distance", F.lit(True).alias("delivered"))
+    delivered = runs.where(is_delivered()).select("order_id", "distance", F.lit(True).alias("delivered"))
 
     per_order = (
         sold.unionByName(charged, allowMissingColumns=True)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.domains.delivery.cleaning import is_delivered
 from tallymill.domains.delivery.orders import order_summary
 from tallymill.functions.dates import MICROSECONDS_PER_MINUTE, elapsed_microseconds, elapsed_minutes
 from tallymill.functions.numbers import WIDE_INTEGER, hundredths, mean, or_zero, percent, quotient, ratio
@@ -13,7 +14,7 @@ from tallymill.sources.scratch import materialize
 
 def run_speed(runs: DataFrame) -> DataFrame:
     """The speed of every delivered run that has a distance. Implausible speeds stay, to be looked into."""
-    measured = evaluate_once(runs.where(F.col("cancellation").isNull()), "distance").dropna(subset="distance")
+    measured = evaluate_once(runs.where(is_delivered()), "distance").dropna(subset="distance")
     return measured.select("runner_id", "order_id", "distance", "duration", _speed().alias("speed_kmh"))
 
 
@@ -64,7 +65,7 @@ def runner_scorecard(lines: DataFrame, runs: DataFrame) -> DataFrame:
     the other orders are kept apart, for ``_waits_over_lines`` to sum.
     """
     assigned = runs.dropna(subset=["runner_id", "order_id"]).select(
-        "order_id", "runner_id", "pickup_time", F.col("cancellation").isNull().alias("delivered")
+        "order_id", "runner_id", "pickup_time", is_delivered().alias("delivered")
     )
     timed = salted_join(assigned, order_summary(lines), ["order_id"], "left").withColumn("wait", _wait())
 

@@ -1,4 +1,7 @@
-"""Which interests stand out. Ties for a place go to the smaller id unless a function says that it keeps them."""
+"""Which interests stand out. Ties for a place go to the smaller id unless a function says that it keeps them.
+
+What is broadcast here is always a top list: at most ``k`` rows per side or per month.
+"""
 
 from datetime import date
 
@@ -36,8 +39,13 @@ def most_volatile(panel: DataFrame, interest_map: DataFrame, k: int = 5, min_mon
     An interest that reaches its low or its high in several months gets a row for each combination.
     """
     value = F.col("percentile_ranking")
-    measures = sample_deviation(value).alias("deviation"), F.min(value).alias("low_value"), F.max(value).alias("high_value")
-    spreads = _well_covered(panel, min_months, *measures).dropna(subset="deviation")
+    spreads = _well_covered(
+        panel,
+        min_months,
+        sample_deviation(value).alias("deviation"),
+        F.min(value).alias("low_value"),
+        F.max(value).alias("high_value"),
+    ).dropna(subset="deviation")
     chosen = top_overall(spreads.join(_names(interest_map), "interest_id"), [F.desc("deviation"), "interest_id"], k)
     rows = panel.join(F.broadcast(chosen), "interest_id")
     return (

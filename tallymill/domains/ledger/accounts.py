@@ -16,15 +16,19 @@ def is_bookable() -> Column:
     return F.col("customer_id").isNotNull() & F.col("txn_date").isNotNull()
 
 
+def signed_amount() -> Column:
+    amount = or_zero("txn_amount")
+    return F.when(equals_any_case("txn_type", "deposit"), amount).otherwise(-amount)
+
+
 def monthly_flows(transactions: DataFrame) -> DataFrame:
     """Per customer and month with a transaction: the number of them, in all and by type, and their signed sum."""
-    amount = or_zero("txn_amount")
     return (
         transactions.where(is_bookable())
         .groupBy("customer_id", month_start(F.col("txn_date")).alias("month_start"))
         .agg(
             F.count("*").alias("txn_count"),
-            F.sum(F.when(equals_any_case("txn_type", "deposit"), amount).otherwise(-amount)).alias("net_amount"),
+            F.sum(signed_amount()).alias("net_amount"),
             F.count_if(equals_any_case("txn_type", "deposit")).alias("deposits"),
             F.count_if(equals_any_case("txn_type", "purchase")).alias("purchases"),
             F.count_if(equals_any_case("txn_type", "withdrawal")).alias("withdrawals"),

@@ -27,7 +27,7 @@ def closing_balance(spark: SparkSession, source_dir: str, output_dir: str | None
     return TableStore(spark, output_dir).replace("ledger_closing_balance", balances)
 
 
-def reallocation_quantiles(spark: SparkSession, source_dir: str, levels: Sequence[int] = (50, 80, 95)) -> DataFrame:
+def reallocation_quantiles(spark: SparkSession, source_dir: str, levels: Sequence[int] = nodes.LEVELS) -> DataFrame:
     """Exact percentiles of the days until reallocation in each region."""
     lookups = read_source(spark, source_dir, "lookups")
     return nodes.reallocation_quantiles(_allocations(spark, source_dir), lookups, levels)
@@ -38,6 +38,11 @@ def duration_percent_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return nodes.duration_percent_rank(_allocations(spark, source_dir), read_source(spark, source_dir, "lookups"))
 
 
+def node_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each region's customers stay on a node before they move to a different one."""
+    return nodes.node_stays(_allocations(spark, source_dir), read_source(spark, source_dir, "lookups"))
+
+
 def out_of_range_dates(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """An audit of the allocations that end outside the expected year."""
     return nodes.out_of_range_dates(_allocations(spark, source_dir), year)
@@ -65,6 +70,13 @@ def storage_by_node(
     return storage.storage_by_node(_flows(spark, source_dir), _allocations(spark, source_dir), first_month, last_month)
 
 
+def storage_by_policy(
+    spark: SparkSession, source_dir: str, first_month: date = FIRST_MONTH, last_month: date = LAST_MONTH
+) -> DataFrame:
+    """Each month's storage demand if it follows closing, mean or peak balances, to choose a policy by."""
+    return storage.storage_by_policy(read_source(spark, source_dir, "customer_transactions"), first_month, last_month)
+
+
 def storage_forecast(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
     """Each region's expected storage demand in the coming months, with a range to plan capacity by."""
     return storage.storage_forecast(materialize(_flows(spark, source_dir)), _allocations(spark, source_dir), horizon)

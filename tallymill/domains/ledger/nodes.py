@@ -6,14 +6,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import or_zero, ratio
+from tallymill.functions.numbers import mean, or_zero, ratio
 from tallymill.operators.broadcast import broadcast_if_small
+from tallymill.operators.lifecycle import LogColumns, transitions
 from tallymill.operators.quantiles import quantiles, value_ranks
 from tallymill.sources.lookups import entries
 
 # The end date that marks an allocation as still open.
 OPEN_END = date(9999, 12, 31)
 
+LEVELS = (50, 80, 95)
+
 
 def node_report(allocations: DataFrame, lookups: DataFrame) -> DataFrame:
     """Allocations, distinct nodes and customers and mean days per known region, and one row over everything.
@@ -44,7 +47,7 @@ def node_report(allocations: DataFrame, lookups: DataFrame) -> DataFrame:
     return reported.select("region_id", "region_name", "allocations", "nodes", "customers", "mean_days")
 
 
-def reallocation_quantiles(allocations: DataFrame, lookups: DataFrame, levels: Sequence[int] = (50, 80, 95)) -> DataFrame:
+def reallocation_quantiles(allocations: DataFrame, lookups: DataFrame, levels: Sequence[int] = LEVELS) -> DataFrame:
     """Exact percentiles of the days that closed allocations lasted, per known region."""
     found = quantiles(allocations.withColumn("days", _days()), "days", levels, ["region_id"])
     return broadcast_if_small(_regions(lookups)).join(found, "region_id").withColumnRenamed("total", "intervals")
@@ -62,6 +65,30 @@ def duration_percent_rank(allocations: DataFrame, lookups: DataFrame) -> DataFra
     )
 
 
+def node_stays(allocations: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Per known region, how long customers stay on a node before they move to a different one.
+
+    An allocation that renews the same node prolongs the stay, so stays run longer than allocations. Of
+    allocations that start on one day, the one with the smallest ids counts, which leaves a customer at
+    most one row per day. A customer's last stay has not ended and is left out.
+    """
+    log = LogColumns(key="customer_id", day="start_date", state="node")
+    starts = (
+        allocations.dropna(subset=["customer_id", "region_id", "node_id", "start_date"])
+        .groupBy("customer_id", "start_date")
+        .agg(F.min(F.struct("region_id", "node_id")).alias("node"))
+    )
+    moves = transitions(starts, log).where(~F.col("node").eqNullSafe(F.col("previous_state"))).select(starts.columns)
+    days = F.datediff("next_day", "start_date")
+    stays = (
+        transitions(moves, log)
+        .dropna(subset="next_day")
+        .groupBy("node.region_id")
+        .agg(F.count("*").alias("stays"), mean(days).alias("mean_days"), F.max(days).alias("longest_days"))
+    )
+    return broadcast_if_small(_regions(lookups)).join(stays, "region_id")
+
+
 def out_of_range_dates(allocations: DataFrame, year: int) -> DataFrame:
     """The allocations that end outside ``year``, with those that are merely still open told apart."""
     end = F.col("end_date")

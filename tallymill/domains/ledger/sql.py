@@ -87,3 +87,31 @@ STORAGE_BY_NODE = f"""{MONTHLY_BALANCES}, balances AS (
 SELECT month_end, region_id, node_id, count(*) AS customers, CAST(sum(balance) AS BIGINT) AS total_balance,
        CAST(sum(greatest(balance, 0)) AS BIGINT) AS storage_units
 FROM placed GROUP BY month_end, region_id, node_id"""
+
+STORAGE_BY_POLICY = f"""{MONTHLY_BALANCES}, daily AS (
+    SELECT customer_id, today, greatest(sum(signed_amount), 0) AS units
+    FROM (SELECT DATE '2020-01-01' + CAST(n AS INTEGER) AS today FROM range(366) AS t(n))
+    JOIN booked ON txn_date <= today GROUP BY customer_id, today
+), per_customer AS (
+    SELECT {month_of("today")} AS month_start, arg_max(units, today) AS closing, sum(units) AS unit_days,
+           max(units) AS peak
+    FROM daily GROUP BY 1, customer_id
+)
+SELECT month_start, count(*) AS customers, CAST(sum(closing) AS BIGINT) AS closing_units,
+       {rounded("sum(unit_days)", "day(last_day(month_start))", 0)} AS mean_units,
+       CAST(sum(peak) AS BIGINT) AS peak_units
+FROM per_customer GROUP BY month_start"""
+
+NODE_STAYS = f"""{_ALLOCATIONS}, starts AS (
+    SELECT * FROM allocations WHERE COLUMNS(['customer_id', 'region_id', 'node_id', 'start_date']) IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customer_id, start_date ORDER BY region_id, node_id) = 1
+), moves AS (
+    SELECT * FROM starts
+    QUALIFY lag([region_id, node_id]) OVER (PARTITION BY customer_id ORDER BY start_date)
+            IS DISTINCT FROM [region_id, node_id]
+), stays AS (
+    SELECT *, lead(start_date) OVER (PARTITION BY customer_id ORDER BY start_date) - start_date AS stayed FROM moves
+)
+SELECT region_id, region_name, count(*) AS stays, {mean("stayed")} AS mean_days,
+       CAST(max(stayed) AS INTEGER) AS longest_days
+FROM stays WHERE stayed IS NOT NULL AND region_name IS NOT NULL GROUP BY region_id, region_name"""

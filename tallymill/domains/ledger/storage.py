@@ -2,10 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import month_starts
+from tallymill.domains.ledger.accounts import is_bookable, signed_amount
+from tallymill.functions.dates import month_start, month_starts
+from tallymill.functions.numbers import or_zero, ratio
 from tallymill.operators.balances import carry_forward, running_balance
 from tallymill.operators.forecast import drift_forecast
 
@@ -21,6 +23,7 @@ def storage_by_node(flows: DataFrame, allocations: DataFrame, first_month: date,
 
     Balances are carried through quiet months. Customers without an allocation show under a null node.
     """
+    first_month, last_month = first_month.replace(day=1), last_month.replace(day=1)
     placed = _month_end_balances(flows, first_month, last_month).join(
         _month_end_nodes(allocations, first_month, last_month), ["customer_id", "month"], "left"
     )
@@ -31,6 +34,34 @@ def storage_by_node(flows: DataFrame, allocations: DataFrame, first_month: date,
     )
 
 
+def storage_by_policy(transactions: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """The storage to provide in each month if it follows customers' closing, mean or peak daily balances.
+
+    Each end-of-day balance is cut into one stretch per month that it lasts into, so no row is made for
+    a day without a transaction.
+    """
+    last_day = F.last_day(F.lit(last_month))
+    days = transactions.where(is_bookable() & (F.col("txn_date") <= last_day)).groupBy(
+        "customer_id", F.greatest("txn_date", month_start(F.lit(first_month))).alias("since")
+    )
+    balances = running_balance(days.agg(F.sum(signed_amount()).alias("net")), "customer_id", "since", "net", "balance")
+    day_before_next = F.date_sub(F.lead("since").over(Window.partitionBy("customer_id").orderBy("since")), 1)
+    stretches = balances.withColumn("until", F.coalesce(day_before_next, last_day)).withColumn(
+        "month_start", F.explode(month_starts(F.col("since"), F.col("until")))
+    )
+    month_end, units = F.last_day("month_start"), F.greatest("balance", F.lit(0))
+    length = F.datediff(F.least("until", month_end), F.greatest("since", "month_start")) + 1
+    customers = stretches.groupBy("customer_id", "month_start").agg(
+        F.max_by(units, "since").alias("closing"), F.sum(units * length).alias("unit_days"), F.max(units).alias("peak")
+    )
+    return customers.groupBy("month_start").agg(
+        F.count("*").alias("customers"),
+        F.sum("closing").alias("closing_units"),
+        ratio(F.sum("unit_days"), F.dayofmonth(month_end), 0).alias("mean_units"),
+        F.sum("peak").alias("peak_units"),
+    )
+
+
 def storage_forecast(flows: DataFrame, allocations: DataFrame, horizon: int = 3) -> DataFrame:
     """Each region's storage demand at the ``horizon`` month ends after the ledger's last month.
 
@@ -38,39 +69,53 @@ def storage_forecast(flows: DataFrame, allocations: DataFrame, horizon: int = 3)
     picks by backtest. The range around the forecast is as wide as that backtest's misses, and null if
     the history is too short to tell. A null region stands for the customers without an allocation.
     """
-    first_month, last_month = _ledger_span(flows)
-    demand = storage_by_node(flows, allocations, first_month, last_month)
-    by_region = demand.groupBy("region_id", F.trunc("month_end", "month").alias("month"))
-    known = by_region.agg(F.sum("storage_units").alias("units"))
-    series = (
-        known.groupBy("region_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "units"))).alias("by_month"))
-        .withColumn("month", F.explode(month_starts(F.array_min(F.map_keys("by_month")), F.lit(last_month))))
-        .select("region_id", "month", F.coalesce(F.try_element_at("by_month", "month"), F.lit(0)).alias("units"))
-    )
     forecast, margin = F.col("forecast"), F.col("backtest_error") * RANGE_WIDTH
-    estimates = {"forecast_units": forecast, "low_units": forecast - margin, "high_units": forecast + margin}
-    return drift_forecast(series, "region_id", "month", "units", horizon).select(
+    return drift_forecast(_regional_demand(flows, allocations), "region_id", "month", "units", horizon).select(
         "region_id",
         F.last_day("month").alias("month_end"),
         "months_ahead",
-        *[F.when(units < 0, 0).otherwise(F.round(units)).cast("bigint").alias(name) for name, units in estimates.items()],
+        _whole_units(forecast).alias("forecast_units"),
+        _whole_units(forecast - margin).alias("low_units"),
+        _whole_units(forecast + margin).alias("high_units"),
         F.col("lookback").alias("trend_months"),
     )
 
 
+def _whole_units(estimate: Column) -> Column:
+    return F.when(estimate < 0, 0).otherwise(F.round(estimate)).cast("bigint")
+
+
+def _regional_demand(flows: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Each region's storage ``units`` in every ``month`` since its first customer; 0 while it has none."""
+    first_month, last_month = _ledger_span(flows)
+    units_by_month = F.map_from_entries(F.collect_list(F.struct("month", "units")))
+    return (
+        storage_by_node(flows, allocations, first_month, last_month)
+        .groupBy("region_id", month_start(F.col("month_end")).alias("month"))
+        .agg(F.sum("storage_units").alias("units"))
+        .groupBy("region_id")
+        .agg(F.min("month").alias("first"), units_by_month.alias("known"))
+        .withColumn("month", F.explode(month_starts(F.col("first"), F.lit(last_month))))
+        .select("region_id", "month", or_zero(F.try_element_at("known", "month")).alias("units"))
+    )
+
+
 def _ledger_span(flows: DataFrame) -> tuple[date, date]:
     """The first and last month of real activity, so that a mistyped year cannot stretch the history."""
     volumes = flows.groupBy("month_start").agg(F.sum("txn_count").alias("volume"))
-    busy = volumes.withColumn("peak", F.max("volume").over(Window.partitionBy()))
-    span = busy.where(F.col("volume") >= F.col("peak") * MIN_MONTH_SHARE).agg(F.min("month_start"), F.max("month_start"))
-    first, last = span.first()
-    any_month = date(1970, 1, 1)
-    return first or any_month, last or any_month
+    shares = volumes.withColumn("share", F.col("volume") / F.max("volume").over(Window.partitionBy()))
+    busy = shares.where(F.col("share") >= MIN_MONTH_SHARE)
+    first, last = busy.agg(F.min("month_start"), F.max("month_start")).first()
+    # An empty ledger has no demand, whichever month is asked for.
+    return (first, last) if first else (date(1970, 1, 1), date(1970, 1, 1))
 
 
 def _month_end_balances(flows: DataFrame, first_month: date, last_month: date) -> DataFrame:
-    """Each customer's ``balance`` in every ``month`` of the period since their first transaction."""
+    """Each customer's ``balance`` in every ``month`` of the period since their first transaction.
+
+    Earlier months are folded into the first. ``flows`` is already one row per customer and month, so a
+    single shuffle by customer is safe, and serves both that fold and the windows.
+    """
     active = (
         flows.where(F.col("month_start") <= last_month)
         .repartition("customer_id")
@@ -83,6 +128,7 @@ def _month_end_balances(flows: DataFrame, first_month: date, last_month: date) -
 
 def _month_end_nodes(allocations: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """The node of each customer at each ``month`` end: of several, the latest start, then the smallest ids."""
+    # The month before that of the day after the end is the last one whose final day is covered.
     last_covered = F.add_months(F.date_add(F.least("end_date", F.last_day(F.lit(last_month))), 1), -1)
     covered = month_starts(F.greatest("start_date", F.lit(first_month)), last_covered)
     preferred = F.min(F.struct(-F.unix_date("start_date"), "region_id", "node_id"))

@@ -17,6 +17,7 @@ from tallymill.operators.skew import repeat_rows
 from tallymill.operators.temporal import nearest_to_anchor
 from tallymill.sources.lookups import entries
 
+# The rules of the points scheme.
 POINTS_PER_UNIT = 10
 BONUS_MULTIPLIER = 2
 WELCOME_DAYS = 7

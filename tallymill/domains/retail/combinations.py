@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.domains.retail.products import with_product
-from tallymill.functions.numbers import percent
+from tallymill.functions.numbers import WIDE_INTEGER, percent, ratio
 from tallymill.operators import baskets
 from tallymill.operators.broadcast import broadcast_if_small
 from tallymill.operators.ranking import rows_at_maximum
@@ -26,9 +26,7 @@ def penetration(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def frequent_itemsets(lines: DataFrame, min_support_percent: Decimal = Decimal(1)) -> DataFrame:
     """Every set of two or more products, known or not, that at least the given share of receipts holds."""
-    total = lines.agg(F.count_distinct("txn_id")).first()[0]
-    needed = max(MIN_RECEIPTS, math.ceil(total * min_support_percent / 100))
-    contents = baskets.weighted_baskets(lines.where(_is_held()), "txn_id", "prod_id", needed)
+    total, needed, contents = _receipt_contents(lines, min_support_percent)
     return baskets.frequent_itemsets(contents, needed).select(
         F.array_join("items", ",").alias("prod_ids"),
         F.size("items").alias("set_size"),
@@ -37,6 +35,23 @@ def frequent_itemsets(lines: DataFrame, min_support_percent: Decimal = Decimal(1
     )
 
 
+def association_rules(lines: DataFrame, min_support_percent: Decimal = Decimal(1)) -> DataFrame:
+    """What to suggest: for each frequent set and each of its products, how often the others lead to that one.
+
+    ``lift`` sets that confidence against the product's share of all receipts. At about 1, the product is
+    merely popular.
+    """
+    total, needed, contents = _receipt_contents(lines, min_support_percent)
+    together, given = F.col("baskets").cast(WIDE_INTEGER), F.col("given_baskets").cast(WIDE_INTEGER)
+    return baskets.association_rules(contents, needed).select(
+        F.array_join("given", ",").alias("given_prod_ids"),
+        F.col("item").alias("prod_id"),
+        F.col("baskets").alias("receipts"),
+        percent(together, given).alias("confidence_percent"),
+        ratio(together * total, given * F.col("item_baskets")).alias("lift"),
+    )
+
+
 def top_triples(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The three products most often bought together, with ties, under two readings.
 
@@ -61,6 +76,13 @@ def top_triples(lines: DataFrame, products: DataFrame) -> DataFrame:
     return _spelled_out(winners, products)
 
 
+def _receipt_contents(lines: DataFrame, min_support_percent: Decimal) -> tuple[int, int, DataFrame]:
+    """The number of receipts, how many of them make a set frequent, and their ``weighted_baskets``."""
+    total = lines.agg(F.count_distinct("txn_id")).first()[0]
+    needed = max(MIN_RECEIPTS, math.ceil(total * min_support_percent / 100))
+    return total, needed, baskets.weighted_baskets(lines.where(_is_held()), "txn_id", "prod_id", needed)
+
+
 def _spelled_out(winners: DataFrame, products: DataFrame) -> DataFrame:
     """Replace each set's style ids by the products' codes and names, in the order of the codes."""
     members = winners.withColumn("style_id", F.explode("items")).join(broadcast_if_small(products), "style_id")

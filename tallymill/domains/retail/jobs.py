@@ -64,6 +64,11 @@ def frequent_itemsets(spark: SparkSession, source_dir: str, min_support_percent:
     return combinations.frequent_itemsets(_lines(spark, source_dir), min_support_percent)
 
 
+def association_rules(spark: SparkSession, source_dir: str, min_support_percent: Decimal = Decimal(1)) -> DataFrame:
+    """Which product to suggest beside others, with the confidence and lift of each suggestion."""
+    return combinations.association_rules(_lines(spark, source_dir), min_support_percent)
+
+
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "retail_sales")
 

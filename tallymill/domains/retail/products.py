@@ -91,10 +91,10 @@ def sales_report(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def best_sellers(sales: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """The products with the most units in each segment and category, and the ``k`` with most revenue overall."""
-    sold = with_product(sales, products).withColumns({"units": or_zero("units"), "revenue": or_zero("revenue").cast(MONEY)})
+    totals = sales.withColumns({"units": or_zero("units"), "revenue": or_zero("revenue").cast(MONEY)})
     figures = ["prod_id", "product_name", "units", "revenue"]
     nodes = [F.col("segment_id").alias("segment"), F.col("category_id").alias("category"), F.lit(None).alias("overall")]
-    contests = sold.unpivot(figures, nodes, "tier", "node_id")
+    contests = with_product(totals, products).unpivot(figures, nodes, "tier", "node_id")
 
     overall = F.col("tier") == "overall"
     order = [F.when(overall, F.col("revenue")).otherwise(F.col("units")).desc(), F.when(overall, F.col("prod_id"))]

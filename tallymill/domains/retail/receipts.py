@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import from_hundredths, hundredths, mean, or_zero, percent, ratio
 from tallymill.operators.quantiles import quantiles
 
-# A sketch of this accuracy misses a rank by at most 0.01% of the receipts.
-SKETCH_ACCURACY = 10_000
+# A sketch of this accuracy misses a rank by at most 0.05% of the receipts.
+SKETCH_ACCURACY = 2_000
 
 
 def transaction_stats(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The retail jobs' results in plain DuckDB SQL, which the tests compare them with."""
 
-from tallymill.functions.sql import mean, percent, quantile
+from tallymill.functions.sql import mean, percent, quantile, rounded
 
 _TABLES = """
 WITH RECURSIVE products AS (
@@ -113,3 +113,11 @@ FREQUENT_ITEMSETS = f"""{_ITEMSETS}
 SELECT array_to_string(items, ',') AS prod_ids, CAST(len(items) AS INTEGER) AS set_size, receipts,
        {percent("receipts", "(FROM receipt_count)")} AS support_percent
 FROM itemsets WHERE len(items) > 1"""
+
+ASSOCIATION_RULES = f"""{_ITEMSETS}
+SELECT array_to_string(given.items, ',') AS given_prod_ids, single.items[1] AS prod_id, whole.receipts,
+       {percent("whole.receipts", "given.receipts")} AS confidence_percent,
+       {rounded("whole.receipts * (FROM receipt_count)", "given.receipts * single.receipts")} AS lift
+FROM itemsets whole
+JOIN itemsets single ON len(single.items) = 1 AND list_has_all(whole.items, single.items)
+JOIN itemsets given ON given.items = [item FOR item IN whole.items IF item <> single.items[1]]"""

@@ -12,7 +12,8 @@ from tallymill.functions.numbers import MONEY
 from tallymill.functions.text import decode
 from tallymill.operators.lifecycle import LogColumns
 
-TRIAL, BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL, CHURN = range(5)
+# The codes in ``plan_id``.
+TRIAL, BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL, CHURN = 0, 1, 2, 3, 4
 PAID_PLANS = (BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL)
 
 Prices = Mapping[int, Decimal]
@@ -26,7 +27,12 @@ PLAN_NAMES = {
     CHURN: "churn",
 }
 LIST_PRICES: Prices = MappingProxyType(
-    {TRIAL: Decimal("0.00"), BASIC_MONTHLY: Decimal("9.90"), PRO_MONTHLY: Decimal("19.90"), PRO_ANNUAL: Decimal("199.00")}
+    {
+        TRIAL: Decimal("0.00"),
+        BASIC_MONTHLY: Decimal("9.90"),
+        PRO_MONTHLY: Decimal("19.90"),
+        PRO_ANNUAL: Decimal("199.00"),
+    }
 )
 
 LOG = LogColumns(key="customer_id", day="start_date", state="plan_id")

@@ -80,5 +80,10 @@ def monthly_plan_base(spark: SparkSession, source_dir: str, year: int = REPORT_Y
     return journeys.monthly_plan_base(_changes(spark, source_dir), year)
 
 
+def cohort_retention(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The share of each month's new customers who are paying one, two, three ... months later."""
+    return journeys.cohort_retention(_changes(spark, source_dir), year)
+
+
 def _changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan_changes(read_source(spark, source_dir, "subscriptions"))

@@ -1,5 +1,6 @@
 """How subscribers move between plans. Every function takes the result of ``plan_changes``."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +10,7 @@ from tallymill.domains.subscriptions.changes import (
     CHURN,
     LIST_PRICES,
     LOG,
+    PAID_PLANS,
     PRO_ANNUAL,
     TRIAL,
     Prices,
@@ -16,7 +18,7 @@ from tallymill.domains.subscriptions.changes import (
     plan_price,
     starts_in,
 )
-from tallymill.functions.dates import month_start
+from tallymill.functions.dates import month_start, months_apart
 from tallymill.functions.numbers import or_zero, percent, ratio
 from tallymill.operators.lifecycle import (
     monthly_holders,
@@ -119,6 +121,20 @@ def monthly_plan_base(changes: DataFrame, year: int) -> DataFrame:
     )
 
 
+def cohort_retention(changes: DataFrame, year: int) -> DataFrame:
+    """For the customers who began in each month, how many are on a paid plan at every month end of ``year``."""
+    cohort = month_start(F.min("start_date").over(Window.partitionBy("customer_id"))).alias("cohort_month")
+    tagged = changes.withColumn("holding", F.struct("plan_id", cohort))
+    holders = monthly_holders(tagged, replace(LOG, state="holding"), date(year, 1, 1), date(year, 12, 1))
+    paying = F.sum(F.when(F.col("holding.plan_id").isin(*PAID_PLANS), F.col("holders")).otherwise(0))
+    age = months_apart(F.col("holding.cohort_month"), F.col("month_start")).alias("months_since_start")
+    return holders.groupBy("holding.cohort_month", age).agg(
+        F.sum("holders").alias("customers"),
+        paying.alias("paying"),
+        percent(paying, F.sum("holders")).alias("paying_percent"),
+    )
+
+
 def _plan_mix(one_per_customer: DataFrame) -> DataFrame:
     counts = one_per_customer.groupBy("plan_id").agg(F.count("*").alias("customers"))
     return counts.select(

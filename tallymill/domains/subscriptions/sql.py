@@ -47,7 +47,7 @@ SELECT customer_id, plan_id, plan_name, start_date, {_cutoff("1, 2, 3")} AS cuto
        {_cutoff("1, 2, 3, 4")} AS churn_aware_cutoff, price AS amount
 FROM changes c WHERE plan_id IN (1, 2, 3) AND year(start_date) = 2020"""
 
-_PAYMENTS = f"""{_TABLES},
+PAYMENT_SCHEDULE = f"""{_TABLES},
 months AS (SELECT CAST(n AS INTEGER) AS n FROM range(0, 360) AS t(n)),
 previous_dues AS (
     SELECT customer_id, step, min(CAST(previous_date + to_months(n) AS DATE)) AS next_due
@@ -56,15 +56,12 @@ previous_dues AS (
     SELECT *, CAST(if(plan_id = 3 AND previous_plan_id = 2, next_due, start_date) + to_months(n) AS DATE) AS due
     FROM changes LEFT JOIN previous_dues USING (customer_id, step)
     JOIN months ON plan_id IN (1, 2) OR (plan_id = 3 AND n % 12 = 0)
-), payments AS (
-    SELECT customer_id, plan_id, due AS payment_date,
-           CAST(price - if(n = 0 AND previous_plan_id = 1 AND plan_id > 1 AND next_due <> start_date, 9.90, 0)
-                AS DECIMAL(18,2)) AS amount,
-           CAST(row_number() OVER (PARTITION BY customer_id ORDER BY due) AS INTEGER) AS payment_order
-    FROM dues WHERE year(due) = 2020 AND (next_date IS NULL OR due < next_date)
-)"""
-
-PAYMENT_SCHEDULE = f"{_PAYMENTS} SELECT * FROM payments"
+)
+SELECT customer_id, plan_id, due AS payment_date,
+       CAST(price - if(n = 0 AND previous_plan_id = 1 AND plan_id > 1 AND next_due <> start_date, 9.90, 0)
+            AS DECIMAL(18,2)) AS amount,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY due) AS INTEGER) AS payment_order
+FROM dues WHERE year(due) = 2020 AND (next_date IS NULL OR due < next_date)"""
 
 JOURNEY = f"""{_TABLES}
 SELECT customer_id, step, plan_id, plan_name, price, start_date, next_plan_id,
@@ -100,3 +97,12 @@ MONTHLY_PLAN_BASE = f"""{_TABLES}, held AS (
 SELECT month_end, plan_id, count(*) FILTER (now = plan_id) AS customers,
        count(*) FILTER (earlier IS DISTINCT FROM plan_id) AS gained, count(*) FILTER (now <> plan_id) AS lost
 FROM held JOIN (SELECT DISTINCT plan_id FROM changes) ON plan_id IN (now, earlier) GROUP BY month_end, plan_id"""
+
+COHORT_RETENTION = f"""{_TABLES}, held AS (
+    SELECT month_end, {month_of("min(start_date)")} AS cohort_month, arg_max(plan_id, step) IN (1, 2, 3) AS pays
+    FROM {month_ends(2020)} JOIN changes ON start_date <= month_end GROUP BY month_end, customer_id
+)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month_end) AS INTEGER) AS months_since_start,
+       count(*) AS customers, count(*) FILTER (pays) AS paying,
+       {percent("count(*) FILTER (pays)", "count(*)")} AS paying_percent
+FROM held GROUP BY 1, 2"""

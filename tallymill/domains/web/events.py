@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallymill.sources.lookups import entries
 
-PAGE_VIEW, CART_ADD, PURCHASE, AD_IMPRESSION, AD_CLICK = range(1, 6)
+# The codes in ``event_type``.
+PAGE_VIEW, CART_ADD, PURCHASE, AD_IMPRESSION, AD_CLICK = 1, 2, 3, 4, 5
 
 # The column that counts each type of event.
 COUNTERS = {

@@ -81,6 +81,12 @@ def campaign_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     return visits.campaign_uplift(visits.visit_counts(_events(spark, source_dir)), _lookups(spark, source_dir))
 
 
+def customer_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per campaign, the purchase rates of customers who clicked an ad, only saw one, or saw none."""
+    registrations = read_source(spark, source_dir, "registrations")
+    return visits.customer_uplift(_events(spark, source_dir), registrations, _lookups(spark, source_dir))
+
+
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "web_events")
 

@@ -57,8 +57,8 @@ def train(labelled: DataFrame) -> PurchaseModel | None:
     if not varies["has_purchase"]:
         return None
     terms = {name: term for name, term in _terms().items() if varies[name]}
-    features = F.array(*terms.values()).cast("array<double>")
-    examples = weighted.select(array_to_vector(features).alias("features"), F.col("has_purchase").cast("double"), "weight")
+    features = array_to_vector(F.array(*terms.values()).cast("array<double>"))
+    examples = weighted.select(features.alias("features"), F.col("has_purchase").cast("double"), "weight")
     fit = GeneralizedLinearRegression(
         family="binomial", labelCol="has_purchase", weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-4
     ).fit(examples)

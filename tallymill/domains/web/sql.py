@@ -58,25 +58,39 @@ SELECT CAST(round(to_cart, 2) AS DECIMAL(18,2)) AS view_to_cart_percent,
        CAST(round(to_purchase, 2) AS DECIMAL(18,2)) AS cart_to_purchase_percent
 FROM rates"""
 
-VISIT_SUMMARY = f"""{_TABLES}, owners AS (
+_OWNERS = """owners AS (
     SELECT visit_id, min(customer_id) AS customer_id
     FROM (SELECT DISTINCT visit_id, cookie_id FROM web_events) JOIN registrations USING (cookie_id) GROUP BY visit_id
-)
+)"""
+
+VISIT_SUMMARY = f"""{_TABLES}, {_OWNERS}
 SELECT visit_id, customer_id, visit_start_time, page_views, cart_adds, purchases, purchases > 0 AS has_purchase,
        campaign_name, impressions, ad_clicks, cart_products
 FROM visits LEFT JOIN owners USING (visit_id)"""
 
-CAMPAIGN_UPLIFT = f"""{_TABLES}, exposures AS (
+
+def _uplift(unit: str) -> str:
+    return f"""exposures AS (
     SELECT campaign_id, campaign_name,
            CASE WHEN ad_clicks > 0 THEN 'clicked' WHEN impressions > 0 THEN 'shown' ELSE 'none' END AS exposure,
-           count(*) AS visits, count(*) FILTER (purchases > 0) AS buying_visits,
+           count(*) AS {unit}, count(*) FILTER (purchases > 0) AS buying_{unit},
            {percent("count(*) FILTER (purchases > 0)", "count(*)")} AS purchase_percent,
            {mean("page_views")} AS mean_views, {mean("cart_adds")} AS mean_cart_adds
-    FROM visits WHERE campaign_id IS NOT NULL GROUP BY 1, 2, 3
+    FROM {unit} WHERE campaign_id IS NOT NULL GROUP BY 1, 2, 3
 )
-SELECT e.*, {percent("e.buying_visits * n.visits - n.buying_visits * e.visits", "e.visits * n.visits")} AS uplift_points
+SELECT e.*, {percent(f"e.buying_{unit} * n.{unit} - n.buying_{unit} * e.{unit}", f"e.{unit} * n.{unit}")}
+       AS uplift_points
 FROM exposures e LEFT JOIN exposures n ON n.campaign_id = e.campaign_id AND n.exposure = 'none'"""
 
+
+CAMPAIGN_UPLIFT = f"{_TABLES}, {_uplift('visits')}"
+
+CUSTOMER_UPLIFT = f"""{_TABLES}, {_OWNERS}, customers AS (
+    SELECT campaign_id, campaign_name, {EVENT_COUNTS}
+    FROM web_events JOIN owners USING (visit_id) JOIN visits USING (visit_id)
+    WHERE customer_id IS NOT NULL GROUP BY campaign_id, campaign_name, customer_id
+), {_uplift("customers")}"""
+
 SITE_OVERVIEW = f"""{_TABLES}, steps AS (
     SELECT count(*) FILTER (lower(title) = 'checkout') AS begun, count(*) FILTER (lower(title) = 'confirmation') AS done
     FROM clicks

@@ -10,7 +10,7 @@ from tallymill.functions.text import equals_any_case
 from tallymill.operators.broadcast import broadcast_if_small
 from tallymill.operators.ranking import top_per_group
 
-# Sketches with 2**14 registers have a standard error of about 0.8%, and take about 8 KB each.
+# Sketches with 2**14 registers have a standard error of about 0.8%, and take at most 16 KB each.
 SKETCH_PRECISION = 14
 
 
@@ -88,7 +88,11 @@ def reach_sketches(events: DataFrame) -> DataFrame:
     return (
         events.dropna(subset=["event_time", "page_id"])
         .groupBy(month_start(F.col("event_time")).alias("month_start"), "page_id")
-        .agg(F.count("*").alias("event_count"), sketch("visit_id").alias("visits"), sketch("cookie_id").alias("cookies"))
+        .agg(
+            F.count("*").alias("event_count"),
+            sketch("visit_id").alias("visits"),
+            sketch("cookie_id").alias("cookies"),
+        )
     )
 
 

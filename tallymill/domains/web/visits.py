@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.domains.web.events import CART_ADD, COUNTERS, counter_conditions, is_event, product_pages
-from tallymill.functions.numbers import percent, ratio
+from tallymill.functions.numbers import WIDE_INTEGER, mean, percent
 from tallymill.operators.broadcast import broadcast_if_small
 from tallymill.operators.funnel import session_paths, session_summary
 from tallymill.operators.skew import find_hot_keys, salted_join
@@ -20,19 +20,21 @@ def visit_counts(events: DataFrame, *also_by: str) -> DataFrame:
 
 def with_campaign(visits: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add the campaign that ran when each visit started: of several, the one that began last."""
-    campaigns = entries(lookups, "Campaign", campaign_id="id", campaign_name="title", begins="start_date", ends="end_date")
+    campaigns = entries(
+        lookups, "Campaign", campaign_id="id", campaign_name="title", begins="start_date", ends="end_date"
+    )
     preference = [F.desc("begins"), "campaign_name", "campaign_id"]
     return match_interval(visits, "start_time", campaigns, "begins", "ends", preference).drop("begins", "ends")
 
 
-def visit_summary(events: DataFrame, registrations: DataFrame, lookups: DataFrame) -> DataFrame:
-    """One row per visit: its customer, start, event counts, campaign and cart in the order it was filled.
+def customer_visits(events: DataFrame, registrations: DataFrame) -> DataFrame:
+    """One row per visit with its start, its counts and its customer, who is null for unregistered cookies.
 
-    A cookie can be shared, so the smallest customer id of any of the visit's cookies stands for it.
+    A cookie can be shared, so the smallest customer id of any of the visit's cookies stands for the visit.
     """
     owners = registrations.groupBy("cookie_id").agg(F.min("customer_id").alias("customer_id"))
     hot = find_hot_keys(events, "cookie_id")
-    visits = (
+    return (
         salted_join(visit_counts(events, "cookie_id").drop("end_time"), owners, ["cookie_id"], "left", hot)
         .groupBy("visit_id")
         .agg(
@@ -41,10 +43,14 @@ def visit_summary(events: DataFrame, registrations: DataFrame, lookups: DataFram
             *[F.sum(name).alias(name) for name in COUNTERS],
         )
     )
+
+
+def visit_summary(events: DataFrame, registrations: DataFrame, lookups: DataFrame) -> DataFrame:
+    """One row per visit: its customer, start, event counts, campaign and cart in the order it was filled."""
     adds = events.where(is_event(CART_ADD)).join(broadcast_if_small(product_pages(lookups)), "page_id")
     carts = session_paths(adds, "visit_id", ["sequence_number", "page_id"], "product_name", "cart_products")
     return (
-        with_campaign(visits, lookups)
+        with_campaign(customer_visits(events, registrations), lookups)
         .join(carts, "visit_id", "left")
         .select(
             "visit_id",
@@ -67,24 +73,37 @@ def campaign_uplift(visits: DataFrame, lookups: DataFrame) -> DataFrame:
 
     ``uplift_points`` is a group's purchase rate less that of the visits that saw no ad.
     """
+    return _compare_exposures(with_campaign(visits, lookups), "visits")
+
+
+def customer_uplift(events: DataFrame, registrations: DataFrame, lookups: DataFrame) -> DataFrame:
+    """``campaign_uplift`` by known customer, which also credits an ad for a purchase on another visit."""
+    visits = customer_visits(events, registrations)
+    during = with_campaign(visits.dropna(subset="customer_id"), lookups).dropna(subset="campaign_id")
+    customers = during.groupBy("campaign_id", "campaign_name", "customer_id")
+    return _compare_exposures(customers.agg(*[F.sum(name).alias(name) for name in COUNTERS]), "customers")
+
+
+def _compare_exposures(rows: DataFrame, unit: str) -> DataFrame:
+    """Group rows of event counts by campaign and exposure. ``unit`` names what a row is."""
     exposure = F.when(F.col("ad_clicks") > 0, "clicked").when(F.col("impressions") > 0, "shown").otherwise("none")
+    buying = f"buying_{unit}"
     groups = (
-        with_campaign(visits, lookups)
-        .groupBy("campaign_id", "campaign_name", exposure.alias("exposure"))
+        rows.groupBy("campaign_id", "campaign_name", exposure.alias("exposure"))
         .agg(
-            F.count("*").alias("visits"),
-            F.count_if(F.col("purchases") > 0).alias("buying_visits"),
+            F.count("*").alias(unit),
+            F.count_if(F.col("purchases") > 0).alias(buying),
             percent(F.count_if(F.col("purchases") > 0), F.count("*")).alias("purchase_percent"),
-            ratio(F.sum("page_views"), F.count("*")).alias("mean_views"),
-            ratio(F.sum("cart_adds"), F.count("*")).alias("mean_cart_adds"),
+            mean("page_views").alias("mean_views"),
+            mean("cart_adds").alias("mean_cart_adds"),
         )
         .dropna(subset="campaign_id")
     )
 
     def unexposed(count: str) -> Column:
-        of_group = F.when(F.col("exposure") == "none", F.col(count).cast("decimal(15,0)"))
+        of_group = F.when(F.col("exposure") == "none", F.col(count).cast(WIDE_INTEGER))
         return F.max(of_group).over(Window.partitionBy("campaign_id"))
 
     # The two rates are put over one denominator, so that their difference is rounded only once.
-    difference = F.col("buying_visits") * unexposed("visits") - unexposed("buying_visits") * F.col("visits")
-    return groups.withColumn("uplift_points", percent(difference, F.col("visits") * unexposed("visits")))
+    difference = F.col(buying) * unexposed(unit) - unexposed(buying) * F.col(unit)
+    return groups.withColumn("uplift_points", percent(difference, F.col(unit) * unexposed(unit)))

@@ -49,7 +49,8 @@ def clean(weekly_sales: DataFrame) -> DataFrame:
 
 def date_check(sales: DataFrame) -> DataFrame:
     """One row: how many records the clean table has, and how many of them have no readable date."""
-    return sales.agg(F.count("*").alias("records"), F.count_if(F.col("calendar_year").isNull()).alias("unreadable_dates"))
+    undated = F.col("calendar_year").isNull()
+    return sales.agg(F.count("*").alias("records"), F.count_if(undated).alias("unreadable_dates"))
 
 
 def store_clean(store: TableStore, weekly_sales: DataFrame) -> DataFrame:

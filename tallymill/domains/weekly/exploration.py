@@ -1,5 +1,7 @@
 """Totals and shares of the clean weekly sales. Where a date matters, rows without one are skipped."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,17 +35,12 @@ def region_month_sales(sales: DataFrame) -> DataFrame:
 
 def platform_share(sales: DataFrame) -> DataFrame:
     """Each month's sales and the percentage of each platform; null for a platform without sales."""
-    shares = [share_where(equals_any_case("platform", name), "sales").alias(f"{name.lower()}_percent") for name in PLATFORMS]
-    months = sales.dropna(subset="calendar_year").groupBy("calendar_year", "month_number")
-    return months.agg(F.sum("sales").alias("total_sales"), *shares)
+    return _sales_split(sales, ["calendar_year", "month_number"], "platform", PLATFORMS)
 
 
 def demographic_share(sales: DataFrame) -> DataFrame:
     """Each year's sales and the percentages of couples, families and unknown customers."""
-    groups = (*DEMOGRAPHICS.values(), UNKNOWN)
-    shares = [share_where(F.col("demographic") == name, "sales").alias(f"{name.lower()}_percent") for name in groups]
-    years = sales.dropna(subset="calendar_year").groupBy("calendar_year")
-    return years.agg(F.sum("sales").alias("total_sales"), *shares)
+    return _sales_split(sales, ["calendar_year"], "demographic", [*DEMOGRAPHICS.values(), UNKNOWN])
 
 
 def retail_contribution(sales: DataFrame, platform: str = "Retail") -> DataFrame:
@@ -76,3 +73,9 @@ def transaction_size(sales: DataFrame) -> DataFrame:
         ratio(F.sum("sales"), F.sum("transactions")).alias("true_average"),
     )
     return totals.select("grain", *totals.drop("grain").columns)
+
+
+def _sales_split(sales: DataFrame, period: Sequence[str], column: str, labels: Sequence[str]) -> DataFrame:
+    shares = {f"{label.lower()}_percent": share_where(equals_any_case(column, label), "sales") for label in labels}
+    periods = sales.dropna(subset=period).groupBy(*period)
+    return periods.agg(F.sum("sales").alias("total_sales"), *[share.alias(name) for name, share in shares.items()])

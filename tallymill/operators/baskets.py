@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import percent
 from tallymill.operators.broadcast import broadcast_if_small
 from tallymill.operators.ranking import rows_at_maximum
+from tallymill.operators.skew import lookup_join
 from tallymill.sources.scratch import materialize
 
 
@@ -61,6 +62,21 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int | None
     return found.select(F.concat("prefix", F.array("item")).alias("items"), "baskets")
 
 
+def association_rules(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """Each frequent set, split in every way into one ``item`` and the ``given`` rest.
+
+    The set's ``baskets`` come with ``item_baskets`` and ``given_baskets``, the counts of its two parts.
+    """
+    sets, singles = frequent_itemsets(baskets, min_baskets), _single_items(baskets)
+    parts = sets.union(singles.select(F.array("item"), "baskets"))
+    return (
+        sets.withColumn("item", F.explode("items"))
+        .select("item", F.array_remove("items", F.col("item")).alias("given"), "baskets")
+        .join(singles.toDF("item", "item_baskets"), "item")
+        .join(parts.toDF("given", "given_baskets"), "given")
+    )
+
+
 def commonest_itemsets(baskets: DataFrame, size: int) -> DataFrame:
     """The sets of ``size`` items that the most baskets hold, with all ties. ``baskets`` may hold rare items.
 
@@ -72,12 +88,15 @@ def commonest_itemsets(baskets: DataFrame, size: int) -> DataFrame:
     guess = votes.agg(F.max_by("guess", "votes")).scalar()
     threshold = eligible.where(F.size(F.array_intersect("items", guess)) == size).agg(F.sum("baskets")).first()[0] or 1
 
-    support = eligible.select(F.explode("items").alias("item"), "baskets").groupBy("item").sum("baskets")
-    contenders = support.where(F.col("sum(baskets)") >= threshold).agg(F.collect_list("item")).scalar()
+    contenders = _single_items(eligible).where(F.col("baskets") >= threshold).agg(F.collect_list("item")).scalar()
     pruned = eligible.withColumn("items", F.array_intersect("items", contenders))
     return rows_at_maximum(frequent_itemsets(pruned, threshold, size).where(F.size("items") == size), "baskets")
 
 
+def _single_items(baskets: DataFrame) -> DataFrame:
+    return baskets.withColumn("item", F.explode("items")).groupBy("item").agg(F.sum("baskets").alias("baskets"))
+
+
 def _lengthen_prefixes(growing: DataFrame) -> DataFrame:
     """Move each item of ``rest`` in turn to the end of ``prefix``, keeping the items after it as the new rest."""
     picked = growing.select("*", F.posexplode("rest").alias("index", "item"))
@@ -91,6 +110,6 @@ def _lengthen_prefixes(growing: DataFrame) -> DataFrame:
 def _keep_frequent_extensions(growing: DataFrame, frequent: DataFrame) -> DataFrame:
     """Reduce ``rest`` to the items that make a frequent set with ``prefix``, and drop the prefixes that have none."""
     allowed = frequent.groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
-    return growing.join(broadcast_if_small(allowed), "prefix").select(
+    return lookup_join(growing, allowed, ["prefix"]).select(
         "prefix", F.array_intersect("rest", "allowed").alias("rest"), "baskets"
     )

@@ -4,7 +4,8 @@ Aggregations need none of this, because Spark combines each key's rows before it
 These operators are for the steps that must keep every row.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -23,23 +24,32 @@ MIN_COPIES_PER_CHUNK = 1_000
 # Pieces are hashed to partitions, and it takes several pieces per partition for that to come out even.
 PIECES_PER_PARTITION = 4
 
+# A join copies one row for each piece of a hot key, so a piece has to be worth it.
+MIN_ROWS_PER_PIECE = 32
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too frequent to be left to one task each, known by their hashes.
+    """The keys that are too frequent to be left to one task each, as their row counts by hash.
 
     A hash stands for a key of any type and any number of columns, null included. A rare key that shares
     a hot key's hash is split too, which does no harm.
     """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
+    rows_by_hash: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.rows_by_hash)
 
     def condition(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return F.xxhash64(*self.columns).isin(*self.rows_by_hash)
+
+    def pieces(self, at_most: int) -> Column:
+        """The number of pieces to cut a row's key into: in proportion to its rows, and 1 unless it is hot."""
+        counts = [min(at_most, math.ceil(rows / MIN_ROWS_PER_PIECE)) for rows in self.rows_by_hash.values()]
+        by_hash = F.map_from_arrays(F.lit(list(self.rows_by_hash)).cast("array<bigint>"), F.lit(counts))
+        return F.when(self.condition(), by_hash[F.xxhash64(*self.columns)]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
@@ -50,7 +60,7 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """
     counts = rows.groupBy(F.xxhash64(*columns).alias("hash")).count()
     crowded = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
-    return HotKeys(columns, tuple(row["hash"] for row in crowded.take(MAX_HOT_KEYS)))
+    return HotKeys(columns, dict(crowded.take(MAX_HOT_KEYS)))
 
 
 def salted_join(
@@ -65,24 +75,25 @@ def salted_join(
     The salt comes from a row's content and its input partition: identical rows are spread too, and a
     retried task assigns the same salts again, which a random salt would not.
     """
-    if any(facts.schema[name].dataType != per_key.schema[name].dataType for name in on):
+    if facts.select(*on).dtypes != per_key.select(*on).dtypes:
         raise TypeError(f"The keys {list(on)} need the same types on both sides to hash alike.")
     hot = find_hot_keys(facts, *on) if hot is None else hot
     if not hot:
         return facts.join(per_key, list(on), how)
-    salts = F.when(hot.condition(), _shuffle_partitions(facts) * PIECES_PER_PARTITION).otherwise(1)
+    salts = hot.pieces(_shuffle_partitions(facts) * PIECES_PER_PARTITION)
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def measured_join(facts: DataFrame, per_key: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
-    """Join facts to a derived table that is usually small but has no bound: broadcast if it proves small.
+def lookup_join(facts: DataFrame, per_key: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """Join facts to a table with one row per key: by broadcast if it ``is_small``, and salted if not.
 
-    The table is stored first, so its size is known before the facts are shuffled for nothing.
+    A table that is derived from large ones shows its own size once it has been through ``materialize``.
     """
-    stored = materialize(per_key)
-    return facts.join(F.broadcast(stored), list(on), how) if is_small(stored) else salted_join(facts, stored, on, how)
+    if is_small(per_key):
+        return facts.join(F.broadcast(per_key), list(on), how)
+    return salted_join(facts, per_key, on, how)
 
 
 def repeat_rows(rows: DataFrame, copies: str, copy_index: str = "_copy") -> DataFrame:

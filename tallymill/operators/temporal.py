@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_start, month_starts
-from tallymill.operators.broadcast import broadcast_if_small
 from tallymill.operators.ranking import top_per_group
+from tallymill.operators.skew import lookup_join
 
 
 def nearest_to_anchor(facts: DataFrame, anchors: DataFrame, key: str, day: str, anchor: str) -> DataFrame:
@@ -36,8 +36,7 @@ def match_interval(
 
     holding = F.filter("_intervals", lambda interval: F.col(time).between(interval[start], interval[end]))
     return (
-        points.withColumn("_month", month_start(F.col(time)))
-        .join(broadcast_if_small(calendar), "_month", "left")
+        lookup_join(points.withColumn("_month", month_start(F.col(time))), calendar, ["_month"], "left")
         .withColumn("_match", F.get(holding, 0))
         .select(*points.columns, *[F.col("_match")[name].alias(name) for name in intervals.columns])
     )

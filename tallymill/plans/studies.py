@@ -21,6 +21,7 @@ from tallymill.plans.study import Step, Study
 
 def loyalty() -> Study:
     sales, members = "loyalty_sales", "loyalty_members"
+    promotion = {"bonus_item": BONUS_ITEM, "cutoff": PROMO_CUTOFF}
     return Study(
         clean=[
             Step(sales, purchases.menu_sales, "customer_orders", "lookups"),
@@ -31,9 +32,7 @@ def loyalty() -> Study:
             Step("loyalty_first_items", purchases.first_items, sales),
             Step("loyalty_favourite_items", purchases.favourite_items, sales),
             Step("loyalty_items_around_join", purchases.items_around_join, sales, members),
-            Step(
-                "loyalty_promo_points", purchases.promo_points, sales, members, bonus_item=BONUS_ITEM, cutoff=PROMO_CUTOFF
-            ),
+            Step("loyalty_promo_points", purchases.promo_points, sales, members, **promotion),
             Step("loyalty_member_ranking", purchases.member_ranking, sales, members),
             Step("loyalty_weekly_signups", membership.weekly_signups, members),
         ],
@@ -91,6 +90,7 @@ def subscriptions() -> Study:
             Step("subs_days_to_annual_buckets", journeys.days_to_annual_buckets, log),
             Step("subs_plan_switches", journeys.plan_switches, log, year=year),
             Step("subs_monthly_plan_base", journeys.monthly_plan_base, log, year=year),
+            Step("subs_cohort_retention", journeys.cohort_retention, log, year=year),
             Step(f"subs_billing_periods_{year}", billing.billing_periods, log, year=year),
             Step(f"subs_payment_schedule_{year}", billing.payment_schedule, log, year=year),
         ],
@@ -106,12 +106,14 @@ def ledger() -> Study:
             Step("ledger_node_report", nodes.node_report, allocations, "lookups"),
             Step("ledger_reallocation_quantiles", nodes.reallocation_quantiles, allocations, "lookups"),
             Step("ledger_duration_percent_rank", nodes.duration_percent_rank, allocations, "lookups"),
+            Step("ledger_node_stays", nodes.node_stays, allocations, "lookups"),
             Step("ledger_out_of_range_dates", nodes.out_of_range_dates, allocations, year=ledger_jobs.REPORT_YEAR),
             Step("ledger_type_totals", accounts.type_totals, "customer_transactions"),
             Step("ledger_active_customers", accounts.active_customers, flows),
             Step("ledger_closing_balance", accounts.closing_balance, flows),
             Step("ledger_balance_growth", accounts.balance_growth, flows),
             Step("ledger_storage_by_node", storage.storage_by_node, flows, allocations, **period),
+            Step("ledger_storage_by_policy", storage.storage_by_policy, "customer_transactions", **period),
             Step("ledger_storage_forecast", storage.storage_forecast, flows, allocations),
         ],
     )
@@ -150,6 +152,7 @@ def web() -> Study:
             Step(funnel, funnels.product_funnel, events, "lookups"),
             Step("web_visit_summary", visits.visit_summary, events, "registrations", "lookups"),
             Step("web_campaign_uplift", visits.campaign_uplift, counts, "lookups"),
+            Step("web_customer_uplift", visits.customer_uplift, events, "registrations", "lookups"),
             Step(scores, purchase_model.score_visits, counts, split_date=MODEL_SPLIT_DATE),
         ],
         follow_up=[
@@ -175,6 +178,7 @@ def retail() -> Study:
             Step("retail_penetration", combinations.penetration, lines, catalogue),
             Step("retail_top_triples", combinations.top_triples, lines, catalogue),
             Step("retail_frequent_itemsets", combinations.frequent_itemsets, lines),
+            Step("retail_association_rules", combinations.association_rules, lines),
         ],
     )
 
@@ -201,4 +205,13 @@ def interests() -> Study:
     )
 
 
-STUDIES = {study.__name__: study for study in (loyalty, delivery, subscriptions, ledger, weekly, web, retail, interests)}
+STUDIES = {
+    "loyalty": loyalty,
+    "delivery": delivery,
+    "subscriptions": subscriptions,
+    "ledger": ledger,
+    "weekly": weekly,
+    "web": web,
+    "retail": retail,
+    "interests": interests,
+}

@@ -1,13 +1,21 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line. The library gives the same results in any other session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column takes as long as building the plan itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A study or a stream runs more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, and a class loader per session makes every stream compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Cluster size, memory and shuffle partitions are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tallymill").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("tallymill").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

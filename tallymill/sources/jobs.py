@@ -1,4 +1,4 @@
-"""Loading the raw tables into typed, stored copies."""
+"""Jobs over all the raw tables: loading them into typed, stored copies, and auditing them."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -6,7 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.concurrency import run_all
+from tallymill.sources.integrity import audit_links
 from tallymill.sources.loading import column_profile, load_table
+from tallymill.sources.reading import read_source
 from tallymill.sources.schemas import SOURCE_COLUMNS
 from tallymill.sources.store import TableStore
 
@@ -24,3 +26,8 @@ def load_tables(
     """
     copies = run_all(spark, partial(load_table, source_dir, TableStore(spark, output_dir)), tables)
     return reduce(DataFrame.unionByName, map(column_profile, tables, copies))
+
+
+def integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every link between the raw tables, how many rows have no id or one that points nowhere."""
+    return audit_links({table: read_source(spark, source_dir, table) for table in SOURCE_COLUMNS})

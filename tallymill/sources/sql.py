@@ -1,5 +1,6 @@
-"""The loader's result in plain DuckDB SQL, which the tests compare it with."""
+"""The source jobs' results in plain DuckDB SQL, which the tests compare them with."""
 
+from tallymill.sources.integrity import LINKS, Link
 from tallymill.sources.schemas import SOURCE_COLUMNS
 
 LOAD_TABLES = "\nUNION ALL\n".join(
@@ -8,3 +9,16 @@ LOAD_TABLES = "\nUNION ALL\n".join(
     for table, columns in SOURCE_COLUMNS.items()
     for column in columns
 )
+
+
+def _audit(link: Link) -> str:
+    of_kind = f"AND kind = '{link.kind}'" if link.kind else ""
+    targets = f"SELECT {link.target_column} FROM {link.target_table} WHERE {link.target_column} IS NOT NULL {of_kind}"
+    return f"""
+    SELECT '{link.table}' AS table_name, '{link.column}' AS column_name, '{link.target}' AS target,
+           count(*) AS row_count, count(*) - count(used) AS null_rows, count(used) FILTER (dangles) AS dangling_rows,
+           count(DISTINCT used) FILTER (dangles) AS dangling_ids
+    FROM (SELECT {link.column} AS used, {link.column} NOT IN ({targets}) AS dangles FROM {link.table})"""
+
+
+INTEGRITY_AUDIT = "\nUNION ALL".join(map(_audit, LINKS))

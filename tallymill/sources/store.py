@@ -13,12 +13,14 @@ from tallymill.sources.scratch import scratch_folder
 class TableStore:
     """Where a job keeps its tables. It is laid out like a source folder, so it can serve as one.
 
-    Without a folder, the tables go to a scratch folder that lasts as long as the application.
+    Without a folder, the tables go to a scratch folder that lasts as long as the application. In a given
+    folder, the store lists the tables that it has created and refuses to write over anything else.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder) if folder else scratch_folder(spark)
+        self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
+        self._is_scratch = not folder
 
     def path(self, table: str) -> str:
         return table_path(self.folder, table)
@@ -35,12 +37,12 @@ class TableStore:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` in place of any earlier copy of the table, and return the stored rows."""
-        _writer(rows, "overwrite").partitionBy(*partition_by).parquet(self.path(table))
+        self._writer(table, rows, "overwrite").partitionBy(*partition_by).parquet(self.path(table))
         return self.read(table, rows.schema)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return all its rows."""
-        _writer(rows, "append").parquet(self.path(table))
+        self._writer(table, rows, "append").parquet(self.path(table))
         return self.read(table, rows.schema)
 
     def replace_partitions(self, table: str, rows: DataFrame, *columns: str) -> DataFrame:
@@ -48,10 +50,20 @@ class TableStore:
 
         Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         """
-        writer = _writer(rows.hint("rebalance", *columns), "overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*columns).parquet(self.path(table))
+        writer = self._writer(table, rows.hint("rebalance", *columns), "overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(self.path(table))
         return self.read(table, rows.schema)
 
-
-def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-    return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    def _writer(self, table: str, rows: DataFrame, mode: str) -> DataFrameWriter:
+        if not self._is_scratch:
+            self._claim(table)
+        return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+    def _claim(self, table: str) -> None:
+        entry = Location(self.spark, f"{self.folder}/_tables/{table}")
+        if entry.exists():
+            return
+        target = Location(self.spark, self.path(table))
+        if target.exists() and target.size_in_bytes() > 0:
+            raise FileExistsError(f"{target.uri()} holds data that no job wrote; choose another output folder.")
+        entry.touch()

@@ -50,7 +50,8 @@ def order_status(orders: DataFrame, runs: DataFrame) -> DataFrame:
     The streams are united and aggregated rather than joined: a join would keep every row of both.
     """
     delivered = is_missing(F.col("cancellation"))
-    run_marks = runs.select("order_id", delivered.alias("delivered"), F.when(delivered, F.col("runner_id")).alias("runner"))
+    runner = F.when(delivered, F.col("runner_id"))
+    run_marks = runs.select("order_id", delivered.alias("delivered"), runner.alias("runner"))
     both = orders.select("order_id", "order_time").unionByName(run_marks, allowMissingColumns=True)
     pizzas, run_count = F.count_if(F.col("delivered").isNull()), F.count("delivered")
     status = (

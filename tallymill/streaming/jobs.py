@@ -57,4 +57,5 @@ def current_plans(
     """Keep each subscriber's current plan up to date from the stream of plan changes."""
     changes = read_stream(spark, source_dir, "subscriptions", files_per_batch)
     plans, incomplete = entities.current_plans(changes), changes.where(~entities.is_complete_change())
-    return entities.keep_current(TableStore(spark, output_dir), "stream_current_plans", "customer_id", plans, incomplete)
+    store = TableStore(spark, output_dir)
+    return entities.keep_current(store, "stream_current_plans", "customer_id", plans, set_aside=incomplete)

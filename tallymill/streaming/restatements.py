@@ -21,7 +21,9 @@ from tallymill.streaming.upserts import UpsertTable
 
 BALANCE_COLUMNS = "customer_id bigint, month_start date, txn_count bigint, net_amount bigint, closing_balance bigint"
 CART_COLUMNS = "visit_id string, page_id bigint, views bigint, cart_adds bigint, conversions bigint"
-FUNNEL_COLUMNS = "page_id bigint, product_name string, views bigint, cart_adds bigint, abandoned bigint, purchased bigint"
+FUNNEL_COLUMNS = (
+    "page_id bigint, product_name string, views bigint, cart_adds bigint, abandoned bigint, purchased bigint"
+)
 
 
 def keep_balances(store: TableStore, name: str, transactions: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def restated_months(known: DataFrame, flows: DataFrame) -> DataFrame:
         .unionByName(flows.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         .repartition("customer_id")
         .groupBy("customer_id", "month_start")
-        .agg(F.sum("txn_count").alias("txn_count"), F.sum("net_amount").alias("net_amount"), F.max("is_new").alias("is_new"))
+        .agg(*_sums("txn_count", "net_amount"), F.max("is_new").alias("is_new"))
     )
     restated = F.max("is_new").over(Window.partitionBy("customer_id").orderBy("month_start"))
     balances = running_balance(months, "customer_id", "month_start", "net_amount", "closing_balance")
@@ -69,7 +71,8 @@ def keep_funnel(store: TableStore, name: str, events: DataFrame, lookups: DataFr
             per_cart = together.dropna(subset="visit_id").groupBy("visit_id", "page_id")
             carts.upsert(per_cart.agg(*_sums("views", "cart_adds", "conversions")), batch_id)
 
-            taken_out = funnel(known, "visit_id", "page_id").withColumns({count: -F.col(count) for count in FUNNEL_COUNTS})
+            negated = {count: -F.col(count) for count in FUNNEL_COUNTS}
+            taken_out = funnel(known, "visit_id", "page_id").withColumns(negated)
             put_in = funnel(together, "visit_id", "page_id")
             so_far = products.read(before=batch_id).drop("product_name")
             totals = so_far.unionByName(taken_out).unionByName(put_in).groupBy("page_id").agg(*_sums(*FUNNEL_COUNTS))

@@ -1,5 +1,6 @@
 """Running a job's streaming queries until they have caught up with their sources."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
@@ -10,6 +11,9 @@ from tallymill.sources.store import TableStore
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A query copies the session's settings as it starts, so jobs on other threads must not change them then.
+_STARTING = threading.Lock()
+
 
 def catch_up(
     store: TableStore,
@@ -29,7 +33,7 @@ def catch_up(
         writers[side_table] = set_aside.writeStream.format("parquet").option("path", store.path(side_table))
     with ExitStack() as running:
         queries = []
-        with _state_on_disk(store.spark):
+        with _STARTING, _state_on_disk(store.spark):
             for label, writer in writers.items():
                 checkpointed = writer.option("checkpointLocation", f"{store.folder}/checkpoints/{label}")
                 queries.append(checkpointed.trigger(availableNow=True).start())

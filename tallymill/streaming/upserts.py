@@ -22,18 +22,19 @@ class UpsertTable:
     of parts. A batch counts once its marker file exists, and is written beside everything that it was
     computed from. A stop therefore leaves the previous state whole, and a replayed batch rewrites its
     own part. Parts are reused in rotation after two snapshots, which bounds the space taken.
+
+    The schema is needed only to read the table before its first batch.
     """
 
-    def __init__(self, store: TableStore, name: str, keys: Sequence[str], schema: StructType):
+    def __init__(self, store: TableStore, name: str, keys: Sequence[str], schema: StructType | None = None):
         self._store, self._name, self._keys, self._schema = store, name, list(keys), schema
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store one row per changed key as the given batch. Fits ``foreachBatch`` as it is."""
         if max(self._batches(), default=0) > batch_id:
             raise RuntimeError(f"{self._name} holds batches after {batch_id}, so it has lost its stream's checkpoint.")
-        rows = changes.select(self._schema.names)
-        if batch_id % SNAPSHOT_INTERVAL == 0:
-            rows = self._newest([*self._parts(before=batch_id), rows])
+        is_snapshot = batch_id % SNAPSHOT_INTERVAL == 0
+        rows = self._newest([*self._parts(before=batch_id), changes]) if is_snapshot else changes
         self._store.replace(self._part(batch_id), rows)
         Location(self._store.spark, f"{self._store.path(self._part(batch_id))}/{_MARKER}{batch_id}").touch()
 
@@ -56,6 +57,8 @@ class UpsertTable:
 
     def _newest(self, parts: Sequence[DataFrame], only: DataFrame | None = None) -> DataFrame:
         if not parts:
+            if self._schema is None:
+                raise FileNotFoundError(f"{self._name} has no batch yet in {self._store.folder}.")
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._store.spark.range(0).where(F.lit(False)).select(nulls)
         rows = reduce(DataFrame.unionByName, [part.withColumn("_age", F.lit(-n)) for n, part in enumerate(parts)])
@@ -64,4 +67,4 @@ class UpsertTable:
         if len(parts) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy("_age")
             rows = rows.withColumn("_version", F.row_number().over(newest_first)).where(F.col("_version") == 1)
-        return rows.select(self._schema.names)
+        return rows.select(parts[0].columns)

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from tallymill.session import build_session
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:

@@ -56,7 +56,8 @@ def test_recipes_are_stored_beside_the_modifier_rows(spark, source, output):
 
 def test_a_repeated_run_is_paid_twice_but_earns_and_is_rated_once(spark, source, output):
     assert rows_of(jobs.profit_report(spark, source)) == [("24.00", "5.00", "6.00", "29.00", "6.00", "18.00")]
-    assert rows_of(jobs.order_report(spark, source, output), "wait_minutes", "speed_kmh", "pizzas") == [(70, "20.00", 2)]
+    report = jobs.order_report(spark, source, output)
+    assert rows_of(report, "wait_minutes", "speed_kmh", "pizzas") == [(70, "20.00", 2)]
     assert rows_of(TableStore(spark, output).read("delivery_ratings")) == [(1, 5)]
 
 
@@ -86,7 +87,11 @@ def test_the_menu_grows_once_per_name_even_after_a_stop(spark, source, output, m
     with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="stopped by the test"):
         stopping.setattr(TableStore, "append", stop_before_the_name)
         jobs.extend_menu(spark, source, output)
-    expected = [(10, "Ember Classic", 2, "Cheese, Leek"), (11, "Bare", 0, None), (12, "Supreme", 3, "basil, Cheese, Leek")]
+    expected = [
+        (10, "Ember Classic", 2, "Cheese, Leek"),
+        (11, "Bare", 0, None),
+        (12, "Supreme", 3, "basil, Cheese, Leek"),
+    ]
     assert rows_of(jobs.extend_menu(spark, source, output)) == expected
     assert rows_of(jobs.extend_menu(spark, source, output, name="SUPREME")) == expected
     assert rows_of(jobs.extend_menu(spark, source, output, name="Deluxe"))[:-1] == expected
@@ -101,7 +106,8 @@ def test_waits_by_line_equal_pairing_every_run_with_every_line(spark, tmp_path):
 
     lines = [{"order_id": chance.randrange(6), "order_time": moment([0, 0, 1, -1])} for _ in range(120)]
     runs = [{"order_id": chance.randrange(7), "runner_id": n, "pickup_time": str(moment([0]))} for n in range(200)]
-    source = write_sources(tmp_path, lookups=[], customer_orders=[*lines, {"order_id": 1}], runner_orders=runs + runs[:9])
+    lines.append({"order_id": 1, "order_time": None})
+    source = write_sources(tmp_path, lookups=[], customer_orders=lines, runner_orders=runs + runs[:9])
     assert_matches_sql(jobs.runner_scorecard(spark, source), source, sql.RUNNER_SCORECARD)
 
 
@@ -115,9 +121,10 @@ def test_waits_by_line_equal_pairing_every_run_with_every_line(spark, tmp_path):
 )
 def test_the_preparation_line_and_its_degenerate_cases(spark, tmp_path, waits, expected):
     noon = datetime.fromisoformat(NOON)
+    pickups = [noon + timedelta(minutes=wait) for _, wait in waits]
     source = write_sources(
         tmp_path,
         customer_orders=[(n, 1, 10, "", "", noon) for n, (size, _) in enumerate(waits) for _ in range(size)],
-        runner_orders=[{"order_id": n, "pickup_time": str(noon + timedelta(minutes=w))} for n, (_, w) in enumerate(waits)],
+        runner_orders=[{"order_id": n, "pickup_time": str(pickup)} for n, pickup in enumerate(pickups)],
     )
     assert rows_of(jobs.prep_time_model(spark, source)) == [pytest.approx(expected)]

@@ -19,8 +19,9 @@ def names(*ids):
 def test_a_stopped_migration_leaves_the_old_table_and_a_rerun_finishes_it(spark, tmp_path, output, monkeypatch):
     source = write_sources(tmp_path, interest_metrics=[figure(7, 1), figure("07", None), figure(13, 2)])
     store = TableStore(spark, output)
+    failing = F.raise_error("stopped by the test").isNull()
     with monkeypatch.context() as stopping, pytest.raises(Exception, match="stopped by the test"):
-        stopping.setattr(migration, "identified", lambda rows: rows.where(F.raise_error("stopped by the test").isNull()))
+        stopping.setattr(migration, "identified", lambda rows: rows.where(failing))
         jobs.clean_metrics(spark, source, output)
     assert rows_of(migration.current_metrics(store), "month_year") == [("unreliable",)] * 3
 

@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallymill.catalog import all_jobs
+from tallymill.concurrency import run_all
+from tallymill.operators import broadcast
 from tests import variants
 from tests.support import assert_matches_sql, plan_of, stated_jobs
 
 STATED_JOBS = stated_jobs()
+PACKAGES = sorted({name.partition(".")[0] for name in STATED_JOBS})
 
 # Signs in a physical plan of work that would not scale.
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -54,7 +57,25 @@ def test_on_the_sample_tables(spark, data_dir, written_plans, name):
     assert [node for node in UNSCALABLE_NODES for plan in [*written_plans, plan_of(result)] if node in plan] == []
 
 
-@pytest.mark.parametrize("variant", ["damaged", "skewed", "empty"])
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_hostile_tables(spark, hostile, name, variant):
-    assert_matches_sql(all_jobs()[name](spark, hostile[variant]), hostile[variant], STATED_JOBS[name])
+def assert_all_match(spark, folder: str, package: str) -> None:
+    def mismatch(name: str) -> str | None:
+        try:
+            assert_matches_sql(all_jobs()[name](spark, folder), folder, STATED_JOBS[name])
+        except AssertionError as error:
+            return f"{name}: {error}"
+        return None
+
+    names = [name for name in STATED_JOBS if name.startswith(f"{package}.")]
+    assert list(filter(None, run_all(spark, mismatch, names))) == []
+
+
+@pytest.mark.parametrize("variant", ["damaged", "empty"])
+@pytest.mark.parametrize("package", PACKAGES)
+def test_on_damaged_and_empty_tables(spark, hostile, package, variant):
+    assert_all_match(spark, hostile[variant], package)
+
+
+@pytest.mark.parametrize("package", PACKAGES)
+def test_on_hot_keys_with_nothing_small_enough_to_broadcast(spark, hostile, shuffled_joins, monkeypatch, package):
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 0)
+    assert_all_match(spark, hostile["skewed"], package)

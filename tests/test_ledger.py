@@ -1,5 +1,6 @@
 import random
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,8 +44,9 @@ def test_the_forecast_is_accurate_on_held_out_months(spark, tmp_path):
     chance = random.Random(1)
     months = [date(2020 + n // 12, n % 12 + 1, 15) for n in range(15)]
     ledger = [(customer, months[0], "deposit", 1_000) for customer in range(200)]
-    ledger += [(c, day, "deposit", chance.randint(-20, 20) + (0 if c % 2 else 100)) for c in range(200) for day in months]
-    odd = [(None, months[3], "deposit", 9), (4, None, "fee", 9), (6, months[2], None, None), (8, "2202-01-15", "fee", 1)]
+    for customer, day in product(range(200), months):
+        ledger.append((customer, day, "deposit", chance.randint(-20, 20) + (0 if customer % 2 else 100)))
+    odd = [(None, months[3], "fee", 9), (4, None, "fee", 9), (6, months[2], None, None), (8, "2202-01-15", "fee", 1)]
     nodes = [(customer, customer % 2, 1, "2020-01-01", "9999-12-31") for customer in range(200)]
     past = [row for row in ledger if row[1].year == 2020]
     known = write_sources(tmp_path / "known", customer_transactions=past + odd, customer_nodes=nodes + nodes)

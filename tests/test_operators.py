@@ -27,7 +27,8 @@ def test_ways_of_handling_ties(spark, ties, expected):
 
 def test_top_values_count_the_places_that_ties_use_up(spark):
     scores = frame(spark, [("a", value) for value in (9, 9, 5, 5, 5, 1)], group="string", value="int")
-    assert rows_of(ranking.top_values(scores, "group", "value", 3), "place", "value", "holders") == [(1, 9, 2), (3, 5, 3)]
+    top = ranking.top_values(scores, "group", "value", 3)
+    assert rows_of(top, "place", "value", "holders") == [(1, 9, 2), (3, 5, 3)]
 
 
 def test_quantiles_equal_their_definitions(spark):
@@ -44,7 +45,7 @@ def test_quantiles_equal_their_definitions(spark):
     expected = [(key, len(data), *[above(data, level) for level in levels]) for key, data in groups.items()]
     assert rows_of(quantiles.quantiles(values, "value", levels, ["key"])) == expected
 
-    built_in = [F.expr(f"percentile_disc({level / 100}) WITHIN GROUP (ORDER BY value)").alias(f"p{level}") for level in levels]
+    built_in = [F.expr(f"percentile_disc({level / 100}) WITHIN GROUP (ORDER BY value) AS p{level}") for level in levels]
     discrete = quantiles.quantiles(values, "value", levels, ["key"], method="disc").drop("total")
     assert rows_of(discrete) == rows_of(values.groupBy("key").agg(*built_in))
 
@@ -139,7 +140,8 @@ def test_a_huge_basket_counts_in_full_and_ties_are_kept(spark):
 def test_each_series_picks_the_forecast_that_suits_it(spark):
     shapes = {"rising": [10 * n for n in range(12)], "level": [40] * 12, None: [5]}
     rows = [(key, date(2020, n + 1, 1), value) for key, values in shapes.items() for n, value in enumerate(values)]
-    result = forecast.drift_forecast(frame(spark, rows, key="string", month="date", value="int"), "key", "month", "value", 2)
+    series = frame(spark, rows, key="string", month="date", value="int")
+    result = forecast.drift_forecast(series, "key", "month", "value", 2)
     assert rows_of(result, "key", "month", "lookback", "forecast") == [
         (None, "2020-02-01", 0, 5),
         (None, "2020-03-01", 0, 5),

@@ -14,8 +14,8 @@ TREE = [
 
 
 def test_discounts_are_rounded_per_line_for_segments_and_after_summing_for_products(spark, tmp_path):
-    half_cent_off = ("t", "a", 1, "0.50", 1, True)
-    source = write_sources(tmp_path, lookups=TREE, retail_sales=[half_cent_off] * 2 + [("t", "x", 3, "1.00", None, True)])
+    half_cent_off, no_product = ("t", "a", 1, "0.50", 1, True), ("t", "x", 3, "1.00", None, True)
+    source = write_sources(tmp_path, lookups=TREE, retail_sales=[half_cent_off, half_cent_off, no_product])
     assert rows_of(jobs.sales_report(spark, source)) == [
         ("category", 1, "City", 2, "1.00", "0.02", "100.00"),
         ("product", 13, "A", 2, "1.00", "0.01", "100.00"),

@@ -53,10 +53,10 @@ def test_salted_join_refuses_keys_that_would_hash_differently(facts, names):
         skew.salted_join(facts, names.withColumn("key", F.col("key").cast("int")), ["key"])
 
 
-def test_measured_join_broadcasts_only_under_the_limit(monkeypatch, shuffled_joins, facts, names):
-    small = skew.measured_join(facts, names, ["key"], "left")
+def test_lookup_join_broadcasts_only_under_the_limit(monkeypatch, shuffled_joins, facts, names):
+    small = skew.lookup_join(facts, materialize(names), ["key"], "left")
     monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 100)
-    large = skew.measured_join(facts, names, ["key"], "left")
+    large = skew.lookup_join(facts, materialize(names), ["key"], "left")
     assert "BroadcastHashJoin" in plan_of(small)
     assert "Broadcast" not in plan_of(large)
     assert rows_of(small) == rows_of(large)

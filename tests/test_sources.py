@@ -31,7 +31,7 @@ def test_loading_twice_keeps_values_and_repeats_as_they_are(spark, source, outpu
         ({"customer_id": [8], "plan_id": [2**40], "start_date": pa.array([0], pa.date32())}, "is bigint, not int"),
     ],
 )
-def test_a_misfit_keeps_its_earlier_copy_and_does_not_hold_up_the_others(spark, source, output, tmp_path, columns, message):
+def test_a_misfit_keeps_its_earlier_copy_while_the_others_load(spark, source, output, tmp_path, columns, message):
     jobs.load_tables(spark, source, output, TABLES)
     write_sources(tmp_path / "raw", registrations=[])
     pq.write_table(pa.table(columns), f"{source}/subscriptions.parquet")
@@ -56,6 +56,12 @@ def test_a_source_is_never_loaded_over_itself(spark, source):
     assert rows_of(read_source(spark, source, "registrations")) == REGISTRATIONS
 
 
+def test_a_store_does_not_write_over_data_that_is_not_its_own(spark, source):
+    with pytest.raises(FileExistsError):
+        TableStore(spark, source).replace("registrations", spark.range(1))
+    assert rows_of(read_source(spark, source, "registrations")) == REGISTRATIONS
+
+
 def test_replacing_appending_and_replacing_partitions(spark, output):
     def rows(*values):
         return frame(spark, values, part="int", value="string")

@@ -104,8 +104,7 @@ def test_a_purchase_moves_earlier_and_later_adds_once(spark, tmp_path, output):
 
 def test_upserts_stay_right_and_bounded_as_parts_rotate(spark, output, monkeypatch):
     monkeypatch.setattr(upserts, "SNAPSHOT_INTERVAL", 2)
-    schema = frame(spark, [], key="int", value="int").schema
-    table, expected = upserts.UpsertTable(TableStore(spark, output), "t", ["key"], schema), {}
+    table, expected = upserts.UpsertTable(TableStore(spark, output), "t", ["key"]), {}
     for batch_id in range(7):
         before, changes = dict(expected), {batch_id % 3: batch_id, 10 + batch_id: 0, None: batch_id}
         table.upsert(frame(spark, changes.items(), key="int", value="int"), batch_id)

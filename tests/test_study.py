@@ -5,6 +5,7 @@ from tallymill.plans import study
 from tallymill.plans.jobs import run_study
 from tallymill.plans.studies import STUDIES
 from tallymill.sources.store import TableStore
+from tests import variants
 from tests.support import assert_matches_sql, rows_of, stated_jobs, write_sources
 
 TABLE_PREFIXES = {"subscriptions": "subs", "interests": "interest"}
@@ -14,9 +15,9 @@ NOT_IN_STUDIES = {"delivery.extend_menu", "weekly.load_delivery"}
 
 
 @pytest.mark.parametrize("domain", STUDIES)
-def test_a_study_stores_the_right_answer_for_every_job_of_its_domain(spark, data_dir, output, domain):
-    source = data_dir / "sf0.001"
-    row_counts = dict(rows_of(run_study(spark, str(source), output, domain), "table_name", "row_count"))
+def test_a_study_stores_the_right_answer_for_every_job_of_its_domain(spark, data_dir, tmp_path, output, domain):
+    source = variants.damaged(data_dir / "sf0.001", tmp_path / "raw", seed=2)
+    row_counts = dict(rows_of(run_study(spark, source, output, domain), "table_name", "row_count"))
     tables = {table.removesuffix("_2020"): table for table in row_counts}
     for name, statement in stated_jobs().items():
         if name.startswith(f"{domain}.") and name not in NOT_IN_STUDIES:

@@ -52,11 +52,10 @@ def test_a_mean_of_repeating_fractions_that_is_an_exact_half_goes_up(spark, tmp_
 
 def test_reach_is_close_to_exact_counts_and_sketches_can_be_added_up(spark, tmp_path):
     chance = random.Random(1)
-    rows = [
-        (f"v{chance.randrange(20_000)}", f"c{chance.randrange(900)}", chance.randrange(3), 1, 1, chance.choice([EARLY, LATE]))
-        for _ in range(40_000)
-    ]
-    rows += [(None, None, 77, 1, 1, LATE), ("", "", 78, 1, 1, LATE), ("x", "x", None, 1, 1, LATE), ("y", "y", 1, 1, 1, None)]
+    pick, times = chance.randrange, [EARLY, LATE]
+    rows = [(f"v{pick(20_000)}", f"c{pick(900)}", pick(3), 1, 1, chance.choice(times)) for _ in range(40_000)]
+    rows += [(None, None, 77, 1, 1, LATE), ("", "", 78, 1, 1, LATE)]
+    rows += [("no page", "x", None, 1, 1, LATE), ("no time", "y", 1, 1, 1, None)]
     groups = defaultdict(list)
     for visit, cookie, page, _, _, time in rows:
         if page is not None and time:
@@ -70,7 +69,8 @@ def test_reach_is_close_to_exact_counts_and_sketches_can_be_added_up(spark, tmp_
         assert estimates.keys() == groups.keys()
         for key, (count, *distinct) in estimates.items():
             assert count == len(groups[key])
-            assert distinct == pytest.approx([len(set(ids) - {None}) for ids in zip(*groups[key], strict=True)], rel=0.03)
+            exact = [len(set(ids) - {None}) for ids in zip(*groups[key], strict=True)]
+            assert distinct == pytest.approx(exact, rel=0.03)
 
 
 def browsing(flip_late_labels=False):
@@ -96,12 +96,14 @@ def test_the_purchase_model_beats_the_constant_rate_without_seeing_test_labels(s
     def log_loss(guess):
         return -sum(math.log(guess(v) if v.has_purchase else 1 - guess(v)) for v in held_out) / len(held_out)
 
-    model, constant = log_loss(lambda visit: visit.purchase_probability), log_loss(lambda _: sum(training) / len(training))
+    model = log_loss(lambda visit: visit.purchase_probability)
+    constant = log_loss(lambda _: sum(training) / len(training))
     assert model < 0.9 * constant
     reported = TableStore(spark, output).read("web_purchase_model_evaluation")
     assert rows_of(reported) == [pytest.approx((1_200, 1_201, model, constant))]
 
-    flipped = jobs.purchase_model(spark, write_sources(tmp_path / "flipped", web_events=browsing(flip_late_labels=True)))
+    other_labels = write_sources(tmp_path / "flipped", web_events=browsing(flip_late_labels=True))
+    flipped = jobs.purchase_model(spark, other_labels)
     assert rows_of(flipped, "visit_id", "purchase_probability") == rows_of(scores, "visit_id", "purchase_probability")
 
 

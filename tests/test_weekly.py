@@ -28,7 +28,8 @@ def test_cleaning_decodes_segments_and_counts_unreadable_dates(spark, tmp_path,
 
 def test_the_baseline_week_counts_as_after(spark, tmp_path):
     rows = [week("18/2/19", 1), week("25/2/19", 200), week("4/3/19", 150), week("11/3/19", 7), week("5/3/18", 9)]
-    report = jobs.impact_report(spark, write_sources(tmp_path, weekly_sales=rows), baseline=date(2019, 3, 6), widths=[1])
+    source = write_sources(tmp_path, weekly_sales=rows)
+    report = jobs.impact_report(spark, source, baseline=date(2019, 3, 6), widths=[1])
     assert rows_of(report) == [(2018, 1, None, 9, None, None), (2019, 1, 200, 150, -50, "-25.00")]
 
 
