@@ -3,8 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,17 +51,13 @@ def train(labelled: DataFrame) -> PurchaseModel | None:
     run over the distinct behaviours and not over the visits.
     """
     training = labelled.where(F.col("data_split") == "train").groupBy(*FEATURES, "has_purchase")
-    weighted = materialize(training.agg(F.count("*").cast("double").alias("weight")))
-    checks = {"has_purchase": F.col("has_purchase"), **_terms()}
-    varies = weighted.agg(*[(F.min(term) < F.max(term)).alias(name) for name, term in checks.items()]).first()
-    if not varies["has_purchase"]:
+    weighted = materialize(training.agg(F.count("*").alias("weight")).sortWithinPartitions(*FEATURES, "has_purchase"))
+    if weighted.select("has_purchase").distinct().count() < 2:
         return None
-    terms = {name: term for name, term in _terms().items() if varies[name]}
-    features = array_to_vector(F.array(*terms.values()).cast("array<double>"))
+    terms = _terms()
+    features = array_to_vector(F.array(*terms.values()))
     examples = weighted.select(features.alias("features"), F.col("has_purchase").cast("double"), "weight")
-    fit = GeneralizedLinearRegression(
-        family="binomial", labelCol="has_purchase", weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-4
-    ).fit(examples)
+    fit = LogisticRegression(labelCol="has_purchase", weightCol="weight", regParam=RIDGE_PENALTY).fit(examples)
     weights = {name: round(float(weight), WEIGHT_DIGITS) for name, weight in zip(terms, fit.coefficients, strict=True)}
     return PurchaseModel(round(fit.intercept, WEIGHT_DIGITS), weights)
 

@@ -48,7 +48,8 @@ def ratio(numerator: Column, denominator: Column, digits: int = 2, factor: int =
     """
     shift = factor * 10 ** (digits + 1)
     in_own_type = quotient(F.try_multiply(numerator, F.lit(shift)), denominator)
-    past_overflow = quotient(numerator * F.lit(Decimal(shift)), denominator)
+    widened = numerator * F.lit(Decimal(shift))
+    past_overflow = ((widened - widened % denominator) / denominator).cast("bigint")
     truncated = F.when(denominator != 0, F.coalesce(in_own_type, past_overflow))
     rounded = (truncated * F.lit(Decimal(1).scaleb(-digits - 1))).cast(f"decimal(18,{digits})")
     return rounded if digits else rounded.cast("bigint")

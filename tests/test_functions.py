@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tallymill.functions import dates, numbers, text
@@ -40,6 +41,11 @@ def test_ratio_equals_exact_fractions(spark, digits):
         assert result == exactly_rounded(Fraction(n, d), digits)
 
 
+def test_a_ratio_too_large_for_its_type_fails_instead_of_wrapping_around(spark):
+    with pytest.raises(ArithmeticException):
+        spark.range(1).select(numbers.percent(F.lit(2**62), F.lit(1))).collect()
+
+
 def test_percent_is_null_without_a_whole(spark, x):
     assert_maps(spark, numbers.percent(F.lit(1), x), {0: None, None: None, 800: "0.13", -800: "-0.13"}, "bigint")
 

@@ -107,6 +107,13 @@ def test_the_purchase_model_beats_the_constant_rate_without_seeing_test_labels(s
     assert rows_of(flipped, "visit_id", "purchase_probability") == rows_of(scores, "visit_id", "purchase_probability")
 
 
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_the_fit_holds_when_thousands_of_visits_share_their_features(spark, data_dir, output, sample):
+    jobs.purchase_model(spark, str(data_dir / sample), output)
+    reported = TableStore(spark, output).read("web_purchase_model_evaluation").first()
+    assert reported.model_log_loss < 0.9 * reported.constant_log_loss
+
+
 @pytest.mark.parametrize(
     ("training", "expected"),
     [
