@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.concurrency import run_all
-from tallymill.sources.integrity import audit_links
+from tallymill.sources.integrity import LINKS, audit_links
 from tallymill.sources.loading import column_profile, load_table
 from tallymill.sources.reading import read_source
 from tallymill.sources.schemas import SOURCE_COLUMNS
@@ -30,4 +30,5 @@ def load_tables(
 
 def integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every link between the raw tables, how many rows have no id or one that points nowhere."""
-    return audit_links({table: read_source(spark, source_dir, table) for table in SOURCE_COLUMNS})
+    linked = {table for link in LINKS for table in (link.table, link.target_table)}
+    return audit_links({table: read_source(spark, source_dir, table) for table in linked})

@@ -1,5 +1,7 @@
+import re
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +18,11 @@ def test_the_list_describes_every_job(capsys):
     assert "weekly.impact_report [baseline, widths]" in printed
 
 
+def test_the_documentation_lists_exactly_the_jobs():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^### `(.+)`$", text, re.MULTILINE) == list(all_jobs())
+
+
 def test_a_job_without_tables_of_its_own_is_stored_under_its_name(spark, tmp_path, output, capsys):
     source = write_sources(tmp_path / "raw", subscriptions=[(1, 0, "2020-01-01"), (1, 4, "2020-01-08")])
     cli.main(["run", "subscriptions.plan_snapshot", "--source", source, "--output", output, "--set", "day=2020-01-07"])
