@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.domains.delivery.menu import pizza_names, pizzas, toppings
 from tallymill.domains.delivery.orders import delivered_orders
+from tallymill.functions.nulls import not_null
 from tallymill.functions.text import join_in_order, list_codes
 from tallymill.operators.broadcast import broadcast_if_small
 from tallymill.operators.lists import apply_modifiers
@@ -32,7 +33,7 @@ def top_modifiers(lines: DataFrame, lookups: DataFrame) -> DataFrame:
 def item_labels(lines: DataFrame, lookups: DataFrame) -> DataFrame:
     """A label such as 'Name - Exclude a, b - Extra c' for each line, and one merged over its order's like pizzas."""
     alike = ["order_id", "pizza_id"]
-    ordered = lines.dropna(subset=alike).select(*alike, *LISTS)
+    ordered = lines.where(not_null(*alike)).select(*alike, *LISTS)
     merged = _changes_text(ordered, alike, lookups, "merged")
     own = _changes_text(ordered.select(*LISTS).distinct(), LISTS, lookups, "own")
     described = lookup_join(salted_join(ordered, merged, alike, "left"), materialize(own), LISTS, "left")
@@ -62,7 +63,7 @@ def ingredient_labels(lines: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def ingredient_usage(lines: DataFrame, runs: DataFrame, lookups: DataFrame) -> DataFrame:
     """The portions of each topping that went into delivered pizzas."""
-    ordered = lines.dropna(subset="order_id").select("order_id", *VARIANT)
+    ordered = lines.where(not_null("order_id")).select("order_id", *VARIANT)
     delivered = salted_join(ordered, delivered_orders(runs), ["order_id"], "left_semi")
     used = _ingredients(delivered.groupBy(*VARIANT).agg(F.count("*").alias("pizzas")), lookups)
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.domains.delivery.cleaning import is_delivered
 from tallymill.domains.delivery.menu import pizzas
 from tallymill.functions.dates import day_name
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import WIDE_INTEGER, or_zero, ratio
 from tallymill.functions.text import equals_any_case
 from tallymill.operators.broadcast import broadcast_if_small
@@ -17,14 +18,14 @@ from tallymill.operators.skew import find_hot_keys, salted_join
 
 def delivered_orders(runs: DataFrame) -> DataFrame:
     """One row per delivered order, so that several runs never multiply a line."""
-    delivered = runs.where(is_delivered() & F.col("order_id").isNotNull())
+    delivered = runs.where(is_delivered() & not_null("order_id"))
     return delivered.select("order_id").distinct().withColumn("delivered", F.lit(True))
 
 
 def order_summary(lines: DataFrame) -> DataFrame:
     """One row per order. Its lines may disagree, so the smallest customer and the earliest time stand for it."""
     return (
-        lines.dropna(subset="order_id")
+        lines.where(not_null("order_id"))
         .groupBy("order_id")
         .agg(
             F.count("*").alias("lines"),
@@ -49,7 +50,7 @@ def order_overview(lines: DataFrame, runs: DataFrame) -> DataFrame:
         F.min("duration").alias("shortest"),
         F.max("duration").alias("longest"),
     )
-    competes = F.col("delivered") & F.col("order_id").isNotNull() & (F.col("pizzas") > 0)
+    competes = F.col("delivered") & not_null("order_id") & (F.col("pizzas") > 0)
     largest = F.min(F.when(competes, F.struct(-F.col("pizzas"), "order_id", "pizzas")))
     return per_order.agg(
         or_zero(F.sum("lines")).alias("pizzas"),
@@ -73,8 +74,8 @@ def items_by_type(lines: DataFrame, runs: DataFrame, lookups: DataFrame) -> Data
 def customer_mix(lines: DataFrame, runs: DataFrame, lookups: DataFrame, featured: Sequence[str]) -> DataFrame:
     """Per customer: one count per ``featured`` pizza and one for the rest, and their delivered lines by changes."""
     changes = (F.col("exclusions") != "").cast("int") + (F.col("extras") != "").cast("int")
-    narrow = lines.dropna(subset="customer_id").select("order_id", "customer_id", "pizza_id", changes.alias("changes"))
-    marked = salted_join(narrow, delivered_orders(runs), ["order_id"], "left")
+    narrow = lines.select("order_id", "customer_id", "pizza_id", changes.alias("changes"))
+    marked = salted_join(narrow.where(not_null("customer_id")), delivered_orders(runs), ["order_id"], "left")
 
     kinds = {re.sub(r"\W+", "_", title.lower()): equals_any_case("pizza_name", title) for title in featured}
     kinds["other_pizzas"] = ~F.lower("pizza_name").isin([title.lower() for title in featured])
@@ -97,7 +98,7 @@ def customer_distance(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
     Each side is summed per order first, so lines and runs are multiplied as numbers, not as rows.
     """
-    ordered = lines.dropna(subset=["order_id", "customer_id"])
+    ordered = lines.where(not_null("order_id", "customer_id"))
     sizes = ordered.groupBy("order_id", "customer_id").agg(F.count("*").alias("lines"))
     travelled = runs.groupBy("order_id").agg(F.sum("distance").alias("km"), F.count("distance").alias("runs"))
     weight = F.col("lines").cast(WIDE_INTEGER)
@@ -114,7 +115,7 @@ def customer_distance(lines: DataFrame, runs: DataFrame) -> DataFrame:
 def volume_by_time(lines: DataFrame) -> DataFrame:
     """Pizzas per hour of the day and, in separate rows, per day of the week."""
     slots = (
-        lines.dropna(subset=["order_id", "order_time"])
+        lines.where(not_null("order_id", "order_time"))
         .groupBy(F.hour("order_time").alias("hour_of_day"), F.dayofweek("order_time").alias("weekday"))
         .agg(F.count("*").alias("pizzas"))
     )

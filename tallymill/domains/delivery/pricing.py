@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.domains.delivery.cleaning import is_delivered
 from tallymill.domains.delivery.menu import pizzas, toppings
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import MONEY, or_zero
 from tallymill.functions.text import decode, list_codes
 from tallymill.operators.broadcast import broadcast_if_small
@@ -49,7 +50,7 @@ def profit_report(lines: DataFrame, runs: DataFrame, lookups: DataFrame, tariff:
         .unionByName(delivered, allowMissingColumns=True)
         .groupBy("order_id")
         .agg(
-            (F.bool_or("delivered") & F.col("order_id").isNotNull()).alias("delivered"),
+            (F.bool_or("delivered") & not_null("order_id")).alias("delivered"),
             *[F.sum(name).alias(name) for name in ("revenue", "charges", "distance")],
         )
     )

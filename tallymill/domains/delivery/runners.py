@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.domains.delivery.cleaning import is_delivered
 from tallymill.domains.delivery.orders import order_summary
 from tallymill.functions.dates import MICROSECONDS_PER_MINUTE, elapsed_microseconds, elapsed_minutes
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import WIDE_INTEGER, hundredths, mean, or_zero, percent, quotient, ratio
 from tallymill.operators.columns import evaluate_once
 from tallymill.operators.skew import salted_join
@@ -14,7 +15,7 @@ from tallymill.sources.scratch import materialize
 
 def run_speed(runs: DataFrame) -> DataFrame:
     """The speed of every delivered run that has a distance. Implausible speeds stay, to be looked into."""
-    measured = evaluate_once(runs.where(is_delivered()), "distance").dropna(subset="distance")
+    measured = evaluate_once(runs.where(is_delivered()), "distance").where(not_null("distance"))
     return measured.select("runner_id", "order_id", "distance", "duration", _speed().alias("speed_kmh"))
 
 
@@ -50,7 +51,7 @@ def prep_time_model(lines: DataFrame, runs: DataFrame) -> DataFrame:
     minutes = elapsed_microseconds(F.col("order_time"), F.col("pickup_time")) / MICROSECONDS_PER_MINUTE
     observed = _with_orders(runs.select("order_id", "pickup_time"), lines).withColumn("wait", minutes)
     sizes_vary, waits_vary = F.min("pizzas") < F.max("pizzas"), F.min("wait") < F.max("wait")
-    return observed.dropna(subset="wait").agg(
+    return observed.where(not_null("wait")).agg(
         F.count("*").alias("observations"),
         F.when(sizes_vary, F.regr_intercept("wait", "pizzas")).alias("base_minutes"),
         F.when(sizes_vary, F.regr_slope("wait", "pizzas")).alias("minutes_per_pizza"),
@@ -64,14 +65,14 @@ def runner_scorecard(lines: DataFrame, runs: DataFrame) -> DataFrame:
     Where all lines of an order share one time, a run's waits by pizza are one product. Only the runs of
     the other orders are kept apart, for ``_waits_over_lines`` to sum.
     """
-    assigned = runs.dropna(subset=["runner_id", "order_id"]).select(
+    assigned = runs.where(not_null("runner_id", "order_id")).select(
         "order_id", "runner_id", "pickup_time", is_delivered().alias("delivered")
     )
     timed = salted_join(assigned, order_summary(lines), ["order_id"], "left").withColumn("wait", _wait())
 
     pickup = ["order_id", "order_time", "pickup_time"]
-    spread = F.col("wait").isNotNull() & (F.col("order_time") < F.col("last_line_time"))
-    waiting_lines = F.when(F.col("wait").isNotNull(), F.col("timed_lines").cast(WIDE_INTEGER))
+    spread = not_null("wait") & (F.col("order_time") < F.col("last_line_time"))
+    waiting_lines = F.when(not_null("wait"), F.col("timed_lines").cast(WIDE_INTEGER))
     parts = materialize(
         timed.groupBy("runner_id", *[F.when(spread, F.col(name)).alias(name) for name in pickup]).agg(
             F.count("*").alias("runs"),
@@ -110,8 +111,9 @@ def _waits_over_lines(pickups: DataFrame, lines: DataFrame) -> DataFrame:
     marks = marks.withColumn("phase", F.pmod("offset", minute_length))
     grids = marks.groupBy("order_id").agg(F.min("order_time").alias("origin"), F.collect_set("phase").alias("phases"))
     offset = elapsed_microseconds(F.col("origin"), F.col("order_time")).alias("offset")
+    times = lines.where(not_null("order_id", "order_time")).select("order_id", "order_time")
     placed = (
-        salted_join(lines.select("order_id", "order_time").dropna(), grids, ["order_id"])
+        salted_join(times, grids, ["order_id"])
         .groupBy("order_id", "phases", offset)
         .agg(F.count("*").alias("lines"))
         .select("order_id", F.explode("phases").alias("phase"), "offset", "lines")
@@ -136,7 +138,7 @@ def _waits_over_lines(pickups: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _with_orders(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    return salted_join(runs.dropna(subset="order_id"), order_summary(lines), ["order_id"])
+    return salted_join(runs.where(not_null("order_id")), order_summary(lines), ["order_id"])
 
 
 def _wait() -> Column:

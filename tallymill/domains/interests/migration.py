@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import parse_month
+from tallymill.functions.nulls import not_null
 from tallymill.sources.store import TableStore
 
 OLD_TABLE = "interest_working_copy"
@@ -23,7 +24,7 @@ def monthly_records(panel: DataFrame) -> DataFrame:
 
 def identified(panel: DataFrame) -> DataFrame:
     """The rows that name an interest. Those without a month stay."""
-    return panel.where(F.col("interest_id").isNotNull())
+    return panel.where(not_null("interest_id"))
 
 
 def migrate(store: TableStore, metrics: DataFrame) -> DataFrame:

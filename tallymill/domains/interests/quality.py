@@ -8,12 +8,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.domains.interests.migration import identified
 from tallymill.functions.dates import month_start
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import or_zero, percent
 from tallymill.operators import panel as panels
 from tallymill.operators.columns import evaluate_once
 from tallymill.operators.shares import cumulative_share
-from tallymill.operators.skew import find_hot_keys, salted_join
+from tallymill.operators.skew import HotKeys, find_hot_keys, salted_join
 
 MIN_MONTHS = 6
 
@@ -23,6 +25,11 @@ def described(interest_map: DataFrame) -> DataFrame:
     return interest_map.withColumnRenamed("id", "interest_id")
 
 
+def hot_interests(panel: DataFrame) -> HotKeys:
+    """Looked for in the id column alone, so that no month is parsed for it."""
+    return find_hot_keys(identified(panel), "interest_id")
+
+
 def orphan_keys(panel: DataFrame, interest_map: DataFrame) -> DataFrame:
     """The ids that only the panel has, and those that only the master list has."""
     return panels.orphan_keys(panel, described(interest_map), "interest_id", "not_in_map", "not_in_metrics")
@@ -30,11 +37,11 @@ def orphan_keys(panel: DataFrame, interest_map: DataFrame) -> DataFrame:
 
 def coverage(panel: DataFrame, interest_map: DataFrame) -> DataFrame:
     """Each listed interest's records and months, and whether it appears in every month of the panel."""
-    panel_months = panel.dropna(subset="interest_id").agg(F.count_distinct("month_year")).scalar()
+    panel_months = identified(panel).agg(F.count_distinct("month_year")).scalar()
     counted = panels.coverage(panel, "interest_id", "month_year", F.count("*").alias("records"))
     return (
         counted.join(described(interest_map), "interest_id")
-        .select("interest_id", "interest_name", "records", F.col("periods").alias("month_count"))
+        .select("interest_id", "interest_name", "records", F.col("periods").cast("bigint").alias("month_count"))
         .withColumn("panel_months", panel_months)
         .withColumn("in_every_month", F.col("month_count") == F.col("panel_months"))
     )
@@ -48,9 +55,8 @@ def detail(panel: DataFrame, interest_map: DataFrame) -> DataFrame:
     """
     figures = ["composition", "index_value", "ranking", "percentile_ranking"]
     monthly = panel.select("interest_id", F.col("month_year").alias("month_start"), *figures)
-    dated = evaluate_once(monthly, "month_start").dropna(subset="month_start")
-    hot = find_hot_keys(panel.dropna(subset="interest_id"), "interest_id")
-    joined = salted_join(dated.dropna(subset="interest_id"), described(interest_map), ["interest_id"], hot=hot)
+    dated = evaluate_once(monthly, "month_start").where(not_null("interest_id", "month_start"))
+    joined = salted_join(dated, described(interest_map), ["interest_id"], hot=hot_interests(panel))
     month, created = F.col("month_start"), F.col("created_at")
     return joined.withColumns(
         {
@@ -62,7 +68,7 @@ def detail(panel: DataFrame, interest_map: DataFrame) -> DataFrame:
 
 def coverage_curve(panel: DataFrame, above_percent: Decimal = Decimal(90)) -> DataFrame:
     """Interests by their number of dated rows, from where their share accumulated from the top passes a mark."""
-    interests = panel.dropna(subset="interest_id").groupBy("interest_id").agg(F.count("month_year").alias("dated_rows"))
+    interests = identified(panel).groupBy("interest_id").agg(F.count("month_year").alias("dated_rows"))
     levels = interests.groupBy("dated_rows").agg(F.count("*").alias("interests"))
     curve = levels.withColumn("cumulative_percent", cumulative_share("interests", F.desc("dated_rows")))
     return curve.where(F.col("cumulative_percent") > above_percent)
@@ -72,7 +78,7 @@ def removal_impact(panel: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:
     """Per month: the rows without an interest, and those that a minimum of months would keep and drop."""
     cells = panel.groupBy("interest_id", F.col("month_year").alias("month_start")).agg(F.count("*").alias("records"))
     months = F.count("month_start").over(Window.partitionBy("interest_id"))
-    marked = cells.withColumn("dense", F.when(F.col("interest_id").isNotNull(), months >= min_months))
+    marked = cells.withColumn("dense", F.when(not_null("interest_id"), months >= min_months))
 
     def records_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("records"))))

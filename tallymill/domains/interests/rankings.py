@@ -8,12 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.domains.interests.quality import MIN_MONTHS, described
+from tallymill.domains.interests.quality import MIN_MONTHS, described, hot_interests
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import hundredths, mean, ratio, sample_deviation
 from tallymill.operators import panel as panels
 from tallymill.operators.columns import evaluate_once
 from tallymill.operators.ranking import top_overall, top_per_group, top_values
-from tallymill.operators.skew import find_hot_keys, repeat_rows, salted_join
+from tallymill.operators.skew import repeat_rows, salted_join
 
 
 def composition_extremes(panel: DataFrame, k: int = 10, min_months: int = MIN_MONTHS) -> DataFrame:
@@ -28,7 +29,7 @@ def composition_extremes(panel: DataFrame, k: int = 10, min_months: int = MIN_MO
 
 def best_average_rank(panel: DataFrame, interest_map: DataFrame, k: int = 5, min_months: int = MIN_MONTHS) -> DataFrame:
     """The ``k`` well-covered, listed interests with the smallest mean ranking."""
-    means = _well_covered(panel, min_months, mean("ranking").alias("mean_ranking")).dropna(subset="mean_ranking")
+    means = _well_covered(panel, min_months, mean("ranking").alias("mean_ranking")).where(not_null("mean_ranking"))
     best = top_overall(means.join(_names(interest_map), "interest_id"), ["mean_ranking", "interest_id"], k)
     return best.select("place", "interest_id", "interest_name", "mean_ranking")
 
@@ -45,7 +46,7 @@ def most_volatile(panel: DataFrame, interest_map: DataFrame, k: int = 5, min_mon
         sample_deviation(value).alias("deviation"),
         F.min(value).alias("low_value"),
         F.max(value).alias("high_value"),
-    ).dropna(subset="deviation")
+    ).where(not_null("deviation"))
     chosen = top_overall(spreads.join(_names(interest_map), "interest_id"), [F.desc("deviation"), "interest_id"], k)
     rows = panel.join(F.broadcast(chosen), "interest_id")
     return (
@@ -66,19 +67,18 @@ def monthly_top_ten(panel: DataFrame, interest_map: DataFrame, k: int = 10) -> D
     ``appearances`` counts an interest's rows over all months. The places are worked out on counts of
     values, so a month in which very many rows tie is never sorted in one task.
     """
-    value, names = "average_composition", _names(interest_map)
-    scores = _average_compositions(panel)
-    hot = find_hot_keys(panel.dropna(subset="interest_id"), "interest_id")
-    listed = salted_join(scores, names, ["interest_id"], "left_semi", hot)
+    value = "average_composition"
     month = Window.partitionBy("month_start")
     month_mean = ratio(F.sum(F.col(value) * F.col("holders")).over(month), F.sum("holders").over(month))
+    listed = _listed_scores(panel, interest_map)
     places = top_values(listed, "month_start", value, k).withColumn("month_mean", month_mean)
 
     winners = (
-        scores.join(F.broadcast(places), ["month_start", value])
+        _average_compositions(panel)
+        .join(F.broadcast(places), ["month_start", value])
         .groupBy("month_start", "place", "interest_id", value, "month_mean")
         .agg(F.count("*").alias("copies"))
-        .join(names, "interest_id")
+        .join(_names(interest_map), "interest_id")
         .withColumn("appearances", F.sum("copies").over(Window.partitionBy("interest_id")))
     )
     return repeat_rows(winners, "copies").select(
@@ -92,9 +92,8 @@ def rolling_leader(panel: DataFrame, interest_map: DataFrame, first_month: date,
     The period is cut out last, so its first months still see the leaders from before it.
     """
     value = "average_composition"
-    best = _average_compositions(panel).groupBy("interest_id", "month_start").agg(F.max(value).alias(value))
     label = F.concat("interest_name", F.lit(" : "), F.col(value).cast("string"))
-    named = best.join(_names(interest_map), "interest_id")
+    named = _listed_scores(panel, interest_map)
     leaders = panels.rolling_leader(named, "month_start", "interest_id", value, label, span=3)
     return leaders.where(F.col("month_start").between(first_month, last_month)).select(
         "month_start",
@@ -115,6 +114,10 @@ def _well_covered(panel: DataFrame, min_months: int, *measures: Column) -> DataF
     return panels.well_covered(panel, "interest_id", "month_year", min_months, *measures)
 
 
+def _listed_scores(panel: DataFrame, interest_map: DataFrame) -> DataFrame:
+    return salted_join(_average_compositions(panel), _names(interest_map), ["interest_id"], hot=hot_interests(panel))
+
+
 def _average_compositions(panel: DataFrame) -> DataFrame:
     """Composition over index, which is the interest's share among all clients' customers, where it can be had."""
     average = ratio(hundredths(F.col("composition")), hundredths(F.col("index_value")))

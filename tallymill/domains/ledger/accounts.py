@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_start
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import or_zero, percent, ratio
 from tallymill.functions.text import equals_any_case
 from tallymill.operators.balances import first_last_growth, running_balance
@@ -13,7 +14,7 @@ from tallymill.operators.balances import first_last_growth, running_balance
 
 def is_bookable() -> Column:
     """Whether a transaction can be put into an account and a month."""
-    return F.col("customer_id").isNotNull() & F.col("txn_date").isNotNull()
+    return not_null("customer_id", "txn_date")
 
 
 def signed_amount() -> Column:
@@ -68,7 +69,7 @@ def type_totals(transactions: DataFrame) -> DataFrame:
     )
 
     def customer_mean(measure: str) -> Column:
-        return ratio(F.sum(F.when(F.col("customer_id").isNotNull(), F.col(measure))), F.count("customer_id"), 0)
+        return ratio(F.sum(F.when(not_null("customer_id"), F.col(measure))), F.count("customer_id"), 0)
 
     return per_customer.groupBy("txn_type").agg(
         F.sum("txn_count").alias("txn_count"),

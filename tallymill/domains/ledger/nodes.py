@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import mean, or_zero, ratio
 from tallymill.operators.broadcast import broadcast_if_small
 from tallymill.operators.lifecycle import LogColumns, transitions
@@ -43,7 +44,7 @@ def node_report(allocations: DataFrame, lookups: DataFrame) -> DataFrame:
         )
     )
     named = levels.join(broadcast_if_small(_regions(lookups)), "region_id", "left")
-    reported = named.where(F.col("is_total") | F.col("region_name").isNotNull())
+    reported = named.where(F.col("is_total") | not_null("region_name"))
     return reported.select("region_id", "region_name", "allocations", "nodes", "customers", "mean_days")
 
 
@@ -74,7 +75,7 @@ def node_stays(allocations: DataFrame, lookups: DataFrame) -> DataFrame:
     """
     log = LogColumns(key="customer_id", day="start_date", state="node")
     starts = (
-        allocations.dropna(subset=["customer_id", "region_id", "node_id", "start_date"])
+        allocations.where(not_null("customer_id", "region_id", "node_id", "start_date"))
         .groupBy("customer_id", "start_date")
         .agg(F.min(F.struct("region_id", "node_id")).alias("node"))
     )
@@ -82,7 +83,7 @@ def node_stays(allocations: DataFrame, lookups: DataFrame) -> DataFrame:
     days = F.datediff("next_day", "start_date")
     stays = (
         transitions(moves, log)
-        .dropna(subset="next_day")
+        .where(not_null("next_day"))
         .groupBy("node.region_id")
         .agg(F.count("*").alias("stays"), mean(days).alias("mean_days"), F.max(days).alias("longest_days"))
     )

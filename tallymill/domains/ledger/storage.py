@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.domains.ledger.accounts import is_bookable, signed_amount
 from tallymill.functions.dates import month_start, month_starts
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import or_zero, ratio
 from tallymill.operators.balances import carry_forward, running_balance
 from tallymill.operators.forecast import drift_forecast
@@ -133,7 +134,7 @@ def _month_end_nodes(allocations: DataFrame, first_month: date, last_month: date
     covered = month_starts(F.greatest("start_date", F.lit(first_month)), last_covered)
     preferred = F.min(F.struct(-F.unix_date("start_date"), "region_id", "node_id"))
     return (
-        allocations.dropna()
+        allocations.where(not_null("customer_id", "region_id", "node_id", "start_date", "end_date"))
         .withColumn("month", F.explode(covered))
         .groupBy("customer_id", "month")
         .agg(preferred["region_id"].alias("region_id"), preferred["node_id"].alias("node_id"))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import WeekMode, week_number
+from tallymill.functions.nulls import not_null
 
 
 def members(registrations: DataFrame) -> DataFrame:
     """One row per member with their earliest ``join_date``, so that joining to it never multiplies a sale."""
-    joined = registrations.dropna(subset=["customer_id", "join_date"])
+    joined = registrations.where(not_null("customer_id", "join_date"))
     return joined.groupBy("customer_id").agg(F.min("join_date").alias("join_date"))
 
 

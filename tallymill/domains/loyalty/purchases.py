@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import from_hundredths, hundredths, or_zero, points
 from tallymill.functions.text import equals_any_case
 from tallymill.operators.broadcast import broadcast_if_small
@@ -26,8 +27,11 @@ WELCOME_DAYS = 7
 def menu_sales(orders: DataFrame, lookups: DataFrame) -> DataFrame:
     """One row per sale: an order line with a customer, a time and a known item. Identical lines all count."""
     menu = entries(lookups, "Pizza", pizza_id="id", product_name="title", price="price")
-    dated = orders.select("customer_id", F.col("order_time").cast("date").alias("order_date"), "pizza_id").dropna()
-    return dated.join(broadcast_if_small(menu), "pizza_id")
+    return (
+        orders.where(not_null("customer_id", "order_time"))
+        .select("customer_id", F.col("order_time").cast("date").alias("order_date"), "pizza_id")
+        .join(broadcast_if_small(menu), "pizza_id")
+    )
 
 
 def customer_report(sales: DataFrame, members: DataFrame, bonus_item: str) -> DataFrame:

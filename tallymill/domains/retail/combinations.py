@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.domains.retail.products import with_product
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import WIDE_INTEGER, percent, ratio
 from tallymill.operators import baskets
 from tallymill.operators.broadcast import broadcast_if_small
@@ -61,15 +62,15 @@ def top_triples(lines: DataFrame, products: DataFrame) -> DataFrame:
     style = F.col("style_id")
     # Of three ids, the middle one is what remains once the smallest and the largest cancel out.
     middle = F.bit_xor(style).bitwiseXOR(F.min(style)).bitwiseXOR(F.max(style))
-    receipts = with_product(lines.dropna(subset="txn_id"), products).groupBy("txn_id")
+    receipts = with_product(lines.where(not_null("txn_id")), products).groupBy("txn_id")
     contents = receipts.agg(
         F.sort_array(F.collect_set(F.when(_is_held(), style))).alias("items"),
         F.when(F.count("*") == 3, F.array(F.min(style), middle, F.max(style))).alias("three_lines"),
     )
-    useful = contents.where((F.size("items") >= 3) | F.col("three_lines").isNotNull())
+    useful = contents.where((F.size("items") >= 3) | not_null("three_lines"))
     kinds = materialize(useful.groupBy("items", "three_lines").agg(F.count("*").alias("baskets")))
 
-    of_three = kinds.dropna(subset="three_lines").groupBy(F.col("three_lines").alias("items"))
+    of_three = kinds.where(not_null("three_lines")).groupBy(F.col("three_lines").alias("items"))
     exact = rows_at_maximum(of_three.agg(F.sum("baskets").alias("baskets")), "baskets")
     subsets = baskets.commonest_itemsets(kinds.drop("three_lines"), 3)
     winners = exact.withColumn("variant", F.lit("exact")).unionByName(subsets.withColumn("variant", F.lit("subsets")))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import from_hundredths, hundredths, mean, or_zero, percent, ratio
 from tallymill.operators.quantiles import quantiles
 
@@ -16,14 +17,14 @@ def transaction_stats(lines: DataFrame) -> DataFrame:
     """Per shopper group: receipts, their share of all, and their mean products, revenue and discount."""
     cents = _line_cents()
     per_product = (
-        lines.dropna(subset="txn_id")
+        lines.where(not_null("txn_id"))
         .groupBy("txn_id", "prod_id")
         .agg(*_sums_by_group(cents=cents, percent_cents=cents * or_zero("discount")))
     )
     receipts = per_product.groupBy("txn_id").agg(
         *[
             F.struct(
-                F.count_if(F.col("prod_id").isNotNull() & F.col(f"{group}_cents").isNotNull()).alias("products"),
+                F.count_if(not_null("prod_id") & F.col(f"{group}_cents").isNotNull()).alias("products"),
                 F.sum(f"{group}_cents").alias("cents"),
                 ratio(F.sum(f"{group}_percent_cents"), F.lit(100 * 100), 0).alias("discount"),
             ).alias(group)
@@ -48,18 +49,18 @@ def transaction_stats(lines: DataFrame) -> DataFrame:
 def revenue_quartiles(lines: DataFrame) -> DataFrame:
     """One row: the number of receipts and the exact quartiles of their revenue."""
     revenue = from_hundredths(F.sum(_line_cents())).alias("revenue")
-    receipts = lines.dropna(subset="txn_id").groupBy("txn_id").agg(revenue)
+    receipts = lines.where(not_null("txn_id")).groupBy("txn_id").agg(revenue)
     return quantiles(receipts, "revenue", (25, 50, 75)).withColumnRenamed("total", "receipts")
 
 
 def revenue_quantiles_approx(lines: DataFrame, levels: Sequence[int] = (25, 50, 75, 80, 95)) -> DataFrame:
     """Sketched percentiles of revenue per receipt for each shopper group. Each is the value of a real receipt."""
-    receipts = lines.dropna(subset="txn_id").groupBy("txn_id").agg(*_sums_by_group(cents=_line_cents()))
+    receipts = lines.where(not_null("txn_id")).groupBy("txn_id").agg(*_sums_by_group(cents=_line_cents()))
     values = [from_hundredths(F.col(f"{group}_cents")).alias(group) for group in _shopper_groups()]
     estimates = F.percentile_approx("revenue", [level / 100 for level in levels], SKETCH_ACCURACY)
     groups = (
         receipts.unpivot([], values, "shopper_group", "revenue")
-        .dropna(subset="revenue")
+        .where(not_null("revenue"))
         .groupBy("shopper_group")
         .agg(F.count("*").alias("receipts"), F.map_from_arrays(F.lit(list(levels)), estimates).alias("by_level"))
     )

@@ -8,6 +8,7 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import MONEY
 from tallymill.functions.text import decode
 from tallymill.operators.lifecycle import LogColumns
@@ -38,9 +39,13 @@ LIST_PRICES: Prices = MappingProxyType(
 LOG = LogColumns(key="customer_id", day="start_date", state="plan_id")
 
 
+def is_complete() -> Column:
+    return not_null("customer_id", "plan_id", "start_date")
+
+
 def plan_changes(subscriptions: DataFrame) -> DataFrame:
     """The distinct, complete rows of the raw log. Unknown plan codes stay."""
-    return subscriptions.select("customer_id", "plan_id", "start_date").dropna().distinct()
+    return subscriptions.where(is_complete()).select("customer_id", "plan_id", "start_date").distinct()
 
 
 def plan_name() -> Column:

@@ -19,6 +19,7 @@ from tallymill.domains.subscriptions.changes import (
     starts_in,
 )
 from tallymill.functions.dates import month_start, months_apart
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import or_zero, percent, ratio
 from tallymill.operators.lifecycle import (
     monthly_holders,
@@ -109,7 +110,7 @@ def days_to_annual_buckets(changes: DataFrame, width: int = 30) -> DataFrame:
 
 def plan_switches(changes: DataFrame, year: int) -> DataFrame:
     """Distinct customers for each direct move out of a plan that they started in ``year``."""
-    switches = transitions(changes, LOG).where(starts_in(year) & F.col("next_state").isNotNull())
+    switches = transitions(changes, LOG).where(starts_in(year) & not_null("next_state"))
     moves = switches.groupBy(F.col("plan_id").alias("from_plan_id"), F.col("next_state").alias("to_plan_id"))
     return moves.agg(F.count_distinct("customer_id").alias("customers"))
 

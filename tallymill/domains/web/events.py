@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.nulls import not_null
 from tallymill.sources.lookups import entries
 
 # The codes in ``event_type``.
@@ -31,5 +32,5 @@ def pages(lookups: DataFrame) -> DataFrame:
 
 
 def product_pages(lookups: DataFrame) -> DataFrame:
-    with_product = lookups.where(F.col("product_id").isNotNull())
+    with_product = lookups.where(not_null("product_id"))
     return entries(with_product, "Page", page_id="id", product_name="title", product_category="product_category")

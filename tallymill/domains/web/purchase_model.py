@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.nulls import not_null
 from tallymill.sources.scratch import materialize
 
 FEATURES = ("page_views", "cart_adds", "impressions", "ad_clicks")
@@ -39,7 +40,7 @@ class PurchaseModel:
 def labelled_visits(visits: DataFrame, split_date: date) -> DataFrame:
     """The features and label of the ``visit_counts`` that have a start; those before the date are for training."""
     split = F.when(F.col("start_time").cast("date") < split_date, "train").otherwise("test")
-    return visits.dropna(subset="start_time").select(
+    return visits.where(not_null("start_time")).select(
         "visit_id", split.alias("data_split"), *FEATURES, (F.col("purchases") > 0).alias("has_purchase")
     )
 

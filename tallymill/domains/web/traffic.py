@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.domains.web.events import COUNTERS, PAGE_VIEW, PURCHASE, counter_conditions, is_event, pages
 from tallymill.functions.dates import month_start
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import percent, ratio
 from tallymill.functions.text import equals_any_case
 from tallymill.operators.broadcast import broadcast_if_small
@@ -16,7 +17,7 @@ SKETCH_PRECISION = 14
 
 def site_overview(events: DataFrame, registrations: DataFrame, lookups: DataFrame) -> DataFrame:
     """One row: users, cookies per user, visits, the purchase rate, and checkout abandonment by event and by visit."""
-    users = registrations.dropna(subset="customer_id").agg(
+    users = registrations.where(not_null("customer_id")).agg(
         F.struct(
             F.count_distinct("customer_id").alias("user_count"),
             ratio(F.count("cookie_id"), F.count_distinct("customer_id"), 0).alias("cookies_per_user"),
@@ -53,7 +54,7 @@ def site_overview(events: DataFrame, registrations: DataFrame, lookups: DataFram
 def monthly_traffic(events: DataFrame) -> DataFrame:
     """Per month, the exact number of distinct visits and the events of each type."""
     other = ~F.coalesce(F.col("event_type").isin(*COUNTERS.values()), F.lit(False))
-    months = events.dropna(subset="event_time").groupBy(month_start(F.col("event_time")).alias("month_start"))
+    months = events.where(not_null("event_time")).groupBy(month_start(F.col("event_time")).alias("month_start"))
     return months.agg(
         F.count_distinct("visit_id").alias("visits"),
         *[F.count_if(condition).alias(name) for name, condition in counter_conditions().items()],
@@ -64,7 +65,7 @@ def monthly_traffic(events: DataFrame) -> DataFrame:
 def top_pages(events: DataFrame, lookups: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` busiest known pages, by all events and by page views alone."""
     counts = (
-        events.dropna(subset="event_time")
+        events.where(not_null("event_time"))
         .groupBy("page_id")
         .agg(F.count("*").alias("all_events"), F.count_if(is_event(PAGE_VIEW)).alias("views"))
         .join(broadcast_if_small(pages(lookups)), "page_id")
@@ -83,10 +84,10 @@ def reach_sketches(events: DataFrame) -> DataFrame:
 
     def sketch(column: str) -> Column:
         # Sketching a hash is faster than sketching text, and counts empty text as the value it is.
-        return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_PRECISION)
+        return F.hll_sketch_agg(F.when(not_null(column), F.xxhash64(column)), SKETCH_PRECISION)
 
     return (
-        events.dropna(subset=["event_time", "page_id"])
+        events.where(not_null("event_time", "page_id"))
         .groupBy(month_start(F.col("event_time")).alias("month_start"), "page_id")
         .agg(
             F.count("*").alias("event_count"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.domains.web.events import CART_ADD, COUNTERS, counter_conditions, is_event, product_pages
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import WIDE_INTEGER, mean, percent
 from tallymill.operators.broadcast import broadcast_if_small
 from tallymill.operators.funnel import session_paths, session_summary
@@ -14,7 +15,7 @@ from tallymill.sources.lookups import entries
 
 def visit_counts(events: DataFrame, *also_by: str) -> DataFrame:
     """One row per visit: its ``start_time``, its ``end_time`` and its events of each type."""
-    visited = events.where(F.col("visit_id").isNotNull())
+    visited = events.where(not_null("visit_id"))
     return session_summary(visited, ["visit_id", *also_by], "event_time", counter_conditions())
 
 
@@ -79,7 +80,7 @@ def campaign_uplift(visits: DataFrame, lookups: DataFrame) -> DataFrame:
 def customer_uplift(events: DataFrame, registrations: DataFrame, lookups: DataFrame) -> DataFrame:
     """``campaign_uplift`` by known customer, which also credits an ad for a purchase on another visit."""
     visits = customer_visits(events, registrations)
-    during = with_campaign(visits.dropna(subset="customer_id"), lookups).dropna(subset="campaign_id")
+    during = with_campaign(visits.where(not_null("customer_id")), lookups).where(not_null("campaign_id"))
     customers = during.groupBy("campaign_id", "campaign_name", "customer_id")
     return _compare_exposures(customers.agg(*[F.sum(name).alias(name) for name in COUNTERS]), "customers")
 
@@ -97,7 +98,7 @@ def _compare_exposures(rows: DataFrame, unit: str) -> DataFrame:
             mean("page_views").alias("mean_views"),
             mean("cart_adds").alias("mean_cart_adds"),
         )
-        .dropna(subset="campaign_id")
+        .where(not_null("campaign_id"))
     )
 
     def unexposed(count: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.domains.weekly.cleaning import with_real_dates
 from tallymill.functions.dates import parse_day_first
+from tallymill.functions.nulls import not_null
 from tallymill.sources.store import TableStore
 
 HISTORY_TABLE = "weekly_history"
@@ -26,7 +27,7 @@ def load_delivery(store: TableStore, delivery: DataFrame, delivery_name: str) ->
     read or written, so loading a delivery again, after a stop or by mistake, doubles nothing.
     """
     store.replace(undated_table(delivery_name), delivery.where(parse_day_first(F.col("week_date")).isNull()))
-    return store.replace_partitions(HISTORY_TABLE, with_real_dates(delivery).dropna(subset="week_date"), "week_date")
+    return store.replace_partitions(HISTORY_TABLE, with_real_dates(delivery).where(not_null("week_date")), "week_date")
 
 
 def weekly_totals(history: DataFrame) -> DataFrame:

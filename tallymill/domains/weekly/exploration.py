@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.domains.weekly.cleaning import DEMOGRAPHICS, UNKNOWN
 from tallymill.functions.dates import day_name
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import or_zero, ratio
 from tallymill.functions.text import decode, equals_any_case, join_in_order
 from tallymill.operators.periods import with_missing_values
@@ -29,7 +30,7 @@ def calendar_audit(sales: DataFrame) -> DataFrame:
 
 def region_month_sales(sales: DataFrame) -> DataFrame:
     """Sales per region, whatever its case, and month of the year, all years pooled."""
-    months = sales.dropna(subset="month_number").groupBy(F.lower("region").alias("region"), "month_number")
+    months = sales.where(not_null("month_number")).groupBy(F.lower("region").alias("region"), "month_number")
     return months.agg(F.sum("sales").alias("total_sales"))
 
 
@@ -57,7 +58,7 @@ def transaction_size(sales: DataFrame) -> DataFrame:
     """
     keys = ("calendar_year", "platform")
     cells = (
-        sales.dropna(subset="calendar_year")
+        sales.where(not_null("calendar_year"))
         .groupBy("calendar_year", F.lower("platform").alias("platform"))
         .agg(
             F.sum("transactions").alias("transactions"),
@@ -77,5 +78,5 @@ def transaction_size(sales: DataFrame) -> DataFrame:
 
 def _sales_split(sales: DataFrame, period: Sequence[str], column: str, labels: Sequence[str]) -> DataFrame:
     shares = {f"{label.lower()}_percent": share_where(equals_any_case(column, label), "sales") for label in labels}
-    periods = sales.dropna(subset=period).groupBy(*period)
+    periods = sales.where(not_null(*period)).groupBy(*period)
     return periods.agg(F.sum("sales").alias("total_sales"), *[share.alias(name) for name, share in shares.items()])

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tallymill.domains.weekly.cleaning import UNKNOWN
 from tallymill.functions.dates import week_number
+from tallymill.functions.nulls import not_null
 from tallymill.operators.periods import before_after
 from tallymill.operators.ranking import top_per_group
 
 
 def impact_report(sales: DataFrame, baseline: date, widths: Sequence[int]) -> DataFrame:
     """Sales before and after the baseline's week number for each width, in every year for comparison."""
-    weeks = sales.dropna(subset="calendar_year").groupBy("calendar_year", "week_number")
+    weeks = sales.where(not_null("calendar_year")).groupBy("calendar_year", "week_number")
     spans = weeks.agg(F.sum("sales").alias("sales")).withColumn("width_weeks", F.explode(F.lit(sorted(set(widths)))))
     by = ["calendar_year", "width_weeks"]
     return before_after(spans, "week_number", week_number(F.lit(baseline)), F.col("width_weeks"), "sales", by)
@@ -31,7 +32,7 @@ def impact_by_dimension(sales: DataFrame, baseline: date, width: int) -> DataFra
     near = sales.where((F.col("calendar_year") == baseline.year) & (F.abs(F.col("week_number") - week) <= width))
     values = near.unpivot(["week_number", "sales"], labels + decoded, "dimension", "dimension_value")
     compared = before_after(values, "week_number", week, width, "sales", ["dimension", "dimension_value"])
-    return compared.dropna(subset=["dimension_value", "change_percent"])
+    return compared.where(not_null("dimension_value", "change_percent"))
 
 
 def worst_impact(by_dimension: DataFrame) -> DataFrame:

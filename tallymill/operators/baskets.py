@@ -12,6 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import percent
 from tallymill.operators.broadcast import broadcast_if_small
 from tallymill.operators.ranking import rows_at_maximum
@@ -19,25 +20,26 @@ from tallymill.operators.skew import lookup_join
 from tallymill.sources.scratch import materialize
 
 
-def item_support(lines: DataFrame, basket: str, item: str) -> DataFrame:
-    """The number of distinct ``baskets`` that hold each item."""
-    return lines.dropna(subset=[basket, item]).groupBy(item).agg(F.count_distinct(basket).alias("baskets"))
-
-
 def penetration(lines: DataFrame, basket: str, item: str, held: Column) -> DataFrame:
     """The ``baskets`` with a ``held`` line of each item, and their ``percent`` of all baskets."""
-    total = lines.agg(F.count_distinct(basket)).scalar()
-    support = item_support(lines.where(held), basket, item).withColumn("_total", total)
-    return support.select(item, "baskets", percent(F.col("baskets"), F.col("_total")).alias("percent"))
+    return (
+        lines.where(held)
+        .where(not_null(basket, item))
+        .groupBy(item)
+        .agg(F.count_distinct(basket).alias("baskets"))
+        .withColumn("_total", lines.agg(F.count_distinct(basket)).scalar())
+        .select(item, "baskets", percent(F.col("baskets"), F.col("_total")).alias("percent"))
+    )
 
 
 def weighted_baskets(lines: DataFrame, basket: str, item: str, min_baskets: int) -> DataFrame:
-    """The distinct sorted arrays of frequent ``items`` that occur, and how many ``baskets`` have each.
+    """The distinct sorted arrays of ``items`` that occur, and how many ``baskets`` have each.
 
-    Rare items go before anything is gathered, so no array outgrows the list of frequent items.
+    An item with fewer than ``min_baskets`` lines cannot be frequent and goes before anything is gathered.
+    No array is therefore longer than the number of lines over ``min_baskets``, however large its basket.
     """
-    frequent = materialize(item_support(lines, basket, item).where(F.col("baskets") >= min_baskets).select(item))
-    kept = lines.dropna(subset=basket).join(broadcast_if_small(frequent), item, "left_semi")
+    frequent = materialize(lines.groupBy(item).count().where(F.col("count") >= min_baskets).select(item))
+    kept = lines.where(not_null(basket)).join(broadcast_if_small(frequent), item, "left_semi")
     contents = kept.groupBy(basket).agg(F.sort_array(F.collect_set(item)).alias("items"))
     return materialize(contents.groupBy("items").agg(F.count("*").alias("baskets")))
 

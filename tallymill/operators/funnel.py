@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.nulls import not_null
+
 FUNNEL_COUNTS = ("views", "cart_adds", "abandoned", "purchased")
 
 
@@ -39,7 +41,7 @@ def funnel_activity(
     Views do not depend on their session and are pooled under a null one, so the bulk of the events is
     summed before the shuffle. Conversions name no item and are kept under a null one.
     """
-    relevant = events.where(F.col(session).isNotNull() & (convert | ((view | add) & F.col(item).isNotNull())))
+    relevant = events.where(not_null(session) & (convert | ((view | add) & not_null(item))))
     keys = F.when(add | convert, F.col(session)).alias(session), F.when(view | add, F.col(item)).alias(item)
     return relevant.groupBy(*keys).agg(
         F.count_if(view).alias("views"), F.count_if(add).alias("cart_adds"), F.count_if(convert).alias("conversions")
@@ -56,7 +58,7 @@ def funnel(activity: DataFrame, session: str, item: str) -> DataFrame:
     marked = activity.withColumn("purchased", F.when(converted, F.col("cart_adds")).otherwise(0))
     return (
         marked.withColumn("abandoned", F.col("cart_adds") - F.col("purchased"))
-        .dropna(subset=item)
+        .where(not_null(item))
         .groupBy(item)
         .agg(*[F.sum(name).alias(name) for name in FUNNEL_COUNTS])
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.nulls import not_null
 from tallymill.operators.broadcast import broadcast_if_small
 from tallymill.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ def ancestor_chains(nodes: DataFrame) -> DataFrame:
         F.array_distinct(F.array_compact(F.array("id", parent))).alias("chain"),
         F.when(parent != F.col("id"), parent).alias("tip"),
     )
-    while not chains.dropna(subset="tip").isEmpty():
+    while not chains.where(not_null("tip")).isEmpty():
         chains = materialize(_extend(chains))
     return chains.drop("tip")
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_start
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import ceil_to, floor_to
 from tallymill.operators.balances import carry_forward
 
@@ -116,7 +117,7 @@ def monthly_holders(log: DataFrame, names: LogColumns, first_month: date, last_m
     moves = (
         closing.where(~F.col("entered").eqNullSafe(F.col("left")))
         .unpivot("moved_in", ["entered", "left"], "move", names.state)
-        .dropna(subset=names.state)
+        .where(not_null(names.state))
         .groupBy(names.state, "moved_in")
         .agg(F.count_if(F.col("move") == "entered").alias("gained"), F.count_if(F.col("move") == "left").alias("lost"))
     )

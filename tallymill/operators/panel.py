@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import ratio
 from tallymill.operators.ranking import top_per_group
 
@@ -13,7 +14,7 @@ def orphan_keys(left: DataFrame, right: DataFrame, key: str, left_only: str, rig
     One aggregation stands in for two anti joins, and combines a hot key's rows before the shuffle.
     """
     tagged = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
-    seen = tagged.dropna(subset=key).groupBy(key).agg(F.max("_left").alias("_any"), F.min("_left").alias("_all"))
+    seen = tagged.where(not_null(key)).groupBy(key).agg(F.max("_left").alias("_any"), F.min("_left").alias("_all"))
     side = F.when(F.col("_all"), left_only).otherwise(right_only)
     orphans = seen.where(F.col("_any") == F.col("_all")).select(key, side.alias("side"))
     two_totals = orphans.groupBy("side").agg(F.count("*").alias("side_total"))
@@ -21,8 +22,11 @@ def orphan_keys(left: DataFrame, right: DataFrame, key: str, left_only: str, rig
 
 
 def coverage(panel: DataFrame, key: str, period: str, *measures: Column) -> DataFrame:
-    """One row per non-null key: its distinct non-null ``periods``, and any further aggregates over its rows."""
-    return panel.dropna(subset=key).groupBy(key).agg(F.count_distinct(period).alias("periods"), *measures)
+    """One row per non-null key: its distinct non-null ``periods``, and any further aggregates over its rows.
+
+    The calendar bounds a key's set of periods, and a set takes one shuffle where a distinct count takes two.
+    """
+    return panel.where(not_null(key)).groupBy(key).agg(F.size(F.collect_set(period)).alias("periods"), *measures)
 
 
 def well_covered(panel: DataFrame, key: str, period: str, minimum: int, *measures: Column) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import floor_to, or_zero
 
 
@@ -16,7 +17,7 @@ def value_ranks(rows: DataFrame, value: str, by: Sequence[str] = (), band_width:
     the lower ones. A window therefore holds one band's distinct values, or one row per band.
     """
     frequency = F.col("frequency")
-    counted = rows.dropna(subset=value).groupBy(*by, value).agg(F.count("*").alias("frequency"))
+    counted = rows.where(not_null(value)).groupBy(*by, value).agg(F.count("*").alias("frequency"))
     # A struct compares equal on null fields too, so a null group finds its bands in the join.
     banded = counted.withColumn("_band", F.struct(*by, floor_to(F.col(value), band_width).alias("_floor")))
 

@@ -18,7 +18,7 @@ from tallymill.sources.scratch import materialize
 JoinType = Literal["inner", "left", "left_semi"]
 
 HOT_KEY_ROWS = 1_000
-MAX_HOT_KEYS = 1_000
+MAX_HOT_KEYS = 4_096
 MIN_COPIES_PER_CHUNK = 1_000
 
 # Pieces are hashed to partitions, and it takes several pieces per partition for that to come out even.
@@ -53,14 +53,24 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """Count the rows of each key, reading the key columns only, and return the most frequent keys.
+    """Find every key with over ``HOT_KEY_ROWS`` rows and over one in ``MAX_HOT_KEYS`` of all rows.
 
-    At most ``MAX_HOT_KEYS`` come back. Any other key is small or holds under a thousandth of the rows,
-    and is processed in full on the ordinary path.
+    Counting all keys would shuffle nearly as many rows as the join that is being prepared. So rows are
+    counted in a fixed number of hash buckets, and keys are counted only in the buckets, if any, that are
+    full enough to hold a hot one. Both passes read just the key columns.
     """
-    counts = rows.groupBy(F.xxhash64(*columns).alias("hash")).count()
-    crowded = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
-    return HotKeys(columns, dict(crowded.take(MAX_HOT_KEYS)))
+    key, count = F.xxhash64(*columns), F.col("count")
+    bucket = F.pmod(key, F.lit(4 * MAX_HOT_KEYS))
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    crowded = F.collect_list(F.when(count > HOT_KEY_ROWS, F.struct("bucket", count)))
+    total, full = sizes.agg(F.sum(count), crowded).first()
+    threshold = max(HOT_KEY_ROWS, (total or 0) // MAX_HOT_KEYS)
+    suspects = [number for number, size in full if size > threshold]
+    if not suspects:
+        return HotKeys(columns, {})
+    hot = rows.where(bucket.isin(suspects)).groupBy(key).count().where(count > threshold).collect()
+    # Spark searches a constant map from the front, so the most frequent key goes first.
+    return HotKeys(columns, dict(sorted(hot, key=lambda row: -row["count"])))
 
 
 def salted_join(

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import or_zero
 
 
@@ -54,7 +55,7 @@ def _audit(link: Link, tables: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("id")
         .agg(F.count_if(~F.col("is_target")).alias("rows"), F.bool_or("is_target").alias("found"))
     )
-    dangles = F.col("id").isNotNull() & ~F.col("found")
+    dangles = not_null("id") & ~F.col("found")
     return per_id.agg(
         F.lit(link.table).alias("table_name"),
         F.lit(link.column).alias("column_name"),

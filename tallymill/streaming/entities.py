@@ -4,11 +4,12 @@ Spark combines a batch's rows per key before it shuffles them and keeps one row
 batch costs as much as the keys that it touches. The aggregations work on static tables too.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.domains.subscriptions.changes import CHURN, LOG
+from tallymill.domains.subscriptions.changes import CHURN, LOG, is_complete
 from tallymill.domains.web.visits import visit_counts
+from tallymill.functions.nulls import not_null
 from tallymill.functions.text import is_missing
 from tallymill.operators.lifecycle import latest_change
 from tallymill.sources.store import TableStore
@@ -25,15 +26,11 @@ def keep_current(
     return table.read()
 
 
-def is_complete_change() -> Column:
-    return F.col("customer_id").isNotNull() & F.col("plan_id").isNotNull() & F.col("start_date").isNotNull()
-
-
 def current_plans(subscriptions: DataFrame) -> DataFrame:
     """Each customer's latest change by date, not by arrival, and the date of their first."""
     latest = latest_change(LOG)
     return (
-        subscriptions.where(is_complete_change())
+        subscriptions.where(is_complete())
         .groupBy("customer_id")
         .agg(
             latest["plan_id"].alias("plan_id"),
@@ -61,7 +58,7 @@ def order_status(orders: DataFrame, runs: DataFrame) -> DataFrame:
         .otherwise("cancelled")
     )
     return (
-        both.dropna(subset="order_id")
+        both.where(not_null("order_id"))
         .groupBy("order_id")
         .agg(
             pizzas.alias("pizzas"),

@@ -4,8 +4,9 @@ Call a job again with the same ``output_dir`` to go on, as often as the table sh
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallymill.domains.subscriptions.changes import is_complete
+from tallymill.functions.nulls import not_null
 from tallymill.sources.reading import read_source, read_stream
 from tallymill.sources.store import TableStore
 from tallymill.streaming import entities, restatements
@@ -20,7 +21,7 @@ def visit_summary(
     """Keep a table of visits current, despite late and re-sent events."""
     events = read_stream(spark, source_dir, "web_events", files_per_batch)
     store = TableStore(spark, output_dir)
-    distinct = without_resends(store, "stream_visit_events", events, "event_time", F.col("visit_id").isNotNull())
+    distinct = without_resends(store, "stream_visit_events", events, "event_time", not_null("visit_id"))
     return entities.keep_current(store, "stream_visit_summary", "visit_id", entities.visit_summary(distinct))
 
 
@@ -56,6 +57,6 @@ def current_plans(
 ) -> DataFrame:
     """Keep each subscriber's current plan up to date from the stream of plan changes."""
     changes = read_stream(spark, source_dir, "subscriptions", files_per_batch)
-    plans, incomplete = entities.current_plans(changes), changes.where(~entities.is_complete_change())
+    plans, incomplete = entities.current_plans(changes), changes.where(~is_complete())
     store = TableStore(spark, output_dir)
     return entities.keep_current(store, "stream_current_plans", "customer_id", plans, set_aside=incomplete)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallymill.domains.ledger.accounts import is_bookable, monthly_flows
 from tallymill.domains.web.funnels import product_activity, with_product_names
+from tallymill.functions.nulls import not_null
 from tallymill.operators.balances import running_balance
 from tallymill.operators.funnel import FUNNEL_COUNTS, funnel
 from tallymill.sources.store import TableStore
@@ -68,7 +69,7 @@ def keep_funnel(store: TableStore, name: str, events: DataFrame, lookups: DataFr
             _cached(carts.read(before=batch_id, only=arrived.select("visit_id"))) as known,
         ):
             together = known.unionByName(arrived)
-            per_cart = together.dropna(subset="visit_id").groupBy("visit_id", "page_id")
+            per_cart = together.where(not_null("visit_id")).groupBy("visit_id", "page_id")
             carts.upsert(per_cart.agg(*_sums("views", "cart_adds", "conversions")), batch_id)
 
             negated = {count: -F.col(count) for count in FUNNEL_COUNTS}

@@ -22,6 +22,7 @@ def hostile(data_dir, tmp_path_factory):
     return {
         "damaged": variants.damaged(sample, tmp_path_factory.mktemp("damaged")),
         "skewed": variants.skewed(sample, tmp_path_factory.mktemp("skewed")),
+        "tied": variants.tied(sample, tmp_path_factory.mktemp("tied")),
         "empty": variants.empty(tmp_path_factory.mktemp("empty")),
     }
 
@@ -69,9 +70,9 @@ def assert_all_match(spark, folder: str, package: str) -> None:
     assert list(filter(None, run_all(spark, mismatch, names))) == []
 
 
-@pytest.mark.parametrize("variant", ["damaged", "empty"])
+@pytest.mark.parametrize("variant", ["damaged", "tied", "empty"])
 @pytest.mark.parametrize("package", PACKAGES)
-def test_on_damaged_and_empty_tables(spark, hostile, package, variant):
+def test_on_damaged_tied_and_empty_tables(spark, hostile, package, variant):
     assert_all_match(spark, hostile[variant], package)
 
 

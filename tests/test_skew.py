@@ -42,9 +42,10 @@ def test_salted_join_equals_a_plain_join_and_is_balanced(shuffled_joins, facts,
     assert largest_task_share(salted) < 0.25 < largest_task_share(plain)
 
 
-def test_keys_beyond_the_hot_list_are_still_joined(monkeypatch, shuffled_joins, facts, names):
+def test_keys_that_only_share_a_bucket_with_a_hot_one_are_joined_unsplit(monkeypatch, shuffled_joins, facts, names):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 4)
+    assert list(skew.find_hot_keys(facts, "key").rows_by_hash.values()) == [ROWS // 3, ROWS // 3]
     assert rows_of(skew.salted_join(facts, names, ["key"])) == rows_of(facts.join(names, "key"))
 
 

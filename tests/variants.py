@@ -58,6 +58,20 @@ _ODD_LOOKUPS = [
     lookup(906, "Topping", "cheese", code="99"),
 ]
 
+_FEW_VALUES = {
+    "plan_id": [0, 1, 2, 3, 4],
+    "event_type": [1, 1, 1, 2, 2, 2, 2, 2, 2, 3, 4, 5],
+    "txn_amount": [-1, 0, 1, 2],
+    "transactions": [0, 1, 8],
+    "sales": [-1, 0, 1],
+    "qty": [-1, 0, 1, 1],
+    "price": ["0.50", "1.00"],
+    "composition": ["0.01", "0.03"],
+    "index_value": ["0.00", "0.08", "2.00"],
+    "ranking": [1, 2],
+    "percentile_ranking": ["0.00", "0.01", "0.02"],
+}
+
 HOT_COLUMNS = {
     "registrations": ["customer_id", "cookie_id"],
     "customer_orders": ["order_id", "customer_id"],
@@ -111,5 +125,19 @@ def skewed(sample: Path, folder: Path, seed: int = 1) -> str:
     return str(folder)
 
 
+def tied(sample: Path, folder: Path, seed: int = 1, rows: int = 400) -> str:
+    """Every column draws from a handful of values, so that counts, ranks, dates and roundings tie all the time."""
+    chance = random.Random(seed)
+    tables = {table: read_rows(sample, table) for table in SOURCE_COLUMNS}
+    choices = dict(_FEW_VALUES)
+    for table in HOT_COLUMNS:
+        for column in SOURCE_COLUMNS[table]:
+            wanted = 25 if column in HOT_COLUMNS[table][:1] else 9 if column == "_month" else 5
+            choices.setdefault(column, [row[column] for row in chance.sample(tables[table], wanted)])
+        pools = {column: [*choices[column] * 4, None] for column in SOURCE_COLUMNS[table]}
+        tables[table] = [{column: chance.choice(pool) for column, pool in pools.items()} for _ in range(rows)]
+    return write_sources(folder, **tables)
+
+
 def empty(folder: Path) -> str:
     return write_sources(folder, **dict.fromkeys(SOURCE_COLUMNS, ()))
