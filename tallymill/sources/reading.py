@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, ShortType
 
 from tallymill.sources.location import Location
-from tallymill.sources.schemas import declared_schema
+from tallymill.sources.schemas import SOURCE_COLUMNS, declared_schema
 
 _INTEGERS_BY_WIDTH = (ByteType(), ShortType(), IntegerType(), LongType())
 
@@ -24,28 +24,33 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Scan a raw table under its declared schema. Nothing is inferred and no job is started."""
-    return spark.read.schema(declared_schema(table)).parquet(table_path(source_dir, table))
+    """Scan a raw table under its declared schema.
+
+    Spark would read a missing column as nulls, so one file's footer is checked for all the columns first.
+    A type that does not fit fails the scan itself.
+    """
+    path = table_path(source_dir, table)
+    _require_columns(table, spark.read.parquet(path))
+    return spark.read.schema(declared_schema(table)).parquet(path)
 
 
 def read_checked(spark: SparkSession, source_dir: str, table: str, any_type: Collection[str] = ()) -> DataFrame:
-    """Scan a raw table after checking the footers of its files against the declared schema.
+    """Scan a raw table after checking the columns and types in the footers of all its files.
 
     Narrower numbers are widened and undeclared columns are left out. Columns named in ``any_type``
     are converted from whatever type they have.
     """
     rows = spark.read.option("mergeSchema", "true").parquet(table_path(source_dir, table))
+    _require_columns(table, rows)
     found = {field.name.lower(): field.dataType for field in rows.schema}
     declared = DataType.fromDDL(declared_schema(table))
-    problems = []
-    for field in declared:
-        if field.name not in found:
-            problems.append(f"column {field.name} is missing")
-        elif field.name not in any_type and not _fits(found[field.name], field.dataType):
-            actual, wanted = found[field.name].simpleString(), field.dataType.simpleString()
-            problems.append(f"column {field.name} is {actual}, not {wanted}")
-    if problems:
-        raise SchemaMismatchError(f"{table}: {'; '.join(problems)}")
+    misfits = [
+        f"column {field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}"
+        for field in declared
+        if field.name not in any_type and not _fits(found[field.name], field.dataType)
+    ]
+    if misfits:
+        raise SchemaMismatchError(f"{table}: {'; '.join(misfits)}")
     return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in declared])
 
 
@@ -59,6 +64,12 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batc
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(path)
 
 
+def _require_columns(table: str, stored: DataFrame) -> None:
+    missing = SOURCE_COLUMNS[table].keys() - {column.lower() for column in stored.columns}
+    if missing:
+        raise SchemaMismatchError(f"{table}: " + "; ".join(f"column {name} is missing" for name in sorted(missing)))
+
+
 def _fits(found: DataType, declared: DataType) -> bool:
     """Whether every value of the found type is also a value of the declared type."""
     if found in _INTEGERS_BY_WIDTH and declared in _INTEGERS_BY_WIDTH:

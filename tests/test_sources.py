@@ -41,6 +41,12 @@ def test_a_misfit_keeps_its_earlier_copy_while_the_others_load(spark, source, ou
     assert read_source(spark, output, "registrations").isEmpty()
 
 
+def test_a_missing_column_is_not_read_as_nulls(spark, source):
+    pq.write_table(pa.table({"customer_id": [8]}), f"{source}/registrations.parquet")
+    with pytest.raises(SchemaMismatchError, match="cookie_id is missing; column join_date is missing"):
+        read_source(spark, source, "registrations")
+
+
 def test_narrow_types_are_widened_and_extra_columns_left_out(spark, source, output):
     small = pa.array([3], pa.int16())
     columns = {"note": ["x"], "start_date": pa.array([0], pa.date32()), "plan_id": small, "customer_id": small}
