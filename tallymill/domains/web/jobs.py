@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.domains.web import funnels, traffic, visits
-from tallymill.domains.web.purchase_model import evaluation, score_visits
+from tallymill.domains.web.purchase_model import evaluation, labelled_visits, score, train
 from tallymill.sources.reading import read_source
 from tallymill.sources.store import TableStore
 
@@ -36,10 +36,12 @@ def visit_summary(spark: SparkSession, source_dir: str, output_dir: str | None =
 def purchase_model(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, split_date: date = MODEL_SPLIT_DATE
 ) -> DataFrame:
-    """Learn from earlier visits what leads to buying, and store every visit's score and the held-out log loss."""
+    """Learn from earlier visits what leads to buying, and store the model, each visit's score and the test loss."""
     store = TableStore(spark, output_dir)
-    counts = store.replace("web_visit_counts", visits.visit_counts(_events(spark, source_dir)))
-    scores = store.replace("web_purchase_model", score_visits(counts, split_date))
+    counts = visits.visit_counts(_events(spark, source_dir))
+    labelled = store.replace("web_labelled_visits", labelled_visits(counts, split_date))
+    model = store.replace("web_purchase_model", train(labelled))
+    scores = store.replace("web_purchase_scores", score(labelled, model))
     quality = store.replace("web_purchase_model_evaluation", evaluation(scores)).first()
     logger.info("Test log loss %s, against %s for the constant rate", quality.model_log_loss, quality.constant_log_loss)
     return scores

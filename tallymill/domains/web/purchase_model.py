@@ -1,6 +1,5 @@
 """A logistic model of buying, trained on earlier visits and judged on later ones."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -22,19 +21,7 @@ WEIGHT_DIGITS = 6
 # The bound on the log odds keeps every probability strictly between 0 and 1.
 MAX_LOG_ODDS = 12.0
 
-
-@dataclass(frozen=True)
-class PurchaseModel:
-    """The intercept and one weight per term of ``_terms``."""
-
-    intercept: float
-    weights: dict[str, float]
-
-    def probability(self) -> Column:
-        """The score as a plain expression, so that scoring stays inside Spark's generated code."""
-        terms = _terms()
-        log_odds = sum((terms[name] * weight for name, weight in self.weights.items()), F.lit(self.intercept))
-        return 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))))
+INTERCEPT = "intercept"
 
 
 def labelled_visits(visits: DataFrame, split_date: date) -> DataFrame:
@@ -45,29 +32,33 @@ def labelled_visits(visits: DataFrame, split_date: date) -> DataFrame:
     )
 
 
-def train(labelled: DataFrame) -> PurchaseModel | None:
-    """Fit the training visits, or return None unless they hold both buyers and others.
+def train(labelled: DataFrame) -> DataFrame:
+    """The ``weight`` in log odds of each ``term``; null unless the training visits hold both buyers and others.
 
     Visits with equal features and label are merged into one weighted row, so the iterations of the fit
     run over the distinct behaviours and not over the visits.
     """
-    training = labelled.where(F.col("data_split") == "train").groupBy(*FEATURES, "has_purchase")
-    weighted = materialize(training.agg(F.count("*").alias("weight")).sortWithinPartitions(*FEATURES, "has_purchase"))
-    if weighted.select("has_purchase").distinct().count() < 2:
-        return None
     terms = _terms()
-    features = array_to_vector(F.array(*terms.values()))
-    examples = weighted.select(features.alias("features"), F.col("has_purchase").cast("double"), "weight")
-    fit = LogisticRegression(labelCol="has_purchase", weightCol="weight", regParam=RIDGE_PENALTY).fit(examples)
-    weights = {name: round(float(weight), WEIGHT_DIGITS) for name, weight in zip(terms, fit.coefficients, strict=True)}
-    return PurchaseModel(round(fit.intercept, WEIGHT_DIGITS), weights)
-
-
-def score_visits(visits: DataFrame, split_date: date) -> DataFrame:
-    """Train on the earlier ``visit_counts``, and give every visit its ``purchase_probability``."""
-    labelled = labelled_visits(visits, split_date)
-    model = train(labelled)
-    return labelled.withColumn("purchase_probability", model.probability() if model else F.lit(None).cast("double"))
+    training = labelled.where(F.col("data_split") == "train").groupBy(*FEATURES, "has_purchase")
+    merged = materialize(training.agg(F.count("*").alias("visits")).sortWithinPartitions(*FEATURES, "has_purchase"))
+    weights = [None] * (len(terms) + 1)
+    if merged.select("has_purchase").distinct().count() == 2:
+        features = array_to_vector(F.array(*terms.values()))
+        examples = merged.select(features.alias("features"), F.col("has_purchase").cast("double"), "visits")
+        fit = LogisticRegression(labelCol="has_purchase", weightCol="visits", regParam=RIDGE_PENALTY).fit(examples)
+        weights = [round(float(weight), WEIGHT_DIGITS) for weight in (fit.intercept, *fit.coefficients)]
+    by_term = F.map_from_arrays(F.lit([INTERCEPT, *terms]), F.lit(weights).cast("array<double>"))
+    return labelled.sparkSession.range(1, numPartitions=1).select(F.explode(by_term).alias("term", "weight"))
+
+
+def score(labelled: DataFrame, model: DataFrame) -> DataFrame:
+    """Give every visit its ``purchase_probability`` under the weights from ``train``, as a plain expression."""
+    weights = dict(model.collect())
+    log_odds = F.lit(weights[INTERCEPT]).cast("double")
+    for name, term in _terms().items():
+        log_odds += term * weights[name]
+    bounded = F.signum(log_odds) * F.least(F.abs(log_odds), F.lit(MAX_LOG_ODDS))
+    return labelled.withColumn("purchase_probability", 1 / (1 + F.exp(-bounded)))
 
 
 def evaluation(scores: DataFrame) -> DataFrame:

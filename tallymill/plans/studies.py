@@ -140,8 +140,8 @@ def weekly() -> Study:
 
 
 def web() -> Study:
-    events, counts, funnel, scores = "web_events", "web_visit_counts", "web_product_funnel", "web_purchase_model"
-    sketches = "web_reach_sketches"
+    events, counts, sketches, funnel = "web_events", "web_visit_counts", "web_reach_sketches", "web_product_funnel"
+    labelled, model, scores = "web_labelled_visits", "web_purchase_model", "web_purchase_scores"
     return Study(
         clean=[Step(counts, visits.visit_counts, events), Step(sketches, traffic.reach_sketches, events)],
         answer=[
@@ -153,14 +153,16 @@ def web() -> Study:
             Step("web_visit_summary", visits.visit_summary, events, "registrations", "lookups"),
             Step("web_campaign_uplift", visits.campaign_uplift, counts, "lookups"),
             Step("web_customer_uplift", visits.customer_uplift, events, "registrations", "lookups"),
-            Step(scores, purchase_model.score_visits, counts, split_date=MODEL_SPLIT_DATE),
+            Step(labelled, purchase_model.labelled_visits, counts, split_date=MODEL_SPLIT_DATE),
         ],
         follow_up=[
             Step("web_category_funnel", funnels.category_funnel, funnel, "lookups"),
             Step("web_funnel_leaders", funnels.funnel_leaders, funnel),
             Step("web_conversion_rates", funnels.conversion_rates, funnel),
-            Step("web_purchase_model_evaluation", purchase_model.evaluation, scores),
+            Step(model, purchase_model.train, labelled),
         ],
+        score=[Step(scores, purchase_model.score, labelled, model)],
+        evaluate=[Step("web_purchase_model_evaluation", purchase_model.evaluation, scores)],
     )
 
 

@@ -28,20 +28,18 @@ class Step:
         self.table, self.analysis, self.inputs, self.settings = table, analysis, inputs, settings
 
 
-@dataclass(frozen=True)
 class Study:
-    """Steps by stage. A step reads raw tables or tables of earlier stages, so a stage's steps can run together."""
-
-    clean: Sequence[Step]
-    answer: Sequence[Step]
-    follow_up: Sequence[Step] = ()
-
-    def stages(self) -> dict[str, Sequence[Step]]:
-        return {"clean": self.clean, "answer": self.answer, "follow_up": self.follow_up}
+    """Steps by named stage. A step reads raw tables or those of earlier stages, so a stage's steps run together."""
 
-    def sources(self) -> list[str]:
-        read = {table for steps in self.stages().values() for step in steps for table in step.inputs}
-        return [table for table in SOURCE_COLUMNS if table in read]
+    def __init__(self, **stages: Sequence[Step]):
+        self.stages = stages
+        available, read = set(SOURCE_COLUMNS), set()
+        for stage, steps in stages.items():
+            read.update(table for step in steps for table in step.inputs)
+            if read - available:
+                raise ValueError(f"Stage {stage} reads {sorted(read - available)}, which no earlier stage builds.")
+            available.update(step.table for step in steps)
+        self.sources = [table for table in SOURCE_COLUMNS if table in read]
 
 
 @dataclass(frozen=True)
@@ -73,8 +71,8 @@ def run(study: Study, source_dir: str, store: TableStore) -> DataFrame:
 
         return _ensure(store, stage, step.table, origin, write)
 
-    built |= zip(study.sources(), run_all(store.spark, load, study.sources()), strict=True)
-    for stage, steps in study.stages().items():
+    built |= zip(study.sources, run_all(store.spark, load, study.sources), strict=True)
+    for stage, steps in study.stages.items():
         built |= zip([step.table for step in steps], run_all(store.spark, partial(derive, stage), steps), strict=True)
     return reduce(DataFrame.unionByName, [_summary(name, table) for name, table in built.items()])
 

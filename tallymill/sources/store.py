@@ -37,7 +37,8 @@ class TableStore:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` in place of any earlier copy of the table, and return the stored rows."""
-        self._writer(table, rows, "overwrite").partitionBy(*partition_by).parquet(self.path(table))
+        writer = self._writer(table, rows, "overwrite")
+        writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(self.path(table))
         return self.read(table, rows.schema)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session. Its time zone has daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -38,9 +38,14 @@ def output(tmp_path: Path) -> str:
 @pytest.fixture
 def shuffled_joins(spark: SparkSession) -> Iterator[None]:
     """Plan as for large tables: nothing is broadcast unless the code asks for it, and no partitions are merged."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -1,5 +1,3 @@
-"""The orders and the garbled runs here are made up for the tests."""
-
 import random
 from datetime import datetime, timedelta
 
@@ -17,6 +15,8 @@ LOOKUPS = [
     lookup(10, "Pizza", "Ember Classic", toppings="1, 2"),
     lookup(11, "Pizza", "Bare", toppings=""),
 ]
+
+# Deliberately unreadable text, made up for the tests.
 GARBLED_RUN = (3, 8, "soon", "3,5km", "1h 5m", "", 9)
 
 

@@ -45,7 +45,8 @@ def test_salted_join_equals_a_plain_join_and_is_balanced(shuffled_joins, facts,
 def test_keys_that_only_share_a_bucket_with_a_hot_one_are_joined_unsplit(monkeypatch, shuffled_joins, facts, names):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 4)
-    assert list(skew.find_hot_keys(facts, "key").rows_by_hash.values()) == [ROWS // 3, ROWS // 3]
+    hot_counts = [facts.where(condition).count() for condition in ("key = 0", "key IS NULL")]
+    assert list(skew.find_hot_keys(facts, "key").rows_by_hash.values()) == hot_counts
     assert rows_of(skew.salted_join(facts, names, ["key"])) == rows_of(facts.join(names, "key"))
 
 

@@ -84,6 +84,15 @@ def test_replacing_appending_and_replacing_partitions(spark, output):
     assert rows_of(merged) == [(None, "kept"), (1, "kept"), (2, "new"), (3, "new")]
 
 
+def test_replacing_leaves_no_old_partition_whatever_the_session_prefers(spark, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    store = TableStore(session, output)
+    store.replace("split", frame(session, [(1, "old")], part="int", value="string"), partition_by=["part"])
+    stored = store.replace("split", frame(session, [(2, "new")], part="int", value="string"), partition_by=["part"])
+    assert rows_of(stored) == [(2, "new")]
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

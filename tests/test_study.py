@@ -51,6 +51,12 @@ def test_a_study_resumes_and_rebuilds_only_what_changed(spark, tmp_path, output)
     assert built(year=2019) == ["log", "mix", "starts", "subscriptions"]
 
 
+def test_a_step_cannot_read_a_table_of_its_own_stage():
+    steps = [study.Step("log", changes.plan_changes, "subscriptions"), study.Step("steps", journeys.journey, "log")]
+    with pytest.raises(ValueError, match="no earlier stage"):
+        study.Study(answer=steps)
+
+
 def test_an_unknown_domain_names_the_known_ones(spark, tmp_path):
     with pytest.raises(ValueError, match="loyalty, delivery"):
         run_study(spark, str(tmp_path), domain="weather")

@@ -1,4 +1,4 @@
-"""Hostile versions of the sample tables. All the damaged values here are made up for the tests."""
+"""Hostile versions of the sample tables."""
 
 import random
 from pathlib import Path
@@ -7,6 +7,7 @@ from tallymill.operators.skew import HOT_KEY_ROWS
 from tallymill.sources.schemas import SOURCE_COLUMNS
 from tests.support import deliver, lookup, read_rows, write_sources
 
+# Deliberately garbled or borderline values, made up for the tests.
 _LISTS = [" ", ",", " null", "NuLl", "2,2, 2", " 1 4 ,,3", "02", "2,99,x", "1,2,3,4,5,6,9,10,13,14,15,18,23", "\t2"]
 _NUMBERS = ["1234567", "1.234", "-3", ".5", "7.", "5\n", "\t5", "٥", " null", "000000"]
 _TIMES = ["2020-11-01 01:30:00", "2021-03-14 02:30:00", "2020-03-08 02:15:00.000001", "2020-01-31 23:59:59.999999"]
