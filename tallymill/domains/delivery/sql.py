@@ -201,13 +201,14 @@ _PORTIONS = f"""{_TABLES}, portions AS (
     FROM lines JOIN pizzas USING (pizza_id) JOIN toppings t ON {_names("recipe")} OR {_names("extras")}
 )"""
 
-INGREDIENT_LABELS = f"""{_PORTIONS}, shown AS (SELECT *, if(n = 2, '2x', '') || topping_name AS part FROM portions)
-SELECT l.order_id, l.pizza_id,
-       pizza_name || ': ' || string_agg(part, ', ' ORDER BY topping_id) AS label_by_id,
-       pizza_name || ': ' || string_agg(part, ', ' ORDER BY lower(topping_name), topping_id) AS label_by_name
+INGREDIENT_LABELS = f"""{_PORTIONS}, listed AS (
+    SELECT order_id, line_no, string_agg(part, ', ' ORDER BY topping_id) AS by_id,
+           string_agg(part, ', ' ORDER BY lower(topping_name), topping_id) AS by_name
+    FROM (SELECT *, if(n = 2, '2x', '') || topping_name AS part FROM portions WHERE n > 0) GROUP BY order_id, line_no
+)
+SELECT l.order_id, pizza_id, pizza_name || ': ' || by_id AS label_by_id, pizza_name || ': ' || by_name AS label_by_name
 FROM lines l JOIN pizzas USING (pizza_id)
-LEFT JOIN shown s ON s.order_id IS NOT DISTINCT FROM l.order_id AND s.line_no = l.line_no AND n > 0
-GROUP BY l.order_id, l.line_no, l.pizza_id, pizza_name"""
+LEFT JOIN listed s ON s.order_id IS NOT DISTINCT FROM l.order_id AND s.line_no = l.line_no"""
 
 INGREDIENT_USAGE = f"""{_PORTIONS}
 SELECT topping_id, topping_name, CAST(sum(n) AS BIGINT) AS portions

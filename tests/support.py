@@ -96,7 +96,8 @@ def stated_jobs() -> dict[str, str]:
 
 
 def run_sql(folder: Path | str, statement: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    # With several threads, DuckDB 2.0 now and then fails an internal assertion on joins of tiny tables.
+    with duckdb.connect(config={"threads": 1}) as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(path.stem)
