@@ -3,8 +3,9 @@
 from tallymill.functions.sql import mean, missing, percent, rounded
 
 
-def _names(text: str, code: str = "t.code") -> str:
-    return f"coalesce(list_contains(string_split(replace({text}, ' ', ''), ','), {code}), false)"
+def _names(text: str) -> str:
+    """Whether a comma list names the topping ``t``."""
+    return f"coalesce(list_contains(string_split(replace({text}, ' ', ''), ','), t.code), false)"
 
 
 def _tokens(text: str) -> str:
@@ -195,10 +196,13 @@ SELECT order_id, pizza_id, {_label("exclusions", "extras")} AS line_label,
        {_label("all_exclusions", "all_extras")} AS merged_label
 FROM lines JOIN merged USING (order_id, pizza_id) JOIN pizzas USING (pizza_id)"""
 
-_PORTIONS = f"""{_TABLES}, portions AS (
+_PORTIONS = f"""{_TABLES}, offered AS (
+    SELECT *, unnest(list_distinct(string_split(replace(concat(recipe, ',', extras), ' ', ''), ','))) AS code
+    FROM lines JOIN pizzas USING (pizza_id)
+), portions AS (
     SELECT order_id, line_no, pizza_id, is_delivered, topping_id, topping_name,
            if({_names("exclusions")}, 0, CAST({_names("recipe")} AS INTEGER) + CAST({_names("extras")} AS INTEGER)) AS n
-    FROM lines JOIN pizzas USING (pizza_id) JOIN toppings t ON {_names("recipe")} OR {_names("extras")}
+    FROM offered JOIN toppings t USING (code)
 )"""
 
 INGREDIENT_LABELS = f"""{_PORTIONS}, listed AS (

@@ -76,7 +76,7 @@ def test_hot_rows_get_the_numbers_of_a_plain_window(shuffled_joins, facts):
     assert largest_task_share(numbered) < 0.25
 
 
-def test_repeat_rows_spreads_a_large_count(spark):
+def test_repeat_rows_spreads_a_large_count(spark, shuffled_joins):
     counts = frame(spark, [("one", 1), ("edge", 1_000), ("many", 50_001)], name="string", copies="bigint")
     repeated = skew.repeat_rows(counts, "copies", "index")
     totals = repeated.groupBy("name").agg(F.count("*"), F.count_distinct("index"), F.max("index"))
