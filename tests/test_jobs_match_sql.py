@@ -50,18 +50,14 @@ def test_only_estimates_models_and_studies_lack_sql():
     }
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_tables(spark, data_dir, written_plans, name):
-    folder = data_dir / "sf0.01"
-    result = all_jobs()[name](spark, str(folder))
-    assert assert_matches_sql(result, folder, STATED_JOBS[name]) > 0
-    assert [node for node in UNSCALABLE_NODES for plan in [*written_plans, plan_of(result)] if node in plan] == []
+def assert_all_match(spark, folder: str, package: str, min_rows: int = 0) -> None:
+    """Run a package's jobs side by side, and name every one that differs from its SQL."""
 
-
-def assert_all_match(spark, folder: str, package: str) -> None:
     def mismatch(name: str) -> str | None:
+        result = all_jobs()[name](spark, folder)
         try:
-            assert_matches_sql(all_jobs()[name](spark, folder), folder, STATED_JOBS[name])
+            assert assert_matches_sql(result, folder, STATED_JOBS[name]) >= min_rows
+            assert [node for node in UNSCALABLE_NODES if node in plan_of(result)] == []
         except AssertionError as error:
             return f"{name}: {error}"
         return None
@@ -70,6 +66,12 @@ def assert_all_match(spark, folder: str, package: str) -> None:
     assert list(filter(None, run_all(spark, mismatch, names))) == []
 
 
+@pytest.mark.parametrize("package", PACKAGES)
+def test_on_the_sample_tables(spark, data_dir, written_plans, package):
+    assert_all_match(spark, str(data_dir / "sf0.01"), package, min_rows=1)
+    assert [plan for plan in written_plans if any(node in plan for node in UNSCALABLE_NODES)] == []
+
+
 @pytest.mark.parametrize("variant", ["damaged", "tied", "empty"])
 @pytest.mark.parametrize("package", PACKAGES)
 def test_on_damaged_tied_and_empty_tables(spark, hostile, package, variant):
