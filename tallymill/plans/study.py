@@ -14,7 +14,7 @@ from tallymill import __version__
 from tallymill.concurrency import run_all
 from tallymill.sources.loading import load_table
 from tallymill.sources.location import Location
-from tallymill.sources.reading import table_path
+from tallymill.sources.reading import source_signature
 from tallymill.sources.schemas import SOURCE_COLUMNS
 from tallymill.sources.store import TableStore
 
@@ -59,7 +59,7 @@ def run(study: Study, source_dir: str, store: TableStore) -> DataFrame:
     built: dict[str, _Built] = {}
 
     def load(table: str) -> _Built:
-        origin = Location(store.spark, table_path(source_dir, table)).signature()
+        origin = source_signature(store.spark, source_dir, table)
         return _ensure(store, "load", table, origin, lambda: load_table(source_dir, store, table))
 
     def derive(stage: str, step: Step) -> _Built:

@@ -23,12 +23,6 @@ class Location:
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
-    def signature(self) -> str:
-        """Text that changes when files here are added, removed or replaced."""
-        content = self._files.getContentSummary(self._path)
-        modified = self._files.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri()}:{content.getFileCount()}:{content.getLength()}:{modified}"
-
     def matching_names(self) -> list[str]:
         """Names of the files that match this path, taken as a glob."""
         return [status.getPath().getName() for status in self._files.globStatus(self._path) or []]

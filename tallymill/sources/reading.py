@@ -55,8 +55,10 @@ def read_checked(spark: SparkSession, source_dir: str, table: str, any_type: Col
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    """Follow a raw table as a stream of arriving files, under its declared schema."""
+    """Follow a raw table as a stream of arriving files, under its declared schema. It may have none yet."""
     path = table_path(source_dir, table)
+    if not _files(spark, path).isEmpty():
+        _require_columns(table, spark.read.parquet(path))
     if Location(spark, path).is_file():
         # A file stream takes a folder or a glob, so a lone file is named by a glob that matches only it.
         path = table_path(source_dir, f"{{{table}}}")
@@ -64,6 +66,18 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batc
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(path)
 
 
+def source_signature(spark: SparkSession, source_dir: str, table: str) -> str:
+    """Text that changes when a file of a raw table is added, removed or replaced."""
+    files = _files(spark, table_path(source_dir, table))
+    return str(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0])
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files under a path. Their content is not read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return listing.select("path", "length", "modificationTime")
+
+
 def _require_columns(table: str, stored: DataFrame) -> None:
     missing = SOURCE_COLUMNS[table].keys() - {column.lower() for column in stored.columns}
     if missing:

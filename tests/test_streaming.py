@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from tallymill.sources.reading import SchemaMismatchError
 from tallymill.sources.store import TableStore
 from tallymill.streaming import jobs, sql, upserts
 from tests import variants
@@ -69,6 +70,20 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, data_dir, tm
         assert_matches_sql(TableStore(spark, output).read(table), whole, statement)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path, output, name):
+    write_sources(tmp_path, lookups=[])
+    for table in STREAMS[name]:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert getattr(jobs, name)(spark, str(tmp_path), output).isEmpty()
+
+
+def test_a_stream_does_not_consume_files_that_lack_a_column(spark, tmp_path):
+    frame(spark, [(1, 0)], customer_id="bigint", plan_id="int").write.parquet(f"{tmp_path}/subscriptions.parquet")
+    with pytest.raises(SchemaMismatchError, match="start_date is missing"):
+        jobs.current_plans(spark, str(tmp_path))
+
+
 def test_a_stop_while_dropping_resends_neither_loses_nor_doubles_an_event(spark, tmp_path, output, monkeypatch):
     timed, untimed = ("v", None, 1, 1, 1, "2020-01-01 10:00:00"), ("v", None, 1, 2, None, None)
     deliver(tmp_path, "web_events", [timed, timed, untimed])
