@@ -17,8 +17,8 @@ def top_per_group(
     """The first ``k`` places of each group, numbered in a ``place`` column.
 
     ``break`` gives every row its own place, so ``order`` should end in a unique column. ``keep`` lets
-    tied rows share a place and skips the places they use up; ``dense`` skips none. Spark cuts every
-    input partition down to its own top places before the shuffle.
+    tied rows share a place and skips the places they use up; ``dense`` skips none. For ``k`` up to
+    1,000, Spark cuts every input partition down to its own top places before the shuffle.
     """
     place = _RANK_FUNCTIONS[ties]().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)

@@ -79,9 +79,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(str(value) if isinstance(value, (date, Decimal)) else value for value in row) for row in ordered]
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue()
 
 

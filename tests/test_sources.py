@@ -93,6 +93,16 @@ def test_replacing_leaves_no_old_partition_whatever_the_session_prefers(spark, o
     assert rows_of(stored) == [(2, "new")]
 
 
+def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = session.range(200_000, numPartitions=8).selectExpr("id", "if(id % 10000 = 0, 2, 1) AS part")
+    files = TableStore(session, output).replace_partitions("split", rows, "part").inputFiles()
+    assert sum("part=1" in file for file in files) == 8
+    assert sum("part=2" in file for file in files) == 1
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
