@@ -1,6 +1,5 @@
 """Intermediate tables on shared storage, where they survive the loss of any executor."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,18 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.sources.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may go without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder, or else its warehouse folder. Every executor can reach both."""
+    checkpoints = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return checkpoints or spark.conf.get(WAREHOUSE_SETTING)
 
 
 def scratch_folder(spark: SparkSession) -> str:
