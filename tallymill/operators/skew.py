@@ -18,11 +18,11 @@ from tallymill.sources.scratch import materialize
 JoinType = Literal["inner", "left", "left_semi"]
 
 HOT_KEY_ROWS = 1_000
-MAX_HOT_KEYS = 4_096
 MIN_COPIES_PER_CHUNK = 1_000
 
 # Pieces are hashed to partitions, and it takes several pieces per partition for that to come out even.
 PIECES_PER_PARTITION = 4
+BUCKETS_PER_PIECE = 16
 
 # A join copies one row for each piece of a hot key, so a piece has to be worth it.
 MIN_ROWS_PER_PIECE = 32
@@ -52,25 +52,30 @@ class HotKeys:
         return F.when(self.condition(), by_hash[F.xxhash64(*self.columns)]).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """Find every key with over ``HOT_KEY_ROWS`` rows and over one in ``MAX_HOT_KEYS`` of all rows.
+def find_hot_keys(rows: DataFrame, *columns: str, weight: str | None = None) -> HotKeys:
+    """Find every key with over ``HOT_KEY_ROWS`` rows that would fill over a quarter of a shuffle partition.
+
+    So there are at most four hot keys per partition. If ``rows`` are already counts per key, ``weight``
+    names the count.
 
     Counting all keys would shuffle nearly as many rows as the join that is being prepared. So rows are
-    counted in a fixed number of hash buckets, and keys are counted only in the buckets, if any, that are
+    counted in a few hash buckets per partition, and keys are counted only in the buckets, if any, that are
     full enough to hold a hot one. Both passes read just the key columns.
     """
-    key, count = F.xxhash64(*columns), F.col("count")
-    bucket = F.pmod(key, F.lit(4 * MAX_HOT_KEYS))
-    sizes = rows.groupBy(bucket.alias("bucket")).count()
-    crowded = F.collect_list(F.when(count > HOT_KEY_ROWS, F.struct("bucket", count)))
-    total, full = sizes.agg(F.sum(count), crowded).first()
-    threshold = max(HOT_KEY_ROWS, (total or 0) // MAX_HOT_KEYS)
-    suspects = [number for number, size in full if size > threshold]
+    key, size = F.xxhash64(*columns), F.col("size")
+    row_count = F.sum(F.col(weight) if weight else F.lit(1)).alias("size")
+    pieces = shuffle_partitions(rows) * PIECES_PER_PARTITION
+    bucket = F.pmod(key, F.lit(BUCKETS_PER_PIECE * pieces))
+    sizes = rows.groupBy(bucket.alias("bucket")).agg(row_count)
+    crowded = F.collect_list(F.when(size > HOT_KEY_ROWS, F.struct("bucket", size)))
+    total, full = sizes.agg(F.sum(size), crowded).first()
+    threshold = max(HOT_KEY_ROWS, (total or 0) // pieces)
+    suspects = [number for number, bucket_size in full if bucket_size > threshold]
     if not suspects:
         return HotKeys(columns, {})
-    hot = rows.where(bucket.isin(suspects)).groupBy(key).count().where(count > threshold).collect()
+    hot = rows.where(bucket.isin(suspects)).groupBy(key).agg(row_count).where(size > threshold).collect()
     # Spark searches a constant map from the front, so the most frequent key goes first.
-    return HotKeys(columns, dict(sorted(hot, key=lambda row: -row["count"])))
+    return HotKeys(columns, dict(sorted(hot, key=lambda row: -row["size"])))
 
 
 def salted_join(
@@ -90,20 +95,24 @@ def salted_join(
     hot = find_hot_keys(facts, *on) if hot is None else hot
     if not hot:
         return facts.join(per_key, list(on), how)
-    salts = hot.pieces(_shuffle_partitions(facts) * PIECES_PER_PARTITION)
+    salts = hot.pieces(shuffle_partitions(facts) * PIECES_PER_PARTITION)
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def lookup_join(facts: DataFrame, per_key: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, per_key: DataFrame, on: Sequence[str], how: JoinType = "inner", fact_count: str | None = None
+) -> DataFrame:
     """Join facts to a table with one row per key: by broadcast if it ``is_small``, and salted if not.
 
     A table that is derived from large ones shows its own size once it has been through ``materialize``.
+    If it holds each key's number of facts, naming that column in ``fact_count`` saves reading the facts twice.
     """
     if is_small(per_key):
         return facts.join(F.broadcast(per_key), list(on), how)
-    return salted_join(facts, per_key, on, how)
+    hot = find_hot_keys(per_key, *on, weight=fact_count) if fact_count else None
+    return salted_join(facts, per_key, on, how, hot)
 
 
 def repeat_rows(rows: DataFrame, copies: str, copy_index: str = "_copy") -> DataFrame:
@@ -116,7 +125,7 @@ def repeat_rows(rows: DataFrame, copies: str, copy_index: str = "_copy") -> Data
     size = F.greatest(F.ceil(F.sqrt(count)), F.lit(MIN_COPIES_PER_CHUNK))
     chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, size)))
     indexes = F.sequence("_first", F.least(F.col("_first") + size, count) - 1)
-    spread = chunks.repartition(_shuffle_partitions(rows), *chunks.columns)
+    spread = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
     return spread.withColumn(copy_index, F.explode(indexes)).drop("_first", copies)
 
 
@@ -137,7 +146,7 @@ def _number_in_slices(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Number the rows of hot keys within ranges, then shift each range by the size of those before it."""
     copies = F.col("_copies")
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    ranges = counted.repartitionByRange(_shuffle_partitions(rows) * PIECES_PER_PARTITION, key, *rows.columns)
+    ranges = counted.repartitionByRange(shuffle_partitions(rows) * PIECES_PER_PARTITION, key, *rows.columns)
     # Spark picks new range bounds on every evaluation, so the slices are stored before they are used twice.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
@@ -156,5 +165,5 @@ def _number_in_slices(rows: DataFrame, key: str, name: str) -> DataFrame:
     return repeat_rows(placed, "_copies").select(*rows.columns, (F.col("_earlier") + F.col("_copy") + 1).alias(name))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
