@@ -97,13 +97,12 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_B
             yield batch.slice(first, end - first)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
-    """The distinct words of the texts, and each text as indexes into them. ASCII white space separates words."""
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the offsets at which each text's words start. ASCII white space separates them."""
     pieces = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     words = pieces.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0
-    encoded = pc.dictionary_encode(words if is_word.all() else words.filter(is_word))
-    return encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets_of(is_word)[pieces.offsets.to_numpy()])
+    return words if is_word.all() else words.filter(is_word), offsets_of(is_word)[pieces.offsets.to_numpy()]
 
 
 def is_space(content: np.ndarray) -> np.ndarray:
@@ -116,10 +115,6 @@ def strings_of(column: pa.Array) -> list:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
-def hash_strings(column: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, strings_of(column.cast(pa.binary()))), np.uint64, len(column))
-
-
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive values, built by doubling the width."""
     if len(values) < width:

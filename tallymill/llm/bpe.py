@@ -53,6 +53,13 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     )
 
 
+def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Encode and decode. Returns doc_id, n_tokens, SHA-256 digests of the ids and of the decoded text, and ids."""
+    decoded = decode(encode(documents, tokenizer_file), tokenizer_file)
+    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    return decoded.select("doc_id", "n_tokens", *digests, "ids")
+
+
 class ChunkEncoder:
     """Encodes short pieces of text: it splits them into words, spells those as symbols and merges them."""
 

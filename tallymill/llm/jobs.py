@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm import bpe, quality, token_files
+from tallymill.llm import bpe, decontamination, quality, simhash, substrings, token_files
+from tallymill.llm.passage_matching import PassageRules
 from tallymill.llm.token_counts import UnigramModel, count_tokens
 from tallymill.sources.reading import table_path
 from tallymill.sources.scratch import scratch_folder
@@ -33,10 +34,7 @@ def token_counts(spark: SparkSession, source_dir: str, tokenizer: str = PIECES)
 
 def bpe_digests(spark: SparkSession, source_dir: str, tokenizer: str = WORD_BPE) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of its decoded text."""
-    decoded = bpe.decode(bpe.encode(_read(spark, source_dir, "documents"), tokenizer), tokenizer)
-    return decoded.select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
-    )
+    return bpe.round_trip(_read(spark, source_dir, "documents"), tokenizer).drop("ids")
 
 
 def quality_report(
@@ -47,5 +45,35 @@ def quality_report(
     return assessed.select("doc_id", *quality.MEASURES, "base_failed", "kept", "n_removed_lines", "n_removed_words")
 
 
+def near_duplicate_groups(
+    spark: SparkSession,
+    source_dir: str,
+    shingle_words: int = simhash.SHINGLE_WORDS,
+    max_distance: int = simhash.MAX_DISTANCE,
+) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id in its group of near duplicates."""
+    groups = simhash.near_duplicates(_read(spark, source_dir, "documents"), shingle_words, max_distance)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str, rules: PassageRules = PassageRules()) -> DataFrame:
+    """Each document's passages that an earlier document has too, and its text without them."""
+    marked = substrings.mark_repeats(_read(spark, source_dir, "documents"), rules)
+    has_repeats = (F.col("n_removed_words") > 0).alias("has_repeats")
+    return marked.select("doc_id", has_repeats, "n_removed_words", "passages", "clean_text")
+
+
+def contamination_report(
+    spark: SparkSession,
+    source_dir: str,
+    min_match: int = decontamination.MIN_MATCH,
+    min_coverage: float = decontamination.MIN_COVERAGE,
+) -> DataFrame:
+    """Whether each document holds a benchmark item, and the tiles that show the best covered one."""
+    documents, benchmark = _read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark")
+    flagged = decontamination.flag_contaminated(documents, benchmark, min_match, min_coverage)
+    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage", "tiles")
+
+
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, table))
