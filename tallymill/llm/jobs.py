@@ -1,9 +1,11 @@
 """Jobs that apply the text operators, with their production settings, to the tables of a source folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm import bpe, decontamination, quality, simhash, substrings, token_files
+from tallymill.llm import bpe, decontamination, extraction, quality, simhash, substrings, token_files, urls
 from tallymill.llm.passage_matching import PassageRules
 from tallymill.llm.token_counts import UnigramModel, count_tokens
 from tallymill.sources.reading import table_path
@@ -13,6 +15,8 @@ BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
 
+URL_RULES = ("allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/", "block net/fr/")
+
 
 def token_ids(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, tokenizer: str = BYTE_BPE, end_id: int = 2
@@ -75,5 +79,20 @@ def contamination_report(
     return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage", "tiles")
 
 
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of every page, found by a wrapper that is inferred from its host's pages."""
+    return extraction.extract_text(_read(spark, source_dir, "pages"))
+
+
+def url_verdicts(
+    spark: SparkSession, source_dir: str, rules: Sequence[str] = URL_RULES, max_bad_share: float = urls.MAX_BAD_SHARE
+) -> DataFrame:
+    """Allow or block every page's URL: by the longest rule that fits, and else by its host's labelled pages."""
+    pages, documents, labels = (_read(spark, source_dir, table) for table in ("pages", "documents", "labels"))
+    outcomes = urls.page_outcomes(pages, documents, labels)
+    judged = urls.judge_urls(pages, outcomes, [urls.UrlRule.parse(rule) for rule in rules], max_bad_share)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share", "bad_share_bound")
+
+
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, table))
