@@ -58,8 +58,11 @@ def parse_settings(job: Job, texts: Mapping[str, str]) -> dict[str, Any]:
 
 
 def _convert(value: Any, example: Any) -> Any:
-    """Lists are separated by commas. Mappings and records are JSON objects that override part of the default."""
-    if isinstance(example, date):
+    """Lists are separated by commas. Mappings and records are JSON objects that override part of the default.
+
+    A setting that is unset by default is a date.
+    """
+    if example is None or isinstance(example, date):
         return date.fromisoformat(value)
     if isinstance(example, tuple):
         return tuple(_convert(part, example[0]) for part in value.split(","))

@@ -77,9 +77,10 @@ def storage_by_policy(
     return storage.storage_by_policy(read_source(spark, source_dir, "customer_transactions"), first_month, last_month)
 
 
-def storage_forecast(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
+def storage_forecast(spark: SparkSession, source_dir: str, horizon: int = 3, as_of: date | None = None) -> DataFrame:
     """Each region's expected storage demand in the coming months, with a range to plan capacity by."""
-    return storage.storage_forecast(materialize(_flows(spark, source_dir)), _allocations(spark, source_dir), horizon)
+    flows = materialize(_flows(spark, source_dir))
+    return storage.storage_forecast(flows, _allocations(spark, source_dir), horizon, as_of)
 
 
 def _allocations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,9 +12,6 @@ from tallymill.functions.numbers import or_zero, ratio
 from tallymill.operators.balances import carry_forward, running_balance
 from tallymill.operators.forecast import drift_forecast
 
-# A month with less than this share of the busiest month's transactions is taken for a stray date.
-MIN_MONTH_SHARE = 0.01
-
 # The half-width of a forecast's range, in root-mean-square errors of its backtest.
 RANGE_WIDTH = 2
 
@@ -63,15 +60,20 @@ def storage_by_policy(transactions: DataFrame, first_month: date, last_month: da
     )
 
 
-def storage_forecast(flows: DataFrame, allocations: DataFrame, horizon: int = 3) -> DataFrame:
-    """Each region's storage demand at the ``horizon`` month ends after the ledger's last month.
+def storage_forecast(
+    flows: DataFrame, allocations: DataFrame, horizon: int = 3, as_of: date | None = None
+) -> DataFrame:
+    """Each region's storage demand at the ``horizon`` month ends after the month of ``as_of``.
+
+    Every transaction up to the end of that month counts. By default it is the ledger's last month.
 
     Demand is continued at its pace over the last ``trend_months`` months, a number that each region
     picks by backtest. The range around the forecast is as wide as that backtest's misses, and null if
     the history is too short to tell. A null region stands for the customers without an allocation.
     """
     forecast, margin = F.col("forecast"), F.col("backtest_error") * RANGE_WIDTH
-    return drift_forecast(_regional_demand(flows, allocations), "region_id", "month", "units", horizon).select(
+    demand = _regional_demand(flows, allocations, as_of)
+    return drift_forecast(demand, "region_id", "month", "units", horizon).select(
         "region_id",
         F.last_day("month").alias("month_end"),
         "months_ahead",
@@ -86,9 +88,9 @@ def _whole_units(estimate: Column) -> Column:
     return F.when(estimate < 0, 0).otherwise(F.round(estimate)).cast("bigint")
 
 
-def _regional_demand(flows: DataFrame, allocations: DataFrame) -> DataFrame:
+def _regional_demand(flows: DataFrame, allocations: DataFrame, as_of: date | None) -> DataFrame:
     """Each region's storage ``units`` in every ``month`` since its first customer; 0 while it has none."""
-    first_month, last_month = _ledger_span(flows)
+    first_month, last_month = _ledger_span(flows, as_of)
     units_by_month = F.map_from_entries(F.collect_list(F.struct("month", "units")))
     return (
         storage_by_node(flows, allocations, first_month, last_month)
@@ -101,14 +103,12 @@ def _regional_demand(flows: DataFrame, allocations: DataFrame) -> DataFrame:
     )
 
 
-def _ledger_span(flows: DataFrame) -> tuple[date, date]:
-    """The first and last month of real activity, so that a mistyped year cannot stretch the history."""
-    volumes = flows.groupBy("month_start").agg(F.sum("txn_count").alias("volume"))
-    shares = volumes.withColumn("share", F.col("volume") / F.max("volume").over(Window.partitionBy()))
-    busy = shares.where(F.col("share") >= MIN_MONTH_SHARE)
-    first, last = busy.agg(F.min("month_start"), F.max("month_start")).first()
+def _ledger_span(flows: DataFrame, as_of: date | None) -> tuple[date, date]:
+    """The first and last month of the history."""
+    first, last = flows.agg(F.min("month_start"), F.max("month_start")).first()
     # An empty ledger has no demand, whichever month is asked for.
-    return (first, last) if first else (date(1970, 1, 1), date(1970, 1, 1))
+    last = (as_of or last or date(1970, 1, 1)).replace(day=1)
+    return min(first or last, last), last
 
 
 def _month_end_balances(flows: DataFrame, first_month: date, last_month: date) -> DataFrame:

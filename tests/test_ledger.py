@@ -53,7 +53,8 @@ def test_the_forecast_is_accurate_on_held_out_months(spark, tmp_path):
     everything = write_sources(tmp_path / "all", customer_transactions=ledger, customer_nodes=nodes)
 
     actual = jobs.storage_by_node(spark, everything, date(2021, 1, 1), date(2021, 3, 1))
-    compared = jobs.storage_forecast(spark, known).join(actual, ["region_id", "month_end"], "full").collect()
+    forecast = jobs.storage_forecast(spark, known, as_of=date(2020, 12, 31))
+    compared = forecast.join(actual, ["region_id", "month_end"], "full").collect()
     assert len(compared) == 6
     for row in compared:
         assert row.forecast_units == pytest.approx(row.storage_units, rel=0.01)
@@ -66,3 +67,26 @@ def test_the_forecast_copes_with_damaged_and_empty_tables(spark, data_dir, tmp_p
     months = forecast.groupBy("month_end").agg(F.bool_and(sound).alias("sound"))
     assert rows_of(months) == [("2021-04-30", True), ("2021-05-31", True), ("2021-06-30", True)]
     assert jobs.storage_forecast(spark, variants.empty(tmp_path / "empty")).isEmpty()
+
+
+@pytest.mark.parametrize("idle_rows", [99, 100, 5_000])
+def test_quiet_months_count_however_busy_another_month_is(spark, tmp_path, idle_rows):
+    ledger = [(1, date(2020, month, 1), "deposit", 100) for month in range(1, 13)]
+    ledger += [(1, "2020-03-02", "fee", 0)] * idle_rows
+    nodes = [(1, 7, 1, "2020-01-01", "9999-12-31")]
+    source = write_sources(tmp_path, customer_transactions=ledger, customer_nodes=nodes)
+    forecast = rows_of(jobs.storage_forecast(spark, source), "month_end", "forecast_units")
+    assert forecast == [("2021-01-31", 1300), ("2021-02-28", 1400), ("2021-03-31", 1500)]
+
+
+def test_on_held_out_months_of_the_samples_the_forecast_beats_no_change(spark, data_dir):
+    source = str(data_dir / "sf0.1")
+    demand = jobs.storage_by_node(spark, source, date(2020, 1, 1), date(2021, 3, 1))
+    actual = {row[:2]: row[2] for row in demand.groupBy("region_id", "month_end").sum("storage_units").collect()}
+    error = no_change_error = 0
+    for as_of in (date(2020, 6, 30), date(2020, 9, 30), date(2020, 12, 31)):
+        for row in jobs.storage_forecast(spark, source, as_of=as_of).collect():
+            truth = actual.get((row.region_id, row.month_end), 0)
+            error += abs(row.forecast_units - truth)
+            no_change_error += abs(actual.get((row.region_id, as_of), 0) - truth)
+    assert error < 0.8 * no_change_error
