@@ -1,14 +1,16 @@
 """The menu: pizzas, toppings and recipes, and a stored copy that can be extended."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import equals_any_case, join_in_order, list_codes, list_tokens
+from tallymill.functions.numbers import or_zero
+from tallymill.functions.text import join_in_order, list_codes, list_tokens
 from tallymill.sources.lookups import entries
 from tallymill.sources.store import TableStore
 
 NAMES_TABLE = "delivery_pizza_names"
 RECIPES_TABLE = "delivery_pizza_recipes"
+REQUESTS_TABLE = "delivery_added_pizzas"
 
 
 def pizzas(lookups: DataFrame) -> DataFrame:
@@ -44,27 +46,32 @@ def standard_ingredients(names: DataFrame, recipes: DataFrame, lookups: DataFram
     )
 
 
-def open_menu(store: TableStore, lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored name and recipe tables, which are filled from the lookups on first use."""
-    if store.is_complete(NAMES_TABLE):
-        return store.read(NAMES_TABLE), store.read(RECIPES_TABLE)
-    recipes = store.replace(RECIPES_TABLE, pizza_recipes(lookups))
-    return store.replace(NAMES_TABLE, pizza_names(lookups)), recipes
-
-
 def add_pizza(store: TableStore, lookups: DataFrame, name: str, recipe: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Append a pizza made of the ``topping_id`` rows of ``recipe``, unless the stored menu has that name.
+    """Add a pizza made of the ``topping_id`` rows of ``recipe``, and return the stored name and recipe tables.
 
-    Returns the name and recipe tables. The name is written last, so after a stop in between, the next
-    call picks the same id and adds only what is missing.
+    The request is logged first. Both tables are then written from the lookups as they are now, and all pizzas
+    of the log are appended to them, so the menu never goes stale and a rerun mends a stop. A name is added once
+    whatever its case, with its latest recipe, and not at all while the lookups have it.
     """
-    names, recipes = open_menu(store, lookups)
-    ids = names.select("pizza_id", equals_any_case("pizza_name", name).alias("taken"))
-    taken, last_id = ids.union(lookups.select("id", F.lit(False))).agg(F.bool_or("taken"), F.max("pizza_id")).first()
-    if taken:
-        return names, recipes
-    new_id = F.lit((last_id or 0) + 1).cast("bigint").alias("pizza_id")
-    missing = recipe.select(new_id, "topping_id").join(recipes, ["pizza_id", "topping_id"], "left_anti")
-    recipes = store.append(RECIPES_TABLE, missing)
-    new_name = store.spark.range(1, numPartitions=1).select(new_id, F.lit(name).alias("pizza_name"))
-    return store.append(NAMES_TABLE, new_name), recipes
+    serial = store.read(REQUESTS_TABLE).count() if store.is_complete(REQUESTS_TABLE) else 0
+    request = recipe.agg(F.collect_set("topping_id").alias("topping_ids"))
+    requests = store.append(REQUESTS_TABLE, request.withColumns({"serial": F.lit(serial), "pizza_name": F.lit(name)}))
+    added = _added_pizzas(requests, lookups)
+
+    store.replace(RECIPES_TABLE, pizza_recipes(lookups))
+    store.replace(NAMES_TABLE, pizza_names(lookups))
+    recipes = store.append(RECIPES_TABLE, added.select("pizza_id", F.explode("topping_ids").alias("topping_id")))
+    return store.append(NAMES_TABLE, added.select("pizza_id", "pizza_name")), recipes
+
+
+def _added_pizzas(requests: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The requested pizzas that the lookups lack, numbered in the order of request after the largest id there."""
+    folded = F.lower("pizza_name").alias("folded")
+    distinct = requests.groupBy(folded).agg(
+        F.min("serial").alias("serial"),
+        F.min_by("pizza_name", "serial").alias("pizza_name"),
+        F.max_by("topping_ids", "serial").alias("topping_ids"),
+    )
+    number = F.row_number().over(Window.orderBy("serial", "folded"))
+    new = distinct.join(pizzas(lookups).select(folded), "folded", "left_anti").withColumn("number", number)
+    return new.withColumn("pizza_id", or_zero(lookups.agg(F.max("id")).scalar()) + F.col("number"))

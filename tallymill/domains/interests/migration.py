@@ -30,14 +30,21 @@ def identified(panel: DataFrame) -> DataFrame:
 def migrate(store: TableStore, metrics: DataFrame) -> DataFrame:
     """Copy the panel, record its rows per month, and write it with real months and without anonymous rows.
 
-    The new table is written beside the old one and never over it, so one of the two is whole at any
-    moment. ``current_metrics`` reads that one, and a rerun finishes the job.
+    The new table is written beside the old one, and each is only ever replaced while the other is whole.
+    So a rerun first finishes a stopped migration from the working copy, and only then copies the panel
+    again. ``current_metrics`` reads the table that is whole.
     """
-    panel = with_months(store.replace(OLD_TABLE, metrics))
-    store.replace(RECORDS_TABLE, monthly_records(panel))
-    return store.replace(NEW_TABLE, identified(panel))
+    if store.is_complete(OLD_TABLE) and not store.is_complete(NEW_TABLE):
+        _convert(store, store.read(OLD_TABLE))
+    return _convert(store, store.replace(OLD_TABLE, metrics))
 
 
 def current_metrics(store: TableStore) -> DataFrame:
     """The migrated panel if the migration has ended, and the panel as it was if not."""
     return store.read(NEW_TABLE if store.is_complete(NEW_TABLE) else OLD_TABLE)
+
+
+def _convert(store: TableStore, working_copy: DataFrame) -> DataFrame:
+    panel = with_months(working_copy)
+    store.replace(RECORDS_TABLE, monthly_records(panel))
+    return store.replace(NEW_TABLE, identified(panel))

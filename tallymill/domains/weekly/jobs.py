@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.domains.weekly import cleaning, deliveries, exploration, impact
-from tallymill.sources.reading import read_checked, read_source
+from tallymill.sources.reading import read_checked, read_source, source_signature
 from tallymill.sources.store import TableStore
 
 CHANGE_DATE = date(2020, 6, 15)
@@ -32,11 +32,15 @@ def impact_report(
 
 
 def load_delivery(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, delivery_name: str = "latest"
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, delivery_name: str = ""
 ) -> DataFrame:
-    """Merge the folder's weekly rows into the stored history, and return the totals of every stored week."""
+    """Merge the folder's weekly rows into the stored history, and return the totals of every stored week.
+
+    Rows with unreadable dates are set aside under the delivery's name, by default a signature of its files.
+    """
     delivery = read_checked(spark, source_dir, "weekly_sales")
-    return deliveries.weekly_totals(deliveries.load_delivery(TableStore(spark, output_dir), delivery, delivery_name))
+    name = delivery_name or source_signature(spark, source_dir, "weekly_sales")
+    return deliveries.weekly_totals(deliveries.load_delivery(TableStore(spark, output_dir), delivery, name))
 
 
 def calendar_audit(spark: SparkSession, source_dir: str) -> DataFrame:

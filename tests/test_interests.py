@@ -34,6 +34,25 @@ def test_a_stopped_migration_leaves_the_old_table_and_a_rerun_finishes_it(spark,
     assert rows_of(jobs.clean_metrics(spark, again.folder)) == rows_of(migrated)
 
 
+def test_two_stops_in_a_row_leave_one_table_whole(spark, tmp_path, output, monkeypatch):
+    source = write_sources(tmp_path, interest_metrics=[figure(7, 1), figure(8, None)])
+    store, replace = TableStore(spark, output), TableStore.replace
+
+    def stop_while_writing(stopped_table):
+        def write(self, table, rows):
+            failing = F.raise_error("stopped by the test").isNull()
+            return replace(self, table, rows.where(failing) if table == stopped_table else rows)
+
+        with monkeypatch.context() as stopping, pytest.raises(Exception, match="stopped by the test"):
+            stopping.setattr(TableStore, "replace", write)
+            jobs.clean_metrics(spark, source, output)
+        return rows_of(migration.current_metrics(store), "interest_id", "month_year")
+
+    assert stop_while_writing(migration.NEW_TABLE) == [(None, "unreliable"), (1, "unreliable")]
+    assert stop_while_writing(migration.OLD_TABLE) == [(1, "2019-07-01")]
+    assert rows_of(jobs.clean_metrics(spark, source, output), "interest_id") == [(1,)]
+
+
 def test_six_distinct_months_make_an_interest_well_covered(spark, tmp_path):
     rows = [figure(month, 1, percentile="10.00" if month < 3 else f"{month}0.00") for month in range(1, 7)]
     rows += [figure(13, 1, percentile="60.00"), *[figure(month, 2) for month in (1, 2, 3, 4, 5, 5, 13)]]

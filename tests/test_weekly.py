@@ -55,3 +55,11 @@ def test_a_delivery_replaces_its_own_dates_and_touches_no_others(spark, tmp_path
 def test_a_delivery_name_cannot_lead_out_of_the_store():
     with pytest.raises(ValueError):
         deliveries.undated_table("../elsewhere")
+
+
+def test_unnamed_deliveries_each_keep_their_unreadable_rows_once(spark, tmp_path, output):
+    days = ("soon", "late")
+    sources = [write_sources(tmp_path / day, weekly_sales=[week("2/3/20", 1), week(day, 2)]) for day in days]
+    for source in [*sources, sources[0]]:
+        jobs.load_delivery(spark, source, output)
+    assert rows_of(spark.read.parquet(f"{output}/weekly_undated_*"), "week_date") == [("late",), ("soon",)]
