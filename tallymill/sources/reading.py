@@ -6,31 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, ShortType
 
+from tallymill.sources.footers import SchemaMismatchError, data_files, require_columns, require_file_columns
 from tallymill.sources.location import Location
-from tallymill.sources.schemas import SOURCE_COLUMNS, declared_schema
+from tallymill.sources.schemas import declared_schema
 
 _INTEGERS_BY_WIDTH = (ByteType(), ShortType(), IntegerType(), LongType())
 
-# By default a file stream skips files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = "36500d"
-
-
-class SchemaMismatchError(ValueError):
-    """A source lacks a declared column, or holds it in a type that does not fit."""
-
 
 def table_path(folder: str, table: str) -> str:
     return f"{str(folder).rstrip('/')}/{table}.parquet"
 
 
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Scan a raw table under its declared schema.
+    """Scan a raw table under its declared schema, after checking that every file has all the columns.
 
-    Spark would read a missing column as nulls, so one file's footer is checked for all the columns first.
     A type that does not fit fails the scan itself.
     """
-    path = table_path(source_dir, table)
-    _require_columns(table, spark.read.parquet(path))
+    path = _complete_table(spark, source_dir, table)
     return spark.read.schema(declared_schema(table)).parquet(path)
 
 
@@ -40,8 +32,7 @@ def read_checked(spark: SparkSession, source_dir: str, table: str, any_type: Col
     Narrower numbers are widened and undeclared columns are left out. Columns named in ``any_type``
     are converted from whatever type they have.
     """
-    rows = spark.read.option("mergeSchema", "true").parquet(table_path(source_dir, table))
-    _require_columns(table, rows)
+    rows = spark.read.option("mergeSchema", "true").parquet(_complete_table(spark, source_dir, table))
     found = {field.name.lower(): field.dataType for field in rows.schema}
     declared = DataType.fromDDL(declared_schema(table))
     misfits = [
@@ -54,34 +45,19 @@ def read_checked(spark: SparkSession, source_dir: str, table: str, any_type: Col
     return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in declared])
 
 
-def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    """Follow a raw table as a stream of arriving files, under its declared schema. It may have none yet."""
-    path = table_path(source_dir, table)
-    if not _files(spark, path).isEmpty():
-        _require_columns(table, spark.read.parquet(path))
-    if Location(spark, path).is_file():
-        # A file stream takes a folder or a glob, so a lone file is named by a glob that matches only it.
-        path = table_path(source_dir, f"{{{table}}}")
-    reader = spark.readStream.schema(declared_schema(table))
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(path)
-
-
 def source_signature(spark: SparkSession, source_dir: str, table: str) -> str:
     """Text that changes when a file of a raw table is added, removed or replaced."""
-    files = _files(spark, table_path(source_dir, table))
+    files = data_files(spark, table_path(source_dir, table))
     return str(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0])
 
 
-def _files(spark: SparkSession, path: str) -> DataFrame:
-    """The data files under a path. Their content is not read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return listing.select("path", "length", "modificationTime")
-
-
-def _require_columns(table: str, stored: DataFrame) -> None:
-    missing = SOURCE_COLUMNS[table].keys() - {column.lower() for column in stored.columns}
-    if missing:
-        raise SchemaMismatchError(f"{table}: " + "; ".join(f"column {name} is missing" for name in sorted(missing)))
+def _complete_table(spark: SparkSession, source_dir: str, table: str) -> str:
+    path = table_path(source_dir, table)
+    if Location(spark, path).is_file():
+        require_file_columns(spark, table, path)
+    else:
+        require_columns(table, data_files(spark, path))
+    return path
 
 
 def _fits(found: DataType, declared: DataType) -> bool:

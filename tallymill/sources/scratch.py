@@ -1,6 +1,8 @@
 """Intermediate tables on shared storage, where they survive the loss of any executor."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,3 +31,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows.parquet"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one batch uses several times. Their lineage stays, so a lost block is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

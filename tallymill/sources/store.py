@@ -47,13 +47,20 @@ class TableStore:
         return self.read(table, rows.schema)
 
     def replace_partitions(self, table: str, rows: DataFrame, *columns: str) -> DataFrame:
-        """Replace the partitions that ``rows`` holds values for, keep all others, and return all rows.
+        """Replace the partitions that ``rows`` holds values for, keep all others, and return all rows."""
+        self.write_partitions(table, rows, columns)
+        return self.read(table, rows.schema)
+
+    def write_partitions(
+        self, table: str, rows: DataFrame, columns: Sequence[str], sort_by: Sequence[str] = ()
+    ) -> None:
+        """``replace_partitions`` without listing the table afterwards. Sorted files let a scan skip row groups.
 
         Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         """
-        writer = self._writer(table, rows.hint("rebalance", *columns), "overwrite")
+        balanced = rows.hint("rebalance", *columns)
+        writer = self._writer(table, balanced.sortWithinPartitions(*columns, *sort_by), "overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(self.path(table))
-        return self.read(table, rows.schema)
 
     def _writer(self, table: str, rows: DataFrame, mode: str) -> DataFrameWriter:
         if not self._is_scratch:

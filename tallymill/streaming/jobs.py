@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.domains.subscriptions.changes import is_complete
 from tallymill.functions.nulls import not_null
-from tallymill.sources.reading import read_source, read_stream
+from tallymill.sources.reading import read_source
 from tallymill.sources.store import TableStore
 from tallymill.streaming import entities, restatements
+from tallymill.streaming.arrivals import read_stream
 from tallymill.streaming.resends import without_resends
 
 FILES_PER_BATCH = 1_000
@@ -19,8 +20,8 @@ def visit_summary(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a table of visits current, despite late and re-sent events."""
-    events = read_stream(spark, source_dir, "web_events", files_per_batch)
     store = TableStore(spark, output_dir)
+    events = read_stream(store, source_dir, "web_events", files_per_batch)
     distinct = without_resends(store, "stream_visit_events", events, "event_time", not_null("visit_id"))
     return entities.keep_current(store, "stream_visit_summary", "visit_id", entities.visit_summary(distinct))
 
@@ -29,34 +30,37 @@ def product_funnel(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the product funnel current, moving cart adds to purchased when their visit buys."""
-    events = read_stream(spark, source_dir, "web_events", files_per_batch)
+    store = TableStore(spark, output_dir)
+    events = read_stream(store, source_dir, "web_events", files_per_batch)
     lookups = read_source(spark, source_dir, "lookups")
-    return restatements.keep_funnel(TableStore(spark, output_dir), "stream_product_funnel", events, lookups)
+    return restatements.keep_funnel(store, "stream_product_funnel", events, lookups)
 
 
 def order_status(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each order's delivery status current from the order stream and the run stream."""
-    orders = read_stream(spark, source_dir, "customer_orders", files_per_batch)
-    runs = read_stream(spark, source_dir, "runner_orders", files_per_batch)
+    store = TableStore(spark, output_dir)
+    orders = read_stream(store, source_dir, "customer_orders", files_per_batch)
+    runs = read_stream(store, source_dir, "runner_orders", files_per_batch)
     status = entities.order_status(orders, runs)
-    return entities.keep_current(TableStore(spark, output_dir), "stream_order_status", "order_id", status)
+    return entities.keep_current(store, "stream_order_status", "order_id", status)
 
 
 def account_balances(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep monthly closing balances current, restating later months after a back-dated transaction."""
-    transactions = read_stream(spark, source_dir, "customer_transactions", files_per_batch)
-    return restatements.keep_balances(TableStore(spark, output_dir), "stream_account_balances", transactions)
+    store = TableStore(spark, output_dir)
+    transactions = read_stream(store, source_dir, "customer_transactions", files_per_batch)
+    return restatements.keep_balances(store, "stream_account_balances", transactions)
 
 
 def current_plans(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each subscriber's current plan up to date from the stream of plan changes."""
-    changes = read_stream(spark, source_dir, "subscriptions", files_per_batch)
-    plans, incomplete = entities.current_plans(changes), changes.where(~is_complete())
     store = TableStore(spark, output_dir)
+    changes = read_stream(store, source_dir, "subscriptions", files_per_batch)
+    plans, incomplete = entities.current_plans(changes), changes.where(~is_complete())
     return entities.keep_current(store, "stream_current_plans", "customer_id", plans, set_aside=incomplete)

@@ -1,14 +1,19 @@
 """Dropping rows that a stream sends again, however much later."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import or_zero, quotient
 from tallymill.sources.location import Location
-from tallymill.sources.reading import ANY_FILE_AGE
 from tallymill.sources.store import TableStore
+from tallymill.streaming.arrivals import ANY_FILE_AGE
 from tallymill.streaming.runner import catch_up
 
+# The hashes of a batch of up to this many rows are broadcast, which takes some tens of MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def without_resends(store: TableStore, name: str, rows: DataFrame, time: str, usable: Column) -> DataFrame:
     """Store each distinct ``usable`` row of a stream once, and return a stream of the stored rows.
@@ -16,9 +21,9 @@ def without_resends(store: TableStore, name: str, rows: DataFrame, time: str, us
     Rows are equal if all their columns are, nulls matching nulls. Other rows go to ``<name>_set_aside``.
 
     ``dropDuplicates`` would keep every row ever seen in streaming state, and would send all copies of a
-    row to one task. Here the rows go to a table that is partitioned by the week of ``time``. A copy has
-    its original's time, so a batch is compared only with the weeks that it touches. The returned stream
-    starts once all batches are committed, so it never sees a file that a replay could replace.
+    row to one task. Here the rows go to a table that is partitioned by the week of ``time`` and sorted by it,
+    and a batch is compared only with the stored rows that it can repeat. The returned stream starts once all
+    batches are committed, so it never sees a file that a replay could replace.
     """
     with_week = rows.where(usable).withColumn("week", or_zero(quotient(F.unix_date(F.col(time).cast("date")), 7)))
     stored_schema = with_week.withColumn("batch", F.lit(0).cast("bigint")).schema
@@ -27,11 +32,40 @@ def without_resends(store: TableStore, name: str, rows: DataFrame, time: str, us
     def add_new_rows(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct()
         if batch_id > 0:
-            weeks = [row["week"] for row in batch.select("week").distinct().collect()]
-            seen = store.read(name, stored_schema).where(F.col("week").isin(weeks) & (F.col("batch") < batch_id))
-            fresh = fresh.join(seen, [fresh[column].eqNullSafe(seen[column]) for column in rows.columns], "left_anti")
-        store.replace_partitions(name, fresh.withColumn("batch", F.lit(batch_id).cast("bigint")), "week", "batch")
+            seen = possible_originals(store.read(name, stored_schema).where(F.col("batch") < batch_id), batch, time)
+            fresh = fresh.join(seen, [fresh[column].eqNullSafe(seen[column]) for column in batch.columns], "left_anti")
+        stamped = fresh.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        store.write_partitions(name, stamped, ["week", "batch"], sort_by=[time])
 
     catch_up(store, name, with_week, add_new_rows, set_aside=rows.where(~usable))
     reader = store.spark.readStream.schema(stored_schema).option("maxFileAge", ANY_FILE_AGE)
     return reader.parquet(store.path(name)).select(rows.columns)
+
+
+def possible_originals(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
+    """Cut the stored rows, before any shuffle, down to some that include all that the batch repeats.
+
+    A copy has its original's time, so the scan skips all but the batch's span of time in each week. Unless
+    the batch is too large to broadcast, the rest is then cut to the rows that hash like one of the batch.
+    """
+    when = F.col(time)
+    ends = [F.min(when).cast("string").alias("first"), F.max(when).cast("string").alias("last")]
+    spans = batch.groupBy("week", when.isNull().alias("untimed")).agg(*ends, F.count("*").alias("rows")).collect()
+    kind = batch.schema[time].dataType
+
+    def within(span: Row) -> Column:
+        first, last = F.lit(span.first).cast(kind), F.lit(span.last).cast(kind)
+        return when.isNull() if span.untimed else when.between(first, last)
+
+    nearby = stored.where(F.col("week").isin([span.week for span in spans]) & _any(list(map(within, spans))))
+    if sum(span.rows for span in spans) > MAX_BROADCAST_ROWS:
+        return nearby
+    hashes = batch.select(F.xxhash64(*batch.columns).alias("_hash"))
+    return nearby.join(F.broadcast(hashes), F.xxhash64(*batch.columns) == F.col("_hash"), "left_semi")
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    """An OR that is balanced, so that it stays shallow however many weeks there are."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any(conditions[::2]) | _any(conditions[1::2])

@@ -4,9 +4,6 @@ Each batch is reduced first and then merged with the stored rows of the customer
 touches, read as they were before the batch. The stored tables are the only state.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +13,7 @@ from tallymill.domains.web.funnels import product_activity, with_product_names
 from tallymill.functions.nulls import not_null
 from tallymill.operators.balances import running_balance
 from tallymill.operators.funnel import FUNNEL_COUNTS, funnel
+from tallymill.sources.scratch import cached
 from tallymill.sources.store import TableStore
 from tallymill.streaming.runner import catch_up
 from tallymill.streaming.upserts import UpsertTable
@@ -32,7 +30,7 @@ def keep_balances(store: TableStore, name: str, transactions: DataFrame) -> Data
     balances = UpsertTable(store, name, ["customer_id", "month_start"], StructType.fromDDL(BALANCE_COLUMNS))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with _cached(monthly_flows(batch).select("customer_id", "month_start", "txn_count", "net_amount")) as flows:
+        with cached(monthly_flows(batch).select("customer_id", "month_start", "txn_count", "net_amount")) as flows:
             known = balances.read(before=batch_id, only=flows.select("customer_id"))
             balances.upsert(restated_months(known, flows), batch_id)
 
@@ -65,8 +63,8 @@ def keep_funnel(store: TableStore, name: str, events: DataFrame, lookups: DataFr
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with (
-            _cached(product_activity(batch, lookups)) as arrived,
-            _cached(carts.read(before=batch_id, only=arrived.select("visit_id"))) as known,
+            cached(product_activity(batch, lookups)) as arrived,
+            cached(carts.read(before=batch_id, only=arrived.select("visit_id"))) as known,
         ):
             together = known.unionByName(arrived)
             per_cart = together.where(not_null("visit_id")).groupBy("visit_id", "page_id")
@@ -85,12 +83,3 @@ def keep_funnel(store: TableStore, name: str, events: DataFrame, lookups: DataFr
 
 def _sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times. Their lineage stays, so a lost block is recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -1,27 +1,45 @@
 """Upserts into plain Parquet, which has no ``MERGE``."""
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+from collections.abc import Mapping, Sequence
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.operators.skew import shuffle_partitions
 from tallymill.sources.location import Location
+from tallymill.sources.scratch import cached
 from tallymill.sources.store import TableStore
 
-SNAPSHOT_INTERVAL = 16
 
-_MARKER = "_batch_"
+class _Run(NamedTuple):
+    """Rows of one bucket, sorted by key, in the folder ``_bucket=<bucket>/_slot=<slot>``."""
+
+    bucket: int
+    slot: int
+    rows: int
+
+
+class _State(NamedTuple):
+    """The table after a batch: each bucket's runs, oldest first."""
+
+    batch: int
+    schema: StructType
+    buckets: list[list[_Run]]
 
 
 class UpsertTable:
     """A keyed table that a stream updates: each batch stores its changed rows, and a key's newest row wins.
 
-    Every ``SNAPSHOT_INTERVAL``-th batch stores the whole table instead, so a read merges a bounded number
-    of parts. A batch counts once its marker file exists, and is written beside everything that it was
-    computed from. A stop therefore leaves the previous state whole, and a replayed batch rewrites its
-    own part. Parts are reused in rotation after two snapshots, which bounds the space taken.
+    Rows are spread over buckets by a hash of the first key, one bucket per shuffle partition of the session
+    that creates the table. A batch adds a sorted run to each bucket that it touches, and merges it only with
+    runs of about its own size. So it costs about what it changes, and a bucket has logarithmically many runs.
+
+    A batch counts once its list of runs is written, and never writes over a run that the last two lists
+    name. A stop therefore leaves the previous state whole, and a batch can be replayed.
 
     The schema is needed only to read the table before its first batch.
     """
@@ -31,40 +49,85 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store one row per changed key as the given batch. Fits ``foreachBatch`` as it is."""
-        if max(self._batches(), default=0) > batch_id:
+        states = self._states()
+        if states and states[-1].batch > batch_id:
             raise RuntimeError(f"{self._name} holds batches after {batch_id}, so it has lost its stream's checkpoint.")
-        is_snapshot = batch_id % SNAPSHOT_INTERVAL == 0
-        rows = self._newest([*self._parts(before=batch_id), changes]) if is_snapshot else changes
-        self._store.replace(self._part(batch_id), rows)
-        Location(self._store.spark, f"{self._store.path(self._part(batch_id))}/{_MARKER}{batch_id}").touch()
+        earlier = [state.buckets for state in states if state.batch < batch_id]
+        buckets = [list(runs) for runs in earlier[-1]] if earlier else [[] for _ in range(shuffle_partitions(changes))]
+        in_use = {run[:2] for state in states for runs in state.buckets for run in runs}
+        slots = [next(slot for slot in count() if (bucket, slot) not in in_use) for bucket in range(len(buckets))]
+
+        stamps = {"_batch": F.lit(batch_id).cast("bigint"), "_bucket": self._bucket(len(buckets))}
+        with cached(changes.withColumns(stamps)) as rows:
+            absorbed = _add_runs(buckets, slots, dict(rows.groupBy("_bucket").count().collect()))
+            if absorbed:
+                rows = self._newest(rows.unionByName(self._scan(absorbed, changes.schema)))
+            placed = rows.withColumn("_slot", F.lit(slots)[F.col("_bucket")])
+            self._store.write_partitions(self._name, placed, ["_bucket", "_slot"], sort_by=self._keys)
+        self._state_file(batch_id).write_line(json.dumps([batch_id, changes.schema.jsonValue(), buckets]))
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch; ``only`` narrows it to some values of key columns."""
-        return self._newest(self._parts(before), only)
-
-    def _part(self, batch_id: int) -> str:
-        return f"{self._name}/part-{batch_id % (2 * SNAPSHOT_INTERVAL)}"
-
-    def _batches(self) -> list[int]:
-        markers = Location(self._store.spark, f"{self._store.path(self._name + '/part-*')}/{_MARKER}*")
-        return sorted(int(name.removeprefix(_MARKER)) for name in markers.matching_names())
-
-    def _parts(self, before: int | None) -> list[DataFrame]:
-        """The last snapshot and the changes since, oldest first."""
-        batches = [batch for batch in self._batches() if before is None or batch < before]
-        snapshot = max((batch for batch in batches if batch % SNAPSHOT_INTERVAL == 0), default=0)
-        return [self._store.read(self._part(batch), self._schema) for batch in batches if batch >= snapshot]
-
-    def _newest(self, parts: Sequence[DataFrame], only: DataFrame | None = None) -> DataFrame:
-        if not parts:
-            if self._schema is None:
-                raise FileNotFoundError(f"{self._name} has no batch yet in {self._store.folder}.")
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self._store.spark.range(0).where(F.lit(False)).select(nulls)
-        rows = reduce(DataFrame.unionByName, [part.withColumn("_age", F.lit(-n)) for n, part in enumerate(parts)])
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        if len(parts) > 1:
-            newest_first = Window.partitionBy(*self._keys).orderBy("_age")
-            rows = rows.withColumn("_version", F.row_number().over(newest_first)).where(F.col("_version") == 1)
-        return rows.select(parts[0].columns)
+        """The table as it is, or as it was before the latest batch.
+
+        ``only`` narrows it to some values of the first key. Just the buckets of those values are read, and in
+        them the row groups within their range.
+        """
+        states = [state for state in self._states() if before is None or state.batch < before]
+        if not states and self._schema is None:
+            raise FileNotFoundError(f"{self._name} has no batch yet in {self._store.folder}.")
+        schema, buckets = states[-1][1:] if states else (self._schema, [])
+        key, wanted = self._keys[0], F.lit(True)
+        if only is not None and buckets:
+            touched, low, high = only.agg(F.collect_set(self._bucket(len(buckets))), F.min(key), F.max(key)).first()
+            buckets, wanted = [buckets[bucket] for bucket in touched], F.col(key).between(low, high)
+
+        def scan(runs: Sequence[_Run]) -> DataFrame:
+            stored = self._scan(runs, schema).where(wanted)
+            return stored if only is None else stored.join(only.select(key), key, "left_semi")
+
+        # Most rows are in the oldest runs, which need no window: they only lose the keys that later runs have.
+        rows, later = scan([runs[0] for runs in buckets if runs]), [run for runs in buckets for run in runs[1:]]
+        if later:
+            changed = self._newest(scan(later))
+            same_key = [rows[column].eqNullSafe(changed[column]) for column in self._keys]
+            rows = rows.join(changed, same_key, "left_anti").unionByName(changed)
+        return rows.select(schema.names)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.hash(self._keys[0]), F.lit(buckets))
+
+    def _state_file(self, batch_id: int) -> Location:
+        return Location(self._store.spark, f"{self._store.path(self._name)}/_runs-{batch_id % 2}.json")
+
+    def _states(self) -> list[_State]:
+        """The last two states, oldest first. A file that was cut short has no whole line, and does not count."""
+        lines = filter(None, (self._state_file(parity).read_line() for parity in (0, 1)))
+        return sorted(
+            _State(batch, StructType.fromJson(schema), [[_Run(*run) for run in runs] for runs in buckets])
+            for batch, schema, buckets in map(json.loads, lines)
+        )
+
+    def _scan(self, runs: Sequence[_Run], schema: StructType) -> DataFrame:
+        spark, path = self._store.spark, self._store.path(self._name)
+        stored = StructType(list(schema)).add("_batch", "long").add("_bucket", "integer")
+        if not runs:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
+            return spark.range(0).where(F.lit(False)).select(nulls)
+        folders = [f"{path}/_bucket={run.bucket}/_slot={run.slot}" for run in runs]
+        return spark.read.schema(stored).option("basePath", path).parquet(*folders).select(stored.names)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        version = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
+        return rows.withColumn("_version", version).where(F.col("_version") == 1).drop("_version")
+
+
+def _add_runs(buckets: list[list[_Run]], slots: Sequence[int], new_rows: Mapping[int, int]) -> list[_Run]:
+    """List a new run for each changed bucket, and return the runs that those absorb: all up to twice their size."""
+    absorbed = []
+    for bucket, rows in new_rows.items():
+        runs = buckets[bucket]
+        while runs and runs[-1].rows <= 2 * rows:
+            absorbed.append(runs.pop())
+            rows += absorbed[-1].rows
+        runs.append(_Run(bucket, slots[bucket], rows))
+    return absorbed

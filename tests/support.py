@@ -1,8 +1,8 @@
 """Building small inputs, and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from importlib import import_module
@@ -85,6 +85,18 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: the rows that its Spark stages have ``read`` from files, ``shuffled`` and ``written``."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def stated_jobs() -> dict[str, str]:
     """The jobs that have an SQL statement of the same name beside them, with that statement."""
     statements = {}

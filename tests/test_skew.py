@@ -44,7 +44,7 @@ def test_salted_join_equals_a_plain_join_and_is_balanced(shuffled_joins, facts,
 
 def test_keys_that_only_share_a_bucket_with_a_hot_one_are_joined_unsplit(monkeypatch, shuffled_joins, facts, names):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 4)
+    monkeypatch.setattr(skew, "BUCKETS_PER_PIECE", 1)
     hot_counts = [facts.where(condition).count() for condition in ("key = 0", "key IS NULL")]
     assert list(skew.find_hot_keys(facts, "key").rows_by_hash.values()) == hot_counts
     assert rows_of(skew.salted_join(facts, names, ["key"])) == rows_of(facts.join(names, "key"))
@@ -82,3 +82,11 @@ def test_repeat_rows_spreads_a_large_count(spark, shuffled_joins):
     totals = repeated.groupBy("name").agg(F.count("*"), F.count_distinct("index"), F.max("index"))
     assert rows_of(totals) == [("edge", 1_000, 1_000, 999), ("many", 50_001, 50_001, 50_000), ("one", 1, 1, 0)]
     assert largest_task_share(repeated) < 0.25
+
+
+def test_more_partitions_make_smaller_keys_hot(spark):
+    session = spark.newSession()
+    counts = session.range(100).selectExpr("id AS key", "if(id = 0, 20000, 2000) AS facts")
+    for partitions, expected in (("2", []), ("8", [20_000])):
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        assert list(skew.find_hot_keys(counts, "key", weight="facts").rows_by_hash.values()) == expected

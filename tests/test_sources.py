@@ -2,10 +2,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallymill.sources import jobs, scratch
+from tallymill.sources import footers, jobs, scratch
 from tallymill.sources.reading import SchemaMismatchError, read_source
 from tallymill.sources.store import TableStore
-from tests.support import frame, rows_of, write_sources
+from tests.support import deliver, frame, rows_of, write_sources
 
 TABLES = ["subscriptions", "registrations"]
 REGISTRATIONS = [(1, None, None), (1, "", None), (1, "null", "2020-01-01"), (1, "null", "2020-01-01")]
@@ -47,6 +47,28 @@ def test_a_missing_column_is_not_read_as_nulls(spark, source):
         read_source(spark, source, "registrations")
 
 
+@pytest.mark.parametrize(
+    ("good_files", "bad_name"), [(1, "+first [1]"), (1, "last"), (2 * footers.FEW_FILES, "0003 b%")]
+)
+def test_one_file_that_lacks_a_column_stops_the_load(spark, tmp_path, output, good_files, bad_name):
+    for _ in range(good_files):
+        good = deliver(tmp_path / "raw", "subscriptions", [(7, 0, "2020-01-01")])
+    source = str(tmp_path / "raw")
+    jobs.load_tables(spark, source, output, ["subscriptions"])
+    pq.write_table(pq.read_table(good).rename_columns({"plan_id": "plan"}), good.with_stem(bad_name))
+    with pytest.raises(SchemaMismatchError, match="plan_id is missing"):
+        jobs.load_tables(spark, source, output, ["subscriptions"])
+    with pytest.raises(SchemaMismatchError, match="plan_id is missing"):
+        read_source(spark, source, "subscriptions")
+    assert rows_of(read_source(spark, output, "subscriptions")) == [(7, 0, "2020-01-01")] * good_files
+
+
+def test_a_column_may_be_in_the_folder_names(spark, source, output):
+    rows = read_source(spark, source, "subscriptions")
+    TableStore(spark, output).replace("subscriptions", rows, partition_by=["plan_id"])
+    assert rows_of(read_source(spark, output, "subscriptions"), *rows.columns) == rows_of(rows)
+
+
 def test_narrow_types_are_widened_and_extra_columns_left_out(spark, source, output):
     small = pa.array([3], pa.int16())
     columns = {"note": ["x"], "start_date": pa.array([0], pa.date32()), "plan_id": small, "customer_id": small}
@@ -108,9 +130,7 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+def test_without_a_checkpoint_folder_scratch_tables_go_to_the_warehouse(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.checkpoint.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(RuntimeError, match="every executor"):
-        scratch.scratch_folder(spark)
+    assert scratch.shared_folder(spark) == spark.conf.get("spark.sql.warehouse.dir")

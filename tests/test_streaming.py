@@ -2,14 +2,19 @@
 
 import os
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tallymill.sources import footers
+from tallymill.sources.location import Location
 from tallymill.sources.reading import SchemaMismatchError
 from tallymill.sources.store import TableStore
-from tallymill.streaming import jobs, sql, upserts
+from tallymill.streaming import jobs, resends, sql, upserts
 from tests import variants
-from tests.support import assert_matches_sql, deliver, frame, lookup, read_rows, rows_of, write_sources
+from tests.support import assert_matches_sql, deliver, frame, lookup, measured, read_rows, rows_of, write_sources
 
 STREAMS = {
     "visit_summary": ["web_events"],
@@ -35,8 +40,8 @@ def fail_after(monkeypatch, owner, method: str):
     """Make a write succeed and then stop the job, before Spark can record the batch as done."""
     original = getattr(owner, method)
 
-    def write_then_stop(*arguments):
-        original(*arguments)
+    def write_then_stop(*arguments, **options):
+        original(*arguments, **options)
         raise RuntimeError("stopped by the test")
 
     monkeypatch.setattr(owner, method, write_then_stop)
@@ -50,7 +55,6 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, data_dir, tm
     rows = {table: read_rows(whole, table) for table in STREAMS[name]}
     for table_rows in rows.values():
         random.Random(6).shuffle(table_rows)
-    monkeypatch.setattr(upserts, "SNAPSHOT_INTERVAL", 2)
 
     def run_after(*parts):
         for part in parts:
@@ -84,13 +88,29 @@ def test_a_stream_does_not_consume_files_that_lack_a_column(spark, tmp_path):
         jobs.current_plans(spark, str(tmp_path))
 
 
+def test_a_stream_checks_only_new_files_and_takes_in_a_repaired_one(spark, tmp_path, output, monkeypatch):
+    deliver(tmp_path, "customer_transactions", [(1, "2020-01-05", "deposit", 100)])
+    jobs.account_balances(spark, str(tmp_path), output)
+    file = deliver(tmp_path, "customer_transactions", [(1, "2020-01-06", "deposit", 700)])
+    repaired = pq.read_table(file)
+    pq.write_table(repaired.rename_columns({"txn_amount": "amount"}), file)
+    with pytest.raises(SchemaMismatchError, match="txn_amount is missing"):
+        jobs.account_balances(spark, str(tmp_path), output)
+
+    pq.write_table(repaired, file)
+    checked = []
+    monkeypatch.setattr(footers, "require_file_columns", lambda spark, table, path: checked.append(Path(path).name))
+    assert rows_of(jobs.account_balances(spark, str(tmp_path), output), "closing_balance") == [(800,)]
+    assert checked == [file.name]
+
+
 def test_a_stop_while_dropping_resends_neither_loses_nor_doubles_an_event(spark, tmp_path, output, monkeypatch):
     timed, untimed = ("v", None, 1, 1, 1, "2020-01-01 10:00:00"), ("v", None, 1, 2, None, None)
     deliver(tmp_path, "web_events", [timed, timed, untimed])
     jobs.visit_summary(spark, str(tmp_path), output)
     deliver(tmp_path, "web_events", [untimed, timed, ("v", None, 1, 1, 2, "2020-06-01 10:00:00")])
     with monkeypatch.context() as stopping, pytest.raises(Exception, match="stopped by the test"):
-        fail_after(stopping, TableStore, "replace_partitions")
+        fail_after(stopping, TableStore, "write_partitions")
         jobs.visit_summary(spark, str(tmp_path), output)
     visits = jobs.visit_summary(spark, str(tmp_path), output)
     assert rows_of(visits) == [("v", "2020-01-01 10:00:00", "2020-06-01 10:00:00", 2, 1, 0, 0, 0)]
@@ -117,16 +137,70 @@ def test_a_purchase_moves_earlier_and_later_adds_once(spark, tmp_path, output):
     assert funnel_after(3, 2, 1) == [(2, 0, 2)]
 
 
-def test_upserts_stay_right_and_bounded_as_parts_rotate(spark, output, monkeypatch):
-    monkeypatch.setattr(upserts, "SNAPSHOT_INTERVAL", 2)
+def test_upserts_stay_right_and_bounded_as_runs_are_merged(spark, output):
     table, expected = upserts.UpsertTable(TableStore(spark, output), "t", ["key"]), {}
-    for batch_id in range(7):
+    for batch_id in range(9):
         before, changes = dict(expected), {batch_id % 3: batch_id, 10 + batch_id: 0, None: batch_id}
         table.upsert(frame(spark, changes.items(), key="int", value="int"), batch_id)
         expected |= changes
     assert dict(rows_of(table.read())) == expected
     assert table.read().count() == len(expected)
-    assert dict(rows_of(table.read(before=6))) == before
-    assert len(os.listdir(f"{output}/t")) == 4
+    assert dict(rows_of(table.read(before=8))) == before
+    assert max(len(os.listdir(bucket)) for bucket in Path(output).glob("t.parquet/_bucket=*")) <= 5
     with pytest.raises(RuntimeError, match="checkpoint"):
         table.upsert(frame(spark, [], key="int", value="int"), 0)
+
+
+def test_a_stop_before_the_list_of_runs_is_written_leaves_the_previous_state(spark, output, monkeypatch):
+    table = upserts.UpsertTable(TableStore(spark, output), "t", ["key"])
+    for batch_id in range(2):
+        table.upsert(frame(spark, [(1, batch_id)], key="int", value="int"), batch_id)
+    with monkeypatch.context() as stopping:
+        stopping.setattr(Location, "write_line", lambda file, line: file._files.create(file._path, True).close())
+        table.upsert(frame(spark, [(1, 2)], key="int", value="int"), 2)
+    assert rows_of(table.read()) == [(1, 1)]
+
+
+def test_a_one_key_batch_reads_and_rewrites_a_small_part_of_a_large_table(spark, shuffled_joins, output):
+    size, table = 80_000, upserts.UpsertTable(TableStore(spark, output), "t", ["id"])
+    table.upsert(spark.range(size).withColumn("value", F.lit(0)), 0)
+    key = spark.range(7, 8, numPartitions=1)
+    for batch_id in range(1, 18):
+        with measured(spark) as work:
+            table.upsert(table.read(before=batch_id, only=key).withColumn("value", F.col("value") + 1), batch_id)
+        assert work["read"] < size / 6 and work["written"] == 1
+    assert rows_of(table.read().groupBy("value").count()) == [(0, size - 1), (17, 1)]
+
+
+def test_the_rows_shuffled_to_drop_resends_stay_level(spark, tmp_path, output, monkeypatch):
+    """All twenty batches fall into the same hour, and the last one also repeats two events of the first."""
+    size, shuffled, write = 200, [], TableStore.write_partitions
+
+    def events(batch):
+        times = [None, *[f"2020-01-01 10:{n % 60:02}:00" for n in range(size - 1)]]
+        return [(f"v{batch}", None, 1, 1, n, time) for n, time in enumerate(times)]
+
+    def measure_and_write(store, table, *arguments, **options):
+        with measured(spark) as work:
+            write(store, table, *arguments, **options)
+        shuffled.extend([work["shuffled"]] * (table == "stream_visit_events"))
+
+    for batch in range(20):
+        file = deliver(tmp_path, "web_events", events(batch) + events(0)[:2] * (batch == 19))
+        os.utime(file, (batch, batch))
+    monkeypatch.setattr(TableStore, "write_partitions", measure_and_write)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    visits = jobs.visit_summary(session, str(tmp_path), output, files_per_batch=1)
+    assert rows_of(visits, "page_views") == [(size,)] * 20
+    assert len(shuffled) == 20 and max(shuffled) < 1.1 * shuffled[1]
+
+
+@pytest.mark.parametrize(("limit", "expected"), [(0, [2, 3, 5]), (10, [2, 5])])
+def test_only_stored_rows_of_the_same_times_are_compared(spark, monkeypatch, limit, expected):
+    monkeypatch.setattr(resends, "MAX_BROADCAST_ROWS", limit)
+    times = [(1, 9, "2020-03-08 02:00:00"), (2, 9, "2020-03-08 02:30:00.000001"), (3, 9, "2020-03-08 02:40:00")]
+    columns = {"id": "int", "week": "int", "time": "timestamp_ntz"}
+    stored = frame(spark, [*times, (4, 8, "2020-03-01 00:00:00"), (5, 0, None)], **columns)
+    batch = frame(spark, [times[1], (6, 9, "2020-03-08 02:50:00"), (5, 0, None)], **columns)
+    assert rows_of(resends.possible_originals(stored, batch, "time"), "id") == [(n,) for n in expected]
