@@ -30,10 +30,8 @@ def order_summary(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("lines"),
             F.count("pizza_id").alias("pizzas"),
-            F.count("order_time").alias("timed_lines"),
             F.min("customer_id").alias("customer_id"),
             F.min("order_time").alias("order_time"),
-            F.max("order_time").alias("last_line_time"),
         )
     )
 

@@ -8,10 +8,15 @@ from tallymill.domains.delivery.orders import order_summary
 from tallymill.functions.dates import MICROSECONDS_PER_MINUTE, elapsed_microseconds, elapsed_minutes
 from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import WIDE_INTEGER, hundredths, mean, or_zero, percent, quotient, ratio
+from tallymill.operators.broadcast import is_small
 from tallymill.operators.columns import evaluate_once
-from tallymill.operators.skew import salted_join
+from tallymill.operators.ranking import top_per_group
+from tallymill.operators.skew import lookup_join, salted_join
 from tallymill.sources.scratch import materialize
 
+# An order with up to this many distinct times hands them to each of its runs as a list.
+MAX_LISTED_TIMES = 64
+
 
 def run_speed(runs: DataFrame) -> DataFrame:
     """The speed of every delivered run that has a distance. Implausible speeds stay, to be looked into."""
@@ -62,44 +67,53 @@ def prep_time_model(lines: DataFrame, runs: DataFrame) -> DataFrame:
 def runner_scorecard(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Per runner: runs, deliveries, success rate, and the mean wait weighted by pizza and by run.
 
-    Where all lines of an order share one time, a run's waits by pizza are one product. Only the runs of
-    the other orders are kept apart, for ``_waits_over_lines`` to sum.
+    Lines are reduced to each order's distinct times, and a run sums its waits over that short list. Only the
+    runs of an order with more times than a list may hold are kept apart, for ``_waits_over_lines`` to sum.
     """
+    times = lines.where(not_null("order_id", "order_time")).groupBy("order_id", "order_time").count()
+    earliest = top_per_group(times, ["order_id"], ["order_time"], MAX_LISTED_TIMES + 1).groupBy("order_id")
+    listed = F.collect_list(F.struct("order_time", "count")).alias("times")
+    orders = earliest.agg(F.min("order_time").alias("order_time"), F.sum("count").alias("lines"), listed)
     assigned = runs.where(not_null("runner_id", "order_id")).select(
         "order_id", "runner_id", "pickup_time", is_delivered().alias("delivered")
     )
-    timed = salted_join(assigned, order_summary(lines), ["order_id"], "left").withColumn("wait", _wait())
+    timed = salted_join(assigned, orders, ["order_id"], "left").withColumn("wait", _wait())
+
+    def add_waits(total: Column, time: Column) -> Column:
+        waits = time["count"].cast(WIDE_INTEGER) * elapsed_minutes(time["order_time"], F.col("pickup_time"))
+        return (total + waits).cast(WIDE_INTEGER)
 
-    pickup = ["order_id", "order_time", "pickup_time"]
-    spread = not_null("wait") & (F.col("order_time") < F.col("last_line_time"))
-    waiting_lines = F.when(not_null("wait"), F.col("timed_lines").cast(WIDE_INTEGER))
+    waiting_lines, n_times = F.when(not_null("wait"), F.col("lines").cast(WIDE_INTEGER)), F.array_size("times")
+    over_times = F.aggregate("times", F.lit(0).cast(WIDE_INTEGER), add_waits)
+    timed = timed.withColumn("minutes", F.when(n_times > 1, over_times).otherwise(waiting_lines * F.col("wait")))
+    pickup, is_apart = ["order_id", "order_time", "pickup_time"], not_null("wait") & (n_times > MAX_LISTED_TIMES)
     parts = materialize(
-        timed.groupBy("runner_id", *[F.when(spread, F.col(name)).alias(name) for name in pickup]).agg(
+        timed.groupBy("runner_id", *[F.when(is_apart, F.col(name)).alias(name) for name in pickup]).agg(
             F.count("*").alias("runs"),
             F.count_if("delivered").alias("deliveries"),
             F.count("wait").alias("run_waits"),
             F.sum("wait").alias("run_minutes"),
             F.sum(waiting_lines).alias("line_waits"),
-            F.sum(waiting_lines * F.col("wait")).alias("line_minutes"),
+            F.sum("minutes").alias("line_minutes"),
         )
     )
-    summed = _waits_over_lines(parts.select(pickup).dropna(), lines)
-    line_minutes = F.coalesce(F.col("runs") * F.col("minutes"), "line_minutes")
-    return (
-        salted_join(parts, summed, ["order_id", "pickup_time"], "left")
-        .groupBy("runner_id")
-        .agg(
-            F.sum("runs").alias("runs"),
-            F.sum("deliveries").alias("deliveries"),
-            percent(F.sum("deliveries"), F.sum("runs")).alias("success_percent"),
-            ratio(F.sum(line_minutes), F.sum("line_waits")).alias("wait_by_line"),
-            ratio(F.sum("run_minutes"), F.sum("run_waits")).alias("wait_by_run"),
-        )
+    apart = parts.select(pickup).where(not_null(*pickup))
+    if not apart.isEmpty():
+        sums = {"line_waits": "all_lines", "line_minutes": "minutes"}
+        exact = {name: F.coalesce(F.col("runs") * F.col(each), name) for name, each in sums.items()}
+        summed = _waits_over_lines(apart, times)
+        parts = salted_join(parts, summed, ["order_id", "pickup_time"], "left").withColumns(exact)
+    return parts.groupBy("runner_id").agg(
+        F.sum("runs").alias("runs"),
+        F.sum("deliveries").alias("deliveries"),
+        percent(F.sum("deliveries"), F.sum("runs")).alias("success_percent"),
+        ratio(F.sum("line_minutes"), F.sum("line_waits")).alias("wait_by_line"),
+        ratio(F.sum("run_minutes"), F.sum("run_waits")).alias("wait_by_run"),
     )
 
 
-def _waits_over_lines(pickups: DataFrame, lines: DataFrame) -> DataFrame:
-    """For each order and pickup time, the whole ``minutes`` since each of the order's lines, summed.
+def _waits_over_lines(pickups: DataFrame, times: DataFrame) -> DataFrame:
+    """For each order and pickup time, ``all_lines`` of the order and the whole ``minutes`` since each, summed.
 
     Pairing pickups with lines would be quadratic in a large order. Instead, time is cut into minutes
     that start on the pickup's second (its ``phase``; there are at most 60). A line's wait is then the
@@ -111,12 +125,8 @@ def _waits_over_lines(pickups: DataFrame, lines: DataFrame) -> DataFrame:
     marks = marks.withColumn("phase", F.pmod("offset", minute_length))
     grids = marks.groupBy("order_id").agg(F.min("order_time").alias("origin"), F.collect_set("phase").alias("phases"))
     offset = elapsed_microseconds(F.col("origin"), F.col("order_time")).alias("offset")
-    times = lines.where(not_null("order_id", "order_time")).select("order_id", "order_time")
-    placed = (
-        salted_join(times, grids, ["order_id"])
-        .groupBy("order_id", "phases", offset)
-        .agg(F.count("*").alias("lines"))
-        .select("order_id", F.explode("phases").alias("phase"), "offset", "lines")
+    placed = lookup_join(times if is_small(grids) else materialize(times), grids, ["order_id"]).select(
+        "order_id", F.explode("phases").alias("phase"), offset, F.col("count").alias("lines")
     )
 
     shifted = F.col("offset") - F.col("phase")
@@ -132,9 +142,10 @@ def _waits_over_lines(pickups: DataFrame, lines: DataFrame) -> DataFrame:
     )
     grid = Window.partitionBy("order_id", "phase")
     earlier = grid.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    differences = F.col("minute") * F.sum("lines").over(grid) - F.sum(F.col("lines") * F.col("minute")).over(grid)
+    all_lines = F.sum("lines").over(grid)
+    differences = F.col("minute") * all_lines - F.sum(F.col("lines") * F.col("minute")).over(grid)
     minutes = differences - or_zero(F.sum("lines_inside").over(earlier))
-    return timeline.select("order_id", "pickup_time", minutes.alias("minutes")).dropna()
+    return timeline.select("order_id", "pickup_time", all_lines.alias("all_lines"), minutes.alias("minutes")).dropna()
 
 
 def _with_orders(runs: DataFrame, lines: DataFrame) -> DataFrame:

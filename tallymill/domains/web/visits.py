@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tallymill.domains.web.events import CART_ADD, COUNTERS, counter_conditions, is_event, product_pages
 from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import WIDE_INTEGER, mean, percent
-from tallymill.operators.broadcast import broadcast_if_small
-from tallymill.operators.funnel import session_paths, session_summary
-from tallymill.operators.skew import find_hot_keys, salted_join
+from tallymill.operators.broadcast import is_small
+from tallymill.operators.funnel import path_stretches, session_summary, whole_path
+from tallymill.operators.skew import lookup_join
 from tallymill.operators.temporal import match_interval
 from tallymill.sources.lookups import entries
+from tallymill.sources.scratch import materialize
 
 
 def visit_counts(events: DataFrame, *also_by: str) -> DataFrame:
@@ -33,39 +34,27 @@ def customer_visits(events: DataFrame, registrations: DataFrame) -> DataFrame:
 
     A cookie can be shared, so the smallest customer id of any of the visit's cookies stands for the visit.
     """
-    owners = registrations.groupBy("cookie_id").agg(F.min("customer_id").alias("customer_id"))
-    hot = find_hot_keys(events, "cookie_id")
-    return (
-        salted_join(visit_counts(events, "cookie_id").drop("end_time"), owners, ["cookie_id"], "left", hot)
-        .groupBy("visit_id")
-        .agg(
-            F.min("customer_id").alias("customer_id"),
-            F.min("start_time").alias("start_time"),
-            *[F.sum(name).alias(name) for name in COUNTERS],
-        )
-    )
+    return _owned_parts(events, registrations).groupBy("visit_id").agg(*_visit_totals())
 
 
 def visit_summary(events: DataFrame, registrations: DataFrame, lookups: DataFrame) -> DataFrame:
     """One row per visit: its customer, start, event counts, campaign and cart in the order it was filled."""
-    adds = events.where(is_event(CART_ADD)).join(broadcast_if_small(product_pages(lookups)), "page_id")
-    carts = session_paths(adds, "visit_id", ["sequence_number", "page_id"], "product_name", "cart_products")
-    return (
-        with_campaign(customer_visits(events, registrations), lookups)
-        .join(carts, "visit_id", "left")
-        .select(
-            "visit_id",
-            "customer_id",
-            F.col("start_time").alias("visit_start_time"),
-            "page_views",
-            "cart_adds",
-            "purchases",
-            (F.col("purchases") > 0).alias("has_purchase"),
-            "campaign_name",
-            "impressions",
-            "ad_clicks",
-            "cart_products",
-        )
+    adds = events.where(is_event(CART_ADD) & not_null("visit_id"))
+    carts = path_stretches(adds, "visit_id", "sequence_number", "page_id", product_pages(lookups), "product_name")
+    parts = _owned_parts(events, registrations).unionByName(carts, allowMissingColumns=True)
+    visits = parts.groupBy("visit_id").agg(*_visit_totals(), whole_path().alias("cart_products"))
+    return with_campaign(visits, lookups).select(
+        "visit_id",
+        "customer_id",
+        F.col("start_time").alias("visit_start_time"),
+        "page_views",
+        "cart_adds",
+        "purchases",
+        (F.col("purchases") > 0).alias("has_purchase"),
+        "campaign_name",
+        "impressions",
+        "ad_clicks",
+        "cart_products",
     )
 
 
@@ -85,6 +74,19 @@ def customer_uplift(events: DataFrame, registrations: DataFrame, lookups: DataFr
     return _compare_exposures(customers.agg(*[F.sum(name).alias(name) for name in COUNTERS]), "customers")
 
 
+def _owned_parts(events: DataFrame, registrations: DataFrame) -> DataFrame:
+    """The counts of each visit and cookie, with the cookie's customer, from one scan of the events."""
+    owners = registrations.groupBy("cookie_id").agg(F.min("customer_id").alias("customer_id"))
+    parts = visit_counts(events, "cookie_id").drop("end_time")
+    # Unless the owners can be broadcast, the parts are searched for hot cookies before they are joined.
+    return lookup_join(parts if is_small(owners) else materialize(parts), owners, ["cookie_id"], "left")
+
+
+def _visit_totals() -> list[Column]:
+    earliest = [F.min(name).alias(name) for name in ("customer_id", "start_time")]
+    return earliest + [F.sum(name).alias(name) for name in COUNTERS]
+
+
 def _compare_exposures(rows: DataFrame, unit: str) -> DataFrame:
     """Group rows of event counts by campaign and exposure. ``unit`` names what a row is."""
     exposure = F.when(F.col("ad_clicks") > 0, "clicked").when(F.col("impressions") > 0, "shown").otherwise("none")

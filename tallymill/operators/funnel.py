@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.nulls import not_null
+from tallymill.operators.broadcast import broadcast_if_small
 
 FUNNEL_COUNTS = ("views", "cart_adds", "abandoned", "purchased")
+STEPS_PER_STRETCH = 4_096
 
 
 def session_summary(events: DataFrame, keys: Sequence[str], time: str, counters: Mapping[str, Column]) -> DataFrame:
@@ -19,18 +21,28 @@ def session_summary(events: DataFrame, keys: Sequence[str], time: str, counters:
     )
 
 
-def session_paths(steps: DataFrame, session: str, order: Sequence[str], label: str, name: str) -> DataFrame:
-    """Join each session's labels by ', ' in the given order, nulls first and repeats kept.
+def path_stretches(steps: DataFrame, session: str, number: str, item: str, labels: DataFrame, label: str) -> DataFrame:
+    """Each session's path as a ``stretch`` per range of step numbers, for ``whole_path`` to put together.
 
-    Equal steps are counted before they are gathered, so a session gathers one entry per distinct step
-    and never more entries than its own result lists.
+    A path lists the labels of its items, joined by ', ', in the order of ``number`` and then ``item``, nulls
+    first and repeats kept. Items that ``labels`` lacks are left out. Equal steps are counted before they are
+    named, and a long session is sorted and spelled out by many tasks, so only its finished text meets in one.
     """
-    counted = steps.groupBy(session, *order, label).agg(F.count("*").cast("int").alias("_copies"))
-    ordered = F.sort_array(F.collect_list(F.struct(*order, label, "_copies")))
+    counted = steps.groupBy(session, number, item).agg(F.count("*").cast("int").alias("_copies"))
+    ordered = F.sort_array(F.collect_list(F.struct(number, item, label, "_copies")))
     runs = F.transform(
         ordered, lambda step: F.concat(F.repeat(F.concat(step[label], F.lit(", ")), step["_copies"] - 1), step[label])
     )
-    return counted.groupBy(session).agg(F.array_join(runs, ", ").alias(name))
+    named = counted.join(broadcast_if_small(labels), item)
+    stretches = named.groupBy(session, F.floor(F.col(number) / STEPS_PER_STRETCH).alias("place"))
+    spelled = stretches.agg(F.array_join(runs, ", ").alias("text"))
+    return spelled.select(session, F.struct("place", "text").alias("stretch"))
+
+
+def whole_path() -> Column:
+    """The aggregate that joins a session's ``path_stretches``. It is null if there are none."""
+    stretches = F.sort_array(F.collect_list("stretch"))
+    return F.when(F.size(stretches) > 0, F.array_join(stretches["text"], ", "))
 
 
 def funnel_activity(

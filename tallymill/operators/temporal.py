@@ -1,4 +1,4 @@
-"""Matching rows by time: as-of matches and point-in-interval joins, both planned as equi-joins."""
+"""Matching rows by time: as-of matches and point-in-interval joins, neither of which multiplies rows."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_start, month_starts
 from tallymill.operators.ranking import top_per_group
-from tallymill.operators.skew import lookup_join
+from tallymill.operators.skew import salted_join
+
+# Up to this many intervals are sent to every task as one list.
+FEW_INTERVALS = 256
 
 
 def nearest_to_anchor(facts: DataFrame, anchors: DataFrame, key: str, day: str, anchor: str) -> DataFrame:
@@ -26,17 +29,20 @@ def match_interval(
 ) -> DataFrame:
     """Add the columns of the interval that holds each point, both ends inclusive, or nulls if none does.
 
-    Of overlapping intervals, the first in ``preference`` order wins. Intervals are listed under the
-    months they touch, so a point meets one short list through an equi-join, and is never multiplied.
+    Of overlapping intervals, the first in ``preference`` order wins. A few intervals, however long, are
+    held against every point as one list. More are listed under the months that they touch, and a point meets
+    its month's list in a join. That calendar can be far larger than the intervals, so it is never broadcast.
     """
-    by_month = intervals.withColumn("_month", F.explode(month_starts(F.col(start), F.col(end))))
-    ranked = by_month.withColumn("_rank", F.row_number().over(Window.partitionBy("_month").orderBy(*preference)))
-    listed = F.sort_array(F.collect_list(F.struct("_rank", *intervals.columns)))
-    calendar = ranked.groupBy("_month").agg(listed.alias("_intervals"))
+    listed = F.sort_array(F.collect_list(F.struct("_rank", *intervals.columns))).alias("_intervals")
+    if len(intervals.select(F.lit(1)).take(FEW_INTERVALS + 1)) <= FEW_INTERVALS:
+        ranked = intervals.coalesce(1).withColumn("_rank", F.row_number().over(Window.orderBy(*preference)))
+        offered = points.withColumn("_intervals", ranked.agg(listed).scalar())
+    else:
+        by_month = intervals.withColumn("_month", F.explode(month_starts(F.col(start), F.col(end))))
+        ranked = by_month.withColumn("_rank", F.row_number().over(Window.partitionBy("_month").orderBy(*preference)))
+        calendar = ranked.groupBy("_month").agg(listed).hint("merge")
+        offered = salted_join(points.withColumn("_month", month_start(F.col(time))), calendar, ["_month"], "left")
 
     holding = F.filter("_intervals", lambda interval: F.col(time).between(interval[start], interval[end]))
-    return (
-        lookup_join(points.withColumn("_month", month_start(F.col(time))), calendar, ["_month"], "left")
-        .withColumn("_match", F.get(holding, 0))
-        .select(*points.columns, *[F.col("_match")[name].alias(name) for name in intervals.columns])
-    )
+    matched = offered.withColumn("_match", F.get(holding, 0))
+    return matched.select(*points.columns, *[F.col("_match")[name].alias(name) for name in intervals.columns])

@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tallymill.domains.delivery import cleaning, jobs, menu, sql
+from tallymill.domains.delivery import cleaning, jobs, menu, runners, sql
 from tallymill.sources.store import TableStore
 from tests.support import assert_matches_sql, lookup, rows_of, write_sources
 
@@ -97,8 +97,21 @@ def test_the_menu_grows_once_per_name_even_after_a_stop(spark, source, output, m
     assert rows_of(jobs.extend_menu(spark, source, output, name="Deluxe"))[:-1] == expected
 
 
-def test_waits_by_line_equal_pairing_every_run_with_every_line(spark, tmp_path):
+def test_the_menu_follows_the_lookups(spark, tmp_path, output):
+    def menu_after(*entries, name="Supreme"):
+        source = write_sources(tmp_path / "raw", lookups=[*LOOKUPS, *entries])
+        return rows_of(jobs.extend_menu(spark, source, output, name), "pizza_id", "pizza_name", "topping_count")[2:]
+
+    assert menu_after() == [(12, "Supreme", 3)]
+    newer = [lookup(12, "Pizza", "Nova", toppings="1"), lookup(13, "Topping", "Fig")]
+    assert menu_after(*newer) == [(12, "Nova", 1), (14, "Supreme", 4)]
+    assert menu_after(*newer, name="nova") == [(12, "Nova", 1), (14, "Supreme", 4)]
+
+
+@pytest.mark.parametrize("listed_times", [1, 18, 64])
+def test_waits_by_line_equal_pairing_every_run_with_every_line(spark, tmp_path, monkeypatch, listed_times):
     """Pickups fall before, between and after the lines, on and off whole minutes. Each run has its own runner."""
+    monkeypatch.setattr(runners, "MAX_LISTED_TIMES", listed_times)
     chance, noon = random.Random(9), datetime.fromisoformat(NOON)
 
     def moment(fractions):

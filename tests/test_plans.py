@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tallymill.catalog import all_jobs
-from tests.support import plan_of
+from tallymill.operators import broadcast
+from tests.support import measured, plan_of, read_rows, write_sources
 
 
 @pytest.fixture
@@ -41,3 +42,24 @@ def test_row_by_row_jobs_do_not_shuffle(plan, name):
 @pytest.mark.parametrize("name", ["delivery.customer_distance", "interests.detail", "ledger.storage_by_node"])
 def test_tables_that_grow_are_not_marked_for_broadcast(plan, name):
     assert "Broadcast" not in plan(name)
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("delivery.runner_scorecard", {"customer_orders": 1, "runner_orders": 2}),
+        ("web.visit_summary", {"web_events": 2}),
+    ],
+)
+def test_how_often_the_fact_tables_are_scanned(spark, data_dir, tmp_path, shuffled_joins, monkeypatch, name, tables):
+    """Doubling a table's rows leaves every aggregate as long as it was, so all further rows read are its own."""
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 0)
+    sample = {table: read_rows(data_dir / "sf0.001", table) for table in [*tables, "lookups", "registrations"]}
+
+    def rows_read(**changed):
+        with measured(spark) as work:
+            all_jobs()[name](spark, write_sources(tmp_path / "".join(changed), **sample | changed)).collect()
+        return work["read"]
+
+    usual = rows_read()
+    assert {table: (rows_read(**{table: sample[table] * 2}) - usual) / len(sample[table]) for table in tables} == tables

@@ -130,3 +130,12 @@ def test_the_purchase_model_on_degenerate_training_data(spark, tmp_path, trainin
     probability = scores.where("visit_id = 'new'").first().purchase_probability
     assert probability == pytest.approx(expected, abs=0.01)
     assert probability != 1
+
+
+def test_a_very_long_visit_in_an_open_ended_campaign_is_listed_whole(spark, tmp_path):
+    steps = [(number, 1 + number % 3 // 2) for number in range(-5_000, 15_000)]
+    adds = [("v", None, page, ADD, number, LATE) for number, page in [*reversed(steps), (None, 2), (None, 2)]]
+    forever = lookup(5, "Campaign", "Forever", start_date="2020-01-01 00:00:00", end_date="9999-12-31 00:00:00")
+    source = write_sources(tmp_path, lookups=[*LOOKUPS, forever], registrations=[], web_events=adds)
+    cart = ", ".join(["Anorak"] * 2 + ["Boots" if page == 1 else "Anorak" for _, page in steps])
+    assert rows_of(jobs.visit_summary(spark, source), "campaign_name", "cart_products") == [("Forever", cart)]
