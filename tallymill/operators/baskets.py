@@ -11,6 +11,7 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import percent
@@ -19,6 +20,9 @@ from tallymill.operators.ranking import rows_at_maximum
 from tallymill.operators.skew import lookup_join
 from tallymill.sources.scratch import materialize
 
+# The search for a common set follows this many of the best sets of each smaller size.
+BEAM_WIDTH = 16
+
 
 def penetration(lines: DataFrame, basket: str, item: str, held: Column) -> DataFrame:
     """The ``baskets`` with a ``held`` line of each item, and their ``percent`` of all baskets."""
@@ -47,7 +51,8 @@ def weighted_baskets(lines: DataFrame, basket: str, item: str, min_baskets: int)
 def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int | None = None) -> DataFrame:
     """Every set of two or more ``items`` held by at least ``min_baskets`` baskets, with its number of ``baskets``.
 
-    ``baskets`` is shaped like the result of ``weighted_baskets``, and is scanned once per set size.
+    ``baskets`` is shaped like the result of ``weighted_baskets``. Each set size goes on from the stored
+    remainders of the size before it.
     """
     growing = baskets.select(F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("rest"), "baskets")
     levels = []
@@ -60,6 +65,8 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int | None
         if size == max_size or len(levels[-1].take(size + 1)) <= size:
             break
         growing = _keep_frequent_extensions(growing, levels[-1])
+        if size + 1 != max_size:
+            growing = materialize(growing.where(F.size("rest") >= 2))
     found = reduce(DataFrame.unionByName, levels)
     return found.select(F.concat("prefix", F.array("item")).alias("items"), "baskets")
 
@@ -82,19 +89,37 @@ def association_rules(baskets: DataFrame, min_baskets: int) -> DataFrame:
 def commonest_itemsets(baskets: DataFrame, size: int) -> DataFrame:
     """The sets of ``size`` items that the most baskets hold, with all ties. ``baskets`` may hold rare items.
 
-    No winner can have fewer baskets than some known set has, so one good guess gives a threshold under
+    No winner can have fewer baskets than some known set has, so ``common_set_baskets`` gives a threshold under
     which items and sets are pruned without losing any winner.
     """
     eligible = baskets.where(F.size("items") >= size)
-    votes = eligible.groupBy(F.slice("items", 1, size).alias("guess")).agg(F.sum("baskets").alias("votes"))
-    guess = votes.agg(F.max_by("guess", "votes")).scalar()
-    threshold = eligible.where(F.size(F.array_intersect("items", guess)) == size).agg(F.sum("baskets")).first()[0] or 1
-
+    threshold = common_set_baskets(eligible, size)
     contenders = _single_items(eligible).where(F.col("baskets") >= threshold).agg(F.collect_list("item")).scalar()
     pruned = eligible.withColumn("items", F.array_intersect("items", contenders))
     return rows_at_maximum(frequent_itemsets(pruned, threshold, size).where(F.size("items") == size), "baskets")
 
 
+def common_set_baskets(baskets: DataFrame, size: int) -> int:
+    """How many baskets hold the best set that a beam search finds: the top items, their top pairs, and so on.
+
+    Each step extends a fixed number of sets, so it is linear in a basket's size. No basket may be below ``size``.
+    """
+    extended = baskets.select(F.explode("items").alias("item"), "baskets").withColumn("set", F.array("item"))
+    for _ in range(size - 1):
+        best = extended.groupBy("item", "set").agg(F.sum("baskets").alias("baskets"))
+        leaders = {tuple(row["set"]) for row in best.orderBy(F.desc("baskets"), "set").take(BEAM_WIDTH)}
+        if not leaders:
+            return 1
+        starts = F.lit([list(leader) for leader in sorted(leaders)]).cast(ArrayType(baskets.schema["items"].dataType))
+        tried = baskets.withColumn("start", F.explode(starts))
+        for position in range(len(min(leaders))):
+            tried = tried.where(F.array_contains("items", F.col("start")[position]))
+        grown = tried.withColumn("item", F.explode("items")).where(~F.array_contains("start", F.col("item")))
+        extended = grown.withColumn("set", F.sort_array(F.array_append("start", F.col("item"))))
+    counts = extended.groupBy("item", "set").agg(F.sum("baskets").alias("baskets"))
+    return counts.agg(F.max("baskets")).first()[0] or 1
+
+
 def _single_items(baskets: DataFrame) -> DataFrame:
     return baskets.withColumn("item", F.explode("items")).groupBy("item").agg(F.sum("baskets").alias("baskets"))
 

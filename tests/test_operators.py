@@ -65,7 +65,9 @@ def test_time_to_state_equals_forming_every_pair(spark):
     assert rows_of(lifecycle.time_to_state_histogram(log, names, 0, 2, 30)) == expected
 
 
-def test_intervals_match_inclusively_and_by_preference(spark):
+@pytest.mark.parametrize("few", [0, temporal.FEW_INTERVALS])
+def test_intervals_match_inclusively_and_by_preference(spark, monkeypatch, few):
+    monkeypatch.setattr(temporal, "FEW_INTERVALS", few)
     intervals = frame(
         spark,
         [
@@ -88,6 +90,7 @@ def test_intervals_match_inclusively_and_by_preference(spark):
     ]
     points = frame(spark, [row[:1] for row in expected], time="timestamp_ntz")
     matched = temporal.match_interval(points, "time", intervals, "start", "end", [F.desc("start")])
+    assert "Broadcast" not in plan_of(matched)
     assert rows_of(matched, "time", "name") == expected
 
 
@@ -157,3 +160,16 @@ def test_a_filter_does_not_copy_a_column_that_is_evaluated_once(spark):
     parsed = evaluate_once(texts.select(parse_day_first(F.col("text")).alias("day")), "day")
     assert rows_of(parsed) == [(None,), (None,), ("2020-02-01",)]
     assert plan_of(parsed.where(F.year("day") == 2020)).count("RLIKE") == 1
+
+
+def test_the_bound_for_the_commonest_triple_does_not_depend_on_the_order_of_ids(spark):
+    """The three lowest ids of every basket occur in no other."""
+    chance = random.Random(4)
+    popular = [[item for item in range(1_000, 1_040) if chance.random() < 0.3 + item % 10 / 20] for _ in range(120)]
+    contents = [[3 * n, 3 * n + 1, 3 * n + 2, *items] for n, items in enumerate(popular)]
+    counts = Counter(triple for items in contents for triple in combinations(items, 3))
+    most = max(counts.values())
+    weighted = frame(spark, [(items, 1) for items in contents], items="array<int>", baskets="bigint")
+    assert 0.9 * most <= baskets.common_set_baskets(weighted, 3) <= most
+    winners = sorted((list(triple), count) for triple, count in counts.items() if count == most)
+    assert rows_of(baskets.commonest_itemsets(weighted, 3)) == winners
