@@ -24,10 +24,10 @@ ASIDE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
-# A slot is the host's own if it was the same in at least this many pages, and in this share of all of them.
+# A slot is the host's own if it always had one text, and at least this many pages, and this share, have that.
 MIN_CONSTANT_PAGES, MIN_CONSTANT_SHARE = 2, 0.2
 
-_CONSTANT_WEIGHT, _TITLE_BONUS, _WORD_BONUS, _TAG_BONUS = 0.05, 3, 3, 10
+_CONSTANT_WEIGHT, _TITLE_BONUS, _WORD_BONUS, _TAG_BONUS = 0.05, 5, 3, 10
 _INNER_TAGS = PROSE_TAGS | {GROUP, PROSE, "h1", "figcaption"}
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
 _STATE_NAME = re.compile(r"(?:^|[-_])(?:has|with|without|no|category|tag)[-_]")
@@ -53,10 +53,14 @@ class ArticleFinder:
     """Chooses among the slots of the pages of one wrapper."""
 
     def __init__(self, wrapper: Part):
+        pages_by_text = Counter()
+        for slot in wrapper.slots():
+            pages_by_text[slot.content.digest] += slot.content.pages
         pages = max((slot.content.pages for slot in wrapper.slots()), default=0)
-        self._constant_pages = max(MIN_CONSTANT_PAGES, MIN_CONSTANT_SHARE * pages)
+        needed = max(MIN_CONSTANT_PAGES, MIN_CONSTANT_SHARE * pages)
         # A host that has only copies of one page shows nothing about what is constant.
-        self._varies = any(not slot.is_link and slot.evidence.digest == VARIABLE for slot in _candidates(wrapper))
+        varies = any(not slot.is_link and slot.evidence.digest == VARIABLE for slot in _candidates(wrapper))
+        self._constants = {digest for digest, count in pages_by_text.items() if varies and count >= needed} - {VARIABLE}
 
     def __call__(self, page: Part) -> list[bool]:
         """For each slot of a page's matched expression, whether it is part of the article."""
@@ -83,7 +87,7 @@ class ArticleFinder:
         return [title for title in titles if title.place < kept[0].place][-1:] + kept
 
     def _is_constant(self, slot: _Slot) -> bool:
-        return self._varies and slot.evidence.digest != VARIABLE and slot.evidence.pages >= self._constant_pages
+        return slot.evidence.digest in self._constants
 
     def _weight(self, slot: _Slot) -> float:
         chars = 0 if slot.is_link else slot.evidence.chars / slot.evidence.pages
@@ -151,7 +155,7 @@ def _holder_depth(slot: _Slot) -> int:
 def _prominence(holder: tuple[int, ...], example: _Slot, titles: list[_Slot]) -> float:
     """What a holder's text counts for: more beside a title or under a telling name, and per instance if repeated."""
     line = example.ancestors[: len(holder) + 1]
-    bonus = _TITLE_BONUS if any(title.is_under(holder[:-1] or holder) for title in titles) else 1
+    bonus = _TITLE_BONUS ** sum(any(title.is_under(near) for title in titles) for near in (holder, holder[:-1]))
     if any(part.tag == "article" for part in line):
         bonus *= _TAG_BONUS
     elif any(_words(part) & ARTICLE_WORDS for part in line):

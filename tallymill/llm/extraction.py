@@ -74,14 +74,15 @@ class Shape(NamedTuple):
     def of(cls, tokens: tuple[str, ...]) -> "Shape":
         expression = expression_of(tokens)
         empty = expression.filled(repeat(None))
-        return cls(empty, xxh3_64_intdigest(to_json(empty).encode()) >> 2, [slot.content for slot in expression.slots()])
+        digest = xxh3_64_intdigest(to_json(empty).encode())
+        return cls(empty, digest % BRANCHES[0], [slot.content for slot in expression.slots()])
 
     def evidence(self, blocks: list[str]) -> list[Evidence]:
-        texts = ("\n".join([blocks[number] for number in numbers]) for numbers in self.slot_blocks)
-        return [
-            Evidence(1, len(numbers), len(text), xxh3_64_intdigest(text.encode()) | 1)
-            for numbers, text in zip(self.slot_blocks, texts)
-        ]
+        def of_slot(texts: list[str]) -> Evidence:
+            digest = xxh3_64_intdigest("\n".join(dict.fromkeys(texts)).encode())
+            return Evidence(1, len(texts), sum(map(len, texts)), digest | 1)
+
+        return [of_slot([blocks[number] for number in numbers]) for numbers in self.slot_blocks]
 
 
 class Extractor:
@@ -128,7 +129,8 @@ def _summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 _, pages, earlier = sums[host, shape.hash]
                 evidence = list(map(add, earlier, evidence))
             sums[host, shape.hash] = shape.expression, pages + 1, evidence
-        yield from _batches_of((*key, pages, empty.filled(iter(evidence))) for key, (empty, pages, evidence) in sums.items())
+        rows = ((*key, pages, empty.filled(iter(evidence))) for key, (empty, pages, evidence) in sums.items())
+        yield from _batches_of(rows)
 
 
 def _merge_branches(same_shape: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +152,8 @@ def _merge_branches(same_shape: bool, batches: Iterable[pa.RecordBatch]) -> Iter
 def _batches_of(rows: Iterator[tuple[str, int, int, Part]]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, _ROWS_PER_BATCH)):
         hosts, branches, pages, wrappers = map(list, zip(*some))
-        yield pa.record_batch({"host": hosts, "branch": branches, "pages": pages, "wrapper": list(map(to_json, wrappers))})
+        texts = list(map(to_json, wrappers))
+        yield pa.record_batch({"host": hosts, "branch": branches, "pages": pages, "wrapper": texts})
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,7 +50,7 @@ def read_page(html: str) -> Page:
     A line break counts as a space, and two in a row end a block.
     """
     reader = _Reader()
-    pieces = _MARKUP.split(html.removeprefix("﻿"))
+    pieces = _MARKUP.split(html.removeprefix("\ufeff"))
     reader.text(pieces[0])
     for tag, attributes, text in zip(pieces[3::5], pieces[4::5], pieces[5::5]):
         if tag:

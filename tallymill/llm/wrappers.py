@@ -20,7 +20,8 @@ PROSE_TAGS = frozenset("blockquote dd dl dt figure h2 h3 h4 h5 h6 li ol p pre ul
 
 # Within one page, up to MAX_PERIOD siblings that come MIN_REPEATS times in a row are a repeated group.
 MAX_PERIOD, MIN_REPEATS = 3, 3
-MIN_RESEMBLANCE = 0.5
+MIN_RESEMBLANCE = 0.75
+_NAME_WEIGHT = 0.5
 
 # A wrapper forgets its rarest slots beyond this many. A page is then judged there by its own text alone.
 MAX_SLOTS = 400
@@ -75,7 +76,8 @@ def to_json(wrapper: Part) -> str:
 
 def from_json(text: str) -> Part:
     def part(label: str, children: list, optional: bool, repeated: bool, content: list | None) -> Part:
-        return Part(label, tuple(part(*child) for child in children), optional, repeated, content and Evidence(*content))
+        evidence = content and Evidence(*content)
+        return Part(label, tuple(part(*child) for child in children), optional, repeated, evidence)
 
     return part(*json.loads(text))
 
@@ -129,13 +131,25 @@ def pruned(wrapper: Part) -> Part:
 
 
 def matched(page: Part, wrapper: Part) -> Part:
-    """A page's expression with what the wrapper knows about each of its parts."""
-    children = []
-    for ours, theirs in _align(page.children, wrapper.children):
-        if ours is not None:
-            theirs = theirs or next((c for c in wrapper.children if c.repeated and _resembles(c, ours)), None)
-            children.append(matched(ours, theirs) if theirs else ours)
-    return Part(page.label, tuple(children), wrapper.optional, page.repeated or wrapper.repeated, wrapper.content)
+    """A page's expression with what the wrapper knows about each of its parts.
+
+    A part that the wrapper does not expect at that place is taken for one more of a sibling that it resembles.
+    """
+    siblings = [inner for child in wrapper.children for inner in (child.children if child.label == GROUP else [child])]
+
+    def stray(part: Part) -> Part:
+        if part.label == GROUP:
+            return part._replace(children=tuple(map(stray, part.children)))
+        alike = [other for other in siblings if (other.optional or other.repeated) and _resembles(other, part)]
+        return matched(part, max(alike, key=_pages)) if alike else part
+
+    pairs = _align(page.children, wrapper.children)
+    children = tuple(matched(ours, theirs) if theirs else stray(ours) for ours, theirs in pairs if ours)
+    return Part(page.label, children, wrapper.optional, page.repeated or wrapper.repeated, wrapper.content)
+
+
+def _pages(part: Part) -> int:
+    return max((slot.content.pages for slot in part.slots()), default=0)
 
 
 def _folded(siblings: list[Part]) -> tuple[Part, ...]:
@@ -179,14 +193,20 @@ def _by_label(parts: Iterator[Part] | list[Part]) -> list[Part]:
 
 def _align(left: Sequence[Part], right: Sequence[Part]) -> list[tuple[Part | None, Part | None]]:
     """Pair up parts of equal labels, in order, so that the pairs are as alike as can be. The rest go with None."""
-    if [part.label for part in left] == [part.label for part in right]:
+    labels = [part.label for part in left]
+    same_labels = labels == [part.label for part in right]
+    if same_labels and len(set(labels)) == len(labels):
+        return list(zip(left, right))
+    our_outlines, outlines = list(map(_outline, left)), list(map(_outline, right))
+    if same_labels and our_outlines == outlines:
         return list(zip(left, right))
-    outlines = [_outline(part) for part in right]
+
     best = [[0.0] * (len(right) + 1)]
-    for ours in left:
-        outline, above, row = _outline(ours), best[-1], [0.0]
+    for ours, outline in zip(left, our_outlines):
+        # Elements that go by the same name pair up whatever they hold. Bare tags need something in common.
+        named, above, row = _NAME_WEIGHT * (ours.label != ours.tag or ours.label == PROSE), best[-1], [0.0]
         for at, theirs in enumerate(right):
-            paired = above[at] + _overlap(outline, outlines[at]) if ours.label == theirs.label else 0.0
+            paired = above[at] + named + _overlap(outline, outlines[at]) if ours.label == theirs.label else 0.0
             row.append(max(paired, above[at + 1], row[at]))
         best.append(row)
 
@@ -200,17 +220,21 @@ def _align(left: Sequence[Part], right: Sequence[Part]) -> list[tuple[Part | Non
 
 
 def _resembles(left: Part, right: Part) -> bool:
-    return left.label == right.label and _overlap(_outline(left), _outline(right)) > MIN_RESEMBLANCE
+    if left.label != right.label:
+        return False
+    return left.label == PROSE or _overlap(_outline(left), _outline(right)) > MIN_RESEMBLANCE
 
 
-def _outline(part: Part, depth: int = 4) -> set[str]:
-    """The paths of labels in the top levels of a part."""
-    below = {path for child in part.children for path in _outline(child, depth - 1)} if depth else set()
-    if part.label in (GROUP, PROSE):
-        return below
-    return {part.label} | {f"{part.label}/{path}" for path in below}
+def _outline(part: Part, depth: int = 6) -> set[tuple[str, ...]]:
+    """The paths of labels that lead from a part to its slots, as far as ``depth``."""
+    if not part.children or not depth:
+        return {()}
+    own = {child.label: () if child.label in (GROUP, PROSE) else (child.label,) for child in part.children}
+    return {own[child.label] + path for child in part.children for path in _outline(child, depth - 1)}
 
 
-def _overlap(left: set[str], right: set[str]) -> float:
-    """Nearly the Jaccard similarity, but never 0, so that equal labels pair up rather than not."""
-    return max(len(left & right), 0.01) / max(len(left | right), 1)
+def _overlap(left: set[tuple[str, ...]], right: set[tuple[str, ...]]) -> float:
+    """Between 0 and 1: the mean of the Jaccard similarity and the containment, halved if only one has a title."""
+    shared = len(left & right)
+    titled = [any(path and path[-1].startswith("h1") for path in paths) for paths in (left, right)]
+    return (shared / len(left | right) + shared / min(len(left), len(right))) / (2 if titled[0] == titled[1] else 4)
