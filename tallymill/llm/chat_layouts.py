@@ -18,6 +18,9 @@ from tallymill.operators.columns import evaluate_once
 
 TURNS_TYPE = "array<struct<role: string, text: string>>"
 
+# By default, the JSON parser gives up on a text of over 20 million characters.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -110,7 +113,7 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
     depth = max(1 + path.count(".") + path.count("[]") for path in known)
     parsed, hashed = unused_name(records, "record"), unused_name(records, "fingerprint")
     is_text = records.select(column).dtypes[0][1] in ("string", "void")
-    rows = records.withColumn(parsed, F.try_parse_json(column if is_text else F.to_json(column)))
+    rows = records.withColumn(parsed, F.from_json(column if is_text else F.to_json(column), "variant", _ANY_LENGTH))
     paths = F.sort_array(F.array_intersect(field_paths(F.col(parsed), depth), F.lit(known)))
     rows = evaluate_once(rows.withColumn(hashed, F.md5(F.array_join(paths, "\n"))), parsed, hashed)
 

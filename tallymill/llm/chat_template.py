@@ -58,7 +58,8 @@ def format_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     def piece(said: Column) -> Column:
         role, text = (template.escape(F.coalesce(said[name], F.lit(""))) for name in ("role", "text"))
         head = F.concat(F.lit(template.turn_start), role, F.lit(template.role_end))
-        return F.struct(head.alias("head"), text.alias("text"), said.role.isin(*template.trained_roles).alias("trained"))
+        trained = said.role.isin(*template.trained_roles)
+        return F.struct(head.alias("head"), text.alias("text"), trained.alias("trained"))
 
     def span(part: Column, offset: Column) -> Column:
         start, length = offset + F.octet_length(part.head), F.octet_length(part.text)
