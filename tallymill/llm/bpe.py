@@ -6,13 +6,13 @@ done by ``merge_tree``, once per distinct word of a task. Neither direction shuf
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.llm.batches import ChunkMap, Ragged, bounded, offsets_of, strings_of
 from tallymill.llm.merge_tree import GONE, Merges, merge_words
@@ -20,6 +20,8 @@ from tallymill.llm.rows import doc_id, text_or_empty
 from tallymill.llm.vocabularies import load_tokenizer, read_tokenizer
 
 _UNSUPPORTED_OPTIONS = ("unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_ENCODED_COLUMNS = "doc_id bigint, n_tokens bigint, ids binary"
+_DECODED_COLUMNS = f"{_ENCODED_COLUMNS}, text string"
 
 
 def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -29,13 +31,8 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     tokens. No special token is added, but one that is spelled out in a text gets its id. Characters
     outside the vocabulary are left out, as the library does.
     """
-    definition = read_tokenizer(tokenizer_file)
-    settings = json.loads(definition)
-    options = [option for option in _UNSUPPORTED_OPTIONS if settings["model"].get(option)]
-    if settings["model"]["type"] != "BPE" or options or any(token["normalized"] for token in settings["added_tokens"]):
-        raise ValueError(f"{tokenizer_file} must be plain BPE, without normalized added tokens or {options}.")
     texts = documents.select(doc_id(), text_or_empty())
-    return texts.mapInArrow(partial(_encode, definition), "doc_id bigint, n_tokens bigint, ids binary")
+    return texts.mapInArrow(_encoder(read_tokenizer(tokenizer_file)), _ENCODED_COLUMNS)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -44,18 +41,15 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     A byte-level decoder restores the bytes, with U+FFFD for those that are no UTF-8. A tokenizer without a
     decoder joins its tokens by spaces. Null ids give an empty text, and unknown ids are skipped.
     """
-    definition = read_tokenizer(tokenizer_file)
-    decoder = json.loads(definition)["decoder"]
-    if decoder and decoder["type"] != "ByteLevel":
-        raise ValueError(f"{tokenizer_file} must have a byte-level decoder or none.")
-    return encoded.select(doc_id(), "ids").mapInArrow(
-        partial(_decode, definition), "doc_id bigint, n_tokens bigint, ids binary, text string"
-    )
+    return encoded.select(doc_id(), "ids").mapInArrow(_decoder(read_tokenizer(tokenizer_file)), _DECODED_COLUMNS)
 
 
 def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode and decode. Returns doc_id, n_tokens, SHA-256 digests of the ids and of the decoded text, and ids."""
-    decoded = decode(encode(documents, tokenizer_file), tokenizer_file)
+    definition = read_tokenizer(tokenizer_file)
+    to_ids, to_text = _encoder(definition), _decoder(definition)
+    texts = documents.select(doc_id(), text_or_empty())
+    decoded = texts.mapInArrow(lambda batches: to_text(to_ids(batches)), _DECODED_COLUMNS)
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests, "ids")
 
@@ -113,6 +107,21 @@ def _ids_by_code_point(ids: dict[str, int], suffix: str) -> np.ndarray:
     return table
 
 
+def _encoder(definition: str) -> Callable:
+    settings = json.loads(definition)
+    is_plain = settings["model"]["type"] == "BPE" and not any(map(settings["model"].get, _UNSUPPORTED_OPTIONS))
+    if not is_plain or any(token["normalized"] for token in settings["added_tokens"]):
+        raise ValueError(f"The tokenizer must be BPE, without normalized added tokens or {_UNSUPPORTED_OPTIONS}.")
+    return partial(_encode, definition)
+
+
+def _decoder(definition: str) -> Callable:
+    decoder = json.loads(definition)["decoder"]
+    if decoder and decoder["type"] != "ByteLevel":
+        raise ValueError("The tokenizer must have a byte-level decoder or none.")
+    return partial(_decode, definition)
+
+
 def _encode(definition: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encode_texts = ChunkMap(ChunkEncoder(definition))
     for batch in bounded(batches, "text"):
@@ -128,7 +137,8 @@ def _decode(definition: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         ids = Ragged.from_bytes(batch["ids"], "<u4")
         joined = spellings.joined(Ragged(np.minimum(ids.values, unknown), ids.offsets)).to_bytes()
         texts = [content[separator_length:].decode(errors="replace") for content in strings_of(joined)]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": ids.lengths(), "ids": batch["ids"], "text": texts})
+        columns = {"doc_id": batch["doc_id"], "n_tokens": ids.lengths(), "ids": batch["ids"], "text": texts}
+        yield pa.record_batch(columns)
 
 
 def _spellings(settings: dict) -> Ragged:
