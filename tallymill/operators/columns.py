@@ -1,6 +1,6 @@
-"""Control over how often a costly column is computed."""
+"""Naming columns safely, and control over how often a costly one is computed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,17 @@ def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
     for column in columns:
         rows = rows.withColumn(column, F.explode(F.array(column)))
     return rows
+
+
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds a dot."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -5,6 +5,7 @@ These operators are for the steps that must keep every row.
 """
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.broadcast import is_small
+from tallymill.operators.columns import column_named, unused_name
 from tallymill.sources.scratch import materialize
 
 JoinType = Literal["inner", "left", "left_semi"]
@@ -96,9 +98,11 @@ def salted_join(
     if not hot:
         return facts.join(per_key, list(on), how)
     salts = hot.pieces(shuffle_partitions(facts) * PIECES_PER_PARTITION)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
-    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    salt = unused_name("salt", facts, per_key)
+    content = [column_named(name) for name, kind in facts.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
+    salted = facts.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *content), salts))
+    copied = per_key.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*on, salt], how).drop(salt)
 
 
 def lookup_join(

@@ -26,10 +26,13 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which cuts their lineage and makes their size known."""
+    """Compute ``rows`` once into a scratch table, which cuts their lineage and makes their size known.
+
+    Without dictionaries, a long value that repeats takes space each time, so the files bound the rows' size.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows.parquet"
-    rows.write.parquet(path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -90,3 +90,10 @@ def test_more_partitions_make_smaller_keys_hot(spark):
     for partitions, expected in (("2", []), ("8", [20_000])):
         session.conf.set("spark.sql.shuffle.partitions", partitions)
         assert list(skew.find_hot_keys(counts, "key", weight="facts").rows_by_hash.values()) == expected
+
+
+def test_salting_leaves_columns_of_any_name_and_type_alone(facts, names):
+    odd = facts.withColumns({"_salt": F.lit("theirs"), "a.b": F.lit(1), "tags": F.create_map(F.lit(1), F.lit(2))})
+    joined = skew.salted_join(odd, names, ["key"], "left")
+    assert joined.columns == [*odd.columns, "name"]
+    assert rows_of(joined.groupBy("_salt").count()) == [("theirs", ROWS)]
