@@ -13,8 +13,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.rows import own_columns, text_or_empty, unused_name
-from tallymill.operators.columns import evaluate_once
+from tallymill.llm.rows import own_columns, text_or_empty
+from tallymill.operators.columns import evaluate_once, unused_name
 
 TURNS_TYPE = "array<struct<role: string, text: string>>"
 
@@ -111,7 +111,7 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
     """
     known = sorted(set().union(*(layout.paths for layout in layouts)))
     depth = max(1 + path.count(".") + path.count("[]") for path in known)
-    parsed, hashed = unused_name(records, "record"), unused_name(records, "fingerprint")
+    parsed, hashed = unused_name("record", records), unused_name("fingerprint", records)
     is_text = records.select(column).dtypes[0][1] in ("string", "void")
     rows = records.withColumn(parsed, F.from_json(column if is_text else F.to_json(column), "variant", _ANY_LENGTH))
     paths = F.sort_array(F.array_intersect(field_paths(F.col(parsed), depth), F.lit(known)))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.chat_layouts import turn
 from tallymill.llm.expressions import let, sums_before
-from tallymill.llm.rows import own_columns, unused_name
-from tallymill.operators.columns import evaluate_once
+from tallymill.llm.rows import own_columns
+from tallymill.operators.columns import evaluate_once, unused_name
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def format_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         start, length = offset + F.octet_length(part.head), F.octet_length(part.text)
         return F.when(part.trained, F.struct(start.cast("int").alias("start"), length.alias("length")))
 
-    pieces = unused_name(chats, "pieces")
+    pieces = unused_name("pieces", chats)
     rows = evaluate_once(chats.withColumn(pieces, F.transform("turns", piece)), pieces)
     written = F.transform(pieces, lambda part: F.concat(part.head, part.text, F.lit(template.turn_end)))
     offsets = sums_before(F.transform(written, lambda text: F.octet_length(text)))

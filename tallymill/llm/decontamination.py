@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from tallymill.llm.batches import ChunkMap, Ragged, bounded, ranges, scramble, strings_of, window_hashes
-from tallymill.llm.rows import KEY_TYPE, attach, document_key, own_columns, store, text_or_empty
+from tallymill.llm.rows import KEY_TYPE, attach, document_key, join_by_key, own_columns, store, text_or_empty
 from tallymill.llm.tiling import Tile, greedy_tiles
 from tallymill.operators.skew import lookup_join
 
@@ -36,7 +36,7 @@ _ITEMS_PER_ROW = 1000
 _GAP = 1 << 32
 
 # Kana and ideographs are written without spaces, so each is a term of its own.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _TERM = re.compile(rf"[{_UNSPACED}]|[^\W_{_UNSPACED}]+")
 
 _MATCH_COLUMNS = (
@@ -93,7 +93,7 @@ def _findings(documents: DataFrame, benchmark: DataFrame, min_match: int, min_co
     lists = store(candidates.groupBy("key", "part").agg(F.collect_list(F.struct(*items.columns)).alias("items")))
     schema = DataType.fromDDL(_MATCH_COLUMNS)
     tile = partial(_tile, min_match, min_coverage, to_arrow_schema(schema))
-    matches = lookup_join(texts, lists.drop("part"), ["key"]).mapInArrow(tile, schema)
+    matches = join_by_key(texts, lists.drop("part")).mapInArrow(tile, schema)
 
     best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id", "item"))
     return store(matches.groupBy("key").agg(F.count_distinct("item").alias("n_items"), best.alias("best")))
@@ -112,7 +112,8 @@ def _seed_index(items: DataFrame, min_match: int, min_coverage: float) -> DataFr
     If an item's common seeds cannot reach the threshold by themselves, every document is credited with them
     and they are left out, so a stock phrase does not pair all its documents with all its items.
     """
-    seeds = store(items.mapInArrow(partial(_item_seeds, min_match), "item bigint, n_terms bigint, at bigint, seed bigint"))
+    columns = "item bigint, n_terms bigint, at bigint, seed bigint"
+    seeds = store(items.mapInArrow(partial(_item_seeds, min_match), columns))
     common = seeds.groupBy("seed").agg(F.count_distinct("item").alias("sharers"))
     marked = lookup_join(seeds, store(common.where(F.col("sharers") > COMMON_SEED_ITEMS)), ["seed"], "left")
 

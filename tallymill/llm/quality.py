@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.expressions import SPACE, indexes, let
-from tallymill.llm.rows import attach, document_key, own_columns, store, text_or_empty, unused_name, with_text
-from tallymill.operators.columns import evaluate_once
+from tallymill.llm.rows import attach, document_key, own_columns, store, text_or_empty, with_text
+from tallymill.operators.columns import evaluate_once, unused_name
 from tallymill.operators.skew import lookup_join
 
 REPEAT_WINDOW = 5
@@ -59,7 +59,7 @@ def assess(documents: DataFrame, rules: QualityRules = QualityRules(), host: str
 def keep_good(documents: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """The documents that ``assess`` keeps, in their own columns, without their host's frequent lines."""
     rows, added = _assessed(documents, rules, host)
-    text = unused_name(rows, "text")
+    text = unused_name("text", rows)
     kept = rows.where(added["kept"]).withColumn(text, added["clean_text"])
     return kept.select(with_text(documents, F.col(text)))
 
@@ -109,15 +109,14 @@ def _assessed(documents: DataFrame, rules: QualityRules, host: str) -> tuple[Dat
     key = document_key(host_hash)
     removals = _removals(_lines(documents, key, host_hash), rules)
 
-    name = unused_name(documents, "measures")
-    measured = evaluate_once(documents.withColumn(name, text_measures(text_or_empty())), name)
-    rows, removed = attach(measured, removals, key)
+    name = unused_name("measures", documents)
+    rows, removed = attach(documents.withColumn(name, text_measures(text_or_empty())), removals, key)
 
     added = {measure: F.col(name)[measure] for measure in MEASURES}
     words, removed_words = added["n_words"], F.coalesce(removed.n_words, F.lit(0))
     failed = (words < rules.min_words) | (100 * added["n_repeat_words"] > rules.max_repeat_percent * words)
     depleted = words - removed_words < F.greatest(F.lit(rules.min_words), rules.min_remaining_share * words)
-    return rows, added | {
+    return evaluate_once(rows, name), added | {
         "base_failed": failed,
         "kept": ~failed & ~depleted,
         "n_removed_lines": F.coalesce(F.array_size(removed.positions), F.lit(0)).cast("bigint"),
@@ -133,7 +132,8 @@ def _lines(documents: DataFrame, key: Column, host_hash: Column) -> DataFrame:
     line = F.trim("line")
     n_words = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
     lines = keyed.select("key", "host", F.posexplode(F.split(evened, "\n")).alias("position", "line")).where(line != "")
-    return store(lines.select("key", "host", "position", F.xxhash64("host", line).alias("line"), n_words.alias("n_words")))
+    hashed = F.xxhash64("host", line).alias("line")
+    return store(lines.select("key", "host", "position", hashed, n_words.alias("n_words")))
 
 
 def _removals(lines: DataFrame, rules: QualityRules) -> DataFrame:

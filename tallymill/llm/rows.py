@@ -6,7 +6,9 @@ The operators work on narrow tables of their own, so no column of the caller can
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import lookup_join
+from tallymill.operators.broadcast import is_small
+from tallymill.operators.columns import column_named, unused_name
+from tallymill.operators.skew import JoinType, find_hot_keys, salted_join
 from tallymill.sources.scratch import materialize
 
 KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
@@ -34,17 +36,24 @@ def attach(documents: DataFrame, findings: DataFrame, key: Column | None = None)
 
     Returns the joined rows, and a struct of the findings that is null where there are none.
     """
-    key_name, found_name = unused_name(documents, "key"), unused_name(documents, "found")
+    key_name, found_name = unused_name("key", documents), unused_name("found", documents)
     fields = [column for column in findings.columns if column != "key"]
     packed = findings.select(F.col("key").alias(key_name), F.struct(*fields).alias(found_name))
     keyed = documents.withColumn(key_name, document_key() if key is None else key)
-    return lookup_join(keyed, packed, [key_name], "left"), F.col(found_name)
+    return join_by_key(keyed, packed, key_name, "left"), F.col(found_name)
+
+
+def join_by_key(documents: DataFrame, stored: DataFrame, key: str = "key", how: JoinType = "inner") -> DataFrame:
+    """Broadcast a small table, and else salt the join. Hot keys show in the ids, so no text is read to find them."""
+    if is_small(stored):
+        return documents.join(F.broadcast(stored), key, how)
+    return salted_join(documents, stored, [key], how, find_hot_keys(documents, f"{key}.doc_id"))
 
 
 def own_columns(documents: DataFrame, **changed: Column) -> list[Column]:
     """The documents' columns, in which those of ``changed`` replace their namesakes or come last."""
     kept = [
-        changed.pop(name.lower()).alias(name.lower()) if name.lower() in changed else F.col(_quoted(name))
+        changed.pop(name.lower()).alias(name.lower()) if name.lower() in changed else column_named(name)
         for name in documents.columns
     ]
     return kept + [column.alias(name) for name, column in changed.items()]
@@ -59,27 +68,17 @@ def with_text(documents: DataFrame, text: Column) -> list[Column]:
     return own_columns(documents, text=text, n_chars=length)
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    taken = {column.lower() for column in rows.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table on shared storage, and let Spark release the shuffle files behind them.
 
-    An operator of several steps then needs the disk of its largest step, not that of all of them.
+    An operator of several steps then needs the disk of its largest step, not that of all of them. A session
+    that has its own value for the setting keeps it.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    if settings.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        return materialize(rows)
     settings.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+        settings.unset(SHUFFLE_CLEANUP_SETTING)

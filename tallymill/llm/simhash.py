@@ -28,7 +28,8 @@ SEED = 42
 BLOCK_SIZE = 512
 
 # One fingerprint in so many is enough to tell which buckets are crowded. This affects the balance only.
-_SIZING_STRIDE = 16
+SIZING_STRIDE = 16
+
 _SHINGLES_AT_ONCE = 1 << 18
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -76,8 +77,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"The buckets find every pair only up to {golay.MAX_DISTANCE} differing bits.")
-    sample = fingerprints.where(F.pmod(F.hash("fingerprint"), F.lit(_SIZING_STRIDE)) == 0)
-    sizes = _in_buckets(sample).groupBy("bucket").agg((F.count("*") * _SIZING_STRIDE).alias("members"))
+    sample = fingerprints.where(F.pmod(F.hash("fingerprint"), F.lit(SIZING_STRIDE)) == 0)
+    sizes = _in_buckets(sample).groupBy("bucket").agg((F.count("*") * SIZING_STRIDE).alias("members"))
     crowded = store(sizes.where(F.col("members") > BLOCK_SIZE))
     spread = fingerprints.repartition(shuffle_partitions(fingerprints), "fingerprint")
     members = lookup_join(_in_buckets(spread), crowded, ["bucket"], "left", fact_count="members")
