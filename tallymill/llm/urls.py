@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.expressions import ascii_lower
-from tallymill.llm.rows import own_columns, store, unused_name
-from tallymill.operators.columns import evaluate_once
+from tallymill.llm.rows import own_columns, store
+from tallymill.operators.columns import evaluate_once, unused_name
 from tallymill.operators.skew import lookup_join
 
 MAX_BAD_SHARE = 0.3
@@ -26,6 +26,7 @@ SECOND_LEVEL_NAMES = ("ac", "co", "com", "edu", "go", "gov", "ne", "net", "or",
 # The limits of a prior's weight, in pages. The upper one applies where siblings differ no more than by chance.
 MIN_PRIOR_PAGES, MAX_PRIOR_PAGES = 2.0, 200.0
 
+_LINEAGE = ("host", "domain", "suffix", "everything")
 _URL = r"://([^/?#]*)([^?#]*)"
 _ADDRESS = r"^[0-9.]+\z|^\[.*"
 _SUFFIX = rf"(?:(?:{'|'.join(SECOND_LEVEL_NAMES)})\.[a-z]{{2}}|[^.]*)\z"
@@ -79,13 +80,12 @@ def judge_urls(
     default settings. URLs that are null or have no ``://`` share the empty host and path. Every row is kept,
     and columns of the same names are replaced.
     """
-    names = {stem: unused_name(pages, stem) for stem in ("host", "path", "posterior")}
+    names = {stem: unused_name(stem, pages) for stem in ("host", "path", "posterior")}
     host, path, posterior = map(F.col, names.values())
     located = pages.withColumns({names["host"]: url_host(F.col("url")), names["path"]: url_path(F.col("url"))})
     reputations = host_reputations(pages, outcomes).select("host", F.struct("alpha", "beta"))
-    rows = lookup_join(
-        evaluate_once(located, names["host"]), reputations.toDF(names["host"], names["posterior"]), [names["host"]], "left"
-    )
+    renamed = reputations.toDF(names["host"], names["posterior"])
+    rows = lookup_join(evaluate_once(located, names["host"]), renamed, [names["host"]], "left")
 
     def ruling(rule: UrlRule) -> Column:
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
@@ -103,7 +103,7 @@ def judge_urls(
 
 
 def host_reputations(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """A stored row per host of either table: its ``labelled`` and ``bad`` pages, and its posterior ``alpha``, ``beta``."""
+    """Per host of either table: its ``labelled`` and ``bad`` pages, and its posterior's ``alpha`` and ``beta``."""
     seen = outcomes.select("url", "is_bad").unionByName(pages.select("url"), allowMissingColumns=True)
     counted = seen.groupBy(url_host(F.col("url")).alias("host"))
     counts = counted.agg(F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad"))
@@ -112,25 +112,37 @@ def host_reputations(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     suffix = F.when(name.rlike(_ADDRESS), "").otherwise(F.regexp_extract(name, rf"(?<![^.]){_SUFFIX}", 0))
     hosts = store(counts.withColumns({"domain": domain, "suffix": suffix, "everything": F.lit(True)}))
 
-    labelled, bad = F.col("labelled"), F.col("bad")
-    totals = [F.sum(labelled).alias("labelled"), F.sum(bad).alias("bad")]
-    uniform = {"alpha": bad + 1.0, "beta": labelled - bad + 1.0}
-    parent, posteriors = "everything", store(hosts.groupBy("everything").agg(*totals).withColumns(uniform))
-    for level in ("suffix", "domain", "host"):
-        children = lookup_join(hosts.groupBy(parent, level).agg(*totals), posteriors.select(parent, "alpha", "beta"), [parent])
-        others = (F.col("alpha") - bad) / (F.col("alpha") + F.col("beta") - labelled)
-        centred = store(children.select(level, labelled, bad, others.alias("centre")))
-        weight, centre = _prior_pages(centred), F.col("centre")
-        shrunk = {"alpha": weight * centre + bad, "beta": weight * (1 - centre) + labelled - bad}
-        parent, posteriors = level, centred.withColumns(shrunk).drop("centre")
-    return posteriors
+    # Upwards: a child's pages are alike, so however many it has, it tells its parent only a limited amount.
+    labelled, bad, worth = F.col("labelled"), F.col("bad"), F.col("worth")
+    nodes, levels = hosts, []
+    for level, *ancestors in (_LINEAGE[depth:] for depth in range(len(_LINEAGE) - 1)):
+        weight = _prior_pages(nodes, ancestors[0])
+        children = nodes.withColumn("worth", (weight + 1) / (weight + labelled))
+        levels.append((level, ancestors[0], weight, children))
+        totals = F.sum(worth * labelled).alias("labelled"), F.sum(worth * bad).alias("bad")
+        nodes = store(children.groupBy(*ancestors).agg(*totals))
+
+    # Downwards: a prior is no firmer than what the parent knows without the child.
+    posteriors = nodes.withColumns({"alpha": bad + 1, "beta": labelled - bad + 1})
+    for level, parent, weight, children in reversed(levels):
+        known = F.col("alpha") + F.col("beta") - worth * labelled
+        centre, firmness = (F.col("alpha") - worth * bad) / known, weight * known / (weight + known + 1)
+        alpha, beta = firmness * centre + bad, firmness * (1 - centre) + labelled - bad
+        joined = lookup_join(children, posteriors.select(parent, "alpha", "beta"), [parent])
+        posteriors = joined.select(level, labelled, bad, alpha.alias("alpha"), beta.alias("beta"))
+    return store(posteriors)
 
 
 def lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a beta variable exceeds with this probability, by Wilson's score approximation."""
-    spread = NormalDist().inv_cdf(confidence) ** 2 / (alpha + beta + 1)
-    mean = alpha / (alpha + beta)
-    return (mean + spread / 2 - F.sqrt(spread * (mean * (1 - mean) + spread / 4))) / (1 + spread)
+    """The value that a beta variable exceeds with this probability, by Paulson's cube-root approximation.
+
+    It is good to about 0.01 for shapes from 1 up. Where a shape is too small for it, the bound errs towards 0.
+    """
+    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(1 / 3))
+    a, b = 1 / (9 * alpha), 1 / (9 * beta)
+    margin = (1 - a) ** 2 - z**2 * a
+    odds = alpha / beta * (margin / ((1 - a) * (1 - b) + z * F.sqrt(margin * b + (1 - b) ** 2 * a))) ** 3
+    return F.when((a < 1) & (margin > 0), 1 - 1 / (1 + odds)).otherwise(0.0)
 
 
 def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -155,12 +167,15 @@ def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
     return lookup_join(contents, verdicts, ["content"]).select("url", "is_bad")
 
 
-def _prior_pages(children: DataFrame) -> float:
-    """The prior's weight, by the method of moments: from how much more the children vary than binomials would."""
-    count, centre = F.col("labelled").cast("double"), F.col("centre")
-    binomial = count * centre * (1 - centre)
-    excess = F.sum((F.col("bad") - count * centre) ** 2 - binomial)
-    correlation = children.agg(F.try_divide(excess, F.sum(binomial * (count - 1)))).first()[0]
+def _prior_pages(children: DataFrame, parent: str) -> float:
+    """The prior's weight, by the method of moments: from how much more siblings differ than by chance."""
+    share = F.col("bad") / F.col("labelled")
+    moments = [F.count("*"), F.avg(share), F.var_samp(share), F.avg(share * (1 - share) / (F.col("labelled") - 1))]
+    families = children.where(F.col("labelled") >= 2).groupBy(parent).agg(F.array(*moments).alias("moments"))
+    size, mean, variance, by_chance = (F.col("moments")[index] for index in range(len(moments)))
+    true_variance = F.sum((size - 1) * (variance - by_chance))
+    largest_possible = F.sum((size - 1) * (mean * (1 - mean) + variance / size))
+    correlation = families.agg(F.try_divide(true_variance, largest_possible)).first()[0]
     if not correlation or correlation < 0:
         return MAX_PRIOR_PAGES
     # Rounding keeps the order in which the sums were added up from showing in the results.
