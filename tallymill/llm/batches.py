@@ -14,6 +14,8 @@ BATCH_BYTES = 4 * 1024 * 1024
 REMEMBERED_CHUNKS = 1_000_000
 REMEMBERED_BYTES = 16 * 1024 * 1024
 
+SPACES, MARKS = b" \t\n\r", b",.!?;:"
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -135,38 +137,45 @@ def scramble(values: np.ndarray, seed: int) -> np.ndarray:
     return mixed
 
 
+def chunk_starts(content: np.ndarray, spaces: bytes = SPACES, marks: bytes = MARKS) -> np.ndarray:
+    """Which bytes of UTF-8 text begin a chunk: ``spaces`` after a visible character, ``marks`` after a-z or A-Z."""
+    is_start, is_mark = np.zeros(len(content) + 1, bool), np.zeros(len(content) + 1, bool)
+    for flags, values in ((is_start, spaces), (is_mark, marks)):
+        for value in values:
+            flags[:-1] |= content == value
+    ends_visible = (content > 0x20) & (content != 0x7F)
+    # All white space beyond ASCII is spelled C2 xx, or E1 to E3 xx xx.
+    ends_visible[1:] &= content[:-1] != 0xC2
+    ends_visible[2:] &= (content[:-2] < 0xE1) | (content[:-2] > 0xE3)
+    is_start[1:] &= ends_visible
+    is_mark[1:] &= ((content | 0x20) >= ord("a")) & ((content | 0x20) <= ord("z"))
+    return is_start | is_mark
+
+
 class ChunkMap:
     """Applies a tokenizer to texts, with one call per distinct chunk instead of one per occurrence.
 
-    A chunk is about one word with the white space before it: texts are cut where one of ``separators``
-    follows a visible ASCII character. The tokenizer must never let a token span such a place. Results are
-    remembered from batch to batch, up to a fixed size; after that the first ones stay, and as frequent
-    words come early, those are the ones that matter.
+    A chunk is about one word with the white space before it. The tokenizer must never let a token span one
+    of the ``chunk_starts``. Results are remembered from batch to batch, up to a fixed size; after that the
+    first ones stay, and as frequent words come early, those are the ones that matter.
     """
 
-    def __init__(self, tokenize: Callable[[pa.Array], Ragged], separators: bytes = b" \t\n\r"):
-        self._tokenize = tokenize
-        self._separators = np.frombuffer(separators, np.uint8)
+    def __init__(self, tokenize: Callable[[pa.Array], Ragged], spaces: bytes = SPACES, marks: bytes = MARKS):
+        self._tokenize, self._spaces, self._marks = tokenize, spaces, marks
         self._chunks = self._results = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """For each text, the 32-bit numbers that the tokenizer gives for its chunks, in order."""
-        chunks, chunk_offsets = self._cut(Ragged.from_bytes(texts))
-        encoded = pc.dictionary_encode(pa.concat_arrays([self._chunks, chunks]))
+        content, text_offsets = Ragged.from_bytes(texts)
+        is_start = chunk_starts(content, self._spaces, self._marks)
+        is_start[text_offsets] = True
+        starts = np.flatnonzero(is_start)
+
         known = len(self._chunks)
+        encoded = pc.dictionary_encode(pa.concat_arrays([self._chunks, Ragged(content, starts).to_bytes()]))
         fresh = self._tokenize(encoded.dictionary[known:].cast(pa.string()))
         results = pa.concat_arrays([self._results, fresh.to_bytes()])
         if len(results) <= REMEMBERED_CHUNKS and encoded.dictionary.nbytes <= REMEMBERED_BYTES:
             self._chunks, self._results = encoded.dictionary, results
-        picks = Ragged(encoded.indices.to_numpy()[known:], chunk_offsets)
+        picks = Ragged(encoded.indices.to_numpy()[known:], np.searchsorted(starts, text_offsets))
         return Ragged.from_bytes(results, np.uint32).joined(picks)
-
-    def _cut(self, texts: Ragged) -> tuple[pa.Array, np.ndarray]:
-        content = texts.values
-        is_cut = np.zeros(len(content) + 1, bool)
-        for separator in self._separators:
-            is_cut[:-1] |= content == separator
-        is_cut[1:] &= (content > 0x20) & (content < 0x7F)
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return Ragged(content, cuts).to_bytes(), np.searchsorted(cuts, texts.offsets)

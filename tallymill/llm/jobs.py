@@ -22,10 +22,8 @@ def token_ids(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, tokenizer: str = BYTE_BPE, end_id: int = 2
 ) -> DataFrame:
     """Write the documents' token ids as Simple-8b files, and list each document's place and checksum in them."""
-    documents = _read(spark, source_dir, "documents")
     folder = f"{output_dir or scratch_folder(spark)}/token_ids"
-    tokens = token_files.tokenize(documents, tokenizer, end_id)
-    token_files.write_token_files(tokens, folder, token_files.id_bounds(documents))
+    token_files.write_texts(_read(spark, source_dir, "documents"), folder, tokenizer, end_id)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

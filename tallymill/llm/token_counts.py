@@ -133,7 +133,7 @@ class ForwardTrie:
 
 
 def _count(model: UnigramModel, columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    count_words = ChunkMap(partial(_terminal_counts, ForwardTrie(model)), separators=b" ")
+    count_words = ChunkMap(partial(_terminal_counts, ForwardTrie(model)), spaces=b" ", marks=b"")
     for batch in bounded((pa.record_batch({"text": texts}) for texts in columns), "text"):
         texts = pc.replace_substring(batch["text"], WORD_START, " ")
         marked = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))

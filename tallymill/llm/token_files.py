@@ -15,7 +15,7 @@ In DataFrames, the ids of a document are one binary value of little-endian unsig
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from urllib.parse import quote
 
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm import simple8b
-from tallymill.llm.batches import ChunkMap, Ragged, bounded, groups_of_size, offsets_of, strings_of
+from tallymill.llm.batches import ChunkMap, Ragged, bounded, chunk_starts, groups_of_size, offsets_of, strings_of
 from tallymill.llm.rows import doc_id, text_or_empty
 from tallymill.llm.vocabularies import load_tokenizer, read_tokenizer
 from tallymill.operators.skew import shuffle_partitions
@@ -43,55 +43,27 @@ _BYTES_PER_CALL = 2048
 _SMALLEST_ID = -(2**63)
 
 
-def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Encode every whole ``text`` with the tokenizers library and append ``end_id``. Returns doc_id and ids.
+def write_texts(
+    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, tokens_per_file: int = TOKENS_PER_FILE
+) -> None:
+    """Encode every whole ``text`` with the tokenizers library, append ``end_id``, and write as ``write_ids`` does.
 
-    Every row gives one row, whatever its id. A null or empty text gives just the end id, and other
-    columns are ignored.
+    A null or empty text gives just the end id.
     """
-    encode = partial(_tokenize, read_tokenizer(tokenizer_file), end_id)
-    return documents.select(doc_id(), text_or_empty()).mapInArrow(encode, "doc_id bigint, ids binary")
-
+    tokenize = partial(_tokenize, read_tokenizer(tokenizer_file), end_id)
+    _write(documents, text_or_empty(), tokenize, folder, "<u4", tokens_per_file)
 
-def id_bounds(documents: DataFrame, shards: int | None = None) -> list[int]:
-    """Ids that cut the documents into equal ranges, by default one per shuffle partition. Only ids are read."""
-    shards = shards or shuffle_partitions(documents)
-    if shards == 1:
-        return []
-    levels = [number / shards for number in range(1, shards)]
-    quantiles = F.percentile_approx(_id_or_smallest(), levels, max(10_000, 10 * shards))
-    return documents.agg(quantiles).first()[0] or []
 
+def write_ids(tokens: DataFrame, folder: str, id_type: str = "<u4", tokens_per_file: int = TOKENS_PER_FILE) -> None:
+    """Write each row's ``ids`` to a new folder in ascending doc_id order, with a task per shuffle partition.
 
-def write_token_files(
-    tokens: DataFrame, folder: str, bounds: list[int], id_type: str = "<u4", tokens_per_file: int = TOKENS_PER_FILE
-) -> None:
-    """Write doc_id and ids to a new folder, in ascending id order, with one task per range of ``bounds``.
+    Null doc_ids come first. Rows with the same doc_id are all written, in the order of a digest of their
+    content. Null ``ids`` count as empty, other columns are ignored, and an empty table gives an empty manifest.
 
-    Null ids come first. Rows with the same id are all written, in the order of a digest of their tokens,
-    and null ids lists count as empty. Ids are packed before the shuffle. Each attempt of a task writes
-    files of new names, and the manifest, which Spark commits last, lists only those of the attempts that
-    succeeded, so a lost executor cannot leave a document out or in twice.
+    Each attempt of a task writes files of new names. The manifest, which Spark commits last, lists only those
+    of the attempts that succeeded, so a lost executor cannot leave a document out or in twice.
     """
-    target = Location(tokens.sparkSession, folder)
-    if Location(tokens.sparkSession, f"{folder}/{MANIFEST}/_SUCCESS").exists():
-        raise FileExistsError(f"{target.uri()} already holds token files.")
-    target.create_folder()
-
-    digest = F.hash("ids").cast("bigint") + 2**31
-    packed = tokens.select(doc_id(), digest.alias("digest"), "ids").mapInArrow(
-        partial(_pack, np.array(bounds, np.int64), id_type),
-        "shard int, doc_id bigint, digest bigint, n_tokens bigint, block_sizes binary, words binary",
-    )
-    ordered = packed.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("doc_id", "digest", "words")
-    files = ordered.mapInArrow(
-        partial(_write_shard, target.uri(), tokens_per_file),
-        "shard int, part int, file string, n_documents bigint, n_tokens bigint",
-    )
-    # The window sees one row per file, so a few million short rows for a corpus of 100 TB.
-    start = F.sum("n_tokens").over(Window.orderBy("shard", "part")) - F.col("n_tokens")
-    manifest = files.select("file", start.alias("start"), "n_documents", "n_tokens", F.lit(id_type).alias("id_type"))
-    manifest.write.mode("append").parquet(f"{folder}/{MANIFEST}")
+    _write(tokens, F.col("ids"), iter, folder, id_type, tokens_per_file)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,8 +101,37 @@ class TokenFile:
         return np.frombuffer(self._file.read_at(8 * count, 8 * position), "<i8", count)
 
 
-def _id_or_smallest() -> Column:
-    return F.coalesce(doc_id(), F.lit(_SMALLEST_ID))
+def _write(
+    rows: DataFrame, content: Column, to_ids: Callable, folder: str, id_type: str, tokens_per_file: int
+) -> None:
+    """Ids are packed before the shuffle, by the same Python worker that ``to_ids`` makes them in."""
+    target = Location(rows.sparkSession, folder)
+    if Location(rows.sparkSession, f"{folder}/{MANIFEST}/*.parquet").matching_names():
+        raise FileExistsError(f"{target.uri()} already holds token files.")
+    target.create_folder()
+
+    bounds, digest = _id_bounds(rows), F.hash(content).cast("bigint") + 2**31
+    packed = rows.select(doc_id(), digest.alias("digest"), content).mapInArrow(
+        lambda batches: _pack(bounds, id_type, to_ids(batches)),
+        "shard int, doc_id bigint, digest bigint, n_tokens bigint, block_sizes binary, words binary",
+    )
+    ordered = packed.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("doc_id", "digest", "words")
+    files = ordered.mapInArrow(
+        partial(_write_shard, target.uri(), tokens_per_file),
+        "shard int, part int, file string, n_documents bigint, n_tokens bigint",
+    )
+    # The window sees one row per file, so a few million short rows for a corpus of 100 TB.
+    start = F.sum("n_tokens").over(Window.orderBy("shard", "part")) - F.col("n_tokens")
+    manifest = files.select("file", start.alias("start"), "n_documents", "n_tokens", F.lit(id_type).alias("id_type"))
+    manifest.write.mode("append").parquet(f"{folder}/{MANIFEST}")
+
+
+def _id_bounds(rows: DataFrame) -> np.ndarray:
+    """Ids that cut the rows into equal ranges. Spark's own range partitioning would tokenize everything twice."""
+    shards = shuffle_partitions(rows)
+    levels = [number / shards for number in range(shards)]
+    quantiles = F.percentile_approx(F.coalesce(doc_id(), F.lit(_SMALLEST_ID)), levels, max(10_000, 10 * shards))
+    return np.array(rows.agg(quantiles).first()[0] or [], np.int64)[1:]
 
 
 def _tokenize(definition: str, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +147,7 @@ def _tokenize(definition: str, end_id: int, batches: Iterable[pa.RecordBatch]) -
     for batch in bounded(batches, "text"):
         ids = encode(batch["text"])
         ended = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(batch) + 1))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended.to_bytes()})
+        yield batch.drop_columns("text").append_column("ids", ended.to_bytes())
 
 
 def _encode_each(tokenizer, texts: pa.Array) -> Ragged:
@@ -158,8 +159,7 @@ def _encode_together(tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> Ra
     """Encode many chunks per call, which halves the cost, and tell their tokens apart again by counting bytes."""
     content, bounds = Ragged.from_bytes(chunks)
     inner = bounds[1:-1]
-    is_cut = np.isin(content[inner], list(b" \t\n\r")) & (content[inner - 1] > 0x20) & (content[inner - 1] < 0x7F)
-    new_call = ~is_cut | (np.diff(bounds[:-1] // _BYTES_PER_CALL) > 0)
+    new_call = ~chunk_starts(content)[inner] | (np.diff(bounds[:-1] // _BYTES_PER_CALL) > 0)
     calls = Ragged(content, np.concatenate([bounds[:1], inner[new_call], bounds[-1:]]))
     ids = _encode_each(tokenizer, calls.to_bytes().cast(pa.string())).values
     byte_offsets = offsets_of(token_bytes[ids])

@@ -4,10 +4,14 @@ import json
 import os
 from pathlib import Path
 
+import numpy as np
+
+from tallymill.llm.batches import chunk_starts
+
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Made-up text with every kind of neighbour of a cut: letters, digits, marks, capitals and runs of white space.
-_CUT_PROBE = (" It's", " a", "  TEST,", "\n\n12", " 3.", "\tcafé!", " \u0301x", "\r\n'll", " of", " the", " \n ")
+_CUT_PROBE = " It's a  TEST,\n\n12 3.\tcafé \u0301x\r\n'll of the e.g. Mr. A;b:c?!d... \n "
 
 
 def tokenizer_path(file: str) -> Path:
@@ -33,11 +37,11 @@ def read_tokenizer(file: str) -> str:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
     reaches_out = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or len(token["content"].split()) != 1
+        token["lstrip"] or token["rstrip"] or token["single_word"] or len(_chunks(f"a{token['content']}")) > 1
         for token in settings["added_tokens"]
     )
-    by_chunk = [token for chunk in _CUT_PROBE for token in ids(chunk)]
-    if reaches_out or settings["model"].get("dropout") or by_chunk != ids("".join(_CUT_PROBE)):
+    by_chunk = [token for chunk in _chunks(_CUT_PROBE) for token in ids(chunk)]
+    if reaches_out or settings["model"].get("dropout") or by_chunk != ids(_CUT_PROBE):
         raise ValueError(f"{file} does not tokenize each word on its own and always alike.")
     return definition
 
@@ -48,3 +52,8 @@ def load_tokenizer(definition: str):
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Tokenizer.from_str(definition)
+
+
+def _chunks(text: str) -> list[str]:
+    content = np.frombuffer(text.encode(), np.uint8)
+    return [chunk.tobytes().decode() for chunk in np.split(content, np.flatnonzero(chunk_starts(content)))]
