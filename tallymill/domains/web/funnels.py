@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.domains.web.events import CART_ADD, PAGE_VIEW, PURCHASE, is_event, product_pages
+from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import MONEY, WIDE_INTEGER, percent
+from tallymill.functions.text import equals_any_case
 from tallymill.operators.broadcast import broadcast_if_small
-from tallymill.operators.funnel import FUNNEL_COUNTS, funnel, funnel_activity
+from tallymill.operators.funnel import FUNNEL_COUNTS, funnel, funnel_activity, stages_passed
 from tallymill.operators.ranking import top_per_group
+from tallymill.sources.lookups import entries
+
+STAGES = ("visit", "product_view", "cart_add", "checkout", "purchase")
 
 
 def product_activity(events: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -18,6 +23,37 @@ def product_activity(events: DataFrame, lookups: DataFrame) -> DataFrame:
     return funnel_activity(located, "visit_id", "page_id", is_event(PAGE_VIEW), is_event(CART_ADD), is_event(PURCHASE))
 
 
+def funnel_fallout(events: DataFrame, lookups: DataFrame) -> DataFrame:
+    """For each of the ``STAGES``: the visits that reach it by way of all earlier ones, and those that go no further."""
+    pages = entries(lookups, "Page", page_id="id", product_id="product_id", title="title")
+    located = events.where(not_null("visit_id")).join(broadcast_if_small(pages), "page_id", "left")
+    view, is_product = is_event(PAGE_VIEW), not_null("product_id")
+    is_checkout = equals_any_case("title", "Checkout")
+    conditions = view & is_product, is_event(CART_ADD) & is_product, view & is_checkout, is_event(PURCHASE)
+
+    # A view of a checkout page that also shows a product can stand for either stage.
+    only_stage = F.coalesce(*[F.when(condition, number) for number, condition in enumerate(conditions, 1)])
+    stages = F.when(view & is_product & is_checkout, F.lit([1, 3])).otherwise(F.array(only_stage))
+    staged = located.withColumn("stage", F.explode(stages))
+    visits = stages_passed(staged, "visit_id", "sequence_number", "stage", len(conditions))
+
+    counts = F.array(*[F.count_if(F.col("passed") >= number) for number in range(len(STAGES))]).alias("counts")
+    index, reached = F.col("index"), F.col("visits")
+    fallen = reached - F.get("counts", index + 1)
+    return (
+        visits.agg(counts)
+        .select("counts", F.posexplode("counts").alias("index", "visits"))
+        .select(
+            (index + 1).alias("stage_no"),
+            F.lit(list(STAGES))[index].alias("stage_name"),
+            reached,
+            fallen.alias("fallen_out"),
+            percent(fallen, reached).alias("fallout_percent"),
+            percent(reached, F.col("counts")[0]).alias("reach_percent"),
+        )
+    )
+
+
 def with_product_names(counts: DataFrame, lookups: DataFrame) -> DataFrame:
     named = counts.join(broadcast_if_small(product_pages(lookups)), "page_id")
     return named.select("page_id", "product_name", *FUNNEL_COUNTS)

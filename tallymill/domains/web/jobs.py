@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.domains.web import funnels, traffic, visits
+from tallymill.domains.web import attribution, funnels, traffic, visits
 from tallymill.domains.web.purchase_model import evaluation, labelled_visits, score, train
 from tallymill.sources.reading import read_source
 from tallymill.sources.store import TableStore
@@ -89,6 +89,17 @@ def customer_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     return visits.customer_uplift(_events(spark, source_dir), registrations, _lookups(spark, source_dir))
 
 
+def funnel_fallout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many visits drop out between arriving, viewing a product, adding to the cart, checkout and purchase."""
+    return funnels.funnel_fallout(_events(spark, source_dir), _lookups(spark, source_dir))
+
+
+def campaign_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each campaign's sales, credited to the buyer's first ad click, to the last, or to all of them equally."""
+    registrations = read_source(spark, source_dir, "registrations")
+    return attribution.campaign_attribution(_events(spark, source_dir), registrations, _lookups(spark, source_dir))
+
+
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "web_events")
 

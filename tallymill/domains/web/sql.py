@@ -119,3 +119,60 @@ counted AS (
 SELECT variant, CAST(row_number() OVER (PARTITION BY variant ORDER BY hits DESC, page_id) AS INTEGER) AS place,
        page_id, title AS page_name, hits
 FROM counted QUALIFY place <= 3"""
+
+FUNNEL_FALLOUT = f"""{_TABLES}, viewed AS (
+    SELECT visit_id, min(sequence_number) AS step FROM clicks
+    WHERE event_type = 1 AND product_id IS NOT NULL AND visit_id IS NOT NULL AND sequence_number IS NOT NULL GROUP BY 1
+), added AS (
+    SELECT visit_id, min(sequence_number) AS step FROM clicks JOIN viewed USING (visit_id)
+    WHERE event_type = 2 AND product_id IS NOT NULL AND sequence_number > viewed.step GROUP BY 1
+), checked_out AS (
+    SELECT visit_id, min(sequence_number) AS step FROM clicks JOIN added USING (visit_id)
+    WHERE event_type = 1 AND lower(title) = 'checkout' AND sequence_number > added.step GROUP BY 1
+), bought AS (
+    SELECT DISTINCT visit_id FROM clicks JOIN checked_out USING (visit_id)
+    WHERE event_type = 3 AND sequence_number > step
+), stages (stage_no, stage_name, visits) AS (
+    SELECT 1, 'visit', count(*) FROM visit_counts
+    UNION ALL SELECT 2, 'product_view', count(*) FROM viewed
+    UNION ALL SELECT 3, 'cart_add', count(*) FROM added
+    UNION ALL SELECT 4, 'checkout', count(*) FROM checked_out
+    UNION ALL SELECT 5, 'purchase', count(*) FROM bought
+), losses AS (
+    SELECT *, visits - lead(visits) OVER (ORDER BY stage_no) AS fallen_out, max(visits) OVER () AS total FROM stages
+)
+SELECT * EXCLUDE (total), {percent("fallen_out", "visits")} AS fallout_percent,
+       {percent("visits", "total")} AS reach_percent
+FROM losses"""
+
+CAMPAIGN_ATTRIBUTION = """
+WITH timed AS (
+    FROM web_events WHERE visit_id IS NOT NULL AND event_time IS NOT NULL
+), campaigns AS (
+    FROM lookups WHERE kind = 'Campaign'
+), visits AS (
+    SELECT visit_id, coalesce('customer ' || min(customer_id), 'visit ' || visit_id) AS buyer,
+           min(event_time) FILTER (event_type = 3) AS sold
+    FROM timed LEFT JOIN (SELECT cookie_id, min(customer_id) AS customer_id FROM registrations GROUP BY 1)
+        USING (cookie_id)
+    GROUP BY visit_id
+), clicks AS (
+    SELECT buyer, event_time, id
+    FROM timed JOIN visits USING (visit_id) JOIN campaigns ON event_time BETWEEN start_date AND end_date
+    WHERE event_type = 5
+    QUALIFY row_number() OVER (PARTITION BY visit_id, event_time ORDER BY start_date DESC, title, id) = 1
+), credits AS (
+    SELECT id, 1 / count(*) OVER (PARTITION BY visit_id) AS share,
+           row_number() OVER (PARTITION BY visit_id ORDER BY event_time) = 1 AS is_first,
+           row_number() OVER (PARTITION BY visit_id ORDER BY event_time DESC) = 1 AS is_last
+    FROM visits LEFT JOIN clicks ON clicks.buyer = visits.buyer AND event_time <= sold WHERE sold IS NOT NULL
+), parts AS (
+    SELECT id, title FROM campaigns
+    UNION ALL BY NAME SELECT id, 1 AS click FROM clicks
+    UNION ALL BY NAME FROM credits
+    UNION ALL BY NAME SELECT NULL AS id
+)
+SELECT id AS campaign_id, max(title) AS campaign_name, count(click) AS clicks,
+       count(*) FILTER (is_first) AS first_click_sales, count(*) FILTER (is_last) AS last_click_sales,
+       coalesce(sum(share), 0) AS shared_sales
+FROM parts GROUP BY id"""

@@ -29,6 +29,13 @@ def with_campaign(visits: DataFrame, lookups: DataFrame) -> DataFrame:
     return match_interval(visits, "start_time", campaigns, "begins", "ends", preference).drop("begins", "ends")
 
 
+def with_customer(parts: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Add the smallest customer id that each row's cookie is registered to. The rows are computed only once."""
+    owners = registrations.groupBy("cookie_id").agg(F.min("customer_id").alias("customer_id"))
+    # Unless the owners can be broadcast, the rows are searched for hot cookies before they are joined.
+    return lookup_join(parts if is_small(owners) else materialize(parts), owners, ["cookie_id"], "left")
+
+
 def customer_visits(events: DataFrame, registrations: DataFrame) -> DataFrame:
     """One row per visit with its start, its counts and its customer, who is null for unregistered cookies.
 
@@ -76,10 +83,7 @@ def customer_uplift(events: DataFrame, registrations: DataFrame, lookups: DataFr
 
 def _owned_parts(events: DataFrame, registrations: DataFrame) -> DataFrame:
     """The counts of each visit and cookie, with the cookie's customer, from one scan of the events."""
-    owners = registrations.groupBy("cookie_id").agg(F.min("customer_id").alias("customer_id"))
-    parts = visit_counts(events, "cookie_id").drop("end_time")
-    # Unless the owners can be broadcast, the parts are searched for hot cookies before they are joined.
-    return lookup_join(parts if is_small(owners) else materialize(parts), owners, ["cookie_id"], "left")
+    return with_customer(visit_counts(events, "cookie_id").drop("end_time"), registrations)
 
 
 def _visit_totals() -> list[Column]:

@@ -45,6 +45,26 @@ def whole_path() -> Column:
     return F.when(F.size(stretches) > 0, F.array_join(stretches["text"], ", "))
 
 
+def stages_passed(events: DataFrame, session: str, number: str, stage: str, stages: int) -> DataFrame:
+    """How many of the stages 1, 2, 3 ... each session has ``passed`` in turn, at strictly rising step numbers.
+
+    Events without a stage or a number only show that their session exists. Each range of step numbers is
+    reduced to where it leads from every stage, so a session of any length gathers only short lists.
+    """
+    step = F.when(not_null(number, stage), F.struct(number, (-F.col(stage)).alias("negated")))
+    place = F.coalesce(F.floor(F.col(number) / STEPS_PER_STRETCH), F.lit(0)).alias("place")
+    # Of steps with one number the later stage comes first, so that no two of them are passed in a row.
+    stretches = events.groupBy(session, place).agg(F.sort_array(F.collect_set(step))["negated"].alias("steps"))
+
+    def advance(passed: Column, negated: Column) -> Column:
+        return F.when(-negated == passed + 1, passed + 1).otherwise(passed)
+
+    leads_to = F.transform(F.sequence(F.lit(0), F.lit(stages)), lambda start: F.aggregate("steps", start, advance))
+    in_order = F.sort_array(F.collect_list(F.struct("place", leads_to.alias("leads_to"))))
+    passed = F.aggregate(in_order, F.lit(0), lambda so_far, stretch: stretch["leads_to"][so_far])
+    return stretches.groupBy(session).agg(passed.alias("passed"))
+
+
 def funnel_activity(
     events: DataFrame, session: str, item: str, view: Column, add: Column, convert: Column
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from tallymill.domains.loyalty.jobs import BONUS_ITEM, PROMO_CUTOFF
 from tallymill.domains.retail import combinations, products, receipts
 from tallymill.domains.subscriptions import billing, changes, journeys
 from tallymill.domains.subscriptions.jobs import REPORT_YEAR, SNAPSHOT_DAY
-from tallymill.domains.web import funnels, purchase_model, traffic, visits
+from tallymill.domains.web import attribution, funnels, purchase_model, traffic, visits
 from tallymill.domains.web.jobs import MODEL_SPLIT_DATE
 from tallymill.domains.weekly import cleaning as weekly_cleaning
 from tallymill.domains.weekly import exploration, impact
@@ -153,12 +153,14 @@ def web() -> Study:
             Step("web_visit_summary", visits.visit_summary, events, "registrations", "lookups"),
             Step("web_campaign_uplift", visits.campaign_uplift, counts, "lookups"),
             Step("web_customer_uplift", visits.customer_uplift, events, "registrations", "lookups"),
+            Step("web_campaign_attribution", attribution.campaign_attribution, events, "registrations", "lookups"),
             Step(labelled, purchase_model.labelled_visits, counts, split_date=MODEL_SPLIT_DATE),
         ],
         follow_up=[
             Step("web_category_funnel", funnels.category_funnel, funnel, "lookups"),
             Step("web_funnel_leaders", funnels.funnel_leaders, funnel),
             Step("web_conversion_rates", funnels.conversion_rates, funnel),
+            Step("web_funnel_fallout", funnels.funnel_fallout, events, "lookups"),
             Step(model, purchase_model.train, labelled),
         ],
         score=[Step(scores, purchase_model.score, labelled, model)],

@@ -139,3 +139,42 @@ def test_a_very_long_visit_in_an_open_ended_campaign_is_listed_whole(spark, tmp_
     source = write_sources(tmp_path, lookups=[*LOOKUPS, forever], registrations=[], web_events=adds)
     cart = ", ".join(["Anorak"] * 2 + ["Boots" if page == 1 else "Anorak" for _, page in steps])
     assert rows_of(jobs.visit_summary(spark, source), "campaign_name", "cart_products") == [("Forever", cart)]
+
+
+def test_a_stage_counts_only_strictly_after_the_one_before(spark, tmp_path):
+    paths = {
+        "long": [(-9_000, 3, VIEW), (-1, 1, VIEW), (0, 1, ADD), (5_000, 3, VIEW), (2**31 - 1, None, PURCHASE)],
+        "tied": [(1, 1, VIEW), (1, 1, ADD), (2, 3, VIEW), (3, 1, PURCHASE)],
+        "early checkout": [(1, 1, VIEW), (2, 3, VIEW), (3, 2, ADD), (3, 2, ADD), (4, 1, PURCHASE)],
+        "unnumbered": [(None, 1, VIEW), (2, 1, ADD)],
+        None: [(1, 1, VIEW)],
+    }
+    rows = [(visit, None, page, kind, number, None) for visit, path in paths.items() for number, page, kind in path]
+    assert rows_of(jobs.funnel_fallout(spark, write_sources(tmp_path, lookups=LOOKUPS, web_events=rows))) == [
+        (1, "visit", 4, 1, "25.00", "100.00"),
+        (2, "product_view", 3, 1, "33.33", "75.00"),
+        (3, "cart_add", 2, 1, "50.00", "50.00"),
+        (4, "checkout", 1, 0, "0.00", "25.00"),
+        (5, "purchase", 1, None, None, "25.00"),
+    ]
+
+
+def test_a_sale_is_credited_to_its_buyers_clicks_up_to_that_moment(spark, tmp_path):
+    """Customer 1 buys after one April click, and again after two more in May. Visit e buys before it clicks."""
+    may = lookup(5, "Campaign", "May", start_date=LATE, end_date="2020-05-31 00:00:00")
+    soon, later = "2020-05-01 00:30:00", "2020-05-09 00:00:00"
+    steps = [("a", "x", CLICK, EARLY), ("a", "x", CLICK, EARLY), ("a", "x", PURCHASE, EARLY), ("b", "y", CLICK, LATE)]
+    steps += [("c", "x", CLICK, LATE), ("d", "y", PURCHASE, soon), ("d", None, PURCHASE, later)]
+    steps += [("d", "y", CLICK, later), ("e", None, PURCHASE, LATE), ("e", None, CLICK, soon), ("f", None, CLICK, None)]
+    source = write_sources(
+        tmp_path,
+        lookups=[*LOOKUPS, may, lookup(6, "Campaign", "Never")],
+        registrations=[(1, "x", None), (1, "y", None), (2, "y", None)],
+        web_events=[(visit, cookie, 1, kind, None, time) for visit, cookie, kind, time in steps],
+    )
+    assert rows_of(jobs.campaign_attribution(spark, source)) == [
+        (None, None, 0, 1, 1, 1.0),
+        (4, "April", 1, 2, 1, pytest.approx(4 / 3)),
+        (5, "May", 4, 0, 1, pytest.approx(2 / 3)),
+        (6, "Never", 0, 0, 0, 0.0),
+    ]
