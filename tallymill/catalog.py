@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,10 +15,16 @@ Job = Callable[..., DataFrame]
 def all_jobs() -> dict[str, Job]:
     """The jobs under names such as ``web.product_funnel``."""
     packages = ["sources", "plans", *[f"domains.{domain}" for domain in STUDIES], "streaming"]
-    jobs = {}
-    for package in packages:
-        module = import_module(f"tallymill.{package}.jobs")
-        for name, member in vars(module).items():
-            if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
-                jobs[f"{package.removeprefix('domains.')}.{name}"] = member
-    return jobs
+    return {
+        f"{package.removeprefix('domains.')}.{name}": job
+        for package in packages
+        for name, job in jobs_of(import_module(f"tallymill.{package}.jobs")).items()
+    }
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

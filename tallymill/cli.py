@@ -16,10 +16,11 @@ from tallymill.session import build_session
 from tallymill.sources.store import TableStore
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the command line over the given jobs, by default the business jobs."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     if options.command == "list":
         print("\n".join(_description(name, job) for name, job in jobs.items()))
         return
@@ -32,12 +33,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
-    run_job(spark, options.job, options.source, options.output, settings).show(options.show, truncate=60)
+    result = run_job(spark, options.job, jobs[options.job], options.source, options.output, settings)
+    result.show(options.show, truncate=60)
 
 
-def run_job(spark: SparkSession, name: str, source_dir: str, output_dir: str, settings: Mapping[str, Any]) -> DataFrame:
+def run_job(
+    spark: SparkSession, name: str, job: Job, source_dir: str, output_dir: str, settings: Mapping[str, Any]
+) -> DataFrame:
     """Run a job into ``output_dir``. A result that the job does not store itself is stored under the job's name."""
-    job = all_jobs()[name]
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, source_dir, output_dir, **settings)
     return TableStore(spark, output_dir).replace(name.replace(".", "_"), job(spark, source_dir, **settings))
