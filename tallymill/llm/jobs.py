@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import bpe, decontamination, extraction, quality, simhash, substrings, token_files, urls
+from tallymill.llm.chat_layouts import canonical_turns, gather_turns
+from tallymill.llm.chat_template import ChatTemplate, format_chats
 from tallymill.llm.passage_matching import PassageRules
 from tallymill.llm.token_counts import UnigramModel, count_tokens
 from tallymill.sources.reading import table_path
@@ -92,5 +94,20 @@ def url_verdicts(
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share", "bad_share_bound")
 
 
+def chat_examples(spark: SparkSession, source_dir: str, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Each conversation as training text with a loss mask."""
+    chats = format_chats(gather_turns(_read(spark, source_dir, "conversations")), template)
+    return chats.select("conv_id", "formatted", "loss_mask")
+
+
+def chat_records(
+    spark: SparkSession, source_dir: str, files: str = "*.jsonl", template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """Each line of JSON files in any known chat layout as training text, or as it is if its layout is unknown."""
+    chats = format_chats(canonical_turns(spark.read.text(f"{source_dir}/{files}"), "value"), template)
+    unknown = F.when(F.col("layout").isNull(), F.col("value")).alias("unknown_record")
+    return chats.select("layout", "formatted", "loss_mask", unknown)
+
+
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, table))
