@@ -15,19 +15,22 @@ from tallymill.llm.wrappers import GROUP, PROSE, PROSE_TAGS, VARIABLE, Evidence,
 
 # Tags, and words in class names, ids and roles, by which pages mark what is not their article, and what is.
 ASIDE_TAGS = frozenset("aside dialog footer menu nav".split())
-ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright discussion foot footer form gdpr hidden login"
-    " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related"
-    " replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar"
-    " topbar widget".split()
+COMMENT_WORDS = frozenset("comment comments discussion replies reply respond".split())
+ASIDE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary consent"
+    " contentinfo cookie cookies copyright foot footer form gdpr hidden login masthead menu modal nav navbar"
+    " navigation newsletter notice pager pagination popup promo recommended related search share sharing side"
+    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 # A slot is the host's own if it always had one text, and at least this many pages, and this share, have that.
 MIN_CONSTANT_PAGES, MIN_CONSTANT_SHARE = 2, 0.2
 
-_CONSTANT_WEIGHT, _TITLE_BONUS, _WORD_BONUS, _TAG_BONUS = 0.05, 5, 3, 10
+_CONSTANT_WEIGHT, _TITLE_BONUS, _WORD_BONUS, _TAG_BONUS = 0.05, 4, 3, 10
+_MIN_ARTICLE_CHARS = 300
+_MAX_INSET_SHARE = 0.3
+_EDITORIAL_TAGS = frozenset("blockquote figure h1 h2 pre td th".split())
 _INNER_TAGS = PROSE_TAGS | {GROUP, PROSE, "h1", "figcaption"}
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
 _STATE_NAME = re.compile(r"(?:^|[-_])(?:has|with|without|no|category|tag)[-_]")
@@ -48,6 +51,11 @@ class _Slot(NamedTuple):
     def element(self) -> Part:
         return self.ancestors[-2]
 
+    @property
+    def boxes(self) -> list[Part]:
+        """The ancestors that are a ``div`` with a name."""
+        return [part for part in self.ancestors if part.label.startswith("div ")]
+
 
 class ArticleFinder:
     """Chooses among the slots of the pages of one wrapper."""
@@ -58,15 +66,26 @@ class ArticleFinder:
             pages_by_text[slot.content.digest] += slot.content.pages
         pages = max((slot.content.pages for slot in wrapper.slots()), default=0)
         needed = max(MIN_CONSTANT_PAGES, MIN_CONSTANT_SHARE * pages)
+        self._constants = {digest for digest, count in pages_by_text.items() if count >= needed} - {VARIABLE}
+
+        # Names that would set aside most of what a host has to say are not believed.
+        self._misnomers: set[str] = set()
+        heaviest = max(filter(_may_be_misnamed, _slots(wrapper)), key=lambda slot: slot.evidence.chars, default=None)
+        remaining = sum(slot.evidence.chars for slot in filter(_may_be_misnamed, _candidates(wrapper, set())))
+        if heaviest and self._weight(heaviest) > _MIN_ARTICLE_CHARS and heaviest.evidence.chars > 3 * remaining:
+            self._misnomers = {part.label for part in heaviest.ancestors}
+        candidates = _candidates(wrapper, self._misnomers)
+        self._box_chars = _chars_by_box(candidates)
+
         # A host that has only copies of one page shows nothing about what is constant.
-        varies = any(not slot.is_link and slot.evidence.digest == VARIABLE for slot in _candidates(wrapper))
-        self._constants = {digest for digest, count in pages_by_text.items() if varies and count >= needed} - {VARIABLE}
+        if all(slot.is_link or self._is_constant(slot) for slot in candidates):
+            self._constants = set()
 
     def __call__(self, page: Part) -> list[bool]:
         """For each slot of a page's matched expression, whether it is part of the article."""
-        slots = _candidates(page)
+        slots = _candidates(page, self._misnomers)
         chosen = {slot.place for slot in self._article(slots)} if slots else set()
-        return [slot.place in chosen for slot in _slots(page, (), ())]
+        return [slot.place in chosen for slot in _slots(page)]
 
     def _article(self, slots: list[_Slot]) -> list[_Slot]:
         titles = [slot for slot in slots if slot.element.tag == "h1" and not self._is_constant(slot)]
@@ -79,6 +98,9 @@ class ArticleFinder:
         roots = _extent(best, examples[best])
 
         inside = [slot for slot in slots if slot.place[: len(roots[0])] in roots]
+        kinds, chars = {part.label for part in examples[best].ancestors[: len(best) + 1]}, _chars_by_box(inside)
+        chars = {box: max(own, self._box_chars[box]) for box, own in chars.items()}
+        inside = [slot for slot in inside if not _is_inset(slot, kinds, chars)]
         has_own_text = any(not slot.is_link and not self._is_constant(slot) for slot in inside)
         is_marked = any(part.tag == "article" for part in examples[best].ancestors)
         kept = [slot for slot in inside if self._belongs(slot)] if has_own_text or is_marked else []
@@ -90,7 +112,7 @@ class ArticleFinder:
         return slot.evidence.digest in self._constants
 
     def _weight(self, slot: _Slot) -> float:
-        chars = 0 if slot.is_link else slot.evidence.chars / slot.evidence.pages
+        chars = 0 if slot.is_link or slot.element.tag == "h1" else slot.evidence.chars / slot.evidence.pages
         return chars * _CONSTANT_WEIGHT if self._is_constant(slot) else chars
 
     def _belongs(self, slot: _Slot) -> bool:
@@ -100,7 +122,7 @@ class ArticleFinder:
         return is_plain or not (slot.is_link or (self._is_constant(slot) and not is_cell))
 
 
-def _slots(part: Part, place: tuple[int, ...], above: tuple[Part, ...]) -> Iterator[_Slot]:
+def _slots(part: Part, place: tuple[int, ...] = (), above: tuple[Part, ...] = ()) -> Iterator[_Slot]:
     for index, child in enumerate(part.children):
         if child.children:
             yield from _slots(child, (*place, index), (*above, part))
@@ -108,13 +130,13 @@ def _slots(part: Part, place: tuple[int, ...], above: tuple[Part, ...]) -> Itera
             yield _Slot((*place, index), (*above, part), child.label == LINK, child.content)
 
 
-def _candidates(page: Part) -> list[_Slot]:
+def _candidates(page: Part, misnomers: set[str]) -> list[_Slot]:
     """The slots that the markup does not set aside.
 
     A name such as ``sidebar-layout`` is not believed on an element that has the page's ``main`` element, or a
     title and most of its text. Of a header, only the headings inside an article stay.
     """
-    slots = list(_slots(page, (), ()))
+    slots = list(_slots(page))
     chars, titled, framing = Counter(), set(), set()
     for slot in slots:
         places = [slot.place[:depth] for depth in range(len(slot.ancestors))]
@@ -129,7 +151,8 @@ def _candidates(page: Part) -> list[_Slot]:
             words = _words(part)
             in_article = in_article or bool(words & ARTICLE_WORDS)
             is_header = "header" in words and not (in_article and slot.element.tag in HEADINGS)
-            is_named = (is_header or words & ASIDE_WORDS) and slot.place[:depth] not in framing
+            is_believed = slot.place[:depth] not in framing and part.label not in misnomers
+            is_named = is_believed and (is_header or words & ASIDE_WORDS)
             if is_named or part.tag in ASIDE_TAGS or (is_header and part.tag == "header"):
                 return True
         return False
@@ -152,10 +175,33 @@ def _holder_depth(slot: _Slot) -> int:
     return 0
 
 
+def _may_be_misnamed(slot: _Slot) -> bool:
+    is_beyond_doubt = any(part.tag in ASIDE_TAGS or _words(part) & COMMENT_WORDS for part in slot.ancestors)
+    return slot.evidence.digest == VARIABLE and not (slot.is_link or is_beyond_doubt)
+
+
+def _chars_by_box(slots: list[_Slot]) -> Counter:
+    chars = Counter()
+    for slot in slots:
+        chars[slot.boxes[-1].label if slot.boxes else None] += slot.evidence.chars
+    return chars
+
+
+def _is_inset(slot: _Slot, article_kinds: set[str], box_chars: dict[str | None, int]) -> bool:
+    """Whether a slot is in a box of its own kind that has little of the text, or is one of a series of records."""
+    boxes = [part for part in slot.boxes if part.label not in article_kinds]
+    is_editorial = any(part.tag in _EDITORIAL_TAGS for part in slot.ancestors[_holder_depth(slot) :])
+    if not boxes or is_editorial or any(_words(part) & ARTICLE_WORDS for part in boxes):
+        return False
+    is_record = any(part.repeated and any(inner.tag == "div" for inner in part.children) for part in boxes)
+    return is_record or box_chars[slot.boxes[-1].label] < _MAX_INSET_SHARE * max(box_chars.values())
+
+
 def _prominence(holder: tuple[int, ...], example: _Slot, titles: list[_Slot]) -> float:
     """What a holder's text counts for: more beside a title or under a telling name, and per instance if repeated."""
     line = example.ancestors[: len(holder) + 1]
-    bonus = _TITLE_BONUS ** sum(any(title.is_under(near) for title in titles) for near in (holder, holder[:-1]))
+    around = [title.place[: _holder_depth(title)] for title in titles]
+    bonus = _TITLE_BONUS ** max((example.is_under(near) + example.is_under(near[:-1]) for near in around), default=0)
     if any(part.tag == "article" for part in line):
         bonus *= _TAG_BONUS
     elif any(_words(part) & ARTICLE_WORDS for part in line):

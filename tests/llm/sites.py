@@ -30,6 +30,24 @@ STYLES = {
         "<div class=c8><div class=n1>{name}</div><p>{text}</p></div>",
         "<div class=b6><a href=/buy>{text}</a></div>",
     ),
+    "nested": (
+        "<div class=q7><ul>{menu}</ul></div><article><h1>{title}</h1><div class=y2>{teaser}</div>{body}"
+        "<div class=z9><h3>Readers write</h3>{comments}</div></article><div class=f5>{legal}</div>",
+        "<div class=c8><div class=n1>{name}</div><p>{text}</p></div>",
+        "<div class=b6>{text}</div>",
+    ),
+    "split": (
+        "<div class=q7><ul>{menu}</ul></div><div class=k2><div class=t1><h1>{title}</h1></div>"
+        "<div class=m4>{body}</div>{comments}</div><div class=f5><p>{teaser}<p class=l3>{legal}</div>",
+        "<div class=c8><div class=n1>{name}</div><p>{text}</p></div>",
+        "</div><div class=b6><p>{text}</p></div><div class=m4>",
+    ),
+    "misnamed": (
+        "<div class=menu><ul>{menu}</ul></div><h1>{title}</h1><div class='widget text'>{body}</div>"
+        "<div class='widget teaser'><p>{teaser}</div><div class=comments>{comments}</div><div>{legal}</div>",
+        "<p>{text}</p>",
+        "<div class=ad>{text}</div>",
+    ),
     "bare": (
         "<div><ul>{menu}</ul></div>{notice}<div><p>{motto}</p></div><div><h1>{title}</h1>{body}</div>"
         "<div>{comments}</div><div><p>{legal}</p></div>",
