@@ -44,7 +44,8 @@ def promo_points(
 
 def member_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sale with a member flag, and a member's sales ranked by day."""
-    return purchases.member_ranking(_sales(spark, source_dir), _members(spark, source_dir))
+    lookups = read_source(spark, source_dir, "lookups")
+    return purchases.member_ranking(_sales(spark, source_dir), _members(spark, source_dir), lookups)
 
 
 def weekly_signups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,11 +26,10 @@ WELCOME_DAYS = 7
 
 def menu_sales(orders: DataFrame, lookups: DataFrame) -> DataFrame:
     """One row per sale: an order line with a customer, a time and a known item. Identical lines all count."""
-    menu = entries(lookups, "Pizza", pizza_id="id", product_name="title", price="price")
     return (
         orders.where(not_null("customer_id", "order_time"))
         .select("customer_id", F.col("order_time").cast("date").alias("order_date"), "pizza_id")
-        .join(broadcast_if_small(menu), "pizza_id")
+        .join(broadcast_if_small(_menu(lookups)), "pizza_id")
     )
 
 
@@ -91,18 +90,25 @@ def promo_points(sales: DataFrame, members: DataFrame, bonus_item: str, cutoff:
     return days.join(members, "customer_id").groupBy("customer_id").agg(from_hundredths(F.sum(earned)).alias("points"))
 
 
-def member_ranking(sales: DataFrame, members: DataFrame) -> DataFrame:
-    """Every sale, flagged 'Y' if made as a member, with a member's buying days numbered from the first."""
+def member_ranking(sales: DataFrame, members: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Every sale, flagged 'Y' if made as a member, with a member's buying days numbered from the first.
+
+    Only ids go through the shuffles. Names and prices are added at the end.
+    """
     flag = F.when(F.col("order_date") >= F.col("join_date"), "Y").otherwise("N")
     day_rank = F.dense_rank().over(Window.partitionBy("customer_id", "member_flag").orderBy("order_date"))
     ranked = (
-        _counted(sales)
+        _counted(sales.select("customer_id", "order_date", "pizza_id"))
         .join(members, "customer_id", "left")
         .withColumn("member_flag", flag)
         .withColumn("ranking", F.when(F.col("member_flag") == "Y", day_rank))
     )
-    columns = ["customer_id", "order_date", "product_name", "price", "member_flag", "ranking"]
-    return repeat_rows(ranked.select(*columns, "purchases"), "purchases").select(columns)
+    named = repeat_rows(ranked.drop("join_date"), "purchases").join(broadcast_if_small(_menu(lookups)), "pizza_id")
+    return named.select("customer_id", "order_date", "product_name", "price", "member_flag", "ranking")
+
+
+def _menu(lookups: DataFrame) -> DataFrame:
+    return entries(lookups, "Pizza", pizza_id="id", product_name="title", price="price")
 
 
 def _counted(sales: DataFrame) -> DataFrame:

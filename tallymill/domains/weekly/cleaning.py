@@ -27,19 +27,30 @@ def with_real_dates(weekly_sales: DataFrame) -> DataFrame:
     return evaluate_once(weekly_sales.withColumn("week_date", parse_day_first(F.col("week_date"))), "week_date")
 
 
+def with_segments(weekly_sales: DataFrame) -> DataFrame:
+    """Give ``segment`` one spelling, and decode its age band and demographic."""
+    segment = F.upper("segment")
+    return weekly_sales.withColumns(
+        {
+            "segment": F.when(segment.isin(*SEGMENTS), segment).when(segment == "NULL", UNKNOWN),
+            "age_band": decode(F.substring("segment", -1, 1), AGE_BANDS, UNKNOWN),
+            "demographic": decode(F.upper(F.substring("segment", 1, 1)), DEMOGRAPHICS, UNKNOWN),
+        }
+    )
+
+
 def clean(weekly_sales: DataFrame) -> DataFrame:
     """Real dates, calendar fields, decoded segments and sales per transaction."""
-    segment = F.upper("segment")
-    return with_calendar(with_real_dates(weekly_sales), "week_date").select(
+    return with_calendar(with_segments(with_real_dates(weekly_sales)), "week_date").select(
         "week_date",
         "week_number",
         "month_number",
         "calendar_year",
         "region",
         "platform",
-        F.when(segment.isin(*SEGMENTS), segment).when(segment == "NULL", UNKNOWN).alias("segment"),
-        decode(F.substring("segment", -1, 1), AGE_BANDS, UNKNOWN).alias("age_band"),
-        decode(F.upper(F.substring("segment", 1, 1)), DEMOGRAPHICS, UNKNOWN).alias("demographic"),
+        "segment",
+        "age_band",
+        "demographic",
         "customer_type",
         "transactions",
         "sales",

@@ -65,7 +65,7 @@ def demographic_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def retail_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Age bands and demographics ranked by their sales on the retail platform."""
-    return exploration.retail_contribution(_sales(spark, source_dir))
+    return exploration.retail_contribution(cleaning.with_segments(read_source(spark, source_dir, "weekly_sales")))
 
 
 def transaction_size(spark: SparkSession, source_dir: str) -> DataFrame:

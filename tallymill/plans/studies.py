@@ -33,7 +33,7 @@ def loyalty() -> Study:
             Step("loyalty_favourite_items", purchases.favourite_items, sales),
             Step("loyalty_items_around_join", purchases.items_around_join, sales, members),
             Step("loyalty_promo_points", purchases.promo_points, sales, members, **promotion),
-            Step("loyalty_member_ranking", purchases.member_ranking, sales, members),
+            Step("loyalty_member_ranking", purchases.member_ranking, sales, members, "lookups"),
             Step("loyalty_weekly_signups", membership.weekly_signups, members),
         ],
     )
