@@ -44,10 +44,11 @@ def attach(documents: DataFrame, findings: DataFrame, key: Column | None = None)
 
 
 def join_by_key(documents: DataFrame, stored: DataFrame, key: str = "key", how: JoinType = "inner") -> DataFrame:
-    """Broadcast a small table, and else salt the join. Hot keys show in the ids, so no text is read to find them."""
+    """Broadcast a small table, and else salt the join. Unless an id is hot, no text is read to look for hot keys."""
     if is_small(stored):
         return documents.join(F.broadcast(stored), key, how)
-    return salted_join(documents, stored, [key], how, find_hot_keys(documents, f"{key}.doc_id"))
+    hot = find_hot_keys(documents, f"{key}.doc_id") and find_hot_keys(documents, key)
+    return salted_join(documents, stored, [key], how, hot)
 
 
 def own_columns(documents: DataFrame, **changed: Column) -> list[Column]:
