@@ -7,12 +7,14 @@ element, such as a reader's comment, counts with one instance. What the markup s
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from tallymill.llm.html_tokens import HEADINGS, LINK, TEXT
 from tallymill.llm.wrappers import GROUP, PROSE, PROSE_TAGS, VARIABLE, Evidence, Part
 
+Place = tuple[int, ...]
+
 # Tags, and words in class names, ids and roles, by which pages mark what is not their article, and what is.
 ASIDE_TAGS = frozenset("aside dialog footer menu nav".split())
 COMMENT_WORDS = frozenset("comment comments discussion replies reply respond".split())
@@ -27,10 +29,16 @@ ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # A slot is the host's own if it always had one text, and at least this many pages, and this share, have that.
 MIN_CONSTANT_PAGES, MIN_CONSTANT_SHARE = 2, 0.2
 
+# What a character counts for if it is constant, near the title, or under one of the ARTICLE_WORDS or an article tag.
 _CONSTANT_WEIGHT, _TITLE_BONUS, _WORD_BONUS, _TAG_BONUS = 0.05, 4, 3, 10
-_MIN_ARTICLE_CHARS = 300
+
+# A name is overruled for a slot with this many changing characters a page, and this many times all other slots'.
+_MISNAMED_CHARS, _MISNAMED_FACTOR = 300, 3
+
+# A box inside the article is an inset if it has under this share of the largest box's text, and none of these tags.
 _MAX_INSET_SHARE = 0.3
 _EDITORIAL_TAGS = frozenset("blockquote figure h1 h2 pre td th".split())
+
 _INNER_TAGS = PROSE_TAGS | {GROUP, PROSE, "h1", "figcaption"}
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
 _STATE_NAME = re.compile(r"(?:^|[-_])(?:has|with|without|no|category|tag)[-_]")
@@ -39,18 +47,23 @@ _STATE_NAME = re.compile(r"(?:^|[-_])(?:has|with|without|no|category|tag)[-_]")
 class _Slot(NamedTuple):
     """A slot with its ancestors. ``place`` is its index in each of them, so a prefix of it names one."""
 
-    place: tuple[int, ...]
+    place: Place
     ancestors: tuple[Part, ...]
     is_link: bool
     evidence: Evidence
 
-    def is_under(self, place: tuple[int, ...]) -> bool:
-        return self.place[: len(place)] == place
+    def is_under(self, places: set[Place]) -> bool:
+        return any(self.place[:depth] in places for depth in range(len(self.place)))
 
     @property
     def element(self) -> Part:
         return self.ancestors[-2]
 
+    @property
+    def own_chars(self) -> float:
+        """The characters per page, unless they are links."""
+        return 0 if self.is_link else self.evidence.chars / self.evidence.pages
+
     @property
     def boxes(self) -> list[Part]:
         """The ancestors that are a ``div`` with a name."""
@@ -61,22 +74,9 @@ class ArticleFinder:
     """Chooses among the slots of the pages of one wrapper."""
 
     def __init__(self, wrapper: Part):
-        pages_by_text = Counter()
-        for slot in wrapper.slots():
-            pages_by_text[slot.content.digest] += slot.content.pages
-        pages = max((slot.content.pages for slot in wrapper.slots()), default=0)
-        needed = max(MIN_CONSTANT_PAGES, MIN_CONSTANT_SHARE * pages)
-        self._constants = {digest for digest, count in pages_by_text.items() if count >= needed} - {VARIABLE}
-
-        # Names that would set aside most of what a host has to say are not believed.
-        self._misnomers: set[str] = set()
-        heaviest = max(filter(_may_be_misnamed, _slots(wrapper)), key=lambda slot: slot.evidence.chars, default=None)
-        remaining = sum(slot.evidence.chars for slot in filter(_may_be_misnamed, _candidates(wrapper, set())))
-        if heaviest and self._weight(heaviest) > _MIN_ARTICLE_CHARS and heaviest.evidence.chars > 3 * remaining:
-            self._misnomers = {part.label for part in heaviest.ancestors}
+        self._constants, self._misnomers = _constant_texts(wrapper), _misnomers(wrapper)
         candidates = _candidates(wrapper, self._misnomers)
         self._box_chars = _chars_by_box(candidates)
-
         # A host that has only copies of one page shows nothing about what is constant.
         if all(slot.is_link or self._is_constant(slot) for slot in candidates):
             self._constants = set()
@@ -94,10 +94,12 @@ class ArticleFinder:
             holder = slot.place[: _holder_depth(slot)]
             scores[holder] += self._weight(slot)
             examples[holder] = slot
-        best = max(scores, key=lambda holder: scores[holder] * _prominence(holder, examples[holder], titles))
-        roots = _extent(best, examples[best])
+        beside = {title.place[: _holder_depth(title)] for title in titles}
+        rings = beside, {place[:-1] for place in beside}
+        best = max(scores, key=lambda holder: scores[holder] * _prominence(holder, examples[holder], rings))
+        roots = set(_extent(best, examples[best]))
 
-        inside = [slot for slot in slots if slot.place[: len(roots[0])] in roots]
+        inside = [slot for slot in slots if slot.is_under(roots)]
         kinds, chars = {part.label for part in examples[best].ancestors[: len(best) + 1]}, _chars_by_box(inside)
         chars = {box: max(own, self._box_chars[box]) for box, own in chars.items()}
         inside = [slot for slot in inside if not _is_inset(slot, kinds, chars)]
@@ -112,7 +114,7 @@ class ArticleFinder:
         return slot.evidence.digest in self._constants
 
     def _weight(self, slot: _Slot) -> float:
-        chars = 0 if slot.is_link or slot.element.tag == "h1" else slot.evidence.chars / slot.evidence.pages
+        chars = 1 if slot.element.tag == "h1" else slot.own_chars
         return chars * _CONSTANT_WEIGHT if self._is_constant(slot) else chars
 
     def _belongs(self, slot: _Slot) -> bool:
@@ -122,7 +124,7 @@ class ArticleFinder:
         return is_plain or not (slot.is_link or (self._is_constant(slot) and not is_cell))
 
 
-def _slots(part: Part, place: tuple[int, ...] = (), above: tuple[Part, ...] = ()) -> Iterator[_Slot]:
+def _slots(part: Part, place: Place = (), above: tuple[Part, ...] = ()) -> Iterator[_Slot]:
     for index, child in enumerate(part.children):
         if child.children:
             yield from _slots(child, (*place, index), (*above, part))
@@ -140,7 +142,7 @@ def _candidates(page: Part, misnomers: set[str]) -> list[_Slot]:
     chars, titled, framing = Counter(), set(), set()
     for slot in slots:
         places = [slot.place[:depth] for depth in range(len(slot.ancestors))]
-        chars.update(dict.fromkeys(places, 0 if slot.is_link else slot.evidence.chars / slot.evidence.pages))
+        chars.update(dict.fromkeys(places, slot.own_chars))
         titled.update(places if slot.element.tag == "h1" else ())
         framing.update(places[: next((d + 1 for d, part in enumerate(slot.ancestors) if part.tag == "main"), 0)])
     framing |= {place for place in titled if 2 * chars[place] > chars[()]}
@@ -175,9 +177,26 @@ def _holder_depth(slot: _Slot) -> int:
     return 0
 
 
-def _may_be_misnamed(slot: _Slot) -> bool:
-    is_beyond_doubt = any(part.tag in ASIDE_TAGS or _words(part) & COMMENT_WORDS for part in slot.ancestors)
-    return slot.evidence.digest == VARIABLE and not (slot.is_link or is_beyond_doubt)
+def _constant_texts(wrapper: Part) -> set[int]:
+    pages_by_text = Counter()
+    for slot in wrapper.slots():
+        pages_by_text[slot.content.digest] += slot.content.pages
+    needed = max(MIN_CONSTANT_PAGES, MIN_CONSTANT_SHARE * wrapper.pages)
+    return {digest for digest, pages in pages_by_text.items() if pages >= needed} - {VARIABLE}
+
+
+def _misnomers(wrapper: Part) -> set[str]:
+    """The labels that would set aside most of what a host has to say. Tags and comments are always believed."""
+
+    def is_in_doubt(slot: _Slot) -> bool:
+        is_certain = any(part.tag in ASIDE_TAGS or _words(part) & COMMENT_WORDS for part in slot.ancestors)
+        return slot.evidence.digest == VARIABLE and not (slot.is_link or is_certain)
+
+    heaviest = max(filter(is_in_doubt, _slots(wrapper)), key=lambda slot: slot.evidence.chars, default=None)
+    rest = sum(slot.evidence.chars for slot in filter(is_in_doubt, _candidates(wrapper, set())))
+    if heaviest and heaviest.own_chars > _MISNAMED_CHARS and heaviest.evidence.chars > _MISNAMED_FACTOR * rest:
+        return {part.label for part in heaviest.ancestors}
+    return set()
 
 
 def _chars_by_box(slots: list[_Slot]) -> Counter:
@@ -197,11 +216,10 @@ def _is_inset(slot: _Slot, article_kinds: set[str], box_chars: dict[str | None,
     return is_record or box_chars[slot.boxes[-1].label] < _MAX_INSET_SHARE * max(box_chars.values())
 
 
-def _prominence(holder: tuple[int, ...], example: _Slot, titles: list[_Slot]) -> float:
+def _prominence(holder: Place, example: _Slot, title_rings: Iterable[set[Place]]) -> float:
     """What a holder's text counts for: more beside a title or under a telling name, and per instance if repeated."""
     line = example.ancestors[: len(holder) + 1]
-    around = [title.place[: _holder_depth(title)] for title in titles]
-    bonus = _TITLE_BONUS ** max((example.is_under(near) + example.is_under(near[:-1]) for near in around), default=0)
+    bonus = _TITLE_BONUS ** sum(map(example.is_under, title_rings))
     if any(part.tag == "article" for part in line):
         bonus *= _TAG_BONUS
     elif any(_words(part) & ARTICLE_WORDS for part in line):
@@ -210,7 +228,7 @@ def _prominence(holder: tuple[int, ...], example: _Slot, titles: list[_Slot]) ->
     return bonus / min(slot.content.blocks / slot.content.pages for slot in repeated.slots()) if repeated else bonus
 
 
-def _extent(holder: tuple[int, ...], example: _Slot) -> list[tuple[int, ...]]:
+def _extent(holder: Place, example: _Slot) -> list[Place]:
     """The elements that make up the article: the one marked so, or the holder with its siblings of the same kind."""
     line = example.ancestors[: len(holder) + 1]
     marked = [depth for depth, part in enumerate(line) if part.tag == "article"]

@@ -53,6 +53,10 @@ class Part(NamedTuple):
     def tag(self) -> str:
         return self.label.partition(" ")[0]
 
+    @property
+    def pages(self) -> int:
+        return max((slot.content.pages for slot in self.slots()), default=0)
+
     def slots(self) -> Iterator["Part"]:
         for child in self.children:
             yield from child.slots() if child.children else [child]
@@ -141,17 +145,13 @@ def matched(page: Part, wrapper: Part) -> Part:
         if part.label == GROUP:
             return part._replace(children=tuple(map(stray, part.children)))
         alike = [other for other in siblings if (other.optional or other.repeated) and _resembles(other, part)]
-        return matched(part, max(alike, key=_pages)) if alike else part
+        return matched(part, max(alike, key=lambda other: other.pages)) if alike else part
 
     pairs = _align(page.children, wrapper.children)
     children = tuple(matched(ours, theirs) if theirs else stray(ours) for ours, theirs in pairs if ours)
     return Part(page.label, children, wrapper.optional, page.repeated or wrapper.repeated, wrapper.content)
 
 
-def _pages(part: Part) -> int:
-    return max((slot.content.pages for slot in part.slots()), default=0)
-
-
 def _folded(siblings: list[Part]) -> tuple[Part, ...]:
     """Fold the repetitions that a single page shows."""
     parts: list[Part] = []

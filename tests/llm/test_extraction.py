@@ -10,7 +10,7 @@ from tallymill.llm import extraction, jobs, wrappers
 from tallymill.llm.html_tokens import CLOSE, read_page
 from tallymill.llm.wrappers import Part
 from tests.llm import sites
-from tests.llm.support import nulls_first
+from tests.llm.support import nulls_first, prose
 from tests.support import frame, read_rows, rows_of
 
 
@@ -73,8 +73,10 @@ def test_a_wrapper_matches_all_its_pages_and_extracts_held_out_ones(style):
         ("<article>" + "<div>a" * 5_000, "\n\n".join("a" * 5_000)),
         ("<article>" + "<p>a</p><div><h2>b</h2></div>" * 5_000, "\n\n".join("ab" * 5_000)),
         ("<p>a" + "<svg <a href='" * 20_000, "a"),
+        ("<article>" + "".join(f"<div id=x{n}><h1>a</h1></div>" for n in prose(1, 5_000)), "\n\n".join("a" * 5_000)),
+        ("<div><a href=/>Home</a></div><div><h1>Only a title</h1></div>", "Only a title"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_broken_and_extreme_pages_on_their_own(markup, expected):
     assert extraction.Extractor().text(markup, None) == expected
