@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import date, datetime
 from decimal import Decimal
 from importlib import import_module
@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.catalog import all_jobs
@@ -93,8 +94,12 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     yield work
     context.listenerBus().waitUntilEmpty()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
-    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
-        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        # Once a session has run many stages, Spark forgets those that it skipped, and then the oldest.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+    assert work["read"] > 0
 
 
 def stated_jobs() -> dict[str, str]:
