@@ -93,13 +93,15 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     first_job = context.dagScheduler().numTotalJobs()
     yield work
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    job_ids, statuses = range(first_job, context.dagScheduler().numTotalJobs()), context.statusStore()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, job_ids)
     for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
-        # Once a session has run many stages, Spark forgets those that it skipped, and then the oldest.
+        # Once a session has run many stages, Spark forgets those that it skipped.
         with suppress(Py4JJavaError):
-            stage = context.statusStore().lastStageAttempt(stage_id)
+            stage = statuses.lastStageAttempt(stage_id)
             work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
-    assert work["read"] > 0
+            work["tasks"] += stage.numCompleteTasks()
+    assert work["tasks"] == sum(statuses.job(job_id).numCompletedTasks() for job_id in job_ids), "work went uncounted"
 
 
 def stated_jobs() -> dict[str, str]:
