@@ -6,7 +6,7 @@ and the wrapper does not depend on how the input was partitioned. Only expressio
 """
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial, reduce
+from functools import lru_cache, reduce
 from itertools import groupby, islice, repeat
 from operator import add
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from tallymill.llm.batches import bounded, strings_of
 from tallymill.llm.html_tokens import read_page
 from tallymill.llm.rows import store, text_or_empty
 from tallymill.llm.urls import url_host
-from tallymill.llm.wrappers import Evidence, Part, expression_of, from_json, generalize, matched, pruned, to_json
+from tallymill.llm.wrappers import Evidence, Part, expression_of, from_json, generalize, matched, to_json
 from tallymill.operators.skew import lookup_join
 
 # The branches of a host's alignment tree, level by level. At the first, every shape is a branch.
@@ -52,13 +52,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A stored row per ``host``: its number of ``pages``, and its ``wrapper`` as JSON for ``wrappers.from_json``.
 
     The wrapper is null where there is nothing to compare: for a host with one page, and for the empty host.
+    It keeps every slot of every page, so its size grows with the variety of the host's markup.
     """
     rows = pages.select(url_host(F.col("url")).alias("host"), text_or_empty("html"))
     rows = rows.mapInArrow(_summarize, _WRAPPER_COLUMNS)
-    for level, branches in enumerate(BRANCHES):
+    for branches in BRANCHES:
         placed = rows.withColumnRenamed("branch", "twig").withColumn("branch", F.col("twig") % branches)
         ordered = placed.repartition("host", "branch").sortWithinPartitions("host", "branch", "twig")
-        rows = ordered.mapInArrow(partial(_merge_branches, level == 0), _WRAPPER_COLUMNS)
+        rows = ordered.mapInArrow(_merge_branches, _WRAPPER_COLUMNS)
     is_informative = (F.col("host") != "") & (F.col("pages") > 1)
     return store(rows.select("host", "pages", F.when(is_informative, F.col("wrapper")).alias("wrapper")))
 
@@ -133,18 +134,17 @@ def _summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _batches_of(rows)
 
 
-def _merge_branches(same_shape: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_branches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold the sorted rows of each branch into one, holding two expressions at a time."""
 
     def merge(left: tuple[int, Part], right: tuple[int, Part]) -> tuple[int, Part]:
-        wrapper = generalize(left[1], right[1])
-        return left[0] + right[0], wrapper if same_shape else pruned(wrapper)
+        return left[0] + right[0], generalize(left[1], right[1])
 
     def merged() -> Iterator[tuple[str, int, int, Part]]:
         rows = (row for batch in bounded(batches, "wrapper") for row in batch.to_pylist())
         for key, branch in groupby(rows, lambda row: (row["host"], row["branch"])):
             pages, wrapper = reduce(merge, ((row["pages"], from_json(row["wrapper"])) for row in branch))
-            yield *key, pages, pruned(wrapper)
+            yield *key, pages, wrapper
 
     return _batches_of(merged())
 

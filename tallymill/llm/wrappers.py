@@ -23,9 +23,6 @@ MAX_PERIOD, MIN_REPEATS = 3, 3
 MIN_RESEMBLANCE = 0.75
 _NAME_WEIGHT = 0.5
 
-# A wrapper forgets its rarest slots beyond this many. A page is then judged there by its own text alone.
-MAX_SLOTS = 400
-
 
 class Evidence(NamedTuple):
     """What filled a slot. ``digest`` is that of the text if it was always the same, and else ``VARIABLE``."""
@@ -120,20 +117,6 @@ def generalize(left: Part, right: Part) -> Part:
     return Part(left.label, tuple(_by_label(children) if left.label == PROSE else children), *flags)
 
 
-def pruned(wrapper: Part) -> Part:
-    """The wrapper with only its ``MAX_SLOTS`` commonest slots."""
-    slots = list(wrapper.slots())
-    if len(slots) <= MAX_SLOTS:
-        return wrapper
-    kept = set(sorted(range(len(slots)), key=lambda at: -slots[at].content.pages)[:MAX_SLOTS])
-
-    def without_empty(part: Part) -> Part:
-        children = map(without_empty, part.children)
-        return part._replace(children=tuple(child for child in children if child.children or child.content))
-
-    return without_empty(wrapper.filled(slot.content if at in kept else None for at, slot in enumerate(slots)))
-
-
 def matched(page: Part, wrapper: Part) -> Part:
     """A page's expression with what the wrapper knows about each of its parts.
 

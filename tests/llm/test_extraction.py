@@ -82,15 +82,29 @@ def test_broken_and_extreme_pages_on_their_own(markup, expected):
     assert extraction.Extractor().text(markup, None) == expected
 
 
-def test_a_wrapper_that_outgrows_its_size_loses_no_text(monkeypatch):
-    monkeypatch.setattr(wrappers, "MAX_SLOTS", 3)
+def test_a_wrapper_that_lacks_some_slots_loses_no_text():
     pages = [f"<nav>Home</nav><article><p>first {n}</p><div class={'x' * n}>second {n}</div>" for n in range(1, 9)]
-    wrapper = wrappers.pruned(wrapper_of(pages))
+    wrapper = wrapper_of([pages[0], *(page.partition("<div")[0] for page in pages[1:])])
     assert len(list(wrapper.slots())) == 3
     texts = [extraction.Extractor().text(page, wrappers.to_json(wrapper)) for page in pages]
     assert texts == [f"first {n}\n\nsecond {n}" for n in range(1, 9)]
 
 
+@pytest.mark.parametrize(("templates", "boxes"), [(1, 450), (15, 30)])
+def test_a_host_with_hundreds_of_slots_still_knows_its_constant_text(spark, templates, boxes):
+    def page(template: int, number: int) -> str:
+        name = "x" + "".join(prose(template, 2))
+        menu = "".join(f"<div class=x{''.join(prose(1_000 + box, 2))}>Menu</div>" for box in range(boxes))
+        article = f"<article><p>Story {number}</p><div>Thank you for reading us.</div></article>"
+        return f"<div class={name}><nav>{menu}</nav>{article}</div>"
+
+    rows = [(n, f"http://large.example/{n}", page(n % templates, n)) for n in range(3 * templates)]
+    pages = pages_frame(spark, rows)
+    assert rows_of(extraction.extract_text(pages), "page_id", "text") == [(n, f"Story {n}") for n in range(len(rows))]
+    wrapper = wrappers.from_json(extraction.infer_wrappers(pages).first().wrapper)
+    assert [slot.content.pages for slot in wrapper.slots()] == [3] * templates * (boxes + 2)
+
+
 def test_every_row_gets_its_article_with_a_hot_host_copies_and_nulls(spark, as_at_scale):
     rows = [(n, f"http://{style}.example/{n}", *sites.page(style, n)) for style in sites.STYLES for n in range(12)]
     rows += [(n, f"http://OPAQUE.example/{n}", *sites.page("opaque", n)) for n in range(12, 60)]
