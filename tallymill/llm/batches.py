@@ -58,12 +58,20 @@ class Ragged(NamedTuple):
     def row(self, index: int) -> np.ndarray:
         return self.values[self.offsets[index] : self.offsets[index + 1]]
 
+    def take(self, lists: np.ndarray) -> "Ragged":
+        return Ragged.from_bytes(self.to_bytes().take(lists), self.values.dtype)
+
+    def slices(self, lists: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> "Ragged":
+        """Parts of the given lists. One that would run past the end of its list stops there."""
+        lengths = np.minimum(lengths, self.lengths()[lists] - starts).clip(0)
+        return Ragged(self.values[ranges(self.offsets[lists] + starts, lengths)], offsets_of(lengths))
+
     def sums(self) -> np.ndarray:
         return np.diff(offsets_of(self.values)[self.offsets])
 
     def joined(self, picks: "Ragged") -> "Ragged":
         """For each list of indexes in ``picks``, the lists that it names, concatenated."""
-        taken = Ragged.from_bytes(self.to_bytes().take(picks.values), self.values.dtype)
+        taken = self.take(picks.values)
         return Ragged(taken.values, taken.offsets[picks.offsets])
 
 
