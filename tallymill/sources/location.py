@@ -1,5 +1,6 @@
 """File-system questions that the DataFrame API cannot ask, for any store that Hadoop can reach."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -49,9 +50,17 @@ class Location:
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that lasts until the Spark application ends."""
+
+class TemporaryFolder(Location):
+    """A new folder under a name of its own, which lasts until it is removed or the Spark application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/tallymill-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         if self.exists():
             raise FileExistsError(self.uri())
         self.create_folder()
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -1,12 +1,11 @@
 """Intermediate tables on shared storage, where they survive the loss of any executor."""
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.location import Location
+from tallymill.sources.location import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
@@ -20,9 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared folder. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/tallymill-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,10 +27,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Without dictionaries, a long value that repeats takes space each time, so the files bound the rows' size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows.parquet"
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+class LoopState:
+    """The scratch table that a loop hands from pass to pass. It takes the disk of two passes, however many run."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, and then remove the one before it, which must not be read again."""
+        folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+        stored = _written(rows, folder.path)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored
 
 
 @contextmanager
@@ -43,3 +53,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows.parquet"
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -3,6 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallymill.sources import footers, jobs, scratch
+from tallymill.sources.location import Location
 from tallymill.sources.reading import SchemaMismatchError, read_source
 from tallymill.sources.store import TableStore
 from tests.support import deliver, frame, rows_of, write_sources
@@ -134,3 +135,12 @@ def test_without_a_checkpoint_folder_scratch_tables_go_to_the_warehouse(spark, m
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.checkpoint.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     assert scratch.shared_folder(spark) == spark.conf.get("spark.sql.warehouse.dir")
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state, rows, files = scratch.LoopState(), spark.range(2), []
+    for _ in range(3):
+        rows = state.advance(rows.selectExpr("id + 1 AS id"))
+        files.append(Location(spark, rows.inputFiles()[0]))
+    assert rows_of(rows) == [(3,), (4,)]
+    assert [file.exists() for file in files] == [False, False, True]
