@@ -5,13 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm import bpe, decontamination, extraction, quality, simhash, substrings, token_files, urls
+from tallymill.llm import (
+    bpe,
+    decontamination,
+    divergence,
+    extraction,
+    languages,
+    quality,
+    simhash,
+    substrings,
+    token_files,
+    urls,
+    vector_codes,
+)
 from tallymill.llm.chat_layouts import canonical_turns, gather_turns
 from tallymill.llm.chat_template import ChatTemplate, format_chats
 from tallymill.llm.passage_matching import PassageRules
 from tallymill.llm.token_counts import UnigramModel, count_tokens
+from tallymill.operators.skew import lookup_join
 from tallymill.sources.reading import table_path
-from tallymill.sources.scratch import scratch_folder
+from tallymill.sources.scratch import materialize, scratch_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
@@ -109,5 +122,38 @@ def chat_records(
     return chats.select("layout", "formatted", "loss_mask", unknown)
 
 
+def language_report(
+    spark: SparkSession, source_dir: str, features: languages.NgramFeatures = languages.NgramFeatures()
+) -> DataFrame:
+    """Each document's predicted language, by a model that never saw the quarter of them that is ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    documents = _read(spark, source_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = languages.train(documents.where(~F.col("held_out")), features)
+    return languages.identify(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def embedding_codes(
+    spark: SparkSession, source_dir: str, settings: vector_codes.CodeSettings = vector_codes.CodeSettings()
+) -> DataFrame:
+    """Each embedding's code of a byte per part, with its error, that of its whole label, and the codebooks' digest."""
+    coded, codebooks = vector_codes.compress(_read(spark, source_dir, "embeddings"), settings, carry=["label"])
+    # As a struct, a null label joins like any other.
+    grouped = coded.withColumn("label", F.struct("label"))
+    totals = materialize(grouped.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("rows")))
+    digest = F.lit(codebooks.sha256()).alias("codebooks_sha256")
+    rows = lookup_join(grouped, totals, ["label"], fact_count="rows")
+    return rows.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
+
+
+def source_divergence(
+    spark: SparkSession,
+    source_dir: str,
+    min_documents: int = divergence.MIN_DOCUMENTS,
+    top_terms: int = divergence.TOP_TERMS,
+) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that it overuses most."""
+    return divergence.audit_sources(_read(spark, source_dir, "documents"), min_documents, top_terms)
+
+
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, table))

@@ -54,3 +54,54 @@ SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule, verdict
 FROM urls LEFT JOIN rules ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
 QUALIFY row_number() OVER (PARTITION BY n ORDER BY length(rule) DESC) = 1
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS n, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), occurrences AS (
+    SELECT n, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+), counts AS (
+    SELECT lang, source, term, count(n)::HUGEINT AS uses
+    FROM (SELECT DISTINCT lang, source FROM texts)
+    LEFT JOIN (SELECT lang, term FROM occurrences GROUP BY ALL HAVING count(DISTINCT n) >= 10) USING (lang)
+    LEFT JOIN occurrences USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT *, 2 * count(*) OVER (PARTITION BY lang, source) AS smoothing,
+           1 + 1000000000 * (uses + 2) // (sum(uses) OVER (PARTITION BY lang, source) + smoothing) AS p,
+           1 + 1000000000 * (sum(uses) OVER (PARTITION BY lang, term) + 2)
+               // (sum(uses) OVER (PARTITION BY lang) + smoothing) AS q
+    FROM counts
+), parts AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS f
+    FROM shares a JOIN shares b ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source <> b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE uses > 0 AND p > q
+)
+SELECT lang, source, part, item, f::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY f DESC, item)::INTEGER AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 10
+"""
+
+CHAT_DIGESTS = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), escapes AS (
+    SELECT *, list_sum(list_transform(
+        ['\', '<s>', '<|text|>', '</s>', '[INST]', '[/INST]', '<<SYS>>', '<</SYS>>', '<|endoftext|>'],
+        lambda control: len(string_split(role || chr(10) || text, control)) - 1)) AS added
+    FROM turns
+), gathered AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS transcript,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS trained,
+           sum(length('<s><|text|></s>' || role || text) + added) AS formatted_chars
+    FROM escapes GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(transcript) AS turns_sha256, length(trained) AS loss_chars,
+       sha256(trained) AS loss_sha256, CAST(formatted_chars AS BIGINT) AS formatted_chars
+FROM gathered
+"""
