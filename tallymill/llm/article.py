@@ -3,71 +3,60 @@
 The evidence is what a host's pages put into each slot: text that never changes is the host's own, links are
 navigation, and the article is the element whose own paragraphs have the most changing text. A repeated
 element, such as a reader's comment, counts with one instance. What the markup says of itself is heeded too.
+
+Sizes only choose between candidates for the article. Inside the chosen one, changing text stays however short it is.
 """
 
-import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Container
 
 from tallymill.llm.html_tokens import HEADINGS, LINK, TEXT
-from tallymill.llm.wrappers import GROUP, PROSE, PROSE_TAGS, VARIABLE, Evidence, Part
-
-Place = tuple[int, ...]
-
-# Tags, and words in class names, ids and roles, by which pages mark what is not their article, and what is.
-ASIDE_TAGS = frozenset("aside dialog footer menu nav".split())
-COMMENT_WORDS = frozenset("comment comments discussion replies reply respond".split())
-ASIDE_WORDS = COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary consent"
-    " contentinfo cookie cookies copyright foot footer form gdpr hidden login masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo recommended related search share sharing side"
-    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
+from tallymill.llm.markup_names import ASIDE_TAGS, marks_of
+from tallymill.llm.wrappers import GROUP, PROSE, PROSE_TAGS, VARIABLE, Part
 
 # A slot is the host's own if it always had one text, and at least this many pages, and this share, have that.
 MIN_CONSTANT_PAGES, MIN_CONSTANT_SHARE = 2, 0.2
 
-# What a character counts for if it is constant, near the title, or under one of the ARTICLE_WORDS or an article tag.
+# What a character counts for if it is constant or under a doubtful name, near the title, or marked as an article.
 _CONSTANT_WEIGHT, _TITLE_BONUS, _WORD_BONUS, _TAG_BONUS = 0.05, 4, 3, 10
 
-# A name is overruled for a slot with this many changing characters a page, and this many times all other slots'.
-_MISNAMED_CHARS, _MISNAMED_FACTOR = 300, 3
-
-# A box inside the article is an inset if it has under this share of the largest box's text, and none of these tags.
-_MAX_INSET_SHARE = 0.3
-_EDITORIAL_TAGS = frozenset("blockquote figure h1 h2 pre td th".split())
+# A name is overruled for a slot with this many times the changing text of all that the host leaves unmarked.
+_MISNAMED_FACTOR = 3
 
 _INNER_TAGS = PROSE_TAGS | {GROUP, PROSE, "h1", "figcaption"}
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
-_STATE_NAME = re.compile(r"(?:^|[-_])(?:has|with|without|no|category|tag)[-_]")
-
-
-class _Slot(NamedTuple):
-    """A slot with its ancestors. ``place`` is its index in each of them, so a prefix of it names one."""
-
-    place: Place
-    ancestors: tuple[Part, ...]
-    is_link: bool
-    evidence: Evidence
+_PARAGRAPH_TAGS = frozenset("blockquote p pre".split())
+_CELL_TAGS = frozenset("caption dd dt figcaption li summary td th".split())
 
-    def is_under(self, places: set[Place]) -> bool:
-        return any(self.place[:depth] in places for depth in range(len(self.place)))
 
-    @property
-    def element(self) -> Part:
-        return self.ancestors[-2]
+class _Node:
+    """A part in its place. The nodes below it are those numbered after ``index`` and before ``end``.
 
-    @property
-    def own_chars(self) -> float:
-        """The characters per page, unless they are links."""
-        return 0 if self.is_link else self.evidence.chars / self.evidence.pages
+    Of the elements around it, itself included, it knows the nearest ``holder`` of paragraphs, ``article`` tag,
+    ``repeated`` element, named ``box``, and ``record`` of several boxes, of which pages have any number or none.
+    """
 
-    @property
-    def boxes(self) -> list[Part]:
-        """The ancestors that are a ``div`` with a name."""
-        return [part for part in self.ancestors if part.label.startswith("div ")]
+    def __init__(self, part: Part, parent: "_Node | None", index: int):
+        self.part, self.parent, self.index, self.end = part, parent, index, index + 1
+        self.is_slot, self.is_link, self.marks = part.label in (TEXT, LINK), part.label == LINK, marks_of(part.label)
+        self.element = parent.parent.part if self.is_slot else part
+        self.chars = part.content.chars / part.content.pages if part.label == TEXT else 0
+        self.has_title, self.has_main = self.element.tag == "h1", part.tag == "main"
+        self.is_aside = self.in_header = False
+        self.holder, self.article, self.repeated, self.box, self.record = self, None, None, None, None
+        self.in_article = self.in_certain = self.in_doubtful = False
+        if parent:
+            is_box = part.label.startswith("div ")
+            is_record = is_box and part.repeated and any(inner.tag == "div" for inner in part.children)
+            self.holder = self if _holds_paragraphs(part, parent.part) else parent.holder
+            self.article = self if part.tag == "article" else parent.article
+            self.repeated = self if part.repeated else parent.repeated
+            self.box = self if is_box else parent.box
+            self.record = self if is_record and (part.optional or parent.part.optional) else parent.record
+            self.in_article = parent.in_article or self.marks.is_article
+            self.in_certain = parent.in_certain or self.marks.is_certain
+
+    def holds(self, other: "_Node") -> bool:
+        return self.index <= other.index < self.end
 
 
 class ArticleFinder:
@@ -75,106 +64,108 @@ class ArticleFinder:
 
     def __init__(self, wrapper: Part):
         self._constants, self._misnomers = _constant_texts(wrapper), _misnomers(wrapper)
-        candidates = _candidates(wrapper, self._misnomers)
-        self._box_chars = _chars_by_box(candidates)
         # A host that has only copies of one page shows nothing about what is constant.
-        if all(slot.is_link or self._is_constant(slot) for slot in candidates):
+        if not any(map(self._is_changing_text, _candidates(_nodes(wrapper, self._misnomers)))):
             self._constants = set()
 
     def __call__(self, page: Part) -> list[bool]:
         """For each slot of a page's matched expression, whether it is part of the article."""
-        slots = _candidates(page, self._misnomers)
-        chosen = {slot.place for slot in self._article(slots)} if slots else set()
-        return [slot.place in chosen for slot in _slots(page)]
+        nodes = _nodes(page, self._misnomers)
+        chosen = set(self._article(nodes)) if _candidates(nodes) else set()
+        return [node in chosen for node in nodes if node.is_slot]
 
-    def _article(self, slots: list[_Slot]) -> list[_Slot]:
-        titles = [slot for slot in slots if slot.element.tag == "h1" and not self._is_constant(slot)]
-        scores, examples = Counter(), {}
+    def _article(self, nodes: list[_Node]) -> list[_Node]:
+        slots, scores = _candidates(nodes), Counter()
+        titles = [slot for slot in slots if slot.has_title and not self._is_constant(slot)]
         for slot in slots:
-            holder = slot.place[: _holder_depth(slot)]
-            scores[holder] += self._weight(slot)
-            examples[holder] = slot
-        beside = {title.place[: _holder_depth(title)] for title in titles}
-        rings = beside, {place[:-1] for place in beside}
-        best = max(scores, key=lambda holder: scores[holder] * _prominence(holder, examples[holder], rings))
-        roots = set(_extent(best, examples[best]))
-
-        inside = [slot for slot in slots if slot.is_under(roots)]
-        kinds, chars = {part.label for part in examples[best].ancestors[: len(best) + 1]}, _chars_by_box(inside)
-        chars = {box: max(own, self._box_chars[box]) for box, own in chars.items()}
-        inside = [slot for slot in inside if not _is_inset(slot, kinds, chars)]
-        has_own_text = any(not slot.is_link and not self._is_constant(slot) for slot in inside)
-        is_marked = any(part.tag == "article" for part in examples[best].ancestors)
-        kept = [slot for slot in inside if self._belongs(slot)] if has_own_text or is_marked else []
-        if not kept or any(slot.element.tag == "h1" for slot in kept):
+            scores[slot.holder] += self._weight(slot)
+        beside = {title.holder for title in titles}
+        rings = _below(nodes, beside), _below(nodes, {holder.parent or holder for holder in beside})
+        best = max(scores, key=lambda holder: scores[holder] * _prominence(holder, rings))
+
+        extent = _below(nodes, _extent(best, nodes))
+        inside = [slot for slot in slots if slot in extent]
+        is_article = best.article or any(map(self._is_changing_text, inside))
+        kept = self._without_boilerplate(inside, best) if is_article else []
+        if not kept or any(slot.has_title for slot in kept):
             return kept
-        return [title for title in titles if title.place < kept[0].place][-1:] + kept
+        return [title for title in titles if title.index < kept[0].index][-1:] + kept
+
+    def _without_boilerplate(self, slots: list[_Node], holder: _Node) -> list[_Node]:
+        """Inside the article, the host's own lines go, and so do lone links and the readers' records at its end."""
+        changing = list(filter(self._is_changing_text, slots))
+        lively_boxes, texts = {slot.box for slot in changing}, {slot.parent for slot in slots if not slot.is_link}
+        has_body = any(slot.element.tag in _PARAGRAPH_TAGS and not slot.record for slot in changing)
 
-    def _is_constant(self, slot: _Slot) -> bool:
-        return slot.evidence.digest in self._constants
+        def is_record(slot: _Node) -> bool:
+            return has_body and bool(slot.record) and not slot.record.marks.is_article
 
-    def _weight(self, slot: _Slot) -> float:
-        chars = 1 if slot.element.tag == "h1" else slot.own_chars
-        return chars * _CONSTANT_WEIGHT if self._is_constant(slot) else chars
+        def belongs(slot: _Node) -> bool:
+            tag, is_bare = slot.element.tag, slot.element.label == slot.element.tag
+            if not self._is_constant(slot):
+                is_menu = tag in _CELL_TAGS and not holder.parent and slot.parent not in texts
+                return not slot.is_link or (tag in _PARAGRAPH_TAGS | _CELL_TAGS | HEADINGS and not is_menu)
+            is_notice = slot.box not in lively_boxes and slot.box and not slot.box.holds(holder)
+            if tag in HEADINGS:
+                return not is_notice or slot.index < last
+            return is_bare and not is_notice and (tag in _PARAGRAPH_TAGS or (tag in _CELL_TAGS and not slot.is_link))
 
-    def _belongs(self, slot: _Slot) -> bool:
-        """Inside the article, lists of links and the host's own lines go. Plain paragraphs and headings never do."""
-        is_plain = slot.element.label in ("p", "blockquote", "pre") or slot.element.tag in HEADINGS
-        is_cell = slot.element.label in ("li", "dt", "dd", "td", "th")
-        return is_plain or not (slot.is_link or (self._is_constant(slot) and not is_cell))
+        last = max((slot.index for slot in changing if not is_record(slot)), default=0)
+        return [slot for slot in slots if belongs(slot) and not (is_record(slot) and slot.index > last)]
 
+    def _is_constant(self, slot: _Node) -> bool:
+        return slot.part.content.digest in self._constants
 
-def _slots(part: Part, place: Place = (), above: tuple[Part, ...] = ()) -> Iterator[_Slot]:
-    for index, child in enumerate(part.children):
-        if child.children:
-            yield from _slots(child, (*place, index), (*above, part))
-        else:
-            yield _Slot((*place, index), (*above, part), child.label == LINK, child.content)
+    def _is_changing_text(self, slot: _Node) -> bool:
+        return not (slot.is_link or self._is_constant(slot))
 
+    def _weight(self, slot: _Node) -> float:
+        chars = 1 if slot.has_title else slot.chars
+        return chars * _CONSTANT_WEIGHT ** (self._is_constant(slot) + slot.in_doubtful)
 
-def _candidates(page: Part, misnomers: set[str]) -> list[_Slot]:
-    """The slots that the markup does not set aside.
 
-    A name such as ``sidebar-layout`` is not believed on an element that has the page's ``main`` element, or a
-    title and most of its text. Of a header, only the headings inside an article stay.
+def _nodes(page: Part, misnomers: Container[str] = ()) -> list[_Node]:
+    """All parts in page order, with what the markup sets aside.
+
+    A name such as ``sidebar-wrap`` is not believed on an element that has the page's ``main`` element, or a title
+    and most of its text. Of a header, only the headings inside an article stay.
     """
-    slots = list(_slots(page))
-    chars, titled, framing = Counter(), set(), set()
-    for slot in slots:
-        places = [slot.place[:depth] for depth in range(len(slot.ancestors))]
-        chars.update(dict.fromkeys(places, slot.own_chars))
-        titled.update(places if slot.element.tag == "h1" else ())
-        framing.update(places[: next((d + 1 for d, part in enumerate(slot.ancestors) if part.tag == "main"), 0)])
-    framing |= {place for place in titled if 2 * chars[place] > chars[()]}
-
-    def is_set_aside(slot: _Slot) -> bool:
-        in_article = False
-        for depth, part in enumerate(slot.ancestors):
-            words = _words(part)
-            in_article = in_article or bool(words & ARTICLE_WORDS)
-            is_header = "header" in words and not (in_article and slot.element.tag in HEADINGS)
-            is_believed = slot.place[:depth] not in framing and part.label not in misnomers
-            is_named = is_believed and (is_header or words & ASIDE_WORDS)
-            if is_named or part.tag in ASIDE_TAGS or (is_header and part.tag == "header"):
-                return True
-        return False
-
-    return [slot for slot in slots if not is_set_aside(slot)]
-
-
-def _words(part: Part) -> set[str]:
-    names = [name for name in part.label.split() if not _STATE_NAME.search(name)]
-    return {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-
-
-def _holder_depth(slot: _Slot) -> int:
-    """The depth of the element whose paragraph the slot is. Repeated elements of bare text count as paragraphs."""
-    for depth in reversed(range(1, len(slot.ancestors))):
-        part, parent = slot.ancestors[depth], slot.ancestors[depth - 1]
-        is_bare = len(part.children) == 1 and all(inner.label in (TEXT, LINK) for inner in part.children[0].children)
-        if part.tag not in _INNER_TAGS and not (is_bare and (part.repeated or parent.label == GROUP)):
-            return depth
-    return 0
+    nodes, waiting = [], [(page, None)]
+    while waiting:
+        nodes.append(node := _Node(*waiting.pop(), len(nodes)))
+        waiting += [(child, node) for child in reversed(node.part.children)]
+    for node in reversed(nodes[1:]):
+        parent = node.parent
+        parent.end, parent.chars = max(parent.end, node.end), parent.chars + node.chars
+        parent.has_title, parent.has_main = parent.has_title or node.has_title, parent.has_main or node.has_main
+    for node in nodes[1:]:
+        is_frame = node.has_main or (node.has_title and 2 * node.chars > nodes[0].chars)
+        is_believed, tag = not is_frame and node.part.label not in misnomers, node.part.tag
+        is_header = tag == "header" or (is_believed and node.marks.is_header)
+        is_marked = tag in ASIDE_TAGS or (is_believed and node.marks.is_aside)
+        node.is_aside = node.parent.is_aside or is_marked or (is_header and not node.in_article)
+        node.in_header = node.parent.in_header or is_header
+        node.in_doubtful = node.parent.in_doubtful or (is_believed and node.marks.is_doubtful)
+    return nodes
+
+
+def _candidates(nodes: list[_Node]) -> list[_Node]:
+    slots = (node for node in nodes if node.is_slot and not node.is_aside)
+    return [slot for slot in slots if not slot.in_header or slot.element.tag in HEADINGS]
+
+
+def _below(nodes: list[_Node], tops: set[_Node]) -> set[_Node]:
+    reached = set(tops)
+    for node in nodes:
+        if node.parent in reached:
+            reached.add(node)
+    return reached
+
+
+def _holds_paragraphs(part: Part, parent: Part) -> bool:
+    """Repeated elements of bare text count as paragraphs themselves."""
+    is_bare = len(part.children) == 1 and all(inner.label in (TEXT, LINK) for inner in part.children[0].children)
+    return part.tag not in _INNER_TAGS and not (is_bare and (part.repeated or parent.label == GROUP))
 
 
 def _constant_texts(wrapper: Part) -> set[int]:
@@ -186,59 +177,41 @@ def _constant_texts(wrapper: Part) -> set[int]:
 
 
 def _misnomers(wrapper: Part) -> set[str]:
-    """The labels that would set aside most of what a host has to say. Tags and comments are always believed."""
-
-    def is_in_doubt(slot: _Slot) -> bool:
-        is_certain = any(part.tag in ASIDE_TAGS or _words(part) & COMMENT_WORDS for part in slot.ancestors)
-        return slot.evidence.digest == VARIABLE and not (slot.is_link or is_certain)
-
-    heaviest = max(filter(is_in_doubt, _slots(wrapper)), key=lambda slot: slot.evidence.chars, default=None)
-    rest = sum(slot.evidence.chars for slot in filter(is_in_doubt, _candidates(wrapper, set())))
-    if heaviest and heaviest.own_chars > _MISNAMED_CHARS and heaviest.evidence.chars > _MISNAMED_FACTOR * rest:
-        return {part.label for part in heaviest.ancestors}
-    return set()
-
-
-def _chars_by_box(slots: list[_Slot]) -> Counter:
-    chars = Counter()
-    for slot in slots:
-        chars[slot.boxes[-1].label if slot.boxes else None] += slot.evidence.chars
-    return chars
+    """The labels that would set aside most of what a host has to say, unless it marks an article elsewhere."""
 
+    def is_in_question(node: _Node) -> bool:
+        return node.part.label == TEXT and node.part.content.digest == VARIABLE and not node.in_certain
 
-def _is_inset(slot: _Slot, article_kinds: set[str], box_chars: dict[str | None, int]) -> bool:
-    """Whether a slot is in a box of its own kind that has little of the text, or is one of a series of records."""
-    boxes = [part for part in slot.boxes if part.label not in article_kinds]
-    is_editorial = any(part.tag in _EDITORIAL_TAGS for part in slot.ancestors[_holder_depth(slot) :])
-    if not boxes or is_editorial or any(_words(part) & ARTICLE_WORDS for part in boxes):
-        return False
-    is_record = any(part.repeated and any(inner.tag == "div" for inner in part.children) for part in boxes)
-    return is_record or box_chars[slot.boxes[-1].label] < _MAX_INSET_SHARE * max(box_chars.values())
+    nodes = _nodes(wrapper)
+    unmarked = list(filter(is_in_question, _candidates(nodes)))
+    heaviest = max(filter(is_in_question, nodes), key=lambda slot: slot.part.content.chars, default=None)
+    if not heaviest or (any(slot.in_article for slot in unmarked) and not heaviest.in_article):
+        return set()
+    is_misnamed = heaviest.part.content.chars > _MISNAMED_FACTOR * sum(slot.part.content.chars for slot in unmarked)
+    has_paragraphs = any(slot.element.tag == "p" and slot.holder.holds(heaviest) for slot in unmarked)
+    return {node.part.label for node in nodes if node.holds(heaviest)} if is_misnamed and not has_paragraphs else set()
 
 
-def _prominence(holder: Place, example: _Slot, title_rings: Iterable[set[Place]]) -> float:
+def _prominence(holder: _Node, title_rings: tuple[set[_Node], ...]) -> float:
     """What a holder's text counts for: more beside a title or under a telling name, and per instance if repeated."""
-    line = example.ancestors[: len(holder) + 1]
-    bonus = _TITLE_BONUS ** sum(map(example.is_under, title_rings))
-    if any(part.tag == "article" for part in line):
-        bonus *= _TAG_BONUS
-    elif any(_words(part) & ARTICLE_WORDS for part in line):
-        bonus *= _WORD_BONUS
-    repeated = next((part for part in reversed(line) if part.repeated), None)
-    return bonus / min(slot.content.blocks / slot.content.pages for slot in repeated.slots()) if repeated else bonus
+    bonus = _TITLE_BONUS ** sum(holder in ring for ring in title_rings)
+    bonus *= _TAG_BONUS if holder.article else _WORD_BONUS if holder.in_article else 1
+    if not holder.repeated:
+        return bonus
+    return bonus / min(slot.content.blocks / slot.content.pages for slot in holder.repeated.part.slots())
 
 
-def _extent(holder: Place, example: _Slot) -> list[Place]:
+def _extent(holder: _Node, nodes: list[_Node]) -> set[_Node]:
     """The elements that make up the article: the one marked so, or the holder with its siblings of the same kind."""
-    line = example.ancestors[: len(holder) + 1]
-    marked = [depth for depth, part in enumerate(line) if part.tag == "article"]
-    if marked or not holder:
-        return [holder[: max(marked, default=0)]]
-    part, parent = line[-1], line[-2]
-    if parent.label == GROUP:
-        return [holder[:-2] or holder[:-1]]
-    if len(holder) > 1 and (part.repeated or part.tag == "section"):
-        return [holder[:-1]]
+    if holder.article or not holder.parent:
+        return {holder.article or holder}
+    while holder.part.tag == holder.parent.part.tag == "section":
+        holder = holder.parent
+    part, parent = holder.part, holder.parent
+    if parent.part.label == GROUP:
+        return {parent.parent if parent.parent.parent else parent}
+    if parent.parent and (part.repeated or part.tag == "section"):
+        return {parent}
     if part.label == part.tag:
-        return [holder]
-    return [(*holder[:-1], index) for index, sibling in enumerate(parent.children) if sibling.label == part.label]
+        return {holder}
+    return {node for node in nodes if node.parent is parent and node.part.label == part.label}

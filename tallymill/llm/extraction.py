@@ -2,23 +2,29 @@
 
 Pages of the same shape are summed up inside the task that reads them. The distinct shapes of a host are then
 aligned in a tree whose branches and order follow from their hashes, so a large host is spread over many tasks
-and the wrapper does not depend on how the input was partitioned. Only expressions are shuffled for this.
+and the wrapper does not depend on how the input was partitioned.
+
+Names that few of a host's pages use, such as the anchors of an article, are left out of the shapes first. So a
+wrapper grows with the host's templates, and not with its pages.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import groupby, islice, repeat
 from operator import add
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallymill.llm.article import ArticleFinder
 from tallymill.llm.batches import bounded, strings_of
+from tallymill.llm.host_values import HostBatches, map_with_host_values
 from tallymill.llm.html_tokens import read_page
+from tallymill.llm.markup_names import with_usual_names
 from tallymill.llm.rows import store, text_or_empty
 from tallymill.llm.urls import url_host
 from tallymill.llm.wrappers import Evidence, Part, expression_of, from_json, generalize, matched, to_json
@@ -27,6 +33,9 @@ from tallymill.operators.skew import lookup_join
 # The branches of a host's alignment tree, level by level. At the first, every shape is a branch.
 BRANCHES = (2**62, 4096, 64, 1)
 
+# A name belongs to a host's templates if at least this many of its pages, and this share, use it.
+MIN_NAME_PAGES, MIN_NAME_SHARE = 2, 0.01
+
 _WRAPPER_COLUMNS = "host string, branch bigint, pages bigint, wrapper string"
 _REMEMBERED = 2048
 _MAX_REMEMBERED_TOKENS = 1024
@@ -38,30 +47,44 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined in
     page order by a blank line. Null or empty HTML, and a page without an article, give an empty text. Pages
-    whose URL is null or has no host are each judged alone. Repeated rows each get the same result, and other
-    columns are ignored.
+    whose URL is null or has no host are each judged alone. Of equally likely articles, the first on the page is
+    taken. Pages may be of any length and nest to any depth. Repeated rows each get the same result, other columns
+    are ignored, and an empty table gives no rows.
     """
-    located = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_or_empty("html"))
-    hosted = located.withColumn("host", url_host(F.col("url")))
-    joined = lookup_join(hosted, infer_wrappers(pages), ["host"], "left", fact_count="pages")
-    texts = joined.drop("host", "pages").mapInArrow(_extract, "page_id bigint, url string, text string")
+    located = _hosted(pages, F.col("page_id").cast("bigint"), F.col("url").cast("string"))
+    wrappers = infer_wrappers(pages).withColumnRenamed("wrapper", "value")
+    texts = map_with_host_values(located, wrappers, _extract, "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A stored row per ``host``: its number of ``pages``, and its ``wrapper`` as JSON for ``wrappers.from_json``.
 
-    The wrapper is null where there is nothing to compare: for a host with one page, and for the empty host.
-    It keeps every slot of every page, so its size grows with the variety of the host's markup.
+    There is none where there is nothing to compare: for a host with one page, and for the empty host.
     """
-    rows = pages.select(url_host(F.col("url")).alias("host"), text_or_empty("html"))
-    rows = rows.mapInArrow(_summarize, _WRAPPER_COLUMNS)
+    hosted = _hosted(pages).where(F.col("host") != "")
+    rows = map_with_host_values(hosted, _usual_names(hosted), _summarize, _WRAPPER_COLUMNS)
     for branches in BRANCHES:
         placed = rows.withColumnRenamed("branch", "twig").withColumn("branch", F.col("twig") % branches)
         ordered = placed.repartition("host", "branch").sortWithinPartitions("host", "branch", "twig")
         rows = ordered.mapInArrow(_merge_branches, _WRAPPER_COLUMNS)
-    is_informative = (F.col("host") != "") & (F.col("pages") > 1)
-    return store(rows.select("host", "pages", F.when(is_informative, F.col("wrapper")).alias("wrapper")))
+    return store(rows.select("host", "pages", "wrapper"))
+
+
+def _hosted(pages: DataFrame, *columns: Column) -> DataFrame:
+    return pages.select(*columns, url_host(F.col("url")).alias("host"), text_or_empty("html"))
+
+
+def _usual_names(hosted: DataFrame) -> DataFrame:
+    """A stored row per host with several ``pages``, whose ``value`` lists the names in its templates.
+
+    There are at most as many as an average page has, divided by ``MIN_NAME_SHARE``.
+    """
+    used = hosted.mapInArrow(_count_names, "host string, name string, users bigint").groupBy("host", "name")
+    recurring = store(used.agg(F.sum("users").alias("users")).where(F.col("users") >= MIN_NAME_PAGES))
+    sizes = store(recurring.where(F.col("name") == "").select("host", F.col("users").alias("pages")))
+    usual = lookup_join(recurring, sizes, ["host"]).where(F.col("users") >= MIN_NAME_SHARE * F.col("pages"))
+    return store(usual.groupBy("host", "pages").agg(F.array_join(F.collect_list("name"), " ").alias("value")))
 
 
 class Shape(NamedTuple):
@@ -86,45 +109,77 @@ class Shape(NamedTuple):
         return [of_slot([blocks[number] for number in numbers]) for numbers in self.slot_blocks]
 
 
+class _Host(NamedTuple):
+    wrapper: Part
+    names: frozenset[str]
+    find_article: ArticleFinder
+
+    @classmethod
+    def of(cls, wrapper_json: str) -> "_Host":
+        wrapper = from_json(wrapper_json)
+        names = frozenset(name for part in wrapper.walk() for name in part.label.split()[1:])
+        return cls(wrapper, names, ArticleFinder(wrapper))
+
+
 class Extractor:
-    """Reads pages and applies wrappers to them. What depends only on a page's shape is remembered."""
+    """Reads pages and applies wrappers to them. What depends only on the tokens of a short page is remembered."""
 
     def __init__(self) -> None:
         self._shape_of = lru_cache(_REMEMBERED)(Shape.of)
-        self._host = lru_cache(_REMEMBERED // 8)(self._load_wrapper)
-        self._choice = lru_cache(_REMEMBERED)(self._choose_by_wrapper)
+        self._host = lru_cache(_REMEMBERED // 8)(_Host.of)
+        self._choice = lru_cache(_REMEMBERED)(self._choose)
 
-    def read(self, html: str) -> tuple[Shape, list[str]]:
+    def read(self, html: str, names: frozenset[str] | None = None) -> tuple[Shape, list[str]]:
         tokens, blocks = read_page(html)
-        return (self._shape_of if len(tokens) <= _MAX_REMEMBERED_TOKENS else Shape.of)(tokens), blocks
+        return (self._shape_of if len(tokens) <= _MAX_REMEMBERED_TOKENS else Shape.of)(_reduced(tokens, names)), blocks
 
     def text(self, html: str, wrapper_json: str | None) -> str:
-        shape, blocks = self.read(html)
-        page, chosen = self._choice(wrapper_json, shape.expression) if wrapper_json else (shape.expression, None)
+        tokens, blocks = read_page(html)
+        host = self._host(wrapper_json) if wrapper_json else None
+        choose = self._choice if len(tokens) <= _MAX_REMEMBERED_TOKENS else self._choose
+        shape, page, chosen = choose(wrapper_json, _reduced(tokens, host and host.names))
         if chosen is None:
             page = page.filled(slot.content or own for slot, own in zip(page.slots(), shape.evidence(blocks)))
-            chosen = (self._host(wrapper_json)[1] if wrapper_json else ArticleFinder(page))(page)
+            chosen = (host.find_article if host else ArticleFinder(page))(page)
         numbers = sorted(number for numbers, keep in zip(shape.slot_blocks, chosen) if keep for number in numbers)
         return "\n\n".join([blocks[number] for number in numbers])
 
-    @staticmethod
-    def _load_wrapper(wrapper_json: str) -> tuple[Part, ArticleFinder]:
-        wrapper = from_json(wrapper_json)
-        return wrapper, ArticleFinder(wrapper)
+    def _choose(self, wrapper_json: str | None, tokens: tuple[str, ...]) -> tuple[Shape, Part, list[bool] | None]:
+        """The shape, its matched expression, and its article's slots unless it has a slot that the wrapper lacks."""
+        shape = Shape.of(tokens)
+        if not wrapper_json:
+            return shape, shape.expression, None
+        host = self._host(wrapper_json)
+        page = matched(shape.expression, host.wrapper)
+        return shape, page, host.find_article(page) if all(slot.content for slot in page.slots()) else None
 
-    def _choose_by_wrapper(self, wrapper_json: str, expression: Part) -> tuple[Part, list[bool] | None]:
-        """The matched expression, and its article's slots unless it has a slot that the wrapper lacks."""
-        wrapper, find_article = self._host(wrapper_json)
-        page = matched(expression, wrapper)
-        return page, find_article(page) if all(slot.content for slot in page.slots()) else None
 
+def _reduced(tokens: tuple[str, ...], names: Container[str] | None) -> tuple[str, ...]:
+    if names is None:
+        return tokens
+    reduced = {token: with_usual_names(token, names) for token in set(tokens) if " " in token}
+    return tuple(map(reduced.get, tokens, tokens))
 
-def _summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    extractor = Extractor()
+
+def _count_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pages that use each name. All use the empty one, which so counts the pages."""
     for batch in bounded(batches, "html"):
-        sums: dict[tuple[str, int], tuple[Part, int, list[Evidence]]] = {}
+        users = Counter()
         for host, html in zip(strings_of(batch["host"]), strings_of(batch["html"])):
-            shape, blocks = extractor.read(html)
+            names = {"", *(name for token in set(read_page(html).tokens) for name in token.split()[1:])}
+            users.update((host, name) for name in names)
+        hosts, names = map(list, zip(*users))
+        yield pa.record_batch({"host": hosts, "name": names, "users": list(users.values())})
+
+
+def _summarize(batches: HostBatches) -> Iterator[pa.RecordBatch]:
+    extractor = Extractor()
+    for batch, listed in batches:
+        sums: dict[tuple[str, int], tuple[Part, int, list[Evidence]]] = {}
+        hosts = strings_of(batch["host"])
+        names = {host: frozenset(listed[host].split()) for host in set(hosts) if host in listed}
+        for host, html in (page for page in zip(hosts, strings_of(batch["html"])) if page[0] in names):
+            shape, blocks = extractor.read(html, names[host])
             pages, evidence = 0, shape.evidence(blocks)
             if (host, shape.hash) in sums:
                 _, pages, earlier = sums[host, shape.hash]
@@ -156,8 +211,8 @@ def _batches_of(rows: Iterator[tuple[str, int, int, Part]]) -> Iterator[pa.Recor
         yield pa.record_batch({"host": hosts, "branch": branches, "pages": pages, "wrapper": texts})
 
 
-def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extract(batches: HostBatches) -> Iterator[pa.RecordBatch]:
     extractor = Extractor()
-    for batch in bounded(batches, "html"):
-        texts = list(map(extractor.text, strings_of(batch["html"]), strings_of(batch["wrapper"])))
+    for batch, wrappers in batches:
+        texts = list(map(extractor.text, strings_of(batch["html"]), map(wrappers.get, strings_of(batch["host"]))))
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})

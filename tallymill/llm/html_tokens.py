@@ -1,14 +1,12 @@
 """Reading a page, however badly it is marked up, as a balanced stream of block tags and text blocks."""
 
 import re
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
 TEXT, LINK, CLOSE = "#text", "#link", "/"
 
-# Tags below this depth still end a block, but are left out of the stream.
-MAX_DEPTH = 48
-
 # A block with at least this share of its text inside links is a LINK.
 LINK_SHARE = 0.7
 
@@ -63,12 +61,17 @@ def read_page(html: str) -> Page:
 
 
 def _label(name: str, attributes: str) -> str:
-    """The tag and the names that it goes by, without the serial numbers in which a host's pages differ."""
+    """The tag and the names that it goes by, without the serial numbers in which a host's pages differ.
+
+    An id is written with ``#``. That of a heading is an anchor for its text, and no name.
+    """
     names = set()
     for attribute, value in _ATTRIBUTE.findall(attributes):
         attribute, value = attribute.lower(), value.strip("\"'")
-        if attribute in ("class", "id", "role", "itemprop"):
+        if attribute in ("class", "role", "itemprop"):
             names.update(_SERIAL_NUMBER.sub("", value).split())
+        elif attribute == "id" and name not in HEADINGS:
+            names.update(f"#{word}" for word in _SERIAL_NUMBER.sub("", value).split())
         elif attribute == "hidden" or (attribute == "style" and "display:none" in value.lower().replace(" ", "")):
             names.add("hidden")
     return " ".join([name, *sorted(names)])
@@ -80,7 +83,8 @@ class _Reader:
         self.blocks: list[str] = []
         self._names: list[str] = []
         self._labels: list[str] = []
-        self._written = self._link_length = self._too_deep = 0
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._written = self._link_length = 0
         self._pieces: list[str] = []
         self._in_link = self._after_break = False
 
@@ -124,6 +128,8 @@ class _Reader:
         if self._written > depth:
             self.tokens += [CLOSE] * (self._written - depth)
             self._written = depth
+        for name in self._names[depth:]:
+            self._depths[name].pop()
         del self._names[depth:], self._labels[depth:]
 
     def _open(self, name: str, attributes: str) -> None:
@@ -132,19 +138,17 @@ class _Reader:
             self.close_down_to(len(names) - 1)
         if name in _IMPLIED_ENDS:
             ended, limits = _IMPLIED_ENDS[name]
-            depth = next((at for at in reversed(range(len(names))) if names[at] in ended or names[at] in limits), None)
-            if depth is not None and names[depth] in ended:
+            depth = max(map(self._innermost, ended))
+            if depth > max(map(self._innermost, limits)):
                 self.close_down_to(depth)
-        if len(names) < MAX_DEPTH:
-            names.append(name)
-            self._labels.append(_label(name, attributes) if attributes else name)
-        elif name == names[-1]:
-            self._too_deep += 1
+        self._depths[name].append(len(names))
+        names.append(name)
+        self._labels.append(_label(name, attributes) if attributes else name)
 
     def _close(self, name: str) -> None:
-        names = self._names
-        if self._too_deep and names[-1:] == [name]:
-            self._too_deep -= 1
-        elif name in names:
-            self._too_deep = 0
-            self.close_down_to(len(names) - 1 - names[::-1].index(name))
+        if self._depths[name]:
+            self.close_down_to(self._innermost(name))
+
+    def _innermost(self, name: str) -> int:
+        depths = self._depths[name]
+        return depths[-1] if depths else -1

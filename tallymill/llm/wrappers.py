@@ -3,12 +3,14 @@
 A wrapper starts as one page and is generalised by aligning it with the next. Texts that differ make a slot
 variable. A part that only one side has is a repetition if it resembles its neighbour, and optional if not.
 There are no alternatives, so alignment never has to search among branches.
+
+Nothing here recurses on Python's stack, so elements may nest to any depth.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from itertools import groupby
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from tallymill.llm.html_tokens import CLOSE, LINK, TEXT
 
@@ -18,11 +20,16 @@ VARIABLE = 0
 # Running text mixes these in any order, so a run of them is read as (a? b? c? ...)+ from the start.
 PROSE_TAGS = frozenset("blockquote dd dl dt figure h2 h3 h4 h5 h6 li ol p pre ul".split()) | {TEXT, LINK}
 
-# Within one page, up to MAX_PERIOD siblings that come MIN_REPEATS times in a row are a repeated group.
-MAX_PERIOD, MIN_REPEATS = 3, 3
+# Within one page, any number of siblings that come this many times in a row are a repeated group.
+MIN_REPEATS = 3
 MIN_RESEMBLANCE = 0.75
 _NAME_WEIGHT = 0.5
 
+Built = TypeVar("Built")
+
+# A recursive function that yields its inner calls, and is sent their results by ``_unwound``.
+_Call = Generator["_Call", "Part", "Part"]
+
 
 class Evidence(NamedTuple):
     """What filled a slot. ``digest`` is that of the text if it was always the same, and else ``VARIABLE``."""
@@ -54,33 +61,45 @@ class Part(NamedTuple):
     def pages(self) -> int:
         return max((slot.content.pages for slot in self.slots()), default=0)
 
+    def walk(self) -> Iterator["Part"]:
+        """This part and all below it, in page order."""
+        waiting = [self]
+        while waiting:
+            yield (part := waiting.pop())
+            waiting += reversed(part.children)
+
     def slots(self) -> Iterator["Part"]:
-        for child in self.children:
-            yield from child.slots() if child.children else [child]
+        return (part for part in self.walk() if part.label in (TEXT, LINK))
 
     def filled(self, contents: Iterator) -> "Part":
         """The same expression with other contents in its slots."""
-        children = (c.filled(contents) if c.children else c._replace(content=next(contents)) for c in self.children)
-        return self._replace(children=tuple(children))
+        rows = [(*row[:-1], next(contents) if row[0] in (TEXT, LINK) else None) for row in _rows(self)]
+        return _assembled(rows, Part)
 
     def __str__(self) -> str:
-        inner = " ".join(map(str, self.children))
-        body = inner if self.label in (ROOT, GROUP, PROSE) else f"<{self.label}>{inner}</{self.tag}>"
-        body = body if self.children else self.label
-        mark = {(True, True): "*", (True, False): "?", (False, True): "+"}.get((self.optional, self.repeated))
-        return f"({body}){mark}" if mark else body
+        def written(label: str, children: tuple[str, ...], optional: bool, repeated: bool, _: object) -> str:
+            inner = " ".join(children)
+            body = inner if label in (ROOT, GROUP, PROSE) else f"<{label}>{inner}</{label.partition(' ')[0]}>"
+            body = body if children else label
+            mark = {(True, True): "*", (True, False): "?", (False, True): "+"}.get((optional, repeated))
+            return f"({body}){mark}" if mark else body
+
+        return _assembled(_rows(self), written)
+
+
+class _Outline(NamedTuple):
+    """Hashes of the paths of labels that lead from a part to its slots, and whether one ends in a title."""
+
+    paths: set[int]
+    has_title: bool
 
 
 def to_json(wrapper: Part) -> str:
-    return json.dumps(wrapper, separators=(",", ":"))
+    return json.dumps(_rows(wrapper), separators=(",", ":"))
 
 
 def from_json(text: str) -> Part:
-    def part(label: str, children: list, optional: bool, repeated: bool, content: list | None) -> Part:
-        evidence = content and Evidence(*content)
-        return Part(label, tuple(part(*child) for child in children), optional, repeated, evidence)
-
-    return part(*json.loads(text))
+    return _assembled([(*row[:-1], row[-1] and Evidence(*row[-1])) for row in json.loads(text)], Part)
 
 
 def expression_of(tokens: Sequence[str]) -> Part:
@@ -101,6 +120,18 @@ def expression_of(tokens: Sequence[str]) -> Part:
 
 def generalize(left: Part, right: Part) -> Part:
     """An expression that matches whatever either one matches, with the contents of both."""
+    return _unwound(_generalize(left, right))
+
+
+def matched(page: Part, wrapper: Part) -> Part:
+    """A page's expression with what the wrapper knows about each of its parts.
+
+    A part that the wrapper does not expect at that place is taken for one more of a sibling that it resembles.
+    """
+    return _unwound(_match(page, wrapper))
+
+
+def _generalize(left: Part, right: Part) -> _Call:
     flags = left.optional or right.optional, left.repeated or right.repeated
     if left.label in (TEXT, LINK):
         return Part(left.label, (), *flags, left.content + right.content)
@@ -108,31 +139,56 @@ def generalize(left: Part, right: Part) -> Part:
     follows_mismatch = False
     for ours, theirs in _align(left.children, right.children):
         is_mismatch = ours is None or theirs is None
-        part = (ours or theirs)._replace(optional=True) if is_mismatch else generalize(ours, theirs)
+        part = (ours or theirs)._replace(optional=True) if is_mismatch else (yield _generalize(ours, theirs))
         if children and (is_mismatch or follows_mismatch) and _resembles(children[-1], part):
             optional = children[-1].optional and part.optional
-            part = generalize(children.pop(), part)._replace(optional=optional, repeated=True)
+            part = (yield _generalize(children.pop(), part))._replace(optional=optional, repeated=True)
         children.append(part)
         follows_mismatch = is_mismatch
     return Part(left.label, tuple(_by_label(children) if left.label == PROSE else children), *flags)
 
 
-def matched(page: Part, wrapper: Part) -> Part:
-    """A page's expression with what the wrapper knows about each of its parts.
-
-    A part that the wrapper does not expect at that place is taken for one more of a sibling that it resembles.
-    """
+def _match(page: Part, wrapper: Part) -> _Call:
     siblings = [inner for child in wrapper.children for inner in (child.children if child.label == GROUP else [child])]
+    children = []
+    for ours, theirs in _align(page.children, wrapper.children):
+        if ours:
+            children.append((yield _match(ours, theirs) if theirs else _match_stray(ours, siblings)))
+    return Part(page.label, tuple(children), wrapper.optional, page.repeated or wrapper.repeated, wrapper.content)
+
+
+def _match_stray(part: Part, siblings: list[Part]) -> _Call:
+    if part.label == GROUP:
+        members = []
+        for member in part.children:
+            members.append((yield _match_stray(member, siblings)))
+        return part._replace(children=tuple(members))
+    alike = [other for other in siblings if (other.optional or other.repeated) and _resembles(other, part)]
+    return (yield _match(part, max(alike, key=lambda other: other.pages))) if alike else part
+
+
+def _unwound(call: _Call) -> Part:
+    calls, result = [call], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as returned:
+            calls.pop()
+            result = returned.value
+    return result
+
 
-    def stray(part: Part) -> Part:
-        if part.label == GROUP:
-            return part._replace(children=tuple(map(stray, part.children)))
-        alike = [other for other in siblings if (other.optional or other.repeated) and _resembles(other, part)]
-        return matched(part, max(alike, key=lambda other: other.pages)) if alike else part
+def _rows(whole: Part) -> list[tuple]:
+    """The fields of all parts in page order, with the number of children in place of the children."""
+    return [(part.label, len(part.children), *part[2:]) for part in whole.walk()]
 
-    pairs = _align(page.children, wrapper.children)
-    children = tuple(matched(ours, theirs) if theirs else stray(ours) for ours, theirs in pairs if ours)
-    return Part(page.label, children, wrapper.optional, page.repeated or wrapper.repeated, wrapper.content)
+
+def _assembled(rows: list[tuple], build: Callable[..., Built]) -> Built:
+    built: list[Built] = []
+    for label, n_children, *rest in reversed(rows):
+        built.append(build(label, tuple([built.pop() for _ in range(n_children)]), *rest))
+    return built.pop()
 
 
 def _folded(siblings: list[Part]) -> tuple[Part, ...]:
@@ -144,25 +200,40 @@ def _folded(siblings: list[Part]) -> tuple[Part, ...]:
             parts.append(Part(PROSE, tuple(kind._replace(optional=True) for kind in kinds), repeated=True))
         else:
             parts += run
-    for period in range(1, min(MAX_PERIOD, len(parts) // MIN_REPEATS) + 1):
-        parts = list(_fold_squares(parts, period))
+    period, outlines = 1, {}
+    while MIN_REPEATS * period <= len(parts):
+        folded = _fold_squares(parts, period, outlines)
+        if len(folded) < len(parts):
+            parts, outlines = folded, {}
+        period += 1
     return tuple(parts)
 
 
-def _fold_squares(parts: list[Part], period: int) -> Iterator[Part]:
-    start = 0
-    while start < len(parts):
-        end = start + period
-        while end < len(parts) and _resembles(parts[end - period], parts[end]):
+def _fold_squares(parts: list[Part], period: int, outlines: dict[int, _Outline]) -> list[Part]:
+    """A repetition spans a multiple of its period, so probing those makes all periods cost n log n together."""
+
+    def outline_of(part: Part) -> _Outline:
+        return outlines.get(id(part)) or outlines.setdefault(id(part), _outline(part))
+
+    def recurs(at: int) -> bool:
+        return at + period < len(parts) and _resembles(parts[at], parts[at + period], outline_of)
+
+    folded, done = [], 0
+    for probe in range(0, len(parts), period):
+        if probe < done or not recurs(probe):
+            continue
+        start, end = probe, probe + 1
+        while start > done and recurs(start - 1):
+            start -= 1
+        while recurs(end):
             end += 1
-        end -= (end - start) % period
-        if end - start < MIN_REPEATS * period:
-            yield parts[start]
-            start += 1
-        else:
+        end += period - (end - start) % period
+        if end - start >= MIN_REPEATS * period:
             members = tuple(_generalize_all(parts[first:end:period]) for first in range(start, start + period))
-            yield members[0]._replace(repeated=True) if period == 1 else Part(GROUP, members, repeated=True)
-            start = end
+            group = members[0] if period == 1 else Part(GROUP, members)
+            folded += [*parts[done:start], group._replace(repeated=True)]
+            done = end
+    return folded + parts[done:] if folded else parts
 
 
 def _generalize_all(parts: list[Part]) -> Part:
@@ -202,22 +273,28 @@ def _align(left: Sequence[Part], right: Sequence[Part]) -> list[tuple[Part | Non
     return pairs[::-1]
 
 
-def _resembles(left: Part, right: Part) -> bool:
-    if left.label != right.label:
-        return False
-    return left.label == PROSE or _overlap(_outline(left), _outline(right)) > MIN_RESEMBLANCE
+def _outline(whole: Part) -> _Outline:
+    paths, has_title, waiting = set(), False, [(whole, 0, False)]
+    while waiting:
+        part, path, is_title = waiting.pop()
+        for child in part.children:
+            if child.label in (GROUP, PROSE):
+                waiting.append((child, path, is_title))
+            elif child.children:
+                waiting.append((child, hash((path, child.label)), child.tag == "h1"))
+            else:
+                paths.add(hash((path, child.label)))
+                has_title |= is_title
+    return _Outline(paths or {0}, has_title)
 
 
-def _outline(part: Part, depth: int = 6) -> set[tuple[str, ...]]:
-    """The paths of labels that lead from a part to its slots, as far as ``depth``."""
-    if not part.children or not depth:
-        return {()}
-    own = {child.label: () if child.label in (GROUP, PROSE) else (child.label,) for child in part.children}
-    return {own[child.label] + path for child in part.children for path in _outline(child, depth - 1)}
+def _resembles(left: Part, right: Part, outline_of: Callable[[Part], _Outline] = _outline) -> bool:
+    if left.label != right.label:
+        return False
+    return left.label == PROSE or _overlap(outline_of(left), outline_of(right)) > MIN_RESEMBLANCE
 
 
-def _overlap(left: set[tuple[str, ...]], right: set[tuple[str, ...]]) -> float:
+def _overlap(left: _Outline, right: _Outline) -> float:
     """Between 0 and 1: the mean of the Jaccard similarity and the containment, halved if only one has a title."""
-    shared = len(left & right)
-    titled = [any(path and path[-1].startswith("h1") for path in paths) for paths in (left, right)]
-    return (shared / len(left | right) + shared / min(len(left), len(right))) / (2 if titled[0] == titled[1] else 4)
+    shared, sizes = len(left.paths & right.paths), (len(left.paths), len(right.paths))
+    return (shared / (sum(sizes) - shared) + shared / min(sizes)) / (2 if left.has_title == right.has_title else 4)

@@ -62,6 +62,9 @@ STYLES = {
     ),
 }
 
+# In this style nothing tells the teaser and the adverts from the article's own short boxes, so their text stays.
+UNMARKED_BOXES = "nested"
+
 
 def page(style: str, number: int) -> tuple[str, str]:
     """The HTML of a site's page, and the text of its article."""
@@ -74,7 +77,8 @@ def page(style: str, number: int) -> tuple[str, str]:
     blocks, body = [text(3, 8)], []
     for kind in ["p", *chance.choices(["p", "p", "p", "h2", "ul", "blockquote", "advert"], k=chance.randrange(9))]:
         if kind == "advert":
-            body.append(advert.format(text=text(5, 20)))
+            body.append(advert.format(text=(offer := text(5, 20))))
+            blocks += [offer] * (style == UNMARKED_BOXES)
         elif kind == "ul":
             items = [text(2, 9) for _ in range(3)]
             blocks += items
@@ -93,9 +97,10 @@ def page(style: str, number: int) -> tuple[str, str]:
         menu="".join(f"<li><a href=/{word}>{word}</a>" for word in prose(1, 6)),
         links="".join(f"<li><a href=/{n}>{text(4, 12)}</a></li>" for n in range(8)),
         notice=f"<div class=n0>{' '.join(prose(2, 40))}</div>" * chance.randrange(2),
-        teaser=text(10, 25),
+        teaser=(teaser := text(10, 25)),
         motto=" ".join(prose(3, 12)),
         legal=" ".join(prose(4, 250)),
     )
+    blocks[1:1] = [teaser] * (style == UNMARKED_BOXES)
     head = f"<title>{blocks[0]}</title><style>p>a{{}}</style><script>x='</div><p>no'</script>"
     return f"<!DOCTYPE html><html><head>{head}</head><body><!-- <p>no -->{filled}", "\n\n".join(blocks)

@@ -6,7 +6,7 @@ from functools import reduce
 
 import pytest
 
-from tallymill.llm import extraction, jobs, wrappers
+from tallymill.llm import extraction, host_values, jobs, wrappers
 from tallymill.llm.html_tokens import CLOSE, read_page
 from tallymill.llm.wrappers import Part
 from tests.llm import sites
@@ -82,6 +82,66 @@ def test_broken_and_extreme_pages_on_their_own(markup, expected):
     assert extraction.Extractor().text(markup, None) == expected
 
 
+@pytest.mark.parametrize("n_pages", [0, 20])
+@pytest.mark.parametrize(
+    "piece",
+    [
+        "<section id=side-effects><p>{0}</p><p>{1}</p></section>",
+        "<section id=discussion><h2 id=search>{0}</h2><p>{1}</p></section>",
+        "<h2 id=social-history>{0}</h2><div class=side-note>{1}</div>",
+        "<ul><li><a href=/x>{0}</a><li>{1}</ul>",
+        "<table><tr><td>{0}<td><a href=/x>{1}</a></table>",
+        "<div class=note><p>{0}</p></div><div class=tip>{1}</div>",
+    ],
+)
+def test_changing_text_inside_the_article_stays_and_marked_boxes_go(piece, n_pages):
+    def page(n: int) -> tuple[str, str]:
+        blocks = [f"Title {n}", " ".join(prose(n, 300)), f"first {n}", f"second {n}", f"Last {n}"]
+        marked = f"<div class=social-share><p>Share {n}</p></div><div role=complementary><p>More {n}</p></div>"
+        body = f"<h1>{blocks[0]}</h1><p>{blocks[1]}</p>{piece.format(*blocks[2:4])}{marked}<p>{blocks[4]}</p>"
+        return f"<nav>Home</nav><article>{body}</article>", "\n\n".join(blocks)
+
+    wrapper = wrappers.to_json(wrapper_of([page(n)[0] for n in range(n_pages)])) if n_pages else None
+    assert extraction.Extractor().text(page(99)[0], wrapper) == page(99)[1]
+
+
+@pytest.mark.parametrize("depth", [48, 200, 5_000])
+def test_boilerplate_goes_at_any_depth(depth):
+    inner = "<nav>Home</nav><article><p>Story {0}</p><div>Our motto</div></article><aside>{0}</aside><footer>Legal"
+    pages = ["<div>" * depth + inner.format(n) for n in range(3)]
+    assert extraction.Extractor().text(pages[0], wrappers.to_json(wrapper_of(pages))) == "Story 0"
+    assert extraction.Extractor().text(pages[0], None) == "Story 0\n\nOur motto"
+
+
+@pytest.mark.parametrize("siblings", [2, 5, 40])
+def test_a_repeated_group_of_any_size_is_folded_and_its_text_stays(siblings):
+    def page(repeats: int) -> tuple[str, str]:
+        texts = [f"text {repeats} {n}" for n in range(repeats * siblings)]
+        boxes = "".join(f"<div class={'k' * (n % siblings + 1)}>{text}</div>" for n, text in enumerate(texts))
+        return f"<article><h1>{repeats}</h1>{boxes}</article>", "\n\n".join([str(repeats), *texts])
+
+    wrapper = wrapper_of([page(repeats)[0] for repeats in (3, 4, 7)])
+    assert len(list(wrapper.slots())) == 1 + siblings
+    assert extraction.Extractor().text(page(9)[0], wrappers.to_json(wrapper)) == page(9)[1]
+
+
+def test_of_equally_likely_articles_the_first_is_taken():
+    assert extraction.Extractor().text("<article><p>one</article><article><p>two</article>", None) == "one"
+
+
+def test_a_wrapper_does_not_grow_with_pages_that_have_anchors_of_their_own(spark):
+    def page(n: int) -> tuple[str, str]:
+        anchors = ["".join(prose(3 * n + k, 3)) for k in range(3)]
+        sections = "".join(f"<section id={name}><h2 id=h{name}>{name}</h2></section>" for name in anchors)
+        return f"<article><p>Story {n}</p>{sections}<div>Our motto</div>", "\n\n".join([f"Story {n}", *anchors])
+
+    rows = [(n, f"http://{'small' if n < 100 else 'large'}.example/", *page(n)) for n in range(10_100)]
+    pages = pages_frame(spark, [row[:3] for row in rows])
+    sizes = dict(rows_of(extraction.infer_wrappers(pages).selectExpr("pages", "length(wrapper)")))
+    assert sizes[10_000] < 1.1 * sizes[100]
+    assert rows_of(extraction.extract_text(pages), "page_id", "text") == [(row[0], row[3]) for row in rows]
+
+
 def test_a_wrapper_that_lacks_some_slots_loses_no_text():
     pages = [f"<nav>Home</nav><article><p>first {n}</p><div class={'x' * n}>second {n}</div>" for n in range(1, 9)]
     wrapper = wrapper_of([pages[0], *(page.partition("<div")[0] for page in pages[1:])])
@@ -105,7 +165,8 @@ def test_a_host_with_hundreds_of_slots_still_knows_its_constant_text(spark, temp
     assert [slot.content.pages for slot in wrapper.slots()] == [3] * templates * (boxes + 2)
 
 
-def test_every_row_gets_its_article_with_a_hot_host_copies_and_nulls(spark, as_at_scale):
+def test_every_row_gets_its_article_with_a_hot_host_copies_and_nulls(spark, as_at_scale, monkeypatch):
+    monkeypatch.setattr(host_values, "PAGES_PER_COPY", 14)
     rows = [(n, f"http://{style}.example/{n}", *sites.page(style, n)) for style in sites.STYLES for n in range(12)]
     rows += [(n, f"http://OPAQUE.example/{n}", *sites.page("opaque", n)) for n in range(12, 60)]
     rows += [(7, "http://copies.example/", *sites.page("named", 1))] * 3
