@@ -3,6 +3,9 @@
 Every tile starts with a *seed*, a run of ``min_match`` terms that document and item share. Seeds are joined,
 pairs that share too few of them to reach the threshold are dropped, and the others are tiled. No step
 before the tiling can lose a pair that the tiling would flag.
+
+Seeds that many items share never join a document with those items. Items with the same such seeds form a *class*,
+which a document is tested against once.
 """
 
 import re
@@ -19,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from tallymill.llm.batches import ChunkMap, Ragged, bounded, ranges, scramble, strings_of, window_hashes
+from tallymill.llm.expressions import let
 from tallymill.llm.rows import KEY_TYPE, attach, document_key, join_by_key, own_columns, store, text_or_empty
 from tallymill.llm.tiling import Tile, greedy_tiles
 from tallymill.operators.skew import lookup_join
@@ -26,7 +30,7 @@ from tallymill.operators.skew import lookup_join
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
 
-# A seed that more items than this share, such as the wording of a question, is kept out of the join if it can be.
+# A seed that more items than this share, such as the wording of a question, is common.
 COMMON_SEED_ITEMS = 16
 
 # The sieve that tasks hold their seeds against has this many 64-bit words, whatever the benchmark's size.
@@ -56,7 +60,8 @@ def flag_contaminated(
 
     Terms are runs of letters and digits, regardless of case and punctuation, and tiles are counted in terms.
     Null and empty texts are clean. An item with under ``min_match`` terms is no evidence and flags nothing.
-    The result depends on the text alone, so null and repeated ids do no harm.
+    The result depends on the text alone, so null and repeated ids do no harm. Texts of any length are searched
+    whole. An empty benchmark flags nothing, and an empty table of documents gives no rows.
     """
     rows, found = attach(documents, _findings(documents, benchmark, min_match, min_coverage))
     best = {name: found.best[name] for name in ("item_id", "coverage", "tiles")}
@@ -82,10 +87,7 @@ def _findings(documents: DataFrame, benchmark: DataFrame, min_match: int, min_co
         raise ValueError("min_match must be at least 1, and min_coverage above 0 and at most 1.")
     texts = documents.select(document_key(), text_or_empty())
     items = _items(benchmark)
-    index = _seed_index(items, min_match, min_coverage)
-    probe = partial(_probe, min_match, _sieve(index))
-    hits = lookup_join(store(texts.mapInArrow(probe, f"key {KEY_TYPE}, seed bigint")), index, ["seed"])
-    pairs = hits.groupBy("key", "item", "needed").agg(F.sum("reach").alias("reach")).where("reach >= needed")
+    pairs = _candidate_pairs(texts, _marked_seeds(items, min_match, min_coverage), min_match)
 
     # A document goes to the tiling once per so many items, since it may hold a whole benchmark.
     part = F.floor(F.row_number().over(Window.partitionBy("key").orderBy("item")) / _ITEMS_PER_ROW)
@@ -106,11 +108,10 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return store(terms.groupBy("terms").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("terms")))
 
 
-def _seed_index(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """Per seed and item: how many terms the seed can ``reach``, and how many are ``needed`` from such seeds.
+def _marked_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """A stored row per seed of an item, with the terms that the item has ``needed`` and its ``credit``.
 
-    If an item's common seeds cannot reach the threshold by themselves, every document is credited with them
-    and they are left out, so a stock phrase does not pair all its documents with all its items.
+    The credit is the terms that its common seeds cover. A common seed has an ``end``: where it ends among those.
     """
     columns = "item bigint, n_terms bigint, at bigint, seed bigint"
     seeds = store(items.mapInArrow(partial(_item_seeds, min_match), columns))
@@ -120,14 +121,48 @@ def _seed_index(items: DataFrame, min_match: int, min_coverage: float) -> DataFr
     is_common, by_item = F.col("sharers").isNotNull(), Window.partitionBy("item")
     before = by_item.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     added = F.least(F.col("at") - F.max(F.when(is_common, F.col("at"))).over(before), F.lit(min_match))
-    credited = marked.withColumn("added", F.when(is_common, added).otherwise(0))
-    credited = credited.withColumn("credit", F.sum("added").over(by_item))
-
-    threshold = _terms_needed(F.col("n_terms"), min_coverage)
-    waived = F.col("credit") < threshold
-    needed = F.when(waived, threshold - F.col("credit")).otherwise(threshold).alias("needed")
-    joined = credited.where(~(is_common & waived)).groupBy("seed", "item", needed)
-    return store(joined.agg((F.count("*") * min_match).alias("reach")))
+    return store(
+        marked.withColumn("added", F.when(is_common, added).otherwise(0)).select(
+            "item",
+            "seed",
+            _terms_needed(F.col("n_terms"), min_coverage).alias("needed"),
+            F.sum("added").over(by_item).alias("credit"),
+            F.when(is_common, F.sum("added").over(by_item.orderBy("at"))).alias("end"),
+        )
+    )
+
+
+def _candidate_pairs(texts: DataFrame, seeds: DataFrame, min_match: int) -> DataFrame:
+    """Each ``key`` and ``item`` whose shared seeds might cover the needed terms.
+
+    A document that shares one of an item's own seeds is credited with all its common ones. One that shares none
+    needs enough of the common ones, which is the same question for all items of a class.
+    """
+    own = seeds.where(F.col("end").isNull()).groupBy("seed", "item", (F.col("needed") - F.col("credit")).alias("open"))
+    index = store(own.agg((F.count("*") * min_match).alias("reach")))
+    decisive = seeds.where(F.col("end").isNotNull() & (F.col("credit") >= F.col("needed")))
+    probe = partial(_probe, min_match, _sieve(index.select("seed").unionByName(decisive.select("seed"))))
+    hits = store(texts.mapInArrow(probe, f"key {KEY_TYPE}, seed bigint"))
+
+    reached = lookup_join(hits, index, ["seed"]).groupBy("key", "item", "open").agg(F.sum("reach").alias("reach"))
+    pairs = reached.where("reach >= open").select("key", "item")
+    return pairs if decisive.isEmpty() else pairs.unionByName(_pairs_by_class(hits, decisive, min_match)).distinct()
+
+
+def _pairs_by_class(hits: DataFrame, common_seeds: DataFrame, min_match: int) -> DataFrame:
+    layout = F.sort_array(F.collect_list(F.struct("end", "seed"))).alias("layout")
+    members = store(common_seeds.groupBy("item", "needed").agg(layout).withColumn("class", F.xxhash64("layout")))
+    classes = members.groupBy("class", "layout").agg(F.min("needed").alias("least"))
+    index = store(classes.select("class", "least", F.inline("layout")))
+
+    def covered(ends: Column) -> Column:
+        added = F.transform(ends, lambda end, at: F.least(end - F.get(ends, at - 1), F.lit(min_match)))
+        return F.aggregate(added, F.lit(0).cast("bigint"), lambda total, terms: total + terms)
+
+    met = lookup_join(hits, index, ["seed"]).groupBy("key", "class", "least")
+    enough = met.agg(let(F.sort_array(F.collect_set("end")), covered).alias("covered")).where("covered >= least")
+    expanded = lookup_join(store(enough), store(members.drop("layout")), ["class"])
+    return expanded.where("covered >= needed").select("key", "item")
 
 
 def _terms_needed(n_terms: Column, min_coverage: float) -> Column:

@@ -9,7 +9,7 @@ from tallymill.llm import decontamination, jobs
 from tallymill.llm.decontamination import terms_of
 from tallymill.llm.tiling import greedy_tiles
 from tests.llm.support import awkward_rows, documents, nulls_first, prose
-from tests.support import frame, read_rows, rows_of
+from tests.support import frame, measured, read_rows, rows_of
 
 TOKENS = st.lists(st.integers(0, 2), max_size=30)
 
@@ -72,6 +72,20 @@ def test_the_seed_join_loses_no_pair_that_tiling_all_pairs_would_flag(spark, req
     assert rows_of(flagged, "doc_id", "contaminated", "n_items", "item_id", "coverage", "tiles") == expected
 
 
+def test_a_prompt_that_all_items_share_does_not_pair_them_with_the_documents_that_quote_it(spark):
+    prompt, shuffled = prose(1, 12), {}
+    quoting = [(n, " ".join(prose(1_000 + n, 20) + prompt[n % 8 :][:5])) for n in range(2_000)]
+    leaks = [(-1, " ".join(prompt[:6] + prose(105, 8))), (-2, " ".join(prompt[5:] + prompt[:5]))]
+    for n_items in (40, 400):
+        items = [(n, " ".join(prompt + prose(100 + n, 8 + n % 2 * 7 * (n > 9)))) for n in range(n_items)]
+        benchmark = frame(spark, items, item_id="bigint", text="string")
+        with measured(spark) as work:
+            flagged = decontamination.flag_contaminated(documents(spark, quoting + leaks), benchmark)
+        assert rows_of(flagged.where("contaminated"), "doc_id", "n_items") == [(-2, n_items // 2 + 5), (-1, 1)]
+        shuffled[n_items] = work["shuffled"]
+    assert shuffled[400] - shuffled[40] < 100 * 360, "an item should cost its own seeds, not a row per document"
+
+
 def test_reordered_restyled_and_deeply_buried_items_go_and_the_rest_stays(spark):
     sentences = [" ".join(prose(seed, 6)) for seed in range(4)]
     whole = ". ".join(sentences)
