@@ -7,12 +7,14 @@ mentions, such as ids and other metadata, are left out of the fingerprint.
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from hashlib import md5
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.expressions import let
 from tallymill.llm.rows import own_columns, text_or_empty
 from tallymill.operators.columns import evaluate_once, unused_name
 
@@ -21,6 +23,13 @@ TURNS_TYPE = "array<struct<role: string, text: string>>"
 # By default, the JSON parser gives up on a text of over 20 million characters.
 _ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
+# A key, or the two quotes of any other string.
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_TEXT = rf'("{_CONTENT}"\s*+:)|("){_CONTENT}("?)'
+
+# A variant holds 128 MB, which is enough for any JSON of this length.
+MAX_SKELETON_BYTES = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -29,10 +38,13 @@ class Turn:
     role: str
     paths: tuple[str, ...]
 
-    def turns(self, record: Column) -> Column:
-        texts = [_text_at(record, path) for path in self.paths]
-        joined = F.array_join(F.array_remove(F.array(*texts), ""), "\n\n")
-        return F.when(F.coalesce(*texts).isNotNull(), F.array(turn(F.lit(self.role), joined)))
+    def turns(self, record: Column, present: Column) -> Column:
+        def joined(texts: Column) -> Column:
+            said = turn(F.lit(self.role), F.array_join(F.array_remove(texts, ""), "\n\n"))
+            return F.when(F.exists(texts, lambda text: text.isNotNull()), F.array(said))
+
+        texts = [F.when(F.array_contains(present, path), _text_at(record, path)) for path in self.paths]
+        return let(F.array(*texts), joined)
 
 
 @dataclass(frozen=True)
@@ -48,12 +60,14 @@ class Messages:
     def paths(self) -> tuple[str, ...]:
         return tuple(f"{self.path}[].{inner}" for inner in (self.role, *self.texts))
 
-    def turns(self, record: Column) -> Column:
+    def turns(self, record: Column, present: Column) -> Column:
+        def renamed(speaker: Column) -> Column:
+            return F.coalesce(*[F.when(speaker == name, role) for name, role in self.roles.items()], speaker, F.lit(""))
+
         def convert(message: Column) -> Column:
-            speaker = _text_at(message, self.role)
-            renamed = [F.when(speaker == name, role) for name, role in self.roles.items()]
-            texts = [_text_at(message, path) for path in self.texts]
-            return turn(F.coalesce(*renamed, speaker, F.lit("")), F.coalesce(*texts, F.lit("")))
+            is_present = [F.array_contains(present, path) for path in self.paths[1:]]
+            texts = [F.when(has, _text_at(message, path)) for has, path in zip(is_present, self.texts)]
+            return turn(let(_text_at(message, self.role), renamed), F.coalesce(*texts, F.lit("")))
 
         return F.transform(_list_at(record, self.path), convert)
 
@@ -107,18 +121,23 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
 
     A field that is null counts as absent. A record that is null, is no JSON or fits no layout keeps its row,
     with a null layout and null turns. If two layouts fit, the first is taken. A message without a role or a
-    text gets an empty one. Columns of the same names are replaced, and nothing is shuffled.
+    text gets an empty one. Columns of the same names are replaced, repeated rows each get their turns, an empty
+    table gives no rows, and nothing is shuffled.
+
+    Texts may be as long as Spark's strings. If a record has over ``MAX_SKELETON_BYTES`` even without its texts,
+    which takes over half a million turns, and cannot be read, the job fails rather than lose it.
     """
     known = sorted(set().union(*(layout.paths for layout in layouts)))
     depth = max(1 + path.count(".") + path.count("[]") for path in known)
-    parsed, hashed = unused_name("record", records), unused_name("fingerprint", records)
+    json, paths, hashed = (unused_name(stem, records) for stem in ("record", "paths", "fingerprint"))
     is_text = records.select(column).dtypes[0][1] in ("string", "void")
-    rows = records.withColumn(parsed, F.from_json(column if is_text else F.to_json(column), "variant", _ANY_LENGTH))
-    paths = F.sort_array(F.array_intersect(field_paths(F.col(parsed), depth), F.lit(known)))
-    rows = evaluate_once(rows.withColumn(hashed, F.md5(F.array_join(paths, "\n"))), parsed, hashed)
+    rows = evaluate_once(records.withColumn(json, F.col(column).cast("string") if is_text else F.to_json(column)), json)
+    present = F.sort_array(F.array_intersect(field_paths(_skeleton(F.col(json)), depth), F.lit(known)))
+    rows = evaluate_once(rows.withColumn(paths, present), paths).withColumn(hashed, F.md5(F.array_join(paths, "\n")))
 
     def turns_of(layout: Layout) -> Column:
-        return F.concat(*[F.coalesce(part.turns(F.col(parsed)), F.array().cast(TURNS_TYPE)) for part in layout.parts])
+        parts = [part.turns(F.col(json), F.col(paths)) for part in layout.parts]
+        return F.concat(*[F.coalesce(turns, F.array().cast(TURNS_TYPE)) for turns in parts])
 
     fits = [(F.col(hashed).isin(*layout.fingerprints()), layout) for layout in layouts]
     name = F.coalesce(*[F.when(fit, layout.name) for fit, layout in fits])
@@ -161,13 +180,32 @@ def turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 
 
-def _list_at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, f"$.{path}", "array<variant>")
+def _skeleton(json: Column) -> Column:
+    """The record as a variant in which every text is empty, so that their lengths do not count against its limit."""
+
+    def parsed(emptied: Column) -> Column:
+        too_large = F.raise_error(f"A record has over {MAX_SKELETON_BYTES} bytes besides its texts, and is unreadable.")
+        is_large = F.octet_length(emptied) > MAX_SKELETON_BYTES
+        return F.coalesce(F.from_json(emptied, "variant"), F.when(is_large, too_large))
+
+    return let(F.regexp_replace(json, _KEY_OR_TEXT, "$1$2$3"), parsed)
+
+
+def _value_at(json: Column, path: str, kind: str) -> Column:
+    """Parse just one path of a JSON object, as the given type."""
+    names = path.split(".")
+    schema = reduce(lambda inner, name: f"struct<`{name}`: {inner}>", reversed(names), kind)
+    return reduce(lambda value, name: value[name], names, F.from_json(json, schema, _ANY_LENGTH))
+
+
+def _list_at(json: Column, path: str) -> Column:
+    """The elements of a list, each as JSON."""
+    return _value_at(json, path, "array<string>")
 
 
-def _text_at(value: Column, path: str) -> Column:
+def _text_at(json: Column, path: str) -> Column:
     """The text at a path. Where the path leads through a list, the texts of its elements are concatenated."""
     head, is_list, rest = path.partition("[].")
     if not is_list:
-        return F.try_variant_get(value, f"$.{path}", "string")
-    return F.array_join(F.transform(_list_at(value, head), lambda element: _text_at(element, rest)), "")
+        return _value_at(json, path, "string")
+    return F.array_join(F.transform(_list_at(json, head), lambda element: _text_at(element, rest)), "")

@@ -52,7 +52,7 @@ def format_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     The mask has one span per turn of a trained role: the start and length of its text, in UTF-8 bytes of the
     formatted text. Null turns give nulls, no turns an empty text, and a null role or text counts as empty.
-    Columns of the same names are replaced, and nothing is shuffled.
+    Columns of the same names are replaced, an empty table gives no rows, and nothing is shuffled.
     """
 
     def piece(said: Column) -> Column:
@@ -91,3 +91,27 @@ def text_under_mask(formatted: Column, mask: Column, template: ChatTemplate = Ch
         return F.transform(mask, lambda span: F.substring(content, span.start + 1, span.length).cast("string"))
 
     return template.unescape(F.array_join(let(formatted.cast("binary"), cut), ""))
+
+
+def read_back(formatted_chats: DataFrame, template: ChatTemplate = ChatTemplate(), key: str = "conv_id") -> DataFrame:
+    """Digests of what a trainer will find in the result of ``format_chats``, to hold against the source.
+
+    ``turns_sha256`` covers each turn's role and text, each followed by a line break. ``loss_chars`` and
+    ``loss_sha256`` cover the ``text_under_mask``. Only ``formatted`` and ``loss_mask`` are read.
+    """
+    formatted, mask = F.col("formatted"), F.col("loss_mask")
+    found = formatted_chats.select(
+        F.col(key).alias("key"),
+        parse_turns(formatted, template).alias("turns"),
+        text_under_mask(formatted, mask, template).alias("trained"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda said: F.concat(said.role, F.lit("\n"), said.text, F.lit("\n")))
+    return evaluate_once(found, "turns").select(
+        F.col("key").alias(key),
+        F.array_size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
