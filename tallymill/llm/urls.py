@@ -15,21 +15,17 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.expressions import ascii_lower
 from tallymill.llm.rows import own_columns, store
+from tallymill.llm.suffixes import default_rules, registered_domains
 from tallymill.operators.columns import evaluate_once, unused_name
 from tallymill.operators.skew import lookup_join
 
 MAX_BAD_SHARE = 0.3
 
-# Public suffixes of two labels: these second-level names under any two-letter country code, as in co.uk.
-SECOND_LEVEL_NAMES = ("ac", "co", "com", "edu", "go", "gov", "ne", "net", "or", "org")
-
 # The limits of a prior's weight, in pages. The upper one applies where siblings differ no more than by chance.
 MIN_PRIOR_PAGES, MAX_PRIOR_PAGES = 2.0, 200.0
 
 _LINEAGE = ("host", "domain", "suffix", "everything")
 _URL = r"://([^/?#]*)([^?#]*)"
-_ADDRESS = r"^[0-9.]+\z|^\[.*"
-_SUFFIX = rf"(?:(?:{'|'.join(SECOND_LEVEL_NAMES)})\.[a-z]{{2}}|[^.]*)\z"
 
 
 @dataclass(frozen=True)
@@ -71,19 +67,22 @@ def judge_urls(
     rules: Sequence[UrlRule] = (),
     max_bad_share: float = MAX_BAD_SHARE,
     confidence: float = 0.95,
+    suffix_rules: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_share`` and ``bad_share_bound`` to every page's ``url``.
 
     Of the rules that fit, the longest decides, and of equally long ones the first. Without one, a page is
     blocked if its host's share of bad pages is above ``max_bad_share`` with the given posterior confidence.
     ``outcomes`` has a ``url`` and ``is_bad`` per labelled page; with none at all, no host is blocked at the
-    default settings. URLs that are null or have no ``://`` share the empty host and path. Every row is kept,
-    and columns of the same names are replaced.
+    default settings. ``suffix_rules`` decide which hosts are relatives; see ``suffixes``.
+
+    URLs that are null or have no ``://`` share the empty host and path, and long ones are read whole. Every row is
+    kept, repeated ones too, so an empty table gives no rows. Columns of the same names are replaced.
     """
     names = {stem: unused_name(stem, pages) for stem in ("host", "path", "posterior")}
     host, path, posterior = map(F.col, names.values())
     located = pages.withColumns({names["host"]: url_host(F.col("url")), names["path"]: url_path(F.col("url"))})
-    reputations = host_reputations(pages, outcomes).select("host", F.struct("alpha", "beta"))
+    reputations = host_reputations(pages, outcomes, suffix_rules).select("host", F.struct("alpha", "beta"))
     renamed = reputations.toDF(names["host"], names["posterior"])
     rows = lookup_join(evaluate_once(located, names["host"]), renamed, [names["host"]], "left")
 
@@ -102,15 +101,13 @@ def judge_urls(
     return rows.select(own_columns(pages, **added, bad_share=mean, bad_share_bound=bound))
 
 
-def host_reputations(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+def host_reputations(pages: DataFrame, outcomes: DataFrame, suffix_rules: DataFrame | None = None) -> DataFrame:
     """Per host of either table: its ``labelled`` and ``bad`` pages, and its posterior's ``alpha`` and ``beta``."""
     seen = outcomes.select("url", "is_bad").unionByName(pages.select("url"), allowMissingColumns=True)
     counted = seen.groupBy(url_host(F.col("url")).alias("host"))
     counts = counted.agg(F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad"))
-    name = F.regexp_replace("host", r"(?s)^.*@|\.?(:\d*)?\z", "")
-    domain = F.regexp_extract(name, rf"{_ADDRESS}|(?<![^.])(?:[^.]*\.)?{_SUFFIX}", 0)
-    suffix = F.when(name.rlike(_ADDRESS), "").otherwise(F.regexp_extract(name, rf"(?<![^.]){_SUFFIX}", 0))
-    hosts = store(counts.withColumns({"domain": domain, "suffix": suffix, "everything": F.lit(True)}))
+    rules = default_rules(pages.sparkSession) if suffix_rules is None else suffix_rules
+    hosts = store(registered_domains(store(counts), rules).withColumn("everything", F.lit(True)))
 
     # Upwards: a child's pages are alike, so however many it has, it tells its parent only a limited amount.
     labelled, bad, worth = F.col("labelled"), F.col("bad"), F.col("worth")
@@ -149,7 +146,8 @@ def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
     """Carry labels over from documents to the pages that show their text. Returns ``url`` and ``is_bad``.
 
     A page shows a document if its paragraphs have the same letters and digits. It is bad if most of that
-    text's labels say low quality or toxic. Null labels, ids and texts link nothing.
+    text's labels say low quality or toxic, so a tie is not bad. Null labels, ids and texts link nothing. A page
+    that is repeated with the same URL and text is one outcome, and if any table is empty there are none.
     """
 
     def digest(text: Column) -> Column:
@@ -163,7 +161,7 @@ def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
 
     paragraph = r"(?is)<p(?:\s[^<>]*)?>(.*?)(?=</?(?:p|div|article|section|footer|body)[\s>]|\z)"
     shown = F.array_join(F.regexp_extract_all("html", F.lit(paragraph)), "")
-    contents = store(pages.select("url", digest(F.regexp_replace(shown, r"<[^<>]*>|&#?\w+;", ""))))
+    contents = store(pages.select("url", digest(F.regexp_replace(shown, r"<[^<>]*>|&#?\w+;", ""))).distinct())
     return lookup_join(contents, verdicts, ["content"]).select("url", "is_bad")
 
 
