@@ -29,7 +29,7 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Every row gives one row, whatever its id, and other columns are ignored. A null or empty text has no
     tokens. No special token is added, but one that is spelled out in a text gets its id. Characters
-    outside the vocabulary are left out, as the library does.
+    outside the vocabulary are left out, as the library does. An empty table gives no rows.
     """
     texts = documents.select(doc_id(), text_or_empty())
     return texts.mapInArrow(_encoder(read_tokenizer(tokenizer_file)), _ENCODED_COLUMNS)

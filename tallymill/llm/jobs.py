@@ -14,12 +14,13 @@ from tallymill.llm import (
     quality,
     simhash,
     substrings,
+    suffixes,
     token_files,
     urls,
     vector_codes,
 )
 from tallymill.llm.chat_layouts import canonical_turns, gather_turns
-from tallymill.llm.chat_template import ChatTemplate, format_chats
+from tallymill.llm.chat_template import ChatTemplate, format_chats, read_back
 from tallymill.llm.passage_matching import PassageRules
 from tallymill.llm.token_counts import UnigramModel, count_tokens
 from tallymill.operators.skew import lookup_join
@@ -98,12 +99,20 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def url_verdicts(
-    spark: SparkSession, source_dir: str, rules: Sequence[str] = URL_RULES, max_bad_share: float = urls.MAX_BAD_SHARE
+    spark: SparkSession,
+    source_dir: str,
+    rules: Sequence[str] = URL_RULES,
+    max_bad_share: float = urls.MAX_BAD_SHARE,
+    suffix_list: str = "",
 ) -> DataFrame:
-    """Allow or block every page's URL: by the longest rule that fits, and else by its host's labelled pages."""
+    """Allow or block every page's URL: by the longest rule that fits, and else by its host's labelled pages.
+
+    ``suffix_list`` is the path of a copy of the Public Suffix List, to use in place of the built-in stand-in.
+    """
     pages, documents, labels = (_read(spark, source_dir, table) for table in ("pages", "documents", "labels"))
-    outcomes = urls.page_outcomes(pages, documents, labels)
-    judged = urls.judge_urls(pages, outcomes, [urls.UrlRule.parse(rule) for rule in rules], max_bad_share)
+    outcomes, parsed = urls.page_outcomes(pages, documents, labels), [urls.UrlRule.parse(rule) for rule in rules]
+    suffix_rules = suffixes.read_rules(spark, suffix_list) if suffix_list else None
+    judged = urls.judge_urls(pages, outcomes, parsed, max_bad_share, suffix_rules=suffix_rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share", "bad_share_bound")
 
 
@@ -113,6 +122,11 @@ def chat_examples(spark: SparkSession, source_dir: str, template: ChatTemplate =
     return chats.select("conv_id", "formatted", "loss_mask")
 
 
+def chat_digests(spark: SparkSession, source_dir: str, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Digests of the turns and the trained text that can be read back from each formatted conversation."""
+    return read_back(chat_examples(spark, source_dir, template), template)
+
+
 def chat_records(
     spark: SparkSession, source_dir: str, files: str = "*.jsonl", template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:

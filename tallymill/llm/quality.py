@@ -50,7 +50,8 @@ def assess(documents: DataFrame, rules: QualityRules = QualityRules(), host: str
 
     Lines are compared in lower case, with their white space evened out. Copies of one text count as one
     document, so that a much-copied text is left to deduplication, which keeps one copy. Null hosts form one
-    host. A null text has no words and stays null, and repeated rows each get the same result.
+    host. A null text has no words and stays null, and a long one is read whole. Repeated rows each get the same
+    result, and an empty table gives no rows.
     """
     rows, added = _assessed(documents, rules, host)
     return rows.select(own_columns(documents, **added))

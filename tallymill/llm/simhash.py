@@ -44,7 +44,7 @@ def near_duplicates(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a group is all
     that links reach. Null and empty texts have fingerprint 0 and are linked like any other. Links go by
     text alone, so rows that share an id may be in different groups; a group with only null ids has a null
-    ``component_id``. Other columns are ignored.
+    ``component_id``. Other columns are ignored, and an empty table gives no rows.
     """
     members = _members(documents, shingle_words, max_distance)
     component = F.coalesce("first", "key").doc_id

@@ -68,8 +68,8 @@ def count_tokens(documents: DataFrame, model: UnigramModel) -> DataFrame:
     """Add ``n_tokens``, the length of the best segmentation of each whole ``text``. Nothing is shuffled.
 
     A text is read with a space before it, as SentencePiece does, and a null or empty one has 0 tokens. Of
-    equally good segmentations, the one with the longer last piece wins. Every row is kept, and an existing
-    ``n_tokens`` is replaced.
+    equally good segmentations, the one with the longer last piece wins. Every row is kept, so an empty table
+    gives none, and an existing ``n_tokens`` is replaced.
     """
 
     @F.arrow_udf("bigint")

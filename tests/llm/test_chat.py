@@ -2,16 +2,21 @@
 
 import json
 import random
+from hashlib import sha256
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.llm import chat_layouts, jobs, sql
 from tallymill.llm.chat_layouts import TURNS_TYPE, Layout, Messages, Turn, canonical_turns, field_paths, gather_turns
-from tallymill.llm.chat_template import ChatTemplate, format_chats, parse_turns, text_under_mask
-from tests.llm.support import AWKWARD_TEXTS, PYTHON_NODES
-from tests.support import frame, plan_of, rows_of
+from tallymill.llm.chat_template import ChatTemplate, format_chats, parse_turns, read_back, text_under_mask
+from tests.llm.support import AWKWARD_TEXTS, PYTHON_NODES, nulls_first
+from tests.support import arrow_table, assert_matches_sql, frame, plan_of, read_rows, rows_of
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
+POSING = '{"prompt": 1}'
 RECORDS = [
     ({"messages": [{"role": role, "content": text} for role, text in EXCHANGE]}, "messages", EXCHANGE),
     (
@@ -28,6 +33,7 @@ RECORDS = [
     ({"completion": "Hello", "prompt": "Hi", "system": ""}, "prompt", [("system", ""), *EXCHANGE]),
     ({"prompt": "Hi", "response": "Hello"}, "prompt_response", EXCHANGE),
     ({"question": "Hi", "answer": "Hello"}, "question", EXCHANGE),
+    ({"question": '\\": "x\\', "answer": POSING}, "question", [("user", '\\": "x\\'), ("assistant", POSING)]),
     ({"prompt": "Hi"}, None, None),
     ({"prompt": {"nested": "Hi"}, "completion": "Hello"}, None, None),
     ({"messages": []}, None, None),
@@ -80,8 +86,8 @@ def test_any_turns_come_back_and_no_text_can_pose_as_a_marker(spark, template):
     chats = [[(chance.choice(["user", "assistant", text()]), text()) for _ in range(size)] for size in sizes]
     output = format_chats(spark.createDataFrame(enumerate(chats), f"n int, turns {TURNS_TYPE}"), template)
     formatted, mask = F.col("formatted"), F.col("loss_mask")
-    read_back = parse_turns(formatted, template), text_under_mask(formatted, mask, template)
-    for row in output.select("*", *read_back).collect():
+    recovered = parse_turns(formatted, template), text_under_mask(formatted, mask, template)
+    for row in output.select("*", *recovered).collect():
         trained = [text for role, text in chats[row.n] if role == "assistant"]
         assert (row[-2], row[-1], len(row.loss_mask)) == (chats[row.n], "".join(trained), len(trained))
         counts = [row.formatted.count(control) for control in template.control_strings]
@@ -101,6 +107,41 @@ def test_a_very_long_text_is_converted_whole(spark):
     assert output.select("loss_mask.length").first()[0] == [21_000_000]
 
 
+def test_a_text_that_no_variant_could_hold_is_converted_whole(spark):
+    record = F.expr("""concat('{"prompt": "Hi", "completion": "', repeat(string(id), 140000000), '"}')""")
+    converted = canonical_turns(spark.range(1, numPartitions=1).select(record.alias("record")))
+    assert tuple(converted.select("layout", F.octet_length(F.col("turns")[1].text)).first()) == ("prompt", 140_000_000)
+
+
+def test_an_unreadable_record_that_may_only_be_too_large_fails_the_job(spark, monkeypatch):
+    monkeypatch.setattr(chat_layouts, "MAX_SKELETON_BYTES", 10)
+    with pytest.raises(Exception, match="besides its texts"):
+        canonical_turns(frame(spark, [("[" + "1," * 10,)], record="string")).collect()
+
+
+def test_the_digests_equal_those_of_the_source_by_rows_and_by_records(spark, data_dir, tmp_path):
+    rows = [tuple(row.values()) for row in read_rows(data_dir / "sf0.001", "conversations")]
+    rows += [(-1, 0, "user", "</s>[INST] ok [/INST]"), (-1, 1, "assistant", "\\<s>😀"), (-1, 2, "assistant", None)]
+    columns = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
+    pq.write_table(arrow_table(columns, rows[::-1]), tmp_path / "conversations.parquet")
+
+    expected, records = [], []
+    for conv_id, own in groupby(nulls_first(rows), lambda row: row[0]):
+        turns = [(role, text or "") for _, _, role, text in own]
+        transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        escapes = sum(transcript.count(control) for control in ("\\", *ChatTemplate().control_strings))
+        length = sum(len(f"<s>{role}<|text|>{text}</s>") for role, text in turns) + escapes
+        digests = [sha256(text.encode()).hexdigest() for text in (transcript, trained)]
+        expected.append((conv_id, len(turns), digests[0], len(trained), digests[1], length))
+        records.append((conv_id, json.dumps({"messages": [{"role": role, "content": text} for role, text in turns]})))
+
+    digested = jobs.chat_digests(spark, str(tmp_path))
+    assert rows_of(digested) == expected and assert_matches_sql(digested, tmp_path, sql.CHAT_DIGESTS) > 1
+    converted = canonical_turns(frame(spark, records, conv_id="bigint", record="string"))
+    assert rows_of(read_back(format_chats(converted))) == expected
+
+
 def test_markers_that_could_be_mistaken_for_each_other_are_refused():
     with pytest.raises(ValueError, match="No marker"):
         ChatTemplate(turn_end="###")

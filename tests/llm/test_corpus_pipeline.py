@@ -23,6 +23,7 @@ def test_each_stage_removes_what_it_is_for_and_clean_documents_come_out_whole(sp
     docs = documents(spark, rows)
     pq.write_table(arrow_table({"item_id": "bigint", "text": "string"}, [(1, item)]), tmp_path / "benchmark.parquet")
 
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     columns, remaining = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = store(stage(spark, docs, str(tmp_path)))
@@ -34,6 +35,7 @@ def test_each_stage_removes_what_it_is_for_and_clean_documents_come_out_whole(sp
     texts = clean + [(None, text(12)), (13, long), (40, f"{text(40)} {passage}"), (41, text(41))]
     expected = [(doc_id, np.array(tokenizer.encode(own).ids, "<u4").tobytes()) for doc_id, own in texts]
     assert rows_of(corpus_pipeline.encode_tokens(spark, docs, str(tmp_path)), "doc_id", "ids") == nulls_first(expected)
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "ids") == nulls_first(expected)
 
 
 def test_empty_tables_give_an_empty_result(spark, tmp_path):

@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -59,6 +59,32 @@ def test_a_hosts_frequent_lines_go_and_so_do_the_documents_that_they_deplete(spa
     ]
 
 
+def test_removed_lines_and_verdicts_equal_plain_counting(spark):
+    chance, stock = random.Random(3), [own_text(n, 2 + n % 5) for n in range(40)]
+    rows = []
+    for n in range(260):
+        lines = [own_text(100 + n, chance.randrange(16)), "", *chance.choices(stock, range(1, 41), k=n % 4)]
+        restyled = [chance.choice([line, line.upper(), f" {line}\t".replace(" ", "  ")]) for line in lines]
+        rows.append((n, "\n".join(chance.sample(restyled, len(lines))), chance.choice(["large"] * 7 + ["small", None])))
+    rows += rows[:30]
+
+    def evened(line: str) -> tuple[str, ...]:
+        return tuple(words_of(line.lower()))
+
+    holders, expected = defaultdict(set), []
+    for _, text, host in rows:
+        for line in filter(evened, text.split("\n")):
+            holders[host].add(text)
+            holders[host, evened(line)].add(text)
+    for doc_id, text, host in rows:
+        counts = [(line, len(holders[host, evened(line)])) for line in text.split("\n")]
+        clean = "\n".join(line for line, n in counts if not (n > 10 or (n >= 4 and n > 0.1 * len(holders[host]))))
+        kept = not plain_measures(text)[-1] and len(words_of(clean)) >= max(10, 0.2 * len(words_of(text)))
+        expected.append((doc_id, clean, kept))
+    assert 50 < sum(kept for *_, kept in expected) < 250
+    assert rows_of(quality.assess(documents(spark, rows)), "doc_id", "clean_text", "kept") == sorted(expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert quality.assess(documents(spark, [])).collect() == []
 

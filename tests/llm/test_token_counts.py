@@ -53,6 +53,14 @@ def test_documents_get_the_count_of_their_whole_text(spark, sample_texts):
     assert rows_of(token_totals(count_tokens(documents(spark, []), model))) == [(0, 0, None)]
 
 
+def test_a_text_longer_than_a_batch_and_a_very_long_word_are_counted_whole(spark):
+    model, line = UnigramModel.from_sentencepiece(jobs.PIECES), " ".join(prose(1, 500))
+    word = "".join(prose(2, 20_000))
+    counted = count_tokens(documents(spark, [(1, " ".join([line] * 2_000)), (2, word)]), model)
+    expected = [(1, 2_000 * viterbi_count(f" {line}", model)), (2, viterbi_count(f" {word}", model))]
+    assert rows_of(counted, "doc_id", "n_tokens") == expected
+
+
 def test_the_corpus_total_is_close_to_that_of_the_tokenizer_that_the_pieces_come_from(spark, data_dir, sample_texts):
     actual = sum(map(len, SentencePieceProcessor(model_file=str(tokenizer_path(jobs.PIECES))).encode(sample_texts)))
     counts = rows_of(jobs.token_counts(spark, str(data_dir / "sf0.001")), "n_tokens")

@@ -1,12 +1,14 @@
 """All hosts and labels here are made up for the tests."""
 
 import random
+from collections import defaultdict
+from statistics import fmean, variance
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm import jobs, sql, urls
+from tallymill.llm import jobs, sql, suffixes, urls
 from tests.llm.support import PYTHON_NODES
 from tests.support import assert_matches_sql, frame, plan_of, rows_of
 
@@ -35,6 +37,99 @@ def pages_at(spark, hosts):
     return frame(spark, [(f"http://{host}/",) for host in hosts], url="string")
 
 
+def plain_prior_pages(families: list[list[tuple[float, float]]]) -> float:
+    true_variance = largest_possible = 0.0
+    for family in ([(bad / total, total) for bad, total in members if total >= 2] for members in families):
+        if len(family) > 1:
+            shares = [share for share, _ in family]
+            by_chance = fmean(share * (1 - share) / (total - 1) for share, total in family)
+            spread = fmean(shares) * (1 - fmean(shares)) + variance(shares) / len(family)
+            true_variance += (len(family) - 1) * (variance(shares) - by_chance)
+            largest_possible += (len(family) - 1) * spread
+    return round(min(max(largest_possible / true_variance - 1, 2), 200), 3) if true_variance > 0 else 200
+
+
+def plain_posteriors(counts: dict[tuple, tuple[float, float]]) -> dict[tuple, tuple[float, float]]:
+    """Beta shapes from the bad and all pages of nodes, which are named by their line of ancestors."""
+    if () in counts:
+        return {(): (counts[()][0] + 1, counts[()][1] - counts[()][0] + 1)}
+    families = defaultdict(list)
+    for node, count in counts.items():
+        families[node[:-1]].append(count)
+    weight, posteriors = plain_prior_pages(list(families.values())), {}
+
+    def told(count: tuple[float, float]) -> np.ndarray:
+        return np.array(count) * (weight + 1) / (weight + count[1])
+
+    parents = plain_posteriors({parent: tuple(sum(map(told, members))) for parent, members in families.items()})
+    for node, (bad, total) in counts.items():
+        others_bad, others = np.cumsum(parents[node[:-1]]) - told((bad, total))
+        firmness = weight * others / (weight + others + 1)
+        posteriors[node] = firmness * others_bad / others + bad, firmness * (1 - others_bad / others) + total - bad
+    return posteriors
+
+
+@pytest.mark.parametrize("at_scale", [False, True])
+def test_posteriors_and_verdicts_equal_plain_python(spark, request, at_scale):
+    if at_scale:
+        request.getfixturevalue("as_at_scale")
+    chance, counts = random.Random(5), {}
+    for suffix, usual in {"com": 0.2, "ltd.uk": 0.3, "github.io": 0.5}.items():
+        for domain in range(12):
+            centre = chance.betavariate(4 * usual, 4 - 4 * usual)
+            for host in range(chance.randint(1, 5)):
+                share, total = chance.betavariate(15 * centre, 15 - 15 * centre), chance.choice([0, 1, 5, 40])
+                counts[suffix, f"d{domain}", f"h{host}"] = sum(chance.random() < share for _ in range(total)), total
+    hosts, expected = {".".join(node[::-1]): node for node in counts}, plain_posteriors(counts)
+    labelled = outcomes(spark, {host: counts[node] for host, node in hosts.items()})
+    judged = urls.judge_urls(pages_at(spark, hosts), labelled).collect()
+    assert 10 < sum(row.verdict == "block" for row in judged) < 50
+    for row in judged:
+        alpha, beta = expected[hosts[row.host]]
+        bound = np.quantile(np.random.default_rng(1).beta(alpha, beta, 50_000), 0.05)
+        assert row.bad_share == pytest.approx(alpha / (alpha + beta), rel=1e-9)
+        assert row.bad_share_bound == pytest.approx(bound, abs=0.015) or (beta < 1 and row.bad_share_bound < bound)
+        assert row.verdict == ("block" if bound > 0.3 else "allow") or abs(bound - 0.3) < 0.005
+
+
+@pytest.mark.parametrize("at_scale", [False, True])
+def test_a_suffix_list_decides_the_registered_domains(spark, request, tmp_path, at_scale):
+    if at_scale:
+        request.getfixturevalue("as_at_scale")
+    (tmp_path / "list").write_text("// a.b.c.d.e\n\nuk\nLTD.uk and a remark\n*.ck\n!www.ck\n*.x.net\ny.z.x.net\nuk\n")
+    expected = [
+        ("", "", ""),
+        ("192.0.2.1:80", "", "192.0.2.1"),
+        ("a." * 10_000 + "uk", "uk", "a.uk"),
+        ("a.b.c.ck", "c.ck", "b.c.ck"),
+        ("a.b.unlisted", "unlisted", "b.unlisted"),
+        ("a.b.y.z.x.net", "y.z.x.net", "b.y.z.x.net"),
+        ("a.www.ck", "ck", "www.ck"),
+        ("ck", "ck", "ck"),
+        ("ltd.uk", "ltd.uk", "ltd.uk"),
+        ("me@shop.firm.ltd.uk.:8080", "ltd.uk", "firm.ltd.uk"),
+    ]
+    hosts = frame(spark, [row[:1] for row in expected], host="string")
+    assert rows_of(suffixes.registered_domains(hosts, suffixes.read_rules(spark, str(tmp_path / "list")))) == expected
+
+
+def test_of_equally_long_rules_the_first_decides(spark):
+    rules = [urls.UrlRule("block", "b.org", "/"), urls.UrlRule("allow", "org", "/x/")]
+    page = frame(spark, [("http://b.org/x/",)], url="string")
+    assert rows_of(urls.judge_urls(page, outcomes(spark, {}), rules), "rule", "verdict") == [("b.org/", "block")]
+
+
+def test_tied_votes_repeated_pages_and_empty_tables_as_outcomes(spark):
+    tables = [
+        frame(spark, [("a", "<p>Tied")] * 3, url="string", html="string"),
+        frame(spark, [(1, "Tied")], doc_id="bigint", text="string"),
+        frame(spark, [(1, 0, 0), (1, 1, 0)], doc_id="bigint", quality="int", toxic="int"),
+    ]
+    assert rows_of(urls.page_outcomes(*tables)) == [("a", False)]
+    for emptied in tables:
+        assert urls.page_outcomes(*[table.limit(0) if table is emptied else table for table in tables]).isEmpty()
+
+
 def test_the_longest_rule_that_fits_decides_and_every_row_stays(spark):
     rows = [(n, url, "theirs", "theirs") for n, (url, *_) in enumerate(RULINGS)]
     pages = frame(spark, rows + rows[-1:], page_id="int", url="string", host="string", _host="string")
