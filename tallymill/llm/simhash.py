@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import golay
 from tallymill.llm.batches import Ragged, bounded, ranges, split_words
-from tallymill.llm.components import connected_components
 from tallymill.llm.rows import KEY_TYPE, attach, document_key, own_columns, store, text_or_empty
+from tallymill.operators.components import connected_components
 from tallymill.operators.skew import lookup_join, shuffle_partitions
 
 SHINGLE_WORDS = 4
@@ -124,7 +124,7 @@ def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     rank = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
     distinct = store(prints.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.count("*").alias("copies")))
 
-    labels = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
+    labels = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance), store)
     labelled = lookup_join(distinct, labels.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
     accompanied = labelled.where(F.col("component").isNotNull() | (F.col("copies") > 1))
     grouped = accompanied.withColumn("component", F.coalesce("component", "fingerprint"))

@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from tallymill.llm import golay, jobs, simhash
-from tallymill.llm.components import connected_components
+from tallymill.operators.components import connected_components
 from tests.llm.support import awkward_rows, documents, nulls_first, prose
 from tests.support import frame, read_rows, rows_of
 
