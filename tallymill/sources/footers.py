@@ -1,10 +1,12 @@
 """Checking that every file of a table has the declared columns. Spark would read a missing one as nulls."""
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources.schemas import SOURCE_COLUMNS
+from tallymill.sources.scratch import materialize
 
 # Up to this many files, reading their footers one by one is quicker than starting Python on the executors.
 FEW_FILES = 4
@@ -20,6 +22,25 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.select("path", "length", "modificationTime")
 
 
+def require_columns_once(spark: SparkSession, table: str, folder: str) -> None:
+    """``require_columns`` for the files of a folder that this application has not yet found in order.
+
+    Those that it has are listed, with their sizes and times, in a view of Spark's catalog that all its sessions share.
+    """
+    files = data_files(spark, folder)
+    view = "tallymill_checked_" + hashlib.sha256(f"{table}:{folder}".encode()).hexdigest()
+    shared_view = f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"
+    if spark.catalog.tableExists(shared_view):
+        unchecked = files.join(spark.table(shared_view), files.columns, "left_anti")
+        if unchecked.isEmpty():
+            return
+        require_columns(table, unchecked)
+    else:
+        require_columns(table, files)
+    if len(files.take(FEW_FILES + 1)) > FEW_FILES:
+        materialize(files.hint("rebalance")).createOrReplaceGlobalTempView(view)
+
+
 def require_columns(table: str, files: DataFrame) -> None:
     """Raise if one of these ``data_files`` lacks a column. The footers of many files are read on the executors."""
     paths = files.select("path")

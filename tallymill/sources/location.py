@@ -1,7 +1,6 @@
 """File-system questions that the DataFrame API cannot ask, for any store that Hadoop can reach."""
 
 import uuid
-from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -34,18 +33,11 @@ class Location:
         """Create an empty marker file."""
         self._files.createNewFile(self._path)
 
-    def write_line(self, line: str) -> None:
-        """Make this a file of one line."""
-        with closing(self._files.create(self._path, True)) as stream:
-            stream.write(f"{line}\n".encode())
-
-    def read_line(self) -> str | None:
-        """What ``write_line`` wrote, or None if it was never called or did not end."""
-        if not self.exists():
-            return None
-        with closing(self._files.open(self._path)) as stream:
-            line, ended, _ = bytes(stream.readAllBytes()).partition(b"\n")
-        return line.decode() if ended else None
+    def rename(self, target: "Location") -> None:
+        """Give this folder a name that nothing has yet."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self.uri()} to {target.uri()}.")
 
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, ShortType
 
-from tallymill.sources.footers import SchemaMismatchError, data_files, require_columns, require_file_columns
+from tallymill.sources.footers import SchemaMismatchError, data_files, require_columns_once, require_file_columns
 from tallymill.sources.location import Location
 from tallymill.sources.schemas import declared_schema
 
@@ -56,7 +56,7 @@ def _complete_table(spark: SparkSession, source_dir: str, table: str) -> str:
     if Location(spark, path).is_file():
         require_file_columns(spark, table, path)
     else:
-        require_columns(table, data_files(spark, path))
+        require_columns_once(spark, table, path)
     return path
 
 

@@ -23,6 +23,8 @@ class TableStore:
         self._is_scratch = not folder
 
     def path(self, table: str) -> str:
+        """Where the table's files are. If a job was stopped while it swapped in a new copy, that is finished first."""
+        self._finish_swap(table)
         return table_path(self.folder, table)
 
     def is_complete(self, table: str) -> bool:
@@ -36,11 +38,26 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(self.path(table)).select(schema.names)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``rows`` in place of any earlier copy of the table, and return the stored rows."""
-        writer = self._writer(table, rows, "overwrite")
-        writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(self.path(table))
+        """Write ``rows`` in place of any earlier copy of the table, and return the stored rows.
+
+        An earlier copy stays as it is until the new one is whole, so ``rows`` may be computed from it, and a failed
+        write costs nothing. The two then change places, and the earlier one is kept for ``roll_back``.
+        """
+        writer = self._writer(table, rows, "overwrite").option("partitionOverwriteMode", "static")
+        path = self.path(table)
+        is_first = not Location(self.spark, path).exists()
+        writer.partitionBy(*partition_by).parquet(path if is_first else self._aside("previous", table))
+        if not is_first:
+            self._swap(table)
         return self.read(table, rows.schema)
 
+    def roll_back(self, table: str) -> None:
+        """Undo the last ``replace`` of a table. Doing so once more brings the newer copy back."""
+        self._finish_swap(table)
+        if not Location(self.spark, f"{self._aside('previous', table)}/_SUCCESS").exists():
+            raise FileNotFoundError(f"{table} has no whole earlier copy in {self.folder}.")
+        self._swap(table)
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return all its rows."""
         self._writer(table, rows, "append").parquet(self.path(table))
@@ -59,8 +76,28 @@ class TableStore:
         Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         """
         balanced = rows.hint("rebalance", *columns)
-        writer = self._writer(table, balanced.sortWithinPartitions(*columns, *sort_by), "overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(self.path(table))
+        self.write_as_laid_out(table, balanced.sortWithinPartitions(*columns, *sort_by), columns)
+
+    def write_as_laid_out(self, table: str, rows: DataFrame, columns: Sequence[str]) -> None:
+        """``write_partitions`` for rows that the caller has spread and sorted. Each partition appears all at once."""
+        writer = self._writer(table, rows, "overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*columns).parquet(self.path(table))
+
+    def _aside(self, role: str, table: str) -> str:
+        return table_path(f"{self.folder}/_{role}", table)
+
+    def _swap(self, table: str) -> None:
+        Location(self.spark, self.path(table)).rename(Location(self.spark, self._aside("leaving", table)))
+        self.spark.catalog.refreshByPath(self.path(table))
+
+    def _finish_swap(self, table: str) -> None:
+        leaving = Location(self.spark, self._aside("leaving", table))
+        if leaving.exists():
+            current = Location(self.spark, table_path(self.folder, table))
+            previous = Location(self.spark, self._aside("previous", table))
+            if not current.exists():
+                previous.rename(current)
+            leaving.rename(previous)
 
     def _writer(self, table: str, rows: DataFrame, mode: str) -> DataFrameWriter:
         if not self._is_scratch:

@@ -23,6 +23,7 @@ def keep_current(
     """Upsert the rows that a streaming aggregation changes into a stored table, and return that table."""
     table = UpsertTable(store, name, [key], aggregation.schema)
     catch_up(store, name, aggregation, table.upsert, set_aside)
+    table.compact_if_due()
     return table.read()
 
 

@@ -35,6 +35,7 @@ def keep_balances(store: TableStore, name: str, transactions: DataFrame) -> Data
             balances.upsert(restated_months(known, flows), batch_id)
 
     catch_up(store, name, transactions, merge, set_aside=transactions.where(~is_bookable()))
+    balances.compact_if_due()
     return balances.read()
 
 
@@ -78,6 +79,8 @@ def keep_funnel(store: TableStore, name: str, events: DataFrame, lookups: DataFr
             products.upsert(with_product_names(totals, lookups), batch_id)
 
     catch_up(store, name, events.select("visit_id", "page_id", "event_type"), merge)
+    carts.compact_if_due()
+    products.compact_if_due()
     return products.read()
 
 

@@ -1,133 +1,103 @@
 """Upserts into plain Parquet, which has no ``MERGE``."""
 
-import json
-from collections.abc import Mapping, Sequence
-from itertools import count
-from typing import NamedTuple
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.operators.skew import shuffle_partitions
 from tallymill.sources.location import Location
 from tallymill.sources.scratch import cached
 from tallymill.sources.store import TableStore
 
+# Changes are folded into the table once they span this many batches, or outweigh it.
+MAX_BATCHES = 32
 
-class _Run(NamedTuple):
-    """Rows of one bucket, sorted by key, in the folder ``_bucket=<bucket>/_slot=<slot>``."""
-
-    bucket: int
-    slot: int
-    rows: int
-
-
-class _State(NamedTuple):
-    """The table after a batch: each bucket's runs, oldest first."""
-
-    batch: int
-    schema: StructType
-    buckets: list[list[_Run]]
+# Up to this many wanted keys are each pushed into the scan. Of more, it gets the range.
+FEW_KEYS = 32
 
 
 class UpsertTable:
-    """A keyed table that a stream updates: each batch stores its changed rows, and a key's newest row wins.
-
-    Rows are spread over buckets by a hash of the first key, one bucket per shuffle partition of the session
-    that creates the table. A batch adds a sorted run to each bucket that it touches, and merges it only with
-    runs of about its own size. So it costs about what it changes, and a bucket has logarithmically many runs.
+    """A keyed table that a stream updates, as two ordinary tables: ``name``, and ``<name>_changes`` by ``batch``.
 
-    A batch counts once its list of runs is written, and never writes over a run that the last two lists
-    name. A stop therefore leaves the previous state whole, and a batch can be replayed.
+    A key's row is that of its latest batch, or else that in the table itself. Files hold sorted ranges of keys, so
+    a scan for some keys skips the others. Spark's checkpoint decides which batches are done, and one that is
+    replayed writes its own partition again.
 
-    The schema is needed only to read the table before its first batch.
+    The schema is needed only to read the table before its first row.
     """
 
     def __init__(self, store: TableStore, name: str, keys: Sequence[str], schema: StructType | None = None):
-        self._store, self._name, self._keys, self._schema = store, name, list(keys), schema
+        self._store, self._name, self._changes = store, name, f"{name}_changes"
+        self._keys, self._schema = list(keys), schema
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store one row per changed key as the given batch. Fits ``foreachBatch`` as it is."""
-        states = self._states()
-        if states and states[-1].batch > batch_id:
+        if batch_id < max(self._batches(), default=int(self._store.is_complete(self._name))):
             raise RuntimeError(f"{self._name} holds batches after {batch_id}, so it has lost its stream's checkpoint.")
-        earlier = [state.buckets for state in states if state.batch < batch_id]
-        buckets = [list(runs) for runs in earlier[-1]] if earlier else [[] for _ in range(shuffle_partitions(changes))]
-        in_use = {run[:2] for state in states for runs in state.buckets for run in runs}
-        slots = [next(slot for slot in count() if (bucket, slot) not in in_use) for bucket in range(len(buckets))]
-
-        stamps = {"_batch": F.lit(batch_id).cast("bigint"), "_bucket": self._bucket(len(buckets))}
-        with cached(changes.withColumns(stamps)) as rows:
-            absorbed = _add_runs(buckets, slots, dict(rows.groupBy("_bucket").count().collect()))
-            if absorbed:
-                rows = self._newest(rows.unionByName(self._scan(absorbed, changes.schema)))
-            placed = rows.withColumn("_slot", F.lit(slots)[F.col("_bucket")])
-            self._store.write_partitions(self._name, placed, ["_bucket", "_slot"], sort_by=self._keys)
-        self._state_file(batch_id).write_line(json.dumps([batch_id, changes.schema.jsonValue(), buckets]))
+        with cached(changes.withColumn("batch", F.lit(batch_id).cast("bigint"))) as rows:
+            in_ranges = rows.repartitionByRange(*self._keys).sortWithinPartitions("batch", *self._keys)
+            self._store.write_as_laid_out(self._changes, in_ranges, ["batch"])
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was before the latest batch.
-
-        ``only`` narrows it to some values of the first key. Just the buckets of those values are read, and in
-        them the row groups within their range.
+        """The table as it is, or as it was before the running batch. ``only`` lists values of the first key."""
+        batches = [batch for batch in self._batches() if before is None or batch < before]
+        parts = [self._store.read(self._name, self._schema)] if self._store.is_complete(self._name) else []
+        if batches:
+            schema = self._schema and StructType(list(self._schema)).add("batch", "long")
+            parts.append(self._store.read(self._changes, schema).where(F.col("batch") <= max(batches)))
+        if not parts:
+            return self._no_rows()
+        if only is not None:
+            key = self._keys[0]
+            wanted = _spanning(only, key)
+            parts = [part.where(wanted).join(only.select(key), key, "left_semi") for part in parts]
+
+        latest = self._newest(parts[-1]) if len(batches) > 1 else parts[-1].drop("batch")
+        if len(parts) == 1:
+            return latest
+        same_key = [parts[0][column].eqNullSafe(latest[column]) for column in self._keys]
+        return parts[0].join(latest, same_key, "left_anti").unionByName(latest)
+
+    def compact(self) -> None:
+        """Fold the changes into the table. Call it only after the stream has caught up, when no batch can be replayed.
+
+        A stop between the two writes does no harm, since the changes then only repeat what the table has.
         """
-        states = [state for state in self._states() if before is None or state.batch < before]
-        if not states and self._schema is None:
-            raise FileNotFoundError(f"{self._name} has no batch yet in {self._store.folder}.")
-        schema, buckets = states[-1][1:] if states else (self._schema, [])
-        key, wanted = self._keys[0], F.lit(True)
-        if only is not None and buckets:
-            touched, low, high = only.agg(F.collect_set(self._bucket(len(buckets))), F.min(key), F.max(key)).first()
-            buckets, wanted = [buckets[bucket] for bucket in touched], F.col(key).between(low, high)
-
-        def scan(runs: Sequence[_Run]) -> DataFrame:
-            stored = self._scan(runs, schema).where(wanted)
-            return stored if only is None else stored.join(only.select(key), key, "left_semi")
-
-        # Most rows are in the oldest runs, which need no window: they only lose the keys that later runs have.
-        rows, later = scan([runs[0] for runs in buckets if runs]), [run for runs in buckets for run in runs[1:]]
-        if later:
-            changed = self._newest(scan(later))
-            same_key = [rows[column].eqNullSafe(changed[column]) for column in self._keys]
-            rows = rows.join(changed, same_key, "left_anti").unionByName(changed)
-        return rows.select(schema.names)
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.hash(self._keys[0]), F.lit(buckets))
-
-    def _state_file(self, batch_id: int) -> Location:
-        return Location(self._store.spark, f"{self._store.path(self._name)}/_runs-{batch_id % 2}.json")
-
-    def _states(self) -> list[_State]:
-        """The last two states, oldest first. A file that was cut short has no whole line, and does not count."""
-        lines = filter(None, (self._state_file(parity).read_line() for parity in (0, 1)))
-        return sorted(
-            _State(batch, StructType.fromJson(schema), [[_Run(*run) for run in runs] for runs in buckets])
-            for batch, schema, buckets in map(json.loads, lines)
-        )
-
-    def _scan(self, runs: Sequence[_Run], schema: StructType) -> DataFrame:
-        spark, path = self._store.spark, self._store.path(self._name)
-        stored = StructType(list(schema)).add("_batch", "long").add("_bucket", "integer")
-        if not runs:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
-            return spark.range(0).where(F.lit(False)).select(nulls)
-        folders = [f"{path}/_bucket={run.bucket}/_slot={run.slot}" for run in runs]
-        return spark.read.schema(stored).option("basePath", path).parquet(*folders).select(stored.names)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        version = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
-        return rows.withColumn("_version", version).where(F.col("_version") == 1).drop("_version")
-
-
-def _add_runs(buckets: list[list[_Run]], slots: Sequence[int], new_rows: Mapping[int, int]) -> list[_Run]:
-    """List a new run for each changed bucket, and return the runs that those absorb: all up to twice their size."""
-    absorbed = []
-    for bucket, rows in new_rows.items():
-        runs = buckets[bucket]
-        while runs and runs[-1].rows <= 2 * rows:
-            absorbed.append(runs.pop())
-            rows += absorbed[-1].rows
-        runs.append(_Run(bucket, slots[bucket], rows))
-    return absorbed
+        in_ranges = self.read().repartitionByRange(*self._keys).sortWithinPartitions(*self._keys)
+        rows = self._store.replace(self._name, in_ranges)
+        self._store.replace(self._changes, rows.limit(0).withColumn("batch", F.lit(0)), partition_by=["batch"])
+
+    def compact_if_due(self) -> None:
+        """``compact`` if there are over ``MAX_BATCHES`` batches, or several that are larger than the table."""
+        batches = len(self._batches())
+        if batches > MAX_BATCHES or (batches > 1 and self._bytes(self._changes) > self._bytes(self._name)):
+            self.compact()
+
+    def _batches(self) -> list[int]:
+        folders = Location(self._store.spark, f"{self._store.path(self._changes)}/batch=*").matching_names()
+        return [int(folder.removeprefix("batch=")) for folder in folders]
+
+    def _bytes(self, table: str) -> int:
+        folder = Location(self._store.spark, self._store.path(table))
+        return folder.size_in_bytes() if folder.exists() else 0
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*changes.drop("batch").columns), "batch").alias("newest")
+        return changes.groupBy(*self._keys).agg(row).select("newest.*")
+
+    def _no_rows(self) -> DataFrame:
+        if self._schema is None:
+            raise FileNotFoundError(f"{self._name} has no rows yet in {self._store.folder}.")
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+        return self._store.spark.range(0).where(F.lit(False)).select(nulls)
+
+
+def _spanning(keys: DataFrame, key: str) -> Column:
+    """A condition that a Parquet scan can skip by, and that all the given values of ``key`` meet."""
+    few = keys.select(key).distinct().take(FEW_KEYS + 1)
+    if len(few) > FEW_KEYS:
+        return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+    return reduce(operator.or_, [F.col(key) == row[0] for row in few], F.lit(False))

@@ -107,6 +107,47 @@ def test_replacing_appending_and_replacing_partitions(spark, output):
     assert rows_of(merged) == [(None, "kept"), (1, "kept"), (2, "new"), (3, "new")]
 
 
+def test_a_failed_write_leaves_the_old_rows_and_a_finished_one_can_be_undone(spark, output):
+    store = TableStore(spark, output)
+    old = store.replace("t", spark.range(100))
+    failing = spark.range(9, numPartitions=3).selectExpr("if(id < 8, id, raise_error('stopped by the test')) AS id")
+    with pytest.raises(Exception, match="stopped by the test"):
+        store.replace("t", failing)
+    assert spark.read.parquet(f"{output}/t.parquet").count() == old.count() == 100
+    with pytest.raises(FileNotFoundError):
+        store.roll_back("t")
+    assert rows_of(store.replace("t", old.where("id = 7"))) == [(7,)]
+    store.roll_back("t")
+    assert store.read("t").count() == 100
+
+
+@pytest.mark.parametrize(("renames", "expected"), [(0, 1), (1, 2), (2, 2)])
+def test_a_stop_at_any_point_of_a_swap_leaves_one_whole_copy(spark, output, monkeypatch, renames, expected):
+    TableStore(spark, output).replace("t", spark.range(1))
+    allowed = [Location.rename] * renames
+    with monkeypatch.context() as stopping, pytest.raises(IndexError):
+        stopping.setattr(Location, "rename", lambda *folders: allowed.pop()(*folders))
+        TableStore(spark, output).replace("t", spark.range(2))
+    assert TableStore(spark, output).read("t").count() == expected
+    assert TableStore(spark, output).replace("t", spark.range(3)).count() == 3
+
+
+def test_the_files_of_a_large_source_are_checked_once_and_a_new_bad_one_is_refused(spark, tmp_path, monkeypatch):
+    for _ in range(200):
+        good = deliver(tmp_path, "subscriptions", [(7, 0, "2020-01-01")])
+    opened, check = [], footers.require_columns
+    monkeypatch.setattr(footers, "require_columns", lambda *given: opened.append(given[1].count()) or check(*given))
+    read_source(spark, str(tmp_path), "subscriptions")
+    read_source(spark.newSession(), str(tmp_path), "subscriptions")
+    deliver(tmp_path, "subscriptions", [])
+    read_source(spark, str(tmp_path), "subscriptions")
+    pq.write_table(pq.read_table(good).drop_columns("plan_id"), good)
+    for _ in range(2):
+        with pytest.raises(SchemaMismatchError, match="plan_id is missing"):
+            read_source(spark, str(tmp_path), "subscriptions")
+    assert opened == [200, 1, 1, 1]
+
+
 def test_replacing_leaves_no_old_partition_whatever_the_session_prefers(spark, output):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

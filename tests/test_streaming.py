@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.sources import footers
-from tallymill.sources.location import Location
 from tallymill.sources.reading import SchemaMismatchError
 from tallymill.sources.store import TableStore
 from tallymill.streaming import jobs, resends, sql, upserts
@@ -137,27 +136,37 @@ def test_a_purchase_moves_earlier_and_later_adds_once(spark, tmp_path, output):
     assert funnel_after(3, 2, 1) == [(2, 0, 2)]
 
 
-def test_upserts_stay_right_and_bounded_as_runs_are_merged(spark, output):
+def test_upserts_stay_right_and_bounded_as_changes_are_folded_in(spark, output, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_BATCHES", 3)
     table, expected = upserts.UpsertTable(TableStore(spark, output), "t", ["key"]), {}
     for batch_id in range(9):
-        before, changes = dict(expected), {batch_id % 3: batch_id, 10 + batch_id: 0, None: batch_id}
+        changes = dict.fromkeys(range(100, 5_000 * (batch_id == 0)), 0)
+        changes |= {batch_id % 3: batch_id, 10 + batch_id: 0, None: batch_id}
         table.upsert(frame(spark, changes.items(), key="int", value="int"), batch_id)
+        if batch_id % 4 == 1:
+            assert dict(rows_of(table.read(before=batch_id))) == expected
+        table.compact_if_due()
         expected |= changes
+        assert len(list(Path(output).glob("t_changes.parquet/batch=*"))) <= 3
     assert dict(rows_of(table.read())) == expected
     assert table.read().count() == len(expected)
-    assert dict(rows_of(table.read(before=8))) == before
-    assert max(len(os.listdir(bucket)) for bucket in Path(output).glob("t.parquet/_bucket=*")) <= 5
-    with pytest.raises(RuntimeError, match="checkpoint"):
-        table.upsert(frame(spark, [], key="int", value="int"), 0)
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="checkpoint"):
+            table.upsert(frame(spark, [], key="int", value="int"), 0)
+        table.compact()
+    assert dict(rows_of(spark.read.parquet(f"{output}/t.parquet"))) == expected
 
 
-def test_a_stop_before_the_list_of_runs_is_written_leaves_the_previous_state(spark, output, monkeypatch):
+def test_a_stop_within_a_batch_or_a_compaction_leaves_the_rows_as_they_were(spark, output, monkeypatch):
     table = upserts.UpsertTable(TableStore(spark, output), "t", ["key"])
     for batch_id in range(2):
         table.upsert(frame(spark, [(1, batch_id)], key="int", value="int"), batch_id)
-    with monkeypatch.context() as stopping:
-        stopping.setattr(Location, "write_line", lambda file, line: file._files.create(file._path, True).close())
-        table.upsert(frame(spark, [(1, 2)], key="int", value="int"), 2)
+    with pytest.raises(Exception, match="stopped by the test"):
+        table.upsert(table.read().withColumn("value", F.raise_error("stopped by the test").cast("int")), 2)
+    assert rows_of(table.read()) == [(1, 1)]
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="stopped by the test"):
+        fail_after(stopping, TableStore, "replace")
+        table.compact()
     assert rows_of(table.read()) == [(1, 1)]
 
 
