@@ -9,7 +9,7 @@ from tallymill.domains.ledger.accounts import is_bookable, signed_amount
 from tallymill.functions.dates import month_start, month_starts
 from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import or_zero, ratio
-from tallymill.operators.balances import carry_forward, running_balance
+from tallymill.operators.balances import monthly_totals, running_balance
 from tallymill.operators.forecast import drift_forecast
 
 # The half-width of a forecast's range, in root-mean-square errors of its backtest.
@@ -22,14 +22,11 @@ def storage_by_node(flows: DataFrame, allocations: DataFrame, first_month: date,
     Balances are carried through quiet months. Customers without an allocation show under a null node.
     """
     first_month, last_month = first_month.replace(day=1), last_month.replace(day=1)
-    placed = _month_end_balances(flows, first_month, last_month).join(
-        _month_end_nodes(allocations, first_month, last_month), ["customer_id", "month"], "left"
-    )
-    return placed.groupBy(F.last_day("month").alias("month_end"), "region_id", "node_id").agg(
-        F.count("*").alias("customers"),
-        F.sum("balance").alias("total_balance"),
-        F.sum(F.greatest("balance", F.lit(0))).alias("storage_units"),
-    )
+    amounts = {"customers": F.lit(1), "total_balance": F.col("balance"), "storage_units": _units()}
+    stretches = _steady_stretches(flows, allocations, first_month, last_month)
+    totals = monthly_totals(stretches, ["region_id", "node_id"], "since", "until", last_month, **amounts)
+    month_end = F.last_day("month").alias("month_end")
+    return totals.where(F.col("customers") > 0).select(month_end, "region_id", "node_id", *amounts)
 
 
 def storage_by_policy(transactions: DataFrame, first_month: date, last_month: date) -> DataFrame:
@@ -47,7 +44,7 @@ def storage_by_policy(transactions: DataFrame, first_month: date, last_month: da
     stretches = balances.withColumn("until", F.coalesce(day_before_next, last_day)).withColumn(
         "month_start", F.explode(month_starts(F.col("since"), F.col("until")))
     )
-    month_end, units = F.last_day("month_start"), F.greatest("balance", F.lit(0))
+    month_end, units = F.last_day("month_start"), _units()
     length = F.datediff(F.least("until", month_end), F.greatest("since", "month_start")) + 1
     customers = stretches.groupBy("customer_id", "month_start").agg(
         F.max_by(units, "since").alias("closing"), F.sum(units * length).alias("unit_days"), F.max(units).alias("peak")
@@ -65,14 +62,17 @@ def storage_forecast(
 ) -> DataFrame:
     """Each region's storage demand at the ``horizon`` month ends after the month of ``as_of``.
 
-    Every transaction up to the end of that month counts. By default it is the ledger's last month.
+    Every transaction up to the end of that month counts. By default it is the ledger's last month, which
+    one mistyped year can move, so the result names its last day as ``as_of``.
 
     Demand is continued at its pace over the last ``trend_months`` months, a number that each region
     picks by backtest. The range around the forecast is as wide as that backtest's misses, and null if
     the history is too short to tell. A null region stands for the customers without an allocation.
     """
     forecast, margin = F.col("forecast"), F.col("backtest_error") * RANGE_WIDTH
-    demand = _regional_demand(flows, allocations, as_of)
+    first_month, last_month = _ledger_span(flows, as_of)
+    stretches = _steady_stretches(flows, allocations, first_month, last_month)
+    demand = monthly_totals(stretches, ["region_id"], "since", "until", last_month, units=_units())
     return drift_forecast(demand, "region_id", "month", "units", horizon).select(
         "region_id",
         F.last_day("month").alias("month_end"),
@@ -81,6 +81,7 @@ def storage_forecast(
         _whole_units(forecast - margin).alias("low_units"),
         _whole_units(forecast + margin).alias("high_units"),
         F.col("lookback").alias("trend_months"),
+        F.last_day(F.lit(last_month)).alias("as_of"),
     )
 
 
@@ -88,19 +89,8 @@ def _whole_units(estimate: Column) -> Column:
     return F.when(estimate < 0, 0).otherwise(F.round(estimate)).cast("bigint")
 
 
-def _regional_demand(flows: DataFrame, allocations: DataFrame, as_of: date | None) -> DataFrame:
-    """Each region's storage ``units`` in every ``month`` since its first customer; 0 while it has none."""
-    first_month, last_month = _ledger_span(flows, as_of)
-    units_by_month = F.map_from_entries(F.collect_list(F.struct("month", "units")))
-    return (
-        storage_by_node(flows, allocations, first_month, last_month)
-        .groupBy("region_id", month_start(F.col("month_end")).alias("month"))
-        .agg(F.sum("storage_units").alias("units"))
-        .groupBy("region_id")
-        .agg(F.min("month").alias("first"), units_by_month.alias("known"))
-        .withColumn("month", F.explode(month_starts(F.col("first"), F.lit(last_month))))
-        .select("region_id", "month", or_zero(F.try_element_at("known", "month")).alias("units"))
-    )
+def _units() -> Column:
+    return F.greatest("balance", F.lit(0))
 
 
 def _ledger_span(flows: DataFrame, as_of: date | None) -> tuple[date, date]:
@@ -111,31 +101,39 @@ def _ledger_span(flows: DataFrame, as_of: date | None) -> tuple[date, date]:
     return min(first or last, last), last
 
 
-def _month_end_balances(flows: DataFrame, first_month: date, last_month: date) -> DataFrame:
-    """Each customer's ``balance`` in every ``month`` of the period since their first transaction.
+def _steady_stretches(flows: DataFrame, allocations: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """The runs of months, ``since`` one and ``until`` another, that end with one ``balance`` on one node.
 
-    Earlier months are folded into the first. ``flows`` is already one row per customer and month, so a
-    single shuffle by customer is safe, and serves both that fold and the windows.
+    Only a month with a transaction, or in which an allocation begins or stops to count, starts a new run. Earlier
+    months are folded into the first. Both inputs are reduced to months, so a shuffle by customer is safe.
     """
-    active = (
-        flows.where(F.col("month_start") <= last_month)
-        .repartition("customer_id")
-        .groupBy("customer_id", F.greatest("month_start", F.lit(first_month)).alias("month_start"))
-        .agg(F.sum("net_amount").alias("net_amount"))
+    since = F.greatest("month_start", F.lit(first_month)).alias("since")
+    marks = flows.select("customer_id", since, "net_amount").unionByName(
+        _allocation_marks(allocations, first_month, last_month), allowMissingColumns=True
     )
-    balances = running_balance(active, "customer_id", "month_start", "net_amount", "balance")
-    return carry_forward(balances, "customer_id", "month_start", last_month, "month")
-
-
-def _month_end_nodes(allocations: DataFrame, first_month: date, last_month: date) -> DataFrame:
-    """The node of each customer at each ``month`` end: of several, the latest start, then the smallest ids."""
-    # The month before that of the day after the end is the last one whose final day is covered.
-    last_covered = F.add_months(F.date_add(F.least("end_date", F.last_day(F.lit(last_month))), 1), -1)
-    covered = month_starts(F.greatest("start_date", F.lit(first_month)), last_covered)
-    preferred = F.min(F.struct(-F.unix_date("start_date"), "region_id", "node_id"))
-    return (
-        allocations.where(not_null("customer_id", "region_id", "node_id", "start_date", "end_date"))
-        .withColumn("month", F.explode(covered))
-        .groupBy("customer_id", "month")
-        .agg(preferred["region_id"].alias("region_id"), preferred["node_id"].alias("node_id"))
+    history = Window.partitionBy("customer_id").orderBy("since")
+    everything = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    steps = marks.where(F.col("since") <= last_month).select(
+        "since",
+        F.lead("since").over(history).alias("until"),
+        F.sum("net_amount").over(history).alias("balance"),
+        F.collect_list("allocation").over(everything).alias("allocations"),
     )
+    since = F.col("since")
+    preferred = F.array_min(F.filter("allocations", lambda held: (held.since <= since) & (since < held.until)))
+    lasting = steps.where(not_null("balance") & ~since.eqNullSafe(F.col("until")))
+    return lasting.select("since", "until", "balance", F.inline(F.array(preferred.place)))
+
+
+def _allocation_marks(allocations: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """A row with the ``allocation`` for the first month whose last day it holds, and an empty one for the month after.
+
+    Its ``place`` sorts in order of preference: the latest start, then the smallest ids.
+    """
+    since = month_start(F.greatest("start_date", F.lit(first_month))).alias("since")
+    until = month_start(F.date_add(F.least("end_date", F.last_day(F.lit(last_month))), 1)).alias("until")
+    place = F.min(F.struct((-F.unix_date("start_date")).alias("age"), "region_id", "node_id")).alias("place")
+    complete = allocations.where(not_null("customer_id", "region_id", "node_id", "start_date", "end_date"))
+    spans = complete.where(since < until).groupBy("customer_id", since, until).agg(place)
+    marks = F.create_map("since", F.struct("place", "since", "until"), "until", F.lit(None))
+    return spans.select("customer_id", F.explode(marks).alias("since", "allocation"))

@@ -1,8 +1,9 @@
 """Balances over time. Flows are summed per period first, so a window holds one row per period."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import months_apart
@@ -31,6 +32,27 @@ def carry_forward(rows: DataFrame, key: str, month: str, last_month: date, name:
     )
 
 
+def monthly_totals(
+    stretches: DataFrame, by: Sequence[str], since: str, until: str, last_month: date, **amounts: Column
+) -> DataFrame:
+    """Each group's sums of ``amounts`` in every ``month`` from its first through ``last_month``.
+
+    A row counts from the month ``since``, and no longer in the month ``until``, which is null if it never ends. It is
+    added in the one and taken out in the other, so it costs the same however long it lasts. Only the groups' running
+    sums are repeated for the quiet months.
+    """
+
+    def change(month: str, sign: int) -> Column:
+        return F.struct(F.col(month).alias("changed"), *[(sign * value).alias(name) for name, value in amounts.items()])
+
+    changes = stretches.select(*by, F.inline(F.array(change(since, 1), change(until, -1))))
+    net = changes.where(F.col("changed") <= last_month).groupBy(*by, "changed")
+    summed = net.agg(*[F.sum(name).alias(name) for name in amounts]).withColumn("group", F.struct(*by))
+    so_far = Window.partitionBy("group").orderBy("changed")
+    totals = summed.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+    return carry_forward(totals, "group", "changed", last_month, "month").select(*by, "month", *amounts)
+
+
 def first_last_growth(flows: DataFrame, key: str, period: str, amount: str) -> DataFrame:
     """Each key's growth in percent from its first closing balance to its last; null from a zero balance.
 

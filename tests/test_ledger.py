@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.domains.ledger import jobs
 from tests import variants
-from tests.support import rows_of, write_sources
+from tests.support import measured, rows_of, write_sources
 
 
 def test_growth_is_rounded_before_it_is_compared_and_depends_on_the_base(spark, tmp_path):
@@ -69,6 +69,21 @@ def test_the_forecast_copes_with_damaged_and_empty_tables(spark, data_dir, tmp_p
     assert jobs.storage_forecast(spark, variants.empty(tmp_path / "empty")).isEmpty()
 
 
+def test_a_mistyped_year_shows_in_the_forecast_and_adds_no_rows_per_customer(spark, tmp_path):
+    ledger = [(customer, date(2020, month, 1), "deposit", 100) for customer in range(2_000) for month in (1, 4)]
+    nodes = [(customer, 7, 1, "2020-01-01", "9999-12-31") for customer in range(2_000)]
+    shuffled = {}
+    for year in (2020, 2202):
+        late = [(1, date(year, 5, 1), "fee", 1)]
+        source = write_sources(tmp_path / str(year), customer_transactions=ledger + late, customer_nodes=nodes)
+        with measured(spark) as work:
+            forecast = rows_of(jobs.storage_forecast(spark, source, horizon=1), "as_of", "month_end", "forecast_units")
+        assert [row[:2] for row in forecast] == [(f"{year}-05-31", f"{year}-06-30")]
+        shuffled[year] = work["shuffled"]
+    assert forecast[0][2] == 399_999
+    assert shuffled[2202] - shuffled[2020] <= 12 * (2202 - 2020), "only the one region should get a row per month"
+
+
 @pytest.mark.parametrize("idle_rows", [99, 100, 5_000])
 def test_quiet_months_count_however_busy_another_month_is(spark, tmp_path, idle_rows):
     ledger = [(1, date(2020, month, 1), "deposit", 100) for month in range(1, 13)]
