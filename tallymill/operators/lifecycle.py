@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_start
 from tallymill.functions.nulls import not_null
-from tallymill.functions.numbers import ceil_to, floor_to
+from tallymill.functions.numbers import ceil_to, floor_to, or_zero
 from tallymill.operators.balances import carry_forward
 
 
@@ -78,27 +78,35 @@ def time_to_state_histogram(log: DataFrame, names: LogColumns, source: int, targ
     """Count the same pairs by days apart, in buckets of ``width`` days that end at ``bucket_end``.
 
     Returns ``pairs`` and ``total_days`` for each bucket. A source change meets the targets a calendar
-    block of ``width`` days at a time, and such a block can fall into two buckets only.
+    block of ``width`` days at a time. Such a block falls into two buckets, and its prefix sums say at once how.
     """
-    entities = log.where(F.col(names.state).isin(source, target)).groupBy(names.key)
-    days = entities.agg(
-        F.collect_set(_day_number(names, source)).alias("sources"),
-        F.collect_set(_day_number(names, target)).alias("targets"),
-    )
-    block_starts = F.array_distinct(F.transform("targets", lambda day: floor_to(day, width)))
+    day, block, source_day = F.col("day"), F.col("block"), F.col("source")
+    chosen = log.where(F.col(names.state).isin(source, target))
+    days = chosen.select(names.key, names.state, F.unix_date(names.day).alias("day")).distinct().repartition(names.key)
+    sources = days.where(F.col(names.state) == source).groupBy(names.key).agg(F.collect_list(day).alias("sources"))
+
+    in_block = Window.partitionBy(names.key, "block").orderBy(day)
+    sums = F.struct(F.count(day).over(in_block).alias("pairs"), F.sum(day).over(in_block).alias("days"))
+    until_next = F.array_repeat(sums, F.coalesce(F.lead(day).over(in_block) - day, F.lit(1)))
     blocks = (
-        days.withColumn("block", F.explode(block_starts))
-        .withColumn("targets", F.filter("targets", lambda day: floor_to(day, width) == F.col("block")))
-        .withColumn("source", F.explode("sources"))
-    )
-    nearer_end = ceil_to(F.col("block") - F.col("source"), width)
-    in_bucket = F.filter("targets", lambda day: ceil_to(day - F.col("source"), width) == F.col("bucket_end"))
-    parts = blocks.withColumn("bucket_end", F.explode(F.array(nearer_end, nearer_end + width)))
-    days_apart = F.aggregate(in_bucket, F.lit(0).cast("bigint"), lambda total, day: total + day - F.col("source"))
-    buckets = parts.groupBy("bucket_end").agg(
-        F.sum(F.size(in_bucket)).alias("pairs"), F.sum(days_apart).alias("total_days")
+        days.where(F.col(names.state) == target)
+        .withColumn("block", floor_to(day, width))
+        .withColumn("sums", until_next)
+        .groupBy(names.key, "block")
+        .agg(F.min(day).alias("first"), F.sort_array(F.flatten(F.collect_list("sums"))).alias("sums"))
     )
-    return buckets.where(F.col("pairs") > 0)
+    met = blocks.join(sources, names.key).withColumn("source", F.explode("sources"))
+
+    nearer_end, last = ceil_to(block - source_day, width), F.size("sums") - 1
+    near, whole = F.get("sums", F.least(source_day + nearer_end - F.col("first"), last)), F.get("sums", last)
+
+    def bucket(end: Column, pairs: Column, target_days: Column) -> Column:
+        return F.struct(end.alias("bucket_end"), pairs.alias("pairs"), (target_days - pairs * source_day).alias("days"))
+
+    nearer = bucket(nearer_end, or_zero(near.pairs), or_zero(near.days))
+    farther = bucket(nearer_end + width, whole.pairs - or_zero(near.pairs), whole.days - or_zero(near.days))
+    parts = met.select(F.inline(F.array(nearer, farther))).where(F.col("pairs") > 0)
+    return parts.groupBy("bucket_end").agg(F.sum("pairs").alias("pairs"), F.sum("days").alias("total_days"))
 
 
 def monthly_holders(log: DataFrame, names: LogColumns, first_month: date, last_month: date) -> DataFrame:

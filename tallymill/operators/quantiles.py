@@ -3,35 +3,20 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.nulls import not_null
-from tallymill.functions.numbers import floor_to, or_zero
+from tallymill.functions.numbers import or_zero
+from tallymill.operators.running import running_totals
 
 
-def value_ranks(rows: DataFrame, value: str, by: Sequence[str] = (), band_width: int = 100) -> DataFrame:
-    """One row per group and distinct non-null value: its ``frequency``, the rows ``below`` it and their ``total``.
-
-    Values are accumulated inside bands of ``band_width`` units, and each band is shifted by the size of
-    the lower ones. A window therefore holds one band's distinct values, or one row per band.
-    """
-    frequency = F.col("frequency")
+def value_ranks(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and distinct non-null value: its ``frequency``, the rows ``below`` it and their ``total``."""
     counted = rows.where(not_null(value)).groupBy(*by, value).agg(F.count("*").alias("frequency"))
-    # A struct compares equal on null fields too, so a null group finds its bands in the join.
-    banded = counted.withColumn("_band", F.struct(*by, floor_to(F.col(value), band_width).alias("_floor")))
-
-    group = Window.partitionBy(*[F.col("_band")[name] for name in by])
-    sizes = banded.groupBy("_band").agg(F.sum(frequency).alias("frequency"))
-    offsets = sizes.select(
-        "_band",
-        (F.sum(frequency).over(group.orderBy("_band._floor")) - frequency).alias("_offset"),
-        F.sum(frequency).over(group).alias("total"),
-    )
-    below_in_band = F.sum(frequency).over(Window.partitionBy("_band").orderBy(value)) - frequency
-    return banded.join(offsets, "_band").select(
-        *by, value, frequency, (F.col("_offset") + below_in_band).alias("below"), "total"
-    )
+    below, total = F.col("_so_far") - F.col("frequency"), F.col("_total")
+    ranked = running_totals(counted, "frequency", [value], by)
+    return ranked.select(*by, value, "frequency", below.alias("below"), total.alias("total"))
 
 
 def quantiles(

@@ -1,17 +1,24 @@
 """Matching rows by time: as-of matches and point-in-interval joins, neither of which multiplies rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import month_start, month_starts
+from tallymill.functions.nulls import not_null
+from tallymill.functions.numbers import quotient
 from tallymill.operators.ranking import top_per_group
-from tallymill.operators.skew import salted_join
+from tallymill.operators.running import running_totals
+from tallymill.operators.skew import lookup_join, salted_join
+from tallymill.sources.scratch import materialize
 
 # Up to this many intervals are sent to every task as one list.
 FEW_INTERVALS = 256
 
+# What can happen at one time, in the order that makes both ends of an interval inclusive.
+_OPENS, _POINT, _CLOSES = range(3)
+
 
 def nearest_to_anchor(facts: DataFrame, anchors: DataFrame, key: str, day: str, anchor: str) -> DataFrame:
     """Each key's facts on the last day before its anchor date, and on the first day on or after it.
@@ -30,19 +37,53 @@ def match_interval(
     """Add the columns of the interval that holds each point, both ends inclusive, or nulls if none does.
 
     Of overlapping intervals, the first in ``preference`` order wins. A few intervals, however long, are
-    held against every point as one list. More are listed under the months that they touch, and a point meets
-    its month's list in a join. That calendar can be far larger than the intervals, so it is never broadcast.
+    held against every point as one list. More are swept into disjoint segments with one winner each, so that the
+    work for a point does not depend on how many intervals hold it.
     """
-    listed = F.sort_array(F.collect_list(F.struct("_rank", *intervals.columns))).alias("_intervals")
     if len(intervals.select(F.lit(1)).take(FEW_INTERVALS + 1)) <= FEW_INTERVALS:
         ranked = intervals.coalesce(1).withColumn("_rank", F.row_number().over(Window.orderBy(*preference)))
-        offered = points.withColumn("_intervals", ranked.agg(listed).scalar())
+        listed = ranked.agg(F.sort_array(F.collect_list(F.struct("_rank", *intervals.columns))))
+        holding = F.filter("_intervals", lambda interval: F.col(time).between(interval[start], interval[end]))
+        matched = points.withColumn("_intervals", listed.scalar()).withColumn("_match", F.get(holding, 0))
     else:
-        by_month = intervals.withColumn("_month", F.explode(month_starts(F.col(start), F.col(end))))
-        ranked = by_month.withColumn("_rank", F.row_number().over(Window.partitionBy("_month").orderBy(*preference)))
-        calendar = ranked.groupBy("_month").agg(listed).hint("merge")
-        offered = salted_join(points.withColumn("_month", month_start(F.col(time))), calendar, ["_month"], "left")
-
-    holding = F.filter("_intervals", lambda interval: F.col(time).between(interval[start], interval[end]))
-    matched = offered.withColumn("_match", F.get(holding, 0))
+        valid = intervals.where(F.col(start) <= F.col(end)).withColumn("_one", F.lit(1))
+        columns = F.col(start), F.col(end), "_so_far", F.struct(*intervals.columns)
+        ranked = running_totals(valid, "_one", preference).select(*columns).toDF("start", "end", "rank", "_match")
+        stored = materialize(points)
+        winners = _winners_at(stored.select(F.col(time).alias("time")), materialize(ranked))
+        by_time = winners.select(F.col("time").cast(points.schema[time].dataType).alias(time), "_match")
+        matched = salted_join(stored, materialize(by_time).hint("merge"), [time], "left")
     return matched.select(*points.columns, *[F.col("_match")[name].alias(name) for name in intervals.columns])
+
+
+def _winners_at(times: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The best ranked interval at each distinct time that has one. A segment's number is that of the ends before it."""
+    sides = {_OPENS: ranked.select("start"), _POINT: times, _CLOSES: ranked.select("end")}
+    marks = reduce(DataFrame.union, [side.toDF("time").withColumn("kind", F.lit(kind)) for kind, side in sides.items()])
+    counted = marks.where(not_null("time")).distinct().withColumn("ends", (F.col("kind") != _POINT).cast("int"))
+    swept = materialize(running_totals(counted, "ends", ["time", "kind"]))
+
+    def segments(kind: int, *names: str) -> DataFrame:
+        return swept.where(F.col("kind") == kind).select("time", "_so_far").toDF(*names)
+
+    opened = lookup_join(ranked.drop("_match"), segments(_OPENS, "start", "low"), ["start"])
+    spans = lookup_join(opened, segments(_CLOSES, "end", "high"), ["end"])
+    wanted, n_segments = segments(_POINT, "time", "segment"), swept.agg(F.max("_total")).first()[0] or 0
+    best = materialize(_lowest_ranks(wanted.select("segment").distinct(), spans, n_segments))
+    winners = materialize(lookup_join(best, ranked.select("rank", "_match"), ["rank"]))
+    return lookup_join(wanted, winners, ["segment"])
+
+
+def _lowest_ranks(segments: DataFrame, spans: DataFrame, n_segments: int) -> DataFrame:
+    """For each ``segment``, the lowest ``rank`` of the spans from ``low`` up to ``high`` that cover it.
+
+    A span is made of at most two aligned blocks of each power of two, and a segment lies in one block of each.
+    """
+    levels = F.explode(F.lit([1 << level for level in range(n_segments.bit_length() + 1)]))
+    size = F.col("size")
+    first, end = quotient(F.col("low") + size - 1, size), quotient(F.col("high"), size)
+    outermost = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(end % 2 == 1, end - 1)))
+    blocks = spans.withColumn("size", levels).where(first < end).withColumn("block", F.explode(outermost))
+    best = materialize(blocks.groupBy("size", "block").agg(F.min("rank").alias("rank")))
+    around = segments.withColumn("size", levels).withColumn("block", quotient(F.col("segment"), size))
+    return lookup_join(around, best, ["size", "block"]).groupBy("segment").agg(F.min("rank").alias("rank"))

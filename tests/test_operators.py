@@ -6,14 +6,15 @@ from datetime import date, timedelta
 from fractions import Fraction
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import parse_day_first
-from tallymill.operators import baskets, forecast, hierarchy, lifecycle, quantiles, ranking, temporal
+from tallymill.operators import baskets, broadcast, forecast, hierarchy, lifecycle, quantiles, ranking, temporal
 from tallymill.operators.columns import evaluate_once
 from tallymill.sources.scratch import materialize
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, measured, plan_of, rows_of
 
 
 @pytest.mark.parametrize(
@@ -31,7 +32,9 @@ def test_top_values_count_the_places_that_ties_use_up(spark):
     assert rows_of(top, "place", "value", "holders") == [(1, 9, 2), (3, 5, 3)]
 
 
-def test_quantiles_equal_their_definitions(spark):
+@pytest.mark.parametrize("small_bytes", [0, broadcast.MAX_BROADCAST_BYTES])
+def test_quantiles_equal_their_definitions(spark, monkeypatch, small_bytes):
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", small_bytes)
     chance = random.Random(5)
     groups = {None: [1, 2, 3, 4, 5], 1: [7], 2: [3, 3, 3]}
     groups |= {key: [chance.randint(-60, 60) * 7 for _ in range(key)] for key in (11, 21, 400)}
@@ -50,6 +53,16 @@ def test_quantiles_equal_their_definitions(spark):
     assert rows_of(discrete) == rows_of(values.groupBy("key").agg(*built_in))
 
 
+def test_values_spread_over_a_trillion_are_ranked_exactly_in_small_slices(spark, monkeypatch):
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 0)
+    chance = random.Random(6)
+    values = sorted([int(10 ** chance.uniform(0, 12)) for _ in range(20_000)] + [77] * 10_000)
+    ranks = quantiles.value_ranks(frame(spark, [(value,) for value in values], value="bigint"), "value")
+    assert rows_of(ranks, "value", "below") == list(zip(*np.unique(values, return_index=True)))
+    slices = spark.read.schema("_slice struct<_number: int>, value bigint").parquet(*ranks.inputFiles())
+    assert slices.groupBy("_slice").agg(F.count("value").alias("n")).agg(F.max("n")).first()[0] < ranks.count() / 10
+
+
 def test_time_to_state_equals_forming_every_pair(spark):
     chance = random.Random(8)
     changes = {(chance.randrange(4), chance.randrange(-90, 200), chance.randrange(3)) for _ in range(300)}
@@ -94,6 +107,24 @@ def test_intervals_match_inclusively_and_by_preference(spark, monkeypatch, few):
     assert rows_of(matched, "time", "name") == expected
 
 
+def test_a_hundred_thousand_overlapping_intervals_match_as_by_trying_all(spark):
+    chance, count = np.random.default_rng(3), 100_000
+    starts, scores = chance.integers(0, 10**6, count), chance.integers(0, 50, count)
+    ends = starts + (10 ** chance.uniform(0, 6, count)).astype(int) - 2
+    times = [*chance.integers(-10, 2 * 10**6, 500).tolist(), *starts[:200].tolist(), *ends[:200].tolist()] * 2
+    rows = zip(range(count), starts.tolist(), ends.tolist(), scores.tolist())
+    intervals = frame(spark, rows, id="int", start="bigint", end="bigint", score="int")
+    points = frame(spark, [(time,) for time in times], time="bigint")
+    preference = [F.desc("score"), F.desc("start"), "id"]
+
+    by_preference = np.lexsort((np.arange(count), -starts, -scores))
+    starts, ends = starts[by_preference], ends[by_preference]
+    expected = [(time, next(iter(by_preference[(starts <= time) & (time <= ends)]), None)) for time in sorted(times)]
+    with measured(spark) as work:
+        matched = rows_of(temporal.match_interval(points, "time", intervals, "start", "end", preference), "time", "id")
+    assert matched == expected and work["shuffled"] < 20 * count
+
+
 def test_ancestor_chains_equal_walking_up(spark):
     chance = random.Random(2)
     parents = {node: chance.choice([None, 999, *range(40)]) for node in range(40)}
