@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.domains.interests import migration, quality, rankings
+from tallymill.domains.interests import audiences, migration, quality, rankings
 from tallymill.domains.interests.quality import MIN_MONTHS
 from tallymill.sources.reading import read_checked, read_source
 from tallymill.sources.store import TableStore
@@ -71,6 +71,12 @@ def rolling_leader(
     return rankings.rolling_leader(_panel(spark, source_dir), _map(spark, source_dir), first_month, last_month)
 
 
+def panel_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a monthly interest panel that is built from the clickstream, for members and for other customers."""
+    tables = [read_source(spark, source_dir, table) for table in ("web_events", "registrations", "lookups")]
+    return TableStore(spark, output_dir).replace("interest_panel_build", audiences.panel_build(*tables))
+
+
 def _panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return migration.with_months(read_source(spark, source_dir, "interest_metrics"))
 

@@ -106,3 +106,28 @@ ROLLING_LEADER = f"""{_TABLES}, leaders AS (
     FROM leaders WINDOW recent AS (ORDER BY month_start ROWS 2 PRECEDING)
 )
 SELECT * FROM rolled WHERE month_start BETWEEN DATE '2018-09-01' AND DATE '2019-08-01'"""
+
+PANEL_BUILD = f"""
+WITH listed AS (
+    SELECT customer_id, if(count(join_date) > 0, 'member', 'non_member') AS customer_list
+    FROM registrations WHERE customer_id IS NOT NULL GROUP BY customer_id
+), lists AS (
+    SELECT customer_list, count(*) AS size, greatest(sum(size) OVER () - size, 1) AS other_size, count(*) OVER () AS n
+    FROM listed GROUP BY customer_list
+), shown AS (
+    SELECT customer_list, {month_of("event_time")} AS month_start, product_id AS interest_id,
+           count(DISTINCT customer_id) AS customers
+    FROM (SELECT DISTINCT customer_id, cookie_id FROM registrations) JOIN listed USING (customer_id)
+    JOIN web_events USING (cookie_id) JOIN lookups ON id = page_id AND kind = 'Page'
+    WHERE event_time IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL
+), shares AS (
+    SELECT *, sum(customers * other_size) OVER (PARTITION BY month_start, interest_id) AS all_shares
+    FROM shown JOIN lists USING (customer_list)
+), ranked AS (
+    SELECT *, {rounded("n * customers * other_size", "all_shares")}::DECIMAL(9,2) AS index_value,
+           rank() OVER (rivals ORDER BY index_value DESC)::INTEGER AS ranking, count(*) OVER rivals AS n_rivals
+    FROM shares WINDOW rivals AS (PARTITION BY customer_list, month_start)
+)
+SELECT customer_list, month_start, interest_id, customers, {percent("customers", "size")}::DECIMAL(9,2) AS composition,
+       index_value, ranking, {percent("n_rivals - ranking", "n_rivals")}::DECIMAL(9,2) AS percentile_ranking
+FROM ranked"""

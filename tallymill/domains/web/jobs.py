@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.domains.web import attribution, funnels, traffic, visits
+from tallymill.domains.web import attribution, funnels, identities, traffic, visits
 from tallymill.domains.web.purchase_model import evaluation, labelled_visits, score, train
 from tallymill.sources.reading import read_source
 from tallymill.sources.store import TableStore
@@ -100,6 +100,13 @@ def campaign_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return attribution.campaign_attribution(_events(spark, source_dir), registrations, _lookups(spark, source_dir))
 
 
+def identity_resolution(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each cookie's identity: all cookies and customers that registrations and shared visits link it to."""
+    registrations = read_source(spark, source_dir, "registrations")
+    resolved = identities.identity_resolution(_events(spark, source_dir), registrations)
+    return TableStore(spark, output_dir).replace("web_identity_resolution", resolved)
+
+
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "web_events")
 

@@ -176,3 +176,22 @@ SELECT id AS campaign_id, max(title) AS campaign_name, count(click) AS clicks,
        count(*) FILTER (is_first) AS first_click_sales, count(*) FILTER (is_last) AS last_click_sales,
        coalesce(sum(share), 0) AS shared_sales
 FROM parts GROUP BY id"""
+
+IDENTITY_RESOLUTION = """
+WITH RECURSIVE uses AS (
+    SELECT DISTINCT cookie_id, customer_id, NULL::VARCHAR AS visit_id, 'customer ' || customer_id AS hub FROM registrations
+    UNION ALL SELECT DISTINCT cookie_id, NULL::BIGINT, visit_id, 'visit ' || visit_id FROM web_events
+), links AS (
+    SELECT DISTINCT a.cookie_id, b.cookie_id AS other FROM uses a JOIN uses b USING (hub) WHERE a.cookie_id <> other
+), labels (cookie_id, identity_id) USING KEY (cookie_id) AS (
+    SELECT DISTINCT cookie_id, cookie_id FROM uses WHERE cookie_id IS NOT NULL
+    UNION ALL
+    SELECT other, min(changed.identity_id)
+    FROM labels changed JOIN links USING (cookie_id) JOIN recurring.labels known ON known.cookie_id = other
+    WHERE changed.identity_id < known.identity_id GROUP BY other
+), identities AS (
+    SELECT identity_id, min(customer_id) AS customer_id, count(DISTINCT customer_id) AS customers,
+           count(DISTINCT cookie_id) AS cookies, count(DISTINCT visit_id) AS visits
+    FROM uses JOIN labels USING (cookie_id) GROUP BY identity_id
+)
+SELECT * FROM labels JOIN identities USING (identity_id)"""

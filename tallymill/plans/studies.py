@@ -2,8 +2,8 @@
 
 from tallymill.domains.delivery import cleaning, ingredients, menu, orders, pricing, runners
 from tallymill.domains.delivery import jobs as delivery_jobs
+from tallymill.domains.interests import audiences, migration, quality, rankings
 from tallymill.domains.interests import jobs as interest_jobs
-from tallymill.domains.interests import migration, quality, rankings
 from tallymill.domains.ledger import accounts, nodes, storage
 from tallymill.domains.ledger import jobs as ledger_jobs
 from tallymill.domains.loyalty import membership, purchases
@@ -11,7 +11,7 @@ from tallymill.domains.loyalty.jobs import BONUS_ITEM, PROMO_CUTOFF
 from tallymill.domains.retail import combinations, products, receipts
 from tallymill.domains.subscriptions import billing, changes, journeys
 from tallymill.domains.subscriptions.jobs import REPORT_YEAR, SNAPSHOT_DAY
-from tallymill.domains.web import attribution, funnels, purchase_model, traffic, visits
+from tallymill.domains.web import attribution, funnels, identities, purchase_model, traffic, visits
 from tallymill.domains.web.jobs import MODEL_SPLIT_DATE
 from tallymill.domains.weekly import cleaning as weekly_cleaning
 from tallymill.domains.weekly import exploration, impact
@@ -154,6 +154,7 @@ def web() -> Study:
             Step("web_campaign_uplift", visits.campaign_uplift, counts, "lookups"),
             Step("web_customer_uplift", visits.customer_uplift, events, "registrations", "lookups"),
             Step("web_campaign_attribution", attribution.campaign_attribution, events, "registrations", "lookups"),
+            Step("web_identity_resolution", identities.identity_resolution, events, "registrations"),
             Step(labelled, purchase_model.labelled_visits, counts, split_date=MODEL_SPLIT_DATE),
         ],
         follow_up=[
@@ -205,6 +206,7 @@ def interests() -> Study:
             Step("interest_most_volatile", rankings.most_volatile, panel, names),
             Step("interest_monthly_top_ten", rankings.monthly_top_ten, panel, names),
             Step("interest_rolling_leader", rankings.rolling_leader, panel, names, **period),
+            Step("interest_panel_build", audiences.panel_build, "web_events", "registrations", "lookups"),
         ],
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.domains.interests import jobs, migration
 from tallymill.sources.store import TableStore
-from tests.support import rows_of, write_sources
+from tests.support import lookup, rows_of, write_sources
 
 
 def figure(month, interest, composition="1.00", percentile="50.00"):
@@ -77,3 +77,24 @@ def test_leaders_before_the_period_still_feed_the_moving_average(spark, tmp_path
     source = write_sources(tmp_path, interest_metrics=rows, interest_map=names(1, 2))
     leaders = jobs.rolling_leader(spark, source, first_month=date(2019, 2, 1))
     assert rows_of(leaders) == [("2019-04-01", 2, "Interest 2", "0.05", "2.03", "Interest 1 : 4.00", None)]
+
+
+def test_the_built_panel_counts_a_customer_once_and_a_shared_cookie_for_all(spark, tmp_path):
+    """Interests 63 and 64 are the last of one word of bits and the first of the next."""
+    pages = [lookup(n, "Page", "Product", product_id=n % 100) for n in range(200)]
+    members = [(1, "a", "2020-01-01"), (1, "b", None), (2, "shared", "2020-01-01"), (3, None, "2020-01-01")]
+    others = [(4, "shared", None), (None, "a", None)]
+    seen = [("a", 63), ("b", 163), ("b", 64), ("shared", 64), ("a", 0), ("unregistered", 1)]
+    events = [(None, cookie, page, None, None, "2020-02-29 23:59:59") for cookie, page in seen]
+
+    def panel(registrations):
+        source = write_sources(tmp_path, lookups=pages, registrations=registrations, web_events=events)
+        return rows_of(jobs.panel_build(spark, source).drop("month_start"))
+
+    assert panel(members + others) == [
+        ("member", 0, 1, "33.33", "2.00", 1, "66.67"),
+        ("member", 63, 1, "33.33", "2.00", 1, "66.67"),
+        ("member", 64, 2, "66.67", "0.80", 3, "0.00"),
+        ("non_member", 64, 1, "100.00", "1.20", 1, "0.00"),
+    ]
+    assert panel(others) == [("non_member", 64, 1, "100.00", "1.00", 1, "0.00")]

@@ -178,3 +178,19 @@ def test_a_sale_is_credited_to_its_buyers_clicks_up_to_that_moment(spark, tmp_pa
         (5, "May", 4, 0, 1, pytest.approx(2 / 3)),
         (6, "Never", 0, 0, 0, 0.0),
     ]
+
+
+def test_identities_follow_chains_of_any_length_and_null_ids_link_nothing(spark, tmp_path):
+    chain = [f"c{n:03}" for n in range(201)]
+    registrations = [(1_000 - n // 2, cookie, None) for n, cookie in enumerate(chain[:-1])]
+    registrations += [(None, "x", None), (None, "y", None), (5, None, None), (6, "X", None), (7, "X", None)] * 2
+    visits = [(f"v{n // 2}", cookie) for n, cookie in enumerate(chain[1:])]
+    visits += [(None, "x"), (None, "é"), ("lost", None), ("w", "é"), ("w", "z"), ("w", None)]
+    events = [(*visit, 1, 1, 1, None) for visit in visits * 2]
+    source = write_sources(tmp_path, registrations=registrations, web_events=events)
+    assert rows_of(jobs.identity_resolution(spark, source)) == [
+        ("X", "X", 6, 2, 1, 0),
+        *[(cookie, "c000", 901, 100, 201, 100) for cookie in chain],
+        *[(cookie, cookie, None, 0, 1, 0) for cookie in "xy"],
+        *[(cookie, "z", None, 0, 2, 1) for cookie in "zé"],
+    ]
