@@ -6,9 +6,12 @@ frequent sets that it holds, not as much as all its subsets. Counts are combined
 scans the baskets, and unlike in FP-growth no task has to hold all the baskets of a popular item.
 """
 
+import math
+from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -23,6 +26,9 @@ from tallymill.sources.scratch import materialize
 # The search for a common set follows this many of the best sets of each smaller size.
 BEAM_WIDTH = 16
 
+# The search for the commonest sets first counts all sets of as many leading items as these allow.
+MAX_LEADERS, MAX_LEADING_SETS = 32, 5_000
+
 
 def penetration(lines: DataFrame, basket: str, item: str, held: Column) -> DataFrame:
     """The ``baskets`` with a ``held`` line of each item, and their ``percent`` of all baskets."""
@@ -89,16 +95,50 @@ def association_rules(baskets: DataFrame, min_baskets: int) -> DataFrame:
 def commonest_itemsets(baskets: DataFrame, size: int) -> DataFrame:
     """The sets of ``size`` items that the most baskets hold, with all ties. ``baskets`` may hold rare items.
 
-    No winner can have fewer baskets than some known set has, so ``common_set_baskets`` gives a threshold under
-    which items and sets are pruned without losing any winner.
+    No winner can have fewer baskets than some known set has. So if the best set of the leading items beats every
+    other item on its own, the search ends there, after two passes. Otherwise the best known count is a threshold
+    under which items and sets are pruned without losing any winner.
     """
     eligible = baskets.where(F.size("items") >= size)
-    threshold = common_set_baskets(eligible, size)
+    n_leaders = max(n for n in range(MAX_LEADERS + 1) if math.comb(n, size) <= MAX_LEADING_SETS)
+    ranked = _single_items(eligible).orderBy(F.desc("baskets"), "item").take(n_leaders + 1)
+    leading = count_by_bitmaps(eligible, sorted(row["item"] for row in ranked[:n_leaders]), size)
+    counted = leading.toArrow()
+    best = pc.max(counted["baskets"]).as_py() or 0
+    if all(row["baskets"] < best for row in ranked[n_leaders:]):
+        return baskets.sparkSession.createDataFrame(counted.filter(pc.field("baskets") == best), leading.schema)
+
+    threshold = max(best, common_set_baskets(eligible, size))
     contenders = _single_items(eligible).where(F.col("baskets") >= threshold).agg(F.collect_list("item")).scalar()
     pruned = eligible.withColumn("items", F.array_intersect("items", contenders))
     return rows_at_maximum(frequent_itemsets(pruned, threshold, size).where(F.size("items") == size), "baskets")
 
 
+def count_by_bitmaps(baskets: DataFrame, items: Sequence, size: int) -> DataFrame:
+    """Every set of ``size`` of a few sorted ``items`` that occurs, with its number of ``baskets``.
+
+    A block of 64 baskets is turned on its side, into one word per item with a bit per basket. The baskets of a set
+    are then the AND of its words, and a set that none of a block has is not extended there. Blocks go by the order
+    of the rows, so that has to be the same for a retried task, as it is in a stored table.
+    """
+    if len(items) < size:
+        return baskets.select("items", "baskets").limit(0)
+    row = F.col("row")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (row % 64).cast("int"))
+    words = [F.bit_or(F.when(F.array_contains("items", item), bit).otherwise(0)) for item in items]
+    blocks = baskets.withColumn("row", F.monotonically_increasing_id()).groupBy(F.shiftright(row, 6), "baskets")
+    sets = blocks.agg(F.array(*words).alias("words")).withColumn("holders", F.lit(-1).cast("bigint"))
+
+    places, previous = [f"place_{n}" for n in range(size)], F.lit(-1)
+    for n, place in enumerate(places):
+        sets = sets.withColumn(place, F.explode(F.sequence(previous + 1, F.lit(len(items) - size + n))))
+        previous = F.col(place)
+        sets = sets.withColumn("holders", F.col("holders").bitwiseAND(F.col("words")[previous])).where("holders != 0")
+    counts = sets.groupBy(*places).agg(F.sum(F.bit_count("holders") * F.col("baskets")).alias("baskets"))
+    listed = F.lit(list(items)).cast(baskets.schema["items"].dataType)
+    return counts.select(F.array(*[listed[F.col(place)] for place in places]).alias("items"), "baskets")
+
+
 def common_set_baskets(baskets: DataFrame, size: int) -> int:
     """How many baskets hold the best set that a beam search finds: the top items, their top pairs, and so on.
 

@@ -158,7 +158,18 @@ def test_frequent_itemsets_equal_counting_every_subset(spark, contents):
     assert rows_of(found) == sorted(expected)
 
 
-def test_commonest_itemsets_equal_counting_every_triple(spark, contents):
+@pytest.mark.parametrize("size", [1, 3, 4])
+def test_bitmaps_count_every_set_of_weighted_baskets(spark, contents, size):
+    rows = [(items, 1 + n % 3) for n, items in enumerate(contents)]
+    counts = subset_counts([items for items, weight in rows for _ in range(weight)])
+    expected = sorted((list(items), n) for items, n in counts.items() if len(items) == size and 0 not in items)
+    weighted = materialize(frame(spark, rows, items="array<int>", baskets="bigint").coalesce(2))
+    assert rows_of(baskets.count_by_bitmaps(weighted, range(1, 13), size)) == expected
+
+
+@pytest.mark.parametrize("leaders", [3, 8, baskets.MAX_LEADERS])
+def test_commonest_itemsets_equal_counting_every_triple(spark, contents, monkeypatch, leaders):
+    monkeypatch.setattr(baskets, "MAX_LEADERS", leaders)
     triples = {items: n for items, n in subset_counts(contents).items() if len(items) == 3}
     weighted = frame(spark, [(items, 1) for items in contents], items="array<int>", baskets="bigint")
     expected = sorted((list(items), n) for items, n in triples.items() if n == max(triples.values()))
