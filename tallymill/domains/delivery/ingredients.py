@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.domains.delivery.menu import pizza_names, pizzas, toppings
-from tallymill.domains.delivery.orders import delivered_orders
+from tallymill.domains.delivery.orders import with_delivered
 from tallymill.functions.nulls import not_null
 from tallymill.functions.text import join_in_order, list_codes
 from tallymill.operators.broadcast import broadcast_if_small
@@ -63,8 +63,7 @@ def ingredient_labels(lines: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def ingredient_usage(lines: DataFrame, runs: DataFrame, lookups: DataFrame) -> DataFrame:
     """The portions of each topping that went into delivered pizzas."""
-    ordered = lines.where(not_null("order_id")).select("order_id", *VARIANT)
-    delivered = salted_join(ordered, delivered_orders(runs), ["order_id"], "left_semi")
+    delivered = with_delivered(lines.where(not_null("order_id")), runs, *VARIANT).where("delivered")
     used = _ingredients(delivered.groupBy(*VARIANT).agg(F.count("*").alias("pizzas")), lookups)
     return (
         used.where(F.col("portions") > 0)

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.domains.delivery.cleaning import is_delivered
@@ -13,6 +13,7 @@ from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import WIDE_INTEGER, or_zero, ratio
 from tallymill.functions.text import equals_any_case
 from tallymill.operators.broadcast import broadcast_if_small
+from tallymill.operators.colocation import in_parts
 from tallymill.operators.skew import find_hot_keys, salted_join
 
 
@@ -22,6 +23,15 @@ def delivered_orders(runs: DataFrame) -> DataFrame:
     return delivered.select("order_id").distinct().withColumn("delivered", F.lit(True))
 
 
+def with_delivered(lines: DataFrame, runs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some columns of every line, and ``delivered``, which is true if its order was and else null."""
+
+    def join(lines: DataFrame, runs: DataFrame) -> DataFrame:
+        return salted_join(lines.select("order_id", *columns), delivered_orders(runs), ["order_id"], "left")
+
+    return in_parts(lines, runs, join)
+
+
 def order_summary(lines: DataFrame) -> DataFrame:
     """One row per order. Its lines may disagree, so the smallest customer and the earliest time stand for it."""
     return (
@@ -61,7 +71,7 @@ def order_overview(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 def items_by_type(lines: DataFrame, runs: DataFrame, lookups: DataFrame) -> DataFrame:
     """How often each menu item was ordered and delivered, and its place by popularity."""
-    marked = salted_join(lines.select("order_id", "pizza_id"), delivered_orders(runs), ["order_id"], "left")
+    marked = with_delivered(lines, runs, "pizza_id")
     counts = marked.groupBy("pizza_id").agg(F.count("*").alias("ordered"), F.count("delivered").alias("delivered"))
     popularity = F.row_number().over(Window.orderBy(F.desc("ordered"), "pizza_id"))
     return counts.join(broadcast_if_small(pizzas(lookups)), "pizza_id").select(
@@ -72,8 +82,8 @@ def items_by_type(lines: DataFrame, runs: DataFrame, lookups: DataFrame) -> Data
 def customer_mix(lines: DataFrame, runs: DataFrame, lookups: DataFrame, featured: Sequence[str]) -> DataFrame:
     """Per customer: one count per ``featured`` pizza and one for the rest, and their delivered lines by changes."""
     changes = (F.col("exclusions") != "").cast("int") + (F.col("extras") != "").cast("int")
-    narrow = lines.select("order_id", "customer_id", "pizza_id", changes.alias("changes"))
-    marked = salted_join(narrow.where(not_null("customer_id")), delivered_orders(runs), ["order_id"], "left")
+    known = lines.where(not_null("customer_id"))
+    marked = with_delivered(known, runs, "customer_id", "pizza_id", changes.alias("changes"))
 
     kinds = {re.sub(r"\W+", "_", title.lower()): equals_any_case("pizza_name", title) for title in featured}
     kinds["other_pizzas"] = ~F.lower("pizza_name").isin([title.lower() for title in featured])
@@ -96,12 +106,16 @@ def customer_distance(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
     Each side is summed per order first, so lines and runs are multiplied as numbers, not as rows.
     """
-    ordered = lines.where(not_null("order_id", "customer_id"))
-    sizes = ordered.groupBy("order_id", "customer_id").agg(F.count("*").alias("lines"))
-    travelled = runs.groupBy("order_id").agg(F.sum("distance").alias("km"), F.count("distance").alias("runs"))
+
+    def join(lines: DataFrame, runs: DataFrame) -> DataFrame:
+        ordered = lines.where(not_null("order_id", "customer_id"))
+        sizes = ordered.groupBy("order_id", "customer_id").agg(F.count("*").alias("lines"))
+        travelled = runs.groupBy("order_id").agg(F.sum("distance").alias("km"), F.count("distance").alias("runs"))
+        return salted_join(sizes, travelled, ["order_id"], hot=find_hot_keys(ordered, "order_id"))
+
     weight = F.col("lines").cast(WIDE_INTEGER)
     return (
-        salted_join(sizes, travelled, ["order_id"], hot=find_hot_keys(ordered, "order_id"))
+        in_parts(lines, runs, join)
         .groupBy("customer_id")
         .agg(
             ratio(F.sum(weight * F.col("km")), F.sum(weight * F.col("runs"))).alias("km_by_line"),

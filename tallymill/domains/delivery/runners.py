@@ -9,6 +9,7 @@ from tallymill.functions.dates import MICROSECONDS_PER_MINUTE, elapsed_microseco
 from tallymill.functions.nulls import not_null
 from tallymill.functions.numbers import WIDE_INTEGER, hundredths, mean, or_zero, percent, quotient, ratio
 from tallymill.operators.broadcast import is_small
+from tallymill.operators.colocation import in_parts
 from tallymill.operators.columns import evaluate_once
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.skew import lookup_join, salted_join
@@ -70,14 +71,7 @@ def runner_scorecard(lines: DataFrame, runs: DataFrame) -> DataFrame:
     Lines are reduced to each order's distinct times, and a run sums its waits over that short list. Only the
     runs of an order with more times than a list may hold are kept apart, for ``_waits_over_lines`` to sum.
     """
-    times = lines.where(not_null("order_id", "order_time")).groupBy("order_id", "order_time").count()
-    earliest = top_per_group(times, ["order_id"], ["order_time"], MAX_LISTED_TIMES + 1).groupBy("order_id")
-    listed = F.collect_list(F.struct("order_time", "count")).alias("times")
-    orders = earliest.agg(F.min("order_time").alias("order_time"), F.sum("count").alias("lines"), listed)
-    assigned = runs.where(not_null("runner_id", "order_id")).select(
-        "order_id", "runner_id", "pickup_time", is_delivered().alias("delivered")
-    )
-    timed = salted_join(assigned, orders, ["order_id"], "left").withColumn("wait", _wait())
+    timed = in_parts(lines, runs, _runs_with_order_times).withColumn("wait", _wait())
 
     def add_waits(total: Column, time: Column) -> Column:
         waits = time["count"].cast(WIDE_INTEGER) * elapsed_minutes(time["order_time"], F.col("pickup_time"))
@@ -101,7 +95,7 @@ def runner_scorecard(lines: DataFrame, runs: DataFrame) -> DataFrame:
     if not apart.isEmpty():
         sums = {"line_waits": "all_lines", "line_minutes": "minutes"}
         exact = {name: F.coalesce(F.col("runs") * F.col(each), name) for name, each in sums.items()}
-        summed = _waits_over_lines(apart, times)
+        summed = _waits_over_lines(apart, _order_times(lines))
         parts = salted_join(parts, summed, ["order_id", "pickup_time"], "left").withColumns(exact)
     return parts.groupBy("runner_id").agg(
         F.sum("runs").alias("runs"),
@@ -112,6 +106,20 @@ def runner_scorecard(lines: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _order_times(lines: DataFrame) -> DataFrame:
+    return lines.where(not_null("order_id", "order_time")).groupBy("order_id", "order_time").count()
+
+
+def _runs_with_order_times(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    earliest = top_per_group(_order_times(lines), ["order_id"], ["order_time"], MAX_LISTED_TIMES + 1)
+    listed = F.collect_list(F.struct("order_time", "count")).alias("times")
+    totals = F.min("order_time").alias("order_time"), F.sum("count").alias("lines")
+    assigned = runs.where(not_null("runner_id", "order_id")).select(
+        "order_id", "runner_id", "pickup_time", is_delivered().alias("delivered")
+    )
+    return salted_join(assigned, earliest.groupBy("order_id").agg(*totals, listed), ["order_id"], "left")
+
+
 def _waits_over_lines(pickups: DataFrame, times: DataFrame) -> DataFrame:
     """For each order and pickup time, ``all_lines`` of the order and the whole ``minutes`` since each, summed.
 
@@ -149,7 +157,10 @@ def _waits_over_lines(pickups: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def _with_orders(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    return salted_join(runs.where(not_null("order_id")), order_summary(lines), ["order_id"])
+    def join(runs: DataFrame, lines: DataFrame) -> DataFrame:
+        return salted_join(runs.where(not_null("order_id")), order_summary(lines), ["order_id"])
+
+    return in_parts(runs, lines, join)
 
 
 def _wait() -> Column:

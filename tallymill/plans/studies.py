@@ -16,7 +16,8 @@ from tallymill.domains.web.jobs import MODEL_SPLIT_DATE
 from tallymill.domains.weekly import cleaning as weekly_cleaning
 from tallymill.domains.weekly import exploration, impact
 from tallymill.domains.weekly.jobs import CHANGE_DATE, LONG_WIDTH, SHORT_WIDTH
-from tallymill.plans.study import Step, Study
+from tallymill.operators.colocation import hot_key_hashes
+from tallymill.plans.study import BucketedStep, Step, Study
 
 
 def loyalty() -> Study:
@@ -42,6 +43,7 @@ def loyalty() -> Study:
 def delivery() -> Study:
     lines, runs, rated = "delivery_clean_orders", "delivery_clean_runs", "delivery_rated_runs"
     names, recipes = "delivery_standard_names", "delivery_standard_recipes"
+    hot, by_order = "delivery_hot_orders", ("delivery_lines_by_order", "delivery_runs_by_order")
     featured = delivery_jobs.FEATURED_PIZZAS
     return Study(
         clean=[
@@ -52,25 +54,27 @@ def delivery() -> Study:
             Step(names, menu.pizza_names, "lookups"),
             Step(recipes, menu.pizza_recipes, "lookups"),
             Step("delivery_recipe_rows", menu.recipe_rows, "lookups"),
+            Step(hot, hot_key_hashes, "customer_orders", "runner_orders", key="order_id"),
         ],
+        arrange=[BucketedStep(copy, table, hot, "order_id") for copy, table in zip(by_order, (lines, runs))],
         answer=[
             Step("delivery_modifier_rows", cleaning.modifier_rows, lines),
             Step("delivery_order_overview", orders.order_overview, lines, runs),
-            Step("delivery_items_by_type", orders.items_by_type, lines, runs, "lookups"),
-            Step("delivery_customer_mix", orders.customer_mix, lines, runs, "lookups", featured=featured),
-            Step("delivery_customer_distance", orders.customer_distance, lines, runs),
+            Step("delivery_items_by_type", orders.items_by_type, *by_order, "lookups"),
+            Step("delivery_customer_mix", orders.customer_mix, *by_order, "lookups", featured=featured),
+            Step("delivery_customer_distance", orders.customer_distance, *by_order),
             Step("delivery_volume_by_time", orders.volume_by_time, lines),
-            Step("delivery_runner_scorecard", runners.runner_scorecard, lines, runs),
+            Step("delivery_runner_scorecard", runners.runner_scorecard, *by_order),
             Step("delivery_run_speed", runners.run_speed, runs),
-            Step("delivery_prep_by_size", runners.prep_by_size, lines, runs),
-            Step("delivery_prep_time_model", runners.prep_time_model, lines, runs),
+            Step("delivery_prep_by_size", runners.prep_by_size, *by_order),
+            Step("delivery_prep_time_model", runners.prep_time_model, *by_order),
             Step("delivery_ratings", runners.ratings, rated),
             Step("delivery_order_report", runners.order_report, lines, rated),
             Step("delivery_standard_ingredients", menu.standard_ingredients, names, recipes, "lookups"),
             Step("delivery_top_modifiers", ingredients.top_modifiers, lines, "lookups"),
             Step("delivery_item_labels", ingredients.item_labels, lines, "lookups"),
             Step("delivery_ingredient_labels", ingredients.ingredient_labels, lines, "lookups"),
-            Step("delivery_ingredient_usage", ingredients.ingredient_usage, lines, runs, "lookups"),
+            Step("delivery_ingredient_usage", ingredients.ingredient_usage, *by_order, "lookups"),
             Step("delivery_line_ingredient_set", ingredients.line_ingredient_set, lines, "lookups"),
             Step("delivery_profit_report", pricing.profit_report, lines, runs, "lookups"),
         ],

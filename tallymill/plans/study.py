@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallymill import __version__
 from tallymill.concurrency import run_all
+from tallymill.operators.colocation import Buckets, marked_hot
+from tallymill.operators.skew import shuffle_partitions
 from tallymill.sources.loading import load_table
 from tallymill.sources.location import Location
 from tallymill.sources.reading import source_signature
@@ -28,6 +30,13 @@ class Step:
         self.table, self.analysis, self.inputs, self.settings = table, analysis, inputs, settings
 
 
+class BucketedStep(Step):
+    """A copy of a table in buckets by ``key``, without the keys that the table ``hot_keys`` lists."""
+
+    def __init__(self, table: str, original: str, hot_keys: str, key: str):
+        super().__init__(table, marked_hot, original, hot_keys, key=key)
+
+
 class Study:
     """Steps by named stage. A step reads raw tables or those of earlier stages, so a stage's steps run together."""
 
@@ -60,16 +69,20 @@ def run(study: Study, source_dir: str, store: TableStore) -> DataFrame:
 
     def load(table: str) -> _Built:
         origin = source_signature(store.spark, source_dir, table)
-        return _ensure(store, "load", table, origin, lambda: load_table(source_dir, store, table))
+        return _ensure(store, "load", table, origin, lambda: load_table(source_dir, store, table), store.read)
 
     def derive(stage: str, step: Step) -> _Built:
         inputs = [built[table] for table in step.inputs]
         origin = f"{step.analysis.__qualname__}:{step.settings}:{[table.stamp for table in inputs]}"
+        replace, read = store.replace, store.read
+        if isinstance(step, BucketedStep):
+            buckets = Buckets(step.settings["key"], shuffle_partitions(inputs[0].rows))
+            origin, replace, read = f"{origin}:{buckets}", partial(buckets.replace, store), partial(buckets.read, store)
 
         def write() -> DataFrame:
-            return store.replace(step.table, step.analysis(*[table.rows for table in inputs], **step.settings))
+            return replace(step.table, step.analysis(*[table.rows for table in inputs], **step.settings))
 
-        return _ensure(store, stage, step.table, origin, write)
+        return _ensure(store, stage, step.table, origin, write, read)
 
     built |= zip(study.sources, run_all(store.spark, load, study.sources), strict=True)
     for stage, steps in study.stages.items():
@@ -77,12 +90,19 @@ def run(study: Study, source_dir: str, store: TableStore) -> DataFrame:
     return reduce(DataFrame.unionByName, [_summary(name, table) for name, table in built.items()])
 
 
-def _ensure(store: TableStore, stage: str, table: str, origin: str, write: Callable[[], DataFrame]) -> _Built:
+def _ensure(
+    store: TableStore,
+    stage: str,
+    table: str,
+    origin: str,
+    write: Callable[[], DataFrame],
+    read: Callable[[str], DataFrame],
+) -> _Built:
     stamp = hashlib.sha256(f"{__version__}:{table}:{origin}".encode()).hexdigest()
     marker = Location(store.spark, f"{store.path(table)}/_built_{stamp}")
     if marker.exists():
         logger.info("%s is up to date", table)
-        return _Built(stage, store.read(table), stamp, reused=True)
+        return _Built(stage, read(table), stamp, reused=True)
     logger.info("Building %s", table)
     rows = write()
     marker.touch()

@@ -1,6 +1,7 @@
 """A folder of derived Parquet tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -43,13 +44,20 @@ class TableStore:
         An earlier copy stays as it is until the new one is whole, so ``rows`` may be computed from it, and a failed
         write costs nothing. The two then change places, and the earlier one is kept for ``roll_back``.
         """
+        with self.replacing(table, rows) as (writer, path):
+            writer.partitionBy(*partition_by).parquet(path)
+        return self.read(table, rows.schema)
+
+    @contextmanager
+    def replacing(self, table: str, rows: DataFrame) -> Iterator[tuple[DataFrameWriter, str]]:
+        """``replace`` for a caller that sets up the writer itself, and has it write to the given path."""
         writer = self._writer(table, rows, "overwrite").option("partitionOverwriteMode", "static")
         path = self.path(table)
-        is_first = not Location(self.spark, path).exists()
-        writer.partitionBy(*partition_by).parquet(path if is_first else self._aside("previous", table))
-        if not is_first:
+        if Location(self.spark, path).exists():
+            yield writer, self._aside("previous", table)
             self._swap(table)
-        return self.read(table, rows.schema)
+        else:
+            yield writer, path
 
     def roll_back(self, table: str) -> None:
         """Undo the last ``replace`` of a table. Doing so once more brings the newer copy back."""

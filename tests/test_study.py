@@ -1,12 +1,15 @@
 import pytest
+from pyspark.sql import functions as F
 
+from tallymill.domains.delivery import orders, runners
 from tallymill.domains.subscriptions import changes, journeys
+from tallymill.operators.colocation import IS_HOT, Buckets
 from tallymill.plans import study
 from tallymill.plans.jobs import run_study
 from tallymill.plans.studies import STUDIES
 from tallymill.sources.store import TableStore
 from tests import variants
-from tests.support import assert_matches_sql, rows_of, stated_jobs, write_sources
+from tests.support import assert_matches_sql, measured, plan_of, rows_of, stated_jobs, write_sources
 
 TABLE_PREFIXES = {"subscriptions": "subs", "interests": "interest"}
 
@@ -25,6 +28,26 @@ def test_a_study_stores_the_right_answer_for_every_job_of_its_domain(spark, data
             assert assert_matches_sql(TableStore(spark, output).read(table), source, statement) == row_counts[table]
 
 
+def test_ordinary_orders_join_in_place_and_hot_ones_with_salt(spark, data_dir, tmp_path, output, shuffled_joins):
+    source, stages = variants.skewed(data_dir / "sf0.001", tmp_path / "raw"), STUDIES["delivery"]().stages
+    needed = {table for step in stages["arrange"] for table in step.inputs}
+    arranging = study.Study(clean=[step for step in stages["clean"] if step.table in needed], arrange=stages["arrange"])
+    study.run(arranging, source, TableStore(spark.newSession(), output))
+    store = TableStore(spark, output)
+    rebuilt = study.run(arranging, source, store).where("status = 'built'")
+    assert rows_of(rebuilt, "stage") == [("arrange",)] * 2, "the two sessions differ in their number of partitions"
+
+    lines, runs = (Buckets("order_id", 8).read(store, step.table) for step in stages["arrange"])
+    ordinary = [side.where(~F.col(IS_HOT)) for side in (lines, runs)]
+    marked = orders.with_delivered(*ordinary)
+    with measured(spark) as work:
+        assert len(marked.collect()) > 1_000
+    assert work["shuffled"] == 0 and "Exchange" not in plan_of(marked)
+    assert "_salt" in plan_of(orders.with_delivered(lines, runs))
+    for analysis in (orders.customer_distance, runners.prep_by_size, runners.runner_scorecard):
+        assert_matches_sql(analysis(lines, runs), source, stated_jobs()[f"delivery.{analysis.__name__}"])
+
+
 def test_a_study_resumes_and_rebuilds_only_what_changed(spark, tmp_path, output):
     source = write_sources(tmp_path / "raw", subscriptions=[(1, 0, "2020-01-01"), (1, 4, "2020-01-08")])
     failures = [RuntimeError("stopped by the test")]
