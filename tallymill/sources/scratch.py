@@ -12,9 +12,16 @@ WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, or else its warehouse folder. Every executor can reach both."""
-    checkpoints = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return checkpoints or spark.conf.get(WAREHOUSE_SETTING)
+    """The session's checkpoint folder, or else its warehouse folder.
+
+    The default warehouse is on the driver's own disk, which a cluster's executors cannot reach, so that is refused.
+    """
+    if checkpoints := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return checkpoints
+    warehouse, is_local = spark.conf.get(WAREHOUSE_SETTING), spark.sparkContext.master.partition("[")[0] == "local"
+    if not is_local and warehouse.startswith("file:") and warehouse.rstrip("/").endswith("/spark-warehouse"):
+        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+    return warehouse
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -178,6 +180,13 @@ def test_without_a_checkpoint_folder_scratch_tables_go_to_the_warehouse(spark, m
     assert scratch.shared_folder(spark) == spark.conf.get("spark.sql.warehouse.dir")
 
 
+def test_a_cluster_never_falls_back_to_the_default_warehouse():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/app/spark-warehouse"}, sparkContext=context)
+    with pytest.raises(ValueError, match="every executor can reach"):
+        scratch.shared_folder(session)
+
+
 def test_a_loop_keeps_only_its_latest_state(spark):
     state, rows, files = scratch.LoopState(), spark.range(2), []
     for _ in range(3):
