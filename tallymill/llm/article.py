@@ -51,7 +51,7 @@ class _Node:
             self.article = self if part.tag == "article" else parent.article
             self.repeated = self if part.repeated else parent.repeated
             self.box = self if is_box else parent.box
-            self.record = self if is_record and (part.optional or parent.part.optional) else parent.record
+            self.record = self if is_record and part.optional else parent.record
             self.in_article = parent.in_article or self.marks.is_article
             self.in_certain = parent.in_certain or self.marks.is_certain
 
@@ -92,23 +92,31 @@ class ArticleFinder:
         return [title for title in titles if title.index < kept[0].index][-1:] + kept
 
     def _without_boilerplate(self, slots: list[_Node], holder: _Node) -> list[_Node]:
-        """Inside the article, the host's own lines go, and so do lone links and the readers' records at its end."""
+        """Inside the article, three things go that no name marks.
+
+        They are the host's own lines, a named box that is nothing but a link, and the readers' records: those after
+        the last paragraph, in a box that is there even when it has none.
+        """
         changing = list(filter(self._is_changing_text, slots))
         lively_boxes, texts = {slot.box for slot in changing}, {slot.parent for slot in slots if not slot.is_link}
         has_body = any(slot.element.tag in _PARAGRAPH_TAGS and not slot.record for slot in changing)
 
+        def is_idle(box: _Node | None) -> bool:
+            return bool(box) and box not in lively_boxes
+
         def is_record(slot: _Node) -> bool:
-            return has_body and bool(slot.record) and not slot.record.marks.is_article
+            record = slot.record
+            return has_body and bool(record) and is_idle(record.parent.box) and not record.marks.is_article
 
         def belongs(slot: _Node) -> bool:
-            tag, is_bare = slot.element.tag, slot.element.label == slot.element.tag
-            if not self._is_constant(slot):
-                is_menu = tag in _CELL_TAGS and not holder.parent and slot.parent not in texts
-                return not slot.is_link or (tag in _PARAGRAPH_TAGS | _CELL_TAGS | HEADINGS and not is_menu)
-            is_notice = slot.box not in lively_boxes and slot.box and not slot.box.holds(holder)
+            tag, in_idle_box = slot.element.tag, is_idle(slot.box) and not slot.box.holds(holder)
             if tag in HEADINGS:
-                return not is_notice or slot.index < last
-            return is_bare and not is_notice and (tag in _PARAGRAPH_TAGS or (tag in _CELL_TAGS and not slot.is_link))
+                return not (is_idle(slot.box) and self._is_constant(slot) and slot.index > last)
+            if self._is_constant(slot):
+                is_plain = slot.element.label in _PARAGRAPH_TAGS or (tag in _CELL_TAGS and not slot.is_link)
+                return is_plain and not in_idle_box
+            is_menu = not holder.parent and tag not in _PARAGRAPH_TAGS and slot.parent not in texts
+            return not (slot.is_link and (is_menu or (in_idle_box and tag == "div")))
 
         last = max((slot.index for slot in changing if not is_record(slot)), default=0)
         return [slot for slot in slots if belongs(slot) and not (is_record(slot) and slot.index > last)]
@@ -169,6 +177,8 @@ def _holds_paragraphs(part: Part, parent: Part) -> bool:
 
 
 def _constant_texts(wrapper: Part) -> set[int]:
+    if wrapper.pages < MIN_CONSTANT_PAGES:
+        return set()
     pages_by_text = Counter()
     for slot in wrapper.slots():
         pages_by_text[slot.content.digest] += slot.content.pages

@@ -75,8 +75,9 @@ def test_a_wrapper_matches_all_its_pages_and_extracts_held_out_ones(style):
         ("<p>a" + "<svg <a href='" * 20_000, "a"),
         ("<article>" + "".join(f"<div id=x{n}><h1>a</h1></div>" for n in prose(1, 5_000)), "\n\n".join("a" * 5_000)),
         ("<div><a href=/>Home</a></div><div><h1>Only a title</h1></div>", "Only a title"),
+        ("<article><div class=a>Refrain</div><p>Verse</p><div class=b>Refrain</div>", "Refrain\n\nVerse\n\nRefrain"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_broken_and_extreme_pages_on_their_own(markup, expected):
     assert extraction.Extractor().text(markup, None) == expected
@@ -91,6 +92,7 @@ def test_broken_and_extreme_pages_on_their_own(markup, expected):
         "<h2 id=social-history>{0}</h2><div class=side-note>{1}</div>",
         "<ul><li><a href=/x>{0}</a><li>{1}</ul>",
         "<table><tr><td>{0}<td><a href=/x>{1}</a></table>",
+        "<div><a href=/x>{0}</a></div><figure><figcaption><a href=/y>{1}</a></figure>",
         "<div class=note><p>{0}</p></div><div class=tip>{1}</div>",
     ],
 )
@@ -105,6 +107,17 @@ def test_changing_text_inside_the_article_stays_and_marked_boxes_go(piece, n_pag
     assert extraction.Extractor().text(page(99)[0], wrapper) == page(99)[1]
 
 
+@pytest.mark.parametrize("frame_of", ["{}", "<div class=questions>{}</div>"])
+def test_an_articles_own_records_stay_at_its_end(frame_of):
+    def page(n: int) -> tuple[str, str]:
+        pairs = [(f"Why {n} {k}?", f"Because {n} {k}.") for k in range(n % 5)]
+        records = "".join(f"<div class=qa><div class=q>{asked}</div><p>{answer}</p></div>" for asked, answer in pairs)
+        return f"<article><p>Story {n}</p>{frame_of.format(records)}", "\n\n".join([f"Story {n}", *sum(pairs, ())])
+
+    wrapper = wrappers.to_json(wrapper_of([page(n)[0] for n in range(20)]))
+    assert [n for n in range(30) if extraction.Extractor().text(page(n)[0], wrapper) != page(n)[1]] == []
+
+
 @pytest.mark.parametrize("depth", [48, 200, 5_000])
 def test_boilerplate_goes_at_any_depth(depth):
     inner = "<nav>Home</nav><article><p>Story {0}</p><div>Our motto</div></article><aside>{0}</aside><footer>Legal"
