@@ -7,7 +7,6 @@ vocabulary, so no task holds all of a language's sources or terms.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +44,8 @@ def audit_sources(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, top_
     """
     texts = documents.select(text_or_empty("lang"), text_or_empty("source"), text_or_empty())
     tiles = _tiles(texts.select("lang", "source"), count_terms(texts, min_documents))
-    compare = partial(_compare, top_terms)
-    values = tiles.groupBy("lang", "shard", "left", "right").applyInArrow(lambda tile: compare(tile), _VALUE_COLUMNS)
+    grouped = tiles.groupBy("lang", "shard", "left", "right")
+    values = grouped.applyInArrow(lambda tile: _compare(tile, top_terms), _VALUE_COLUMNS)
     summed = values.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
     rank = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))
     return summed.withColumn("rank", rank).where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
@@ -98,7 +97,7 @@ def _tiles(labels: DataFrame, counted: TermCounts) -> DataFrame:
     return both.select("lang", "shard", "left", "right", "source", "block", "mass", "terms", "slots", "counts", "keys")
 
 
-def _compare(top_terms: int, tile: pa.Table) -> pa.Table:
+def _compare(tile: pa.Table, top_terms: int) -> pa.Table:
     rows = tile.drop_columns("keys").to_pylist()
     sources = [row for row in rows if row["source"] is not None]
     values = list(_pair_values(sources)) if sources else []

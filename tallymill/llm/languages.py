@@ -140,12 +140,14 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     likely languages the first in code-point order wins. Columns of the same names are replaced, repeated rows get
     the same result, and an empty table gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    # Only arrays are broadcast, since executors could not unpickle a class of this package without a copy of it.
+    weights, without_weights = documents.sparkSession.sparkContext.broadcast(model.weights), model[:2]
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         batches = bounded([pa.record_batch({"text": texts})], "text")
-        return pa.concat_arrays([shared.value.predict(batch["text"]) for batch in batches])
+        whole = LanguageModel(*without_weights, weights.value)
+        return pa.concat_arrays([whole.predict(batch["text"]) for batch in batches])
 
     name = unused_name("prediction", documents)
     found = {field: F.col(name)[field] for field in ("lang_pred", "score")}

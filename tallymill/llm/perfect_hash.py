@@ -9,6 +9,7 @@ is stored there.
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import count, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -57,19 +58,20 @@ def _displaced(members: list[bytes], placed: list[bytes | None]) -> tuple[int, l
             return pilot, slots
 
 
-class ShardedHash:
-    """Some of ``n_shards`` shards, given as rows of ``SHARD_COLUMNS``. Their slots are numbered through from 0."""
+class ShardedHash(NamedTuple):
+    """Some of the shards of a hash, with their slots numbered through from 0. The others have no slots."""
 
-    def __init__(self, rows: pa.Table, n_shards: int):
-        rows = rows.sort_by("shard")
-        sizes = np.zeros(n_shards, np.int64)
-        sizes[rows["shard"].to_numpy()] = pc.list_value_length(rows["keys"]).to_numpy()
-        self.first_slots = offsets_of(sizes)
-        self._pilots = pc.list_flatten(rows["pilots"]).to_numpy()
-        self._keys = pc.list_flatten(rows["keys"]).combine_chunks().cast(pa.binary())
+    first_slots: np.ndarray
+    pilots: np.ndarray
+    keys: pa.BinaryArray
 
-    def __len__(self) -> int:
-        return len(self._keys)
+    @classmethod
+    def of(cls, rows: pa.Table, n_shards: int) -> "ShardedHash":
+        """Put rows of ``SHARD_COLUMNS`` together."""
+        rows, sizes = rows.sort_by("shard"), np.zeros(n_shards, np.int64)
+        sizes[rows["shard"].to_numpy()] = pc.list_value_length(rows["keys"]).to_numpy()
+        keys = pc.list_flatten(rows["keys"]).combine_chunks().cast(pa.binary())
+        return cls(offsets_of(sizes), pc.list_flatten(rows["pilots"]).to_numpy(), keys)
 
     def slots(self, keys: pa.BinaryArray) -> np.ndarray:
         """Each key's slot, or ``ABSENT`` if none of these shards has it."""
@@ -79,11 +81,11 @@ class ShardedHash:
         wanted, firsts = keys.take(here), self.first_slots[shards[here]]
         sizes = (self.first_slots[shards[here] + 1] - firsts).view(np.uint64)
 
-        pilots = self._pilots[firsts + ((hashes[here] >> 32) % sizes).view(np.int64)]
+        pilots = self.pilots[firsts + ((hashes[here] >> 32) % sizes).view(np.int64)]
         seeded = map(xxh3_64_intdigest, strings_of(wanted), pilots.clip(0).tolist())
         displaced = (np.fromiter(seeded, np.uint64, len(wanted)) % sizes).view(np.int64)
         claimed = firsts + np.where(pilots < 0, ~pilots, displaced)
-        is_stored = pc.equal(self._keys.take(claimed), wanted).to_numpy(zero_copy_only=False)
+        is_stored = pc.equal(self.keys.take(claimed), wanted).to_numpy(zero_copy_only=False)
         slots = np.full(len(keys), ABSENT)
         slots[here[is_stored]] = claimed[is_stored]
         return slots

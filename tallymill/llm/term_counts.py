@@ -65,7 +65,7 @@ def count_terms(texts: DataFrame, min_documents: int) -> TermCounts:
 
     grouped, recounts = texts.sortWithinPartitions("lang", "source"), []
     for share in _shares(shards):
-        lookup = texts.sparkSession.sparkContext.broadcast(ShardedHash(share.toArrow(), n_shards))
+        lookup = texts.sparkSession.sparkContext.broadcast(tuple(ShardedHash.of(share.toArrow(), n_shards)))
         recounts.append(store(added_up(grouped.mapInArrow(partial(_recount, lookup), _COUNT_COLUMNS))))
         lookup.destroy()
     counts = reduce(DataFrame.unionByName, recounts or [texts.sparkSession.createDataFrame([], _COUNT_COLUMNS)])
@@ -139,7 +139,7 @@ def _build_shard(keys: pa.Table) -> pa.Table:
 
 def _recount(lookup: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows come sorted by group, so one dense array serves the groups in turn, however many there are."""
-    table: ShardedHash = lookup.value
+    table = ShardedHash(*lookup.value)
 
     def occurrences() -> Iterator[tuple[tuple[str, str], np.ndarray]]:
         for lang, batch in _by_language(batches):
@@ -149,7 +149,7 @@ def _recount(lookup: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[p
                 own = slots[indexes.offsets[first] : indexes.offsets[end]]
                 yield (lang, source), own[own != ABSENT]
 
-    dense = np.zeros(len(table), np.int64)
+    dense = np.zeros(len(table.keys), np.int64)
     for group, parts in groupby(occurrences(), lambda part: part[0]):
         touched = []
         for _, slots in parts:

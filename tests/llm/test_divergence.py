@@ -54,7 +54,7 @@ def test_the_hash_gives_its_keys_every_slot_once_and_refuses_other_strings(keys,
     for key in keys:
         by_shard[int(np.uint64(xxh64_intdigest(key, 42)).view(np.int64)) % n_shards].append(key)
     built = [dict(zip(["shard", "pilots", "keys"], (n, *perfect_hash.build(own)))) for n, own in by_shard.items()]
-    table = perfect_hash.ShardedHash(pa.Table.from_pylist(built), n_shards)
+    table = perfect_hash.ShardedHash.of(pa.Table.from_pylist(built), n_shards)
     assert sorted(table.slots(pa.array(keys, pa.binary()))) == list(range(len(keys)))
     assert set(table.slots(pa.array(others - keys, pa.binary()))) <= {perfect_hash.ABSENT}
 
