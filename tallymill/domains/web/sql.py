@@ -179,7 +179,8 @@ FROM parts GROUP BY id"""
 
 IDENTITY_RESOLUTION = """
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT cookie_id, customer_id, NULL::VARCHAR AS visit_id, 'customer ' || customer_id AS hub FROM registrations
+    SELECT DISTINCT cookie_id, customer_id, NULL::VARCHAR AS visit_id, 'customer ' || customer_id AS hub
+    FROM registrations
     UNION ALL SELECT DISTINCT cookie_id, NULL::BIGINT, visit_id, 'visit ' || visit_id FROM web_events
 ), links AS (
     SELECT DISTINCT a.cookie_id, b.cookie_id AS other FROM uses a JOIN uses b USING (hub) WHERE a.cookie_id <> other
