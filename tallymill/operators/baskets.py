@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
-import pyarrow.compute as pc
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -103,10 +103,11 @@ def commonest_itemsets(baskets: DataFrame, size: int) -> DataFrame:
     n_leaders = max(n for n in range(MAX_LEADERS + 1) if math.comb(n, size) <= MAX_LEADING_SETS)
     ranked = _single_items(eligible).orderBy(F.desc("baskets"), "item").take(n_leaders + 1)
     leading = count_by_bitmaps(eligible, sorted(row["item"] for row in ranked[:n_leaders]), size)
-    counted = leading.toArrow()
-    best = pc.max(counted["baskets"]).as_py() or 0
+    counted = leading.collect()
+    best = max((row["baskets"] for row in counted), default=0)
     if all(row["baskets"] < best for row in ranked[n_leaders:]):
-        return baskets.sparkSession.createDataFrame(counted.filter(pc.field("baskets") == best), leading.schema)
+        winners = pa.Table.from_pylist([row.asDict() for row in counted if row["baskets"] == best])
+        return baskets.sparkSession.createDataFrame(winners, leading.schema) if counted else leading
 
     threshold = max(best, common_set_baskets(eligible, size))
     contenders = _single_items(eligible).where(F.col("baskets") >= threshold).agg(F.collect_list("item")).scalar()
