@@ -86,7 +86,7 @@ def _tiles(labels: DataFrame, counted: TermCounts) -> DataFrame:
     blocks = F.explode(F.sequence(F.lit(0).cast("bigint"), last_block))
 
     weighed = lookup_join(sources, languages, ["lang"]).withColumn("mass", F.col("total") + F.col("pseudo_total"))
-    in_shards = weighed.join(counted.sizes, "lang", "left").fillna(0, ["shard", "terms"])
+    in_shards = lookup_join(weighed, counted.sizes, ["lang"], "left").fillna(0, ["shard", "terms"])
     filled = in_shards.join(counted.counts.drop("total"), ["lang", "source", "shard"], "left")
     of_sources = filled.withColumn("block", F.pmod(F.xxhash64("source"), "blocks")).withColumn("other", blocks)
 
