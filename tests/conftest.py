@@ -20,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
-        "spark.driver.memory": "2g",
+        "spark.driver.memory": "6g",
         "spark.sql.ui.retainedExecutions": "10",
     }
     return build_session("local[*]", settings)
