@@ -189,7 +189,7 @@ WITH RECURSIVE uses AS (
     UNION ALL
     SELECT other, min(changed.identity_id)
     FROM labels changed JOIN links USING (cookie_id) JOIN recurring.labels known ON known.cookie_id = other
-    WHERE changed.identity_id < known.identity_id GROUP BY other
+    GROUP BY other HAVING min(changed.identity_id) < min(known.identity_id)
 ), identities AS (
     SELECT identity_id, min(customer_id) AS customer_id, count(DISTINCT customer_id) AS customers,
            count(DISTINCT cookie_id) AS cookies, count(DISTINCT visit_id) AS visits
