@@ -1,16 +1,37 @@
 """Checking that every file of a table has the declared columns. Spark would read a missing one as nulls."""
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import islice
+from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tallymill.sources.schemas import SOURCE_COLUMNS
+from tallymill.sources.schemas import SOURCE_COLUMNS, declared_schema
 from tallymill.sources.scratch import materialize
 
 # Up to this many files, reading their footers one by one is quicker than starting Python on the executors.
 FEW_FILES = 4
 
+# Files that only Spark can open are looked into by one scan for so many of them.
+FILES_PER_SCAN = 10_000
+
+# Per type, a value that real rows hardly hold, and that a Parquet scan can rule out from a file's statistics alone.
+_RULED_OUT_MARKERS = {
+    "bigint": "-9223372036854775807L",
+    "int": "-2147483647",
+    "decimal(9,2)": "-9999999.99BD",
+    "date": "DATE'9999-12-30'",
+    "string": "'\U0010ffff'",
+}
+
+# The same for the types whose values have to be read.
+_READ_MARKERS = {"timestamp_ntz": "TIMESTAMP_NTZ'9999-12-30 00:00:00'", "boolean": "true"}
+
 
 class SchemaMismatchError(ValueError):
     """A source lacks a declared column, or holds it in a type that does not fit."""
@@ -43,10 +64,12 @@ def require_columns_once(spark: SparkSession, table: str, folder: str) -> None:
 
 def require_columns(table: str, files: DataFrame) -> None:
     """Raise if one of these ``data_files`` lacks a column. The footers of many files are read on the executors."""
-    paths = files.select("path")
+    spark, paths = files.sparkSession, files.select("path")
     some = paths.take(FEW_FILES + 1)
-    for row in some if len(some) <= FEW_FILES else _suspects(table, paths).toLocalIterator():
-        require_file_columns(files.sparkSession, table, row.path)
+    pending = iter(some) if len(some) <= FEW_FILES else _suspects(table, paths).toLocalIterator()
+    while suspects := [row.path for row in islice(pending, FILES_PER_SCAN)]:
+        for file in suspects if len(suspects) <= FEW_FILES else _marked(spark, table, suspects):
+            require_file_columns(spark, table, file)
 
 
 def require_file_columns(spark: SparkSession, table: str, file: str) -> None:
@@ -82,5 +105,27 @@ def _suspects(table: str, paths: DataFrame) -> DataFrame:
     return paths.mapInArrow(keep_suspects, paths.schema).hint("rebalance")
 
 
+def _marked(spark: SparkSession, table: str, files: Sequence[str]) -> Iterator[str]:
+    """The files whose rows may lack a column, found by Spark's own reader on the executors.
+
+    Each column gets a marker as its default value, which Spark fills in for files without the column. Where
+    statistics rule the markers out, no more than the footer is read. A file without rows is never marked.
+    """
+    kinds, markers = SOURCE_COLUMNS[table], _RULED_OUT_MARKERS | _READ_MARKERS
+    fields = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": markers[kinds[field.name]]})
+        for field in StructType.fromDDL(declared_schema(table))
+        if any(f"/{field.name}=" not in file.lower() for file in files)
+    ]
+    reader = spark.read.schema(StructType(fields)).option("recursiveFileLookup", "true")
+    rows = reader.parquet(*map(_without_glob, files)).withColumn("_file", F.col("_metadata.file_path"))
+    for group in (_RULED_OUT_MARKERS, _READ_MARKERS):
+        tests = [F.col(f.name).eqNullSafe(F.expr(group[kinds[f.name]])) for f in fields if kinds[f.name] in group]
+        if tests:
+            scanned = rows.where(reduce(or_, tests)) if group is _RULED_OUT_MARKERS else rows
+            by_file = scanned.groupBy("_file").agg(reduce(or_, map(F.bool_and, tests)).alias("is_marked"))
+            yield from (unquote(row["_file"]) for row in by_file.where("is_marked").collect())
+
+
 def _without_glob(file: str) -> str:
     return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in file)

@@ -1,4 +1,5 @@
 from types import SimpleNamespace
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,8 +8,9 @@ import pytest
 from tallymill.sources import footers, jobs, scratch
 from tallymill.sources.location import Location
 from tallymill.sources.reading import SchemaMismatchError, read_source
+from tallymill.sources.schemas import SOURCE_COLUMNS
 from tallymill.sources.store import TableStore
-from tests.support import deliver, frame, rows_of, write_sources
+from tests.support import deliver, frame, measured, rows_of, write_sources
 
 TABLES = ["subscriptions", "registrations"]
 REGISTRATIONS = [(1, None, None), (1, "", None), (1, "null", "2020-01-01"), (1, "null", "2020-01-01")]
@@ -150,6 +152,65 @@ def test_the_files_of_a_large_source_are_checked_once_and_a_new_bad_one_is_refus
     assert opened == [200, 1, 1, 1]
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The address of the test's folder in a file system that Hadoop knows and Arrow does not."""
+    name = f"mount{uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./raw", tmp_path.as_uri())
+    return f"viewfs://{name}/raw"
+
+
+@pytest.fixture
+def opened_by_the_driver(monkeypatch):
+    opened, check = [], footers.require_file_columns
+    monkeypatch.setattr(footers, "require_file_columns", lambda *given: opened.append(given[2]) or check(*given))
+    return opened
+
+
+def test_files_that_only_spark_can_open_are_cleared_by_their_statistics(spark, tmp_path, mounted, opened_by_the_driver):
+    for rows in [[(7, 0, "2020-01-01")] * 1_000, [(None, None, None)] * 1_000, []] * 5:
+        deliver(tmp_path, "subscriptions", rows)
+    with measured(spark) as work:
+        checked = read_source(spark, mounted, "subscriptions")
+    assert opened_by_the_driver == [] and work["read"] < 1_000 and checked.count() == 10_000
+
+
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        ("customer_nodes", "node_id"),
+        ("customer_nodes", "end_date"),
+        ("retail_sales", "qty"),
+        ("retail_sales", "price"),
+        ("retail_sales", "is_member"),
+        ("web_events", "visit_id"),
+        ("web_events", "event_time"),
+    ],
+)
+def test_of_files_that_only_spark_can_open_the_driver_sees_only_the_bad_one(
+    spark, data_dir, tmp_path, mounted, opened_by_the_driver, table, column
+):
+    rows = pq.read_table(data_dir / "sf0.001" / f"{table}.parquet")[:300]
+    for _ in range(2 * footers.FEW_FILES):
+        good = deliver(tmp_path, table, rows.to_pylist())
+    pq.write_table(rows.drop_columns(column), good.with_stem("0003 [b]+%"))
+    with pytest.raises(SchemaMismatchError, match=f"{column} is missing"):
+        read_source(spark, mounted, table)
+    assert len(opened_by_the_driver) == 1
+
+
+def test_columns_in_folder_names_mark_no_file_that_only_spark_can_open(spark, tmp_path, mounted, opened_by_the_driver):
+    rows = frame(spark, [(7, plan, "2020-01-01") for plan in range(8)], **SOURCE_COLUMNS["subscriptions"])
+    rows.write.partitionBy("plan_id").parquet(str(tmp_path / "subscriptions.parquet"))
+    assert rows_of(read_source(spark, mounted, "subscriptions"), *rows.columns) == rows_of(rows)
+    assert opened_by_the_driver == []
+
+
+def test_every_declared_type_has_a_marker():
+    declared = {kind for columns in SOURCE_COLUMNS.values() for kind in columns.values()}
+    assert declared == footers._RULED_OUT_MARKERS.keys() | footers._READ_MARKERS.keys()
+
+
 def test_replacing_leaves_no_old_partition_whatever_the_session_prefers(spark, output):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
