@@ -29,6 +29,11 @@ class Bounds(NamedTuple):
     checked: np.ndarray
 
 
+def nearest(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
+    """Each point's nearest entry, the lower index on a tie, in a codebook that will not move again."""
+    return _all_distances(points, codebook).argmin(axis=1)
+
+
 def search(points: np.ndarray, codebook: np.ndarray, b: int) -> Bounds:
     """Compare each point with every entry, and keep the ``b`` closest. A tie goes to the lower index."""
     distances = _all_distances(points, codebook)

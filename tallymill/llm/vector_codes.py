@@ -9,24 +9,29 @@ import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.llm import distance_bounds
-from tallymill.llm.batches import Ragged, bounded
+from tallymill.llm.batches import Ragged, bounded, offsets_of
 from tallymill.llm.distance_bounds import Bounds
 from tallymill.operators.columns import column_named
-from tallymill.sources.scratch import LoopState
+from tallymill.sources.scratch import LoopState, materialize
 
 _STATE_COLUMNS = "points binary, entries binary, lower binary, checked binary, code binary, error bigint"
 _STATE_TYPES = {"entries": np.uint8, "lower": np.float32, "checked": np.uint8}
 _ROWS_AT_ONCE = 1024
 
+# Ids are hashed into this many buckets, whose smallest ids bound those that the codebooks start from.
+_ID_BUCKETS = 1024
+
 
 @dataclass(frozen=True)
 class CodeSettings:
@@ -61,6 +66,31 @@ class Codebooks(NamedTuple):
         """Tells codebooks apart, since codes mean nothing under any but their own."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def encode(self, vector: Column) -> Column:
+        """The code of a vector, as ``compress`` would give it, for rows that arrive after training.
+
+        It is null unless the vector has the trained length and only finite components. One that is too large for
+        exact distances fails the job.
+        """
+        parts, _, width = self.entries.shape
+        if not self.entries.size:
+            return F.lit(None).cast("binary")
+
+        @F.arrow_udf("binary")
+        def nearest(vectors: pa.Array) -> pa.Array:
+            components, is_given = vectors.flatten().to_numpy(), vectors.is_valid()
+            _require_exact(np.abs(components).max(initial=0), parts * width, self.scale)
+            points = _integers(components, self.scale).reshape(-1, parts, width)
+            codes = np.zeros((len(points), parts), np.uint8)
+            for at, part in product(range(0, len(points), _ROWS_AT_ONCE), range(parts)):
+                block = slice(at, at + _ROWS_AT_ONCE), part
+                codes[block] = distance_bounds.nearest(points[block], self.entries[part])
+            lengths = is_given.to_numpy(zero_copy_only=False) * parts
+            return pc.if_else(is_given, Ragged(codes.ravel(), offsets_of(lengths)).to_bytes(), None)
+
+        vector = vector.cast("array<double>")
+        return nearest(F.when(_is_finite(vector) & (F.size(vector) == parts * width), vector))
+
     def decode(self, code: Column) -> Column:
         """The vector that a code stands for, or null for a null code."""
         parts, _, width = self.entries.shape
@@ -73,6 +103,17 @@ class Codebooks(NamedTuple):
 
         return look_up(code)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the codebooks to a new Parquet table, with a row per part."""
+        rows = [(part, codebook.tolist(), self.scale) for part, codebook in enumerate(self.entries)]
+        spark.createDataFrame(rows, "part int, entries array<array<bigint>>, scale bigint").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        rows = sorted(spark.read.parquet(path).collect())
+        entries = np.array([row.entries for row in rows], np.int64)
+        return cls(entries if entries.size else entries.reshape(len(rows), 0, 0), rows[0].scale)
+
 
 def compress(
     embeddings: DataFrame, settings: CodeSettings = CodeSettings(), carry: Sequence[str] = ()
@@ -90,13 +131,14 @@ def compress(
     overflow 64 bits are refused.
     """
     vector = F.col("embedding").cast("array<double>")
-    is_finite = F.forall(vector, lambda component: F.abs(component) < float("inf"))
     own = F.struct(*map(column_named, dict.fromkeys(["vec_id", *carry]))).alias("own")
-    kept = embeddings.where(is_finite).select(own, vector.alias("vector"))
-    dimension = _dimension(kept, settings)
+    kept = embeddings.where(_is_finite(vector)).select(own, vector.alias("vector"))
+    census = _census(kept, settings)
+    dimension = _dimension(census, settings)
     fits = (F.size("vector") == dimension) & F.lit(dimension > 0)
 
-    first = kept.where(fits).orderBy(F.asc_nulls_last("own.vec_id"), "vector").select("vector").take(settings.entries)
+    early = kept.where(fits & _may_start(census.where(F.col("length") == dimension), settings))
+    first = early.orderBy(F.asc_nulls_last("own.vec_id"), "vector").select("vector").take(settings.entries)
     shape = len(first), settings.parts, dimension // settings.parts
     entries = _integers(np.array([row.vector for row in first]), settings.scale).reshape(shape).swapaxes(0, 1)
     schema = StructType([kept.schema["own"], *StructType.fromDDL(_STATE_COLUMNS)])
@@ -116,17 +158,42 @@ def compress(
     return coded.select(*columns, "code", "error"), Codebooks(entries, settings.scale)
 
 
-def _dimension(kept: DataFrame, settings: CodeSettings) -> int:
-    """The commonest length that divides into the parts, the smaller on a tie, or 0 if there is none."""
+def _is_finite(vector: Column) -> Column:
+    return F.forall(vector, lambda component: F.abs(component) < float("inf"))
+
+
+def _census(kept: DataFrame, settings: CodeSettings) -> DataFrame:
+    """Per bucket of ids and ``length`` that divides into the parts: ``rows``, ``largest`` component, ``first_id``."""
     length, largest = F.size("vector"), F.greatest(F.array_max("vector"), -F.array_min("vector"))
-    lengths = kept.where((length > 0) & (length % settings.parts == 0)).groupBy(length.alias("length"))
-    counted = lengths.agg(F.count("*").alias("rows"), F.max(largest).alias("largest"))
+    bucket = F.pmod(F.xxhash64("own.vec_id"), F.lit(_ID_BUCKETS)).alias("bucket")
+    buckets = kept.where((length > 0) & (length % settings.parts == 0)).groupBy(length.alias("length"), bucket)
+    figures = F.count("*").alias("rows"), F.max(largest).alias("largest"), F.min("own.vec_id").alias("first_id")
+    return materialize(buckets.agg(*figures))
+
+
+def _dimension(census: DataFrame, settings: CodeSettings) -> int:
+    """The commonest length, the smaller on a tie, or 0 if there is none."""
+    counted = census.groupBy("length").agg(F.sum("rows").alias("rows"), F.max("largest").alias("largest"))
     usual = counted.orderBy(F.desc("rows"), "length").first()
-    if usual and usual.largest >= (limit := ((2**61 / usual.length) ** 0.5 - 2) / settings.scale):
-        raise ValueError(f"A component of size {usual.largest:g} is beyond {limit:g}; choose a smaller scale.")
+    if usual:
+        _require_exact(usual.largest, usual.length, settings.scale)
     return usual.length if usual else 0
 
 
+def _may_start(census: DataFrame, settings: CodeSettings) -> Column:
+    """A condition that the vectors with the smallest ids meet, and few others, and that a Parquet scan can skip by.
+
+    Without it, every task of the scan would send the driver a whole codebook of its own first vectors.
+    """
+    firsts = census.select("first_id").dropna().orderBy("first_id").take(settings.entries)
+    return F.col("own.vec_id") <= firsts[-1].first_id if len(firsts) == settings.entries else F.lit(True)
+
+
+def _require_exact(largest: float, dimension: int, scale: int) -> None:
+    if largest >= (limit := ((2**61 / dimension) ** 0.5 - 2) / scale):
+        raise ValueError(f"A component of size {largest:g} is beyond {limit:g}; choose a smaller scale.")
+
+
 def _moved(stored: DataFrame, entries: np.ndarray, b: int) -> tuple[np.ndarray, np.ndarray]:
     """The entries at the floor of their parts' means, and how many parts had to check how many entries."""
     partial_sums = stored.select("points", "code", "checked").mapInArrow(

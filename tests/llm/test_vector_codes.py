@@ -9,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymill.llm import distance_bounds, jobs
-from tallymill.llm.vector_codes import CodeSettings, compress
+from tallymill.llm import distance_bounds, jobs, vector_codes
+from tallymill.llm.vector_codes import Codebooks, CodeSettings, compress
 from tests.llm.support import nulls_first
-from tests.support import read_rows, rows_of
+from tests.support import plan_of, read_rows, rows_of
 
 COLUMNS = "vec_id bigint, embedding array<double>, label int, code string, own string"
 
@@ -101,6 +101,45 @@ def test_an_empty_table_gives_no_rows_and_an_overflow_is_refused(spark):
         compress(table_of(spark, [(1, [1e30] * 4, 1)]))
 
 
+def test_the_first_vectors_are_fetched_by_a_bound_on_their_ids(spark, output, monkeypatch):
+    vectors = "if(id % 3 = 0, NULL, array(id, -id, id % 7, 1d)) AS embedding"
+    spark.range(20_000, numPartitions=8).selectExpr("id * 5 - 99 AS vec_id", vectors).write.parquet(output)
+    bounds, may_start = [], vector_codes._may_start
+    monkeypatch.setattr(vector_codes, "_may_start", lambda *given: bounds.append(may_start(*given)) or bounds[0])
+    table = spark.read.parquet(output)
+    _, codebooks = compress(table, CodeSettings(rounds=0, scale=1))
+    assert codebooks.entries[0].ravel().tolist() == [n for n in range(20_000) if n % 3][:256]
+    early = table.select(F.struct("vec_id").alias("own")).where(bounds[0])
+    assert "LessThanOrEqual(vec_id" in plan_of(early) and early.count() < 500
+
+
+def test_stored_codebooks_give_later_vectors_the_codes_of_plain_search(spark, output):
+    chance = np.random.default_rng(2)
+    vectors = chance.integers(-6, 7, (2_500, 8)) / 2048
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    coded, trained = compress(table_of(spark, rows[:200]), CodeSettings(entries=20, rounds=1))
+    trained.save(spark, output)
+    codebooks = Codebooks.load(spark, output)
+    assert (codebooks.sha256(), codebooks.scale) == (trained.sha256(), trained.scale)
+
+    parts = np.split(np.floor(vectors * 1024).astype(int), 4, axis=1)
+    codes = np.array([nearest(*pair)[0] for pair in zip(parts, codebooks.entries)]).T.tolist()
+    odd = [(-1, vector, 0) for vector in (None, [], [1.0] * 4, [0.0] * 7 + [None], [math.nan] * 8)]
+    later = table_of(spark, rows[:9] + odd + rows[9:]).coalesce(1)
+    found = rows_of(later.select("vec_id", codebooks.encode(F.col("embedding")).alias("code")))
+    assert found == [(-1, None)] * len(odd) + list(enumerate(map(bytes, codes)))
+    assert found[len(odd) :][:200] == rows_of(coded, "vec_id", "code")
+    assert rows_of(table_of(spark, odd).select(codebooks.encode(F.col("embedding")).alias("code"))) == [(None,)] * 5
+    with pytest.raises(Exception, match="smaller scale"):
+        table_of(spark, [(1, [1e30] * 8, 1)]).select(codebooks.encode(F.col("embedding"))).collect()
+
+
+def test_the_codebooks_of_an_empty_table_can_be_stored_and_give_no_codes(spark, output):
+    compress(table_of(spark, []))[1].save(spark, output)
+    code = Codebooks.load(spark, output).encode(F.col("embedding")).alias("code")
+    assert rows_of(table_of(spark, [(1, [0.5] * 8, 1)]).select(code)) == [(None,)]
+
+
 def test_the_job_equals_plain_k_means_on_the_samples(spark, data_dir):
     rows = [tuple(row.values()) for row in read_rows(data_dir / "sf0.1", "embeddings")]
     assert rows_of(jobs.embedding_codes(spark, str(data_dir / "sf0.1"))) == plain_report(rows)
