@@ -38,13 +38,21 @@ def modifier_rows(lines: DataFrame) -> DataFrame:
 
 def clean_runs(raw_runs: DataFrame) -> DataFrame:
     """Runs with typed measures, flagged ``unreadable`` where text other than a missing value was lost."""
-    return raw_runs.select(
+    return parsed_runs(raw_runs).drop("raw")
+
+
+def parsed_runs(raw_runs: DataFrame) -> DataFrame:
+    """``clean_runs`` with the ``raw`` row beside each unreadable one, so that one parse serves both tables."""
+    measures = _measures()
+    parsed = raw_runs.select(
         "order_id",
         "runner_id",
-        *[parsed.alias(name) for name, parsed in _measures().items()],
+        *[value.alias(name) for name, value in measures.items()],
         normalize_missing(F.col("cancellation")).alias("cancellation"),
-        _is_unreadable().alias("unreadable"),
+        F.struct("*").alias("raw"),
     )
+    is_lost = F.greatest(*[F.col(name).isNull() & ~is_missing(F.col("raw")[name]) for name in measures])
+    return parsed.withColumn("unreadable", is_lost).withColumn("raw", F.when(F.col("unreadable"), F.col("raw")))
 
 
 def is_delivered() -> Column:
@@ -54,7 +62,7 @@ def is_delivered() -> Column:
 
 def unreadable_runs(raw_runs: DataFrame) -> DataFrame:
     """The raw text of the runs that ``clean_runs`` flags, for someone to correct."""
-    return raw_runs.where(_is_unreadable())
+    return parsed_runs(raw_runs).where("unreadable").select("raw.*")
 
 
 def rated_runs(raw_runs: DataFrame) -> DataFrame:
@@ -69,7 +77,3 @@ def _measures() -> dict[str, Column]:
         "distance": parse_quantity(F.col("distance"), DISTANCE_UNITS, decimals=2).cast("decimal(9,2)"),
         "duration": parse_quantity(F.col("duration"), DURATION_UNITS).cast("int"),
     }
-
-
-def _is_unreadable() -> Column:
-    return F.greatest(*[parsed.isNull() & ~is_missing(F.col(name)) for name, parsed in _measures().items()])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.domains.delivery import cleaning, ingredients, menu, orders, pricing, runners
 from tallymill.sources.reading import read_source
+from tallymill.sources.scratch import materialize
 from tallymill.sources.store import TableStore
 
 FEATURED_PIZZAS = ("Ember Classic", "Garden Drift")
@@ -19,10 +20,10 @@ def clean_orders(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 def clean_runs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the runs with typed measures, and the raw text of unreadable ones in a side table."""
-    raw_runs = read_source(spark, source_dir, "runner_orders")
+    parsed = materialize(cleaning.parsed_runs(read_source(spark, source_dir, "runner_orders")))
     store = TableStore(spark, output_dir)
-    store.replace("delivery_unreadable_runs", cleaning.unreadable_runs(raw_runs))
-    return store.replace("delivery_clean_runs", cleaning.clean_runs(raw_runs))
+    store.replace("delivery_unreadable_runs", parsed.where("unreadable").select("raw.*"))
+    return store.replace("delivery_clean_runs", parsed.drop("raw"))
 
 
 def modifier_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

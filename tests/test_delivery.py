@@ -4,8 +4,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from tallymill.domains.delivery import cleaning, jobs, menu, runners, sql
+from tallymill.sources.reading import read_source
 from tallymill.sources.store import TableStore
-from tests.support import assert_matches_sql, lookup, rows_of, write_sources
+from tests.support import assert_matches_sql, lookup, plan_of, rows_of, write_sources
 
 NOON = "2021-01-01 12:00:00"
 LOOKUPS = [
@@ -49,6 +50,14 @@ def test_unreadable_runs_stay_and_their_raw_text_is_kept(spark, source, output):
     assert rows_of(TableStore(spark, output).read("delivery_unreadable_runs")) == [GARBLED_RUN]
 
 
+def test_each_measure_of_a_run_is_parsed_once_and_only_if_it_is_used(spark, source):
+    raw_runs = read_source(spark, source, "runner_orders")
+    assert plan_of(cleaning.parsed_runs(raw_runs), "formatted").count("regexp_extract") == 2
+    narrow = plan_of(cleaning.clean_runs(raw_runs).select("order_id", "distance"), "formatted")
+    assert narrow.count("regexp_extract") == 1 and "ReadSchema: struct<order_id:bigint,distance:string>" in narrow
+    assert rows_of(cleaning.unreadable_runs(raw_runs)) == [GARBLED_RUN]
+
+
 def test_recipes_are_stored_beside_the_modifier_rows(spark, source, output):
     assert jobs.modifier_rows(spark, source, output).count() == 8
     assert rows_of(TableStore(spark, output).read("delivery_recipe_rows")) == [(10, "1"), (10, "2")]
