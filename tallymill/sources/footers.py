@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallymill.sources.location import Location
 from tallymill.sources.schemas import SOURCE_COLUMNS, declared_schema
 from tallymill.sources.scratch import materialize
 
@@ -32,6 +33,9 @@ _RULED_OUT_MARKERS = {
 # The same for the types whose values have to be read.
 _READ_MARKERS = {"timestamp_ntz": "TIMESTAMP_NTZ'9999-12-30 00:00:00'", "boolean": "true"}
 
+# The tables of a single file that were found in order: the file's version, by table and address.
+_checked_files: dict[tuple[str, str], tuple[int, int]] = {}
+
 
 class SchemaMismatchError(ValueError):
     """A source lacks a declared column, or holds it in a type that does not fit."""
@@ -62,6 +66,14 @@ def require_columns_once(spark: SparkSession, table: str, folder: str) -> None:
         materialize(files.hint("rebalance")).createOrReplaceGlobalTempView(view)
 
 
+def require_file_columns_once(spark: SparkSession, table: str, file: Location) -> None:
+    """``require_file_columns`` for a table of one file, unless it has passed and has not changed since."""
+    address, version = file.uri(), file.version()
+    if _checked_files.get((table, address)) != version:
+        require_file_columns(spark, table, address)
+        _checked_files[table, address] = version
+
+
 def require_columns(table: str, files: DataFrame) -> None:
     """Raise if one of these ``data_files`` lacks a column. The footers of many files are read on the executors."""
     spark, paths = files.sparkSession, files.select("path")

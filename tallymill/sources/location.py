@@ -25,6 +25,11 @@ class Location:
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
+    def version(self) -> tuple[int, int]:
+        """A file's size and the time of its last change, which together tell whether it was replaced."""
+        status = self._files.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
+
     def matching_names(self) -> list[str]:
         """Names of the files that match this path, taken as a glob."""
         return [status.getPath().getName() for status in self._files.globStatus(self._path) or []]

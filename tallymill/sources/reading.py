@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, ShortType
 
-from tallymill.sources.footers import SchemaMismatchError, data_files, require_columns_once, require_file_columns
+from tallymill.sources.footers import SchemaMismatchError, data_files, require_columns_once, require_file_columns_once
 from tallymill.sources.location import Location
 from tallymill.sources.schemas import declared_schema
 
@@ -53,8 +53,8 @@ def source_signature(spark: SparkSession, source_dir: str, table: str) -> str:
 
 def _complete_table(spark: SparkSession, source_dir: str, table: str) -> str:
     path = table_path(source_dir, table)
-    if Location(spark, path).is_file():
-        require_file_columns(spark, table, path)
+    if (location := Location(spark, path)).is_file():
+        require_file_columns_once(spark, table, location)
     else:
         require_columns_once(spark, table, path)
     return path

@@ -167,6 +167,17 @@ def opened_by_the_driver(monkeypatch):
     return opened
 
 
+def test_a_single_file_is_opened_again_only_after_it_has_changed(spark, source, opened_by_the_driver):
+    read_source(spark, source, "subscriptions")
+    with measured(spark) as work:
+        read_source(spark, f"file://{source}/", "subscriptions")
+    assert (len(opened_by_the_driver), work["tasks"]) == (1, 0)
+    pq.write_table(pa.table({"customer_id": [8]}), f"{source}/subscriptions.parquet")
+    for _ in range(2):
+        with pytest.raises(SchemaMismatchError, match="plan_id is missing"):
+            read_source(spark, source, "subscriptions")
+
+
 def test_files_that_only_spark_can_open_are_cleared_by_their_statistics(spark, tmp_path, mounted, opened_by_the_driver):
     for rows in [[(7, 0, "2020-01-01")] * 1_000, [(None, None, None)] * 1_000, []] * 5:
         deliver(tmp_path, "subscriptions", rows)
