@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.rows import store, text_or_empty
+from tallymill.llm.rows import store, valid_text
 from tallymill.llm.term_counts import SEPARATOR, TermCounts, added_up, count_terms, unpacked
 from tallymill.operators.skew import lookup_join
 
@@ -40,9 +40,10 @@ def audit_sources(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, top_
     A language keeps the terms that are in at least ``min_documents`` of its rows, repeated rows included. Terms are
     runs of A-Z, in either case, and of characters beyond ASCII, taken from whole texts. A null text, language or
     source is an empty one. A source without terms is still compared, and in a language without terms all sources
-    are 0 apart. Other columns are ignored, and an empty table gives no rows.
+    are 0 apart. Bytes that are not UTF-8 are read as U+FFFD. Other columns are ignored, and an empty table gives no
+    rows.
     """
-    texts = documents.select(text_or_empty("lang"), text_or_empty("source"), text_or_empty())
+    texts = documents.select(valid_text("lang"), valid_text("source"), valid_text())
     tiles = _tiles(texts.select("lang", "source"), count_terms(texts, min_documents))
     grouped = tiles.groupBy("lang", "shard", "left", "right")
     values = grouped.applyInArrow(lambda tile: _compare(tile, top_terms), _VALUE_COLUMNS)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import Ragged, bounded, offsets_of
-from tallymill.llm.rows import own_columns, text_or_empty
+from tallymill.llm.rows import own_columns, valid_text
 from tallymill.operators.columns import unused_name
 
 UNDETERMINED = "und"
@@ -114,7 +114,7 @@ def train(labelled: DataFrame, features: NgramFeatures = NgramFeatures(), smooth
     A text that is null or has no letter teaches nothing, and a repeated row counts again. Buckets that no text
     fills carry no weight, so unknown n-grams favour no language. An empty table gives a model without languages.
     """
-    texts = labelled.where(F.col("lang").isNotNull()).select(text_or_empty("lang"), text_or_empty())
+    texts = labelled.where(F.col("lang").isNotNull()).select(valid_text("lang"), valid_text())
     most = MAX_MODEL_CELLS // features.buckets
     languages = sorted(row.lang for row in texts.select("lang").distinct().take(most + 1))
     if len(languages) > most:
@@ -138,7 +138,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets ``und`` and 0, as do all under a model without languages. Of equally
     likely languages the first in code-point order wins. Columns of the same names are replaced, repeated rows get
-    the same result, and an empty table gives no rows.
+    the same result, and an empty table gives no rows. Bytes that are not UTF-8 are read as U+FFFD, as in training.
     """
     # Only arrays are broadcast, since executors could not unpickle a class of this package without a copy of it.
     weights, without_weights = documents.sparkSession.sparkContext.broadcast(model.weights), model[:2]
@@ -151,7 +151,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     name = unused_name("prediction", documents)
     found = {field: F.col(name)[field] for field in ("lang_pred", "score")}
-    return documents.withColumn(name, predict(text_or_empty())).select(own_columns(documents, **found))
+    return documents.withColumn(name, predict(valid_text())).select(own_columns(documents, **found))
 
 
 def _normalized(texts: pa.Array) -> Ragged:

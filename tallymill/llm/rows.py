@@ -23,6 +23,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
 
 
+def valid_text(column: str = "text") -> Column:
+    """``text_or_empty`` with U+FFFD for bytes that are not UTF-8, which Spark lets through and Arrow refuses."""
+    return F.make_valid_utf8(text_or_empty(column)).alias(column)
+
+
 def document_key(*more: Column) -> Column:
     """Identifies a document by its id and a digest of its text, because an id may be null or used twice.
 

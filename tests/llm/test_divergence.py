@@ -92,3 +92,11 @@ def test_tables_without_rows_or_without_common_terms(spark, rows):
 def test_the_job_equals_its_sql(spark, data_dir):
     source = str(data_dir / "sf0.01")
     assert assert_matches_sql(jobs.source_divergence(spark, source), source, sql.SOURCE_DIVERGENCE) > 2_000
+
+
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
+    # Deliberately corrupted text, made up for the test.
+    text = "if(id % 2 = 0, string(X'63FF64'), 'xy') AS text"
+    broken = spark.range(20, numPartitions=1).selectExpr(text, "string(X'FE') AS lang", "string(id % 2) AS source")
+    terms = divergence.audit_sources(broken).where("part = 'term'")
+    assert rows_of(terms, "lang", "source", "item") == [("\ufffd", "0", "c\ufffdd"), ("\ufffd", "1", "xy")]

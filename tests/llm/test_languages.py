@@ -85,6 +85,15 @@ def test_ties_and_empty_tables(spark):
     assert languages.identify(texts.limit(0), untrained).collect() == []
 
 
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
+    # Deliberately corrupted text, made up for the test.
+    mended = labelled(spark, [("x", "ab\ufffdab"), ("y\ufffd", "cd\ufffd"), ("x", "\ufffd")])
+    broken = mended.selectExpr([f"replace({name}, '\ufffd', string(X'FF')) AS {name}" for name in mended.columns])
+    found = rows_of(languages.identify(broken, languages.train(broken)), "lang_pred", "score")
+    assert found == rows_of(languages.identify(mended, languages.train(mended)), "lang_pred", "score")
+    assert [lang for lang, _ in found] == ["und", "x", "y\ufffd"]
+
+
 def test_a_model_too_large_to_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="at most 2 languages"):
         languages.train(labelled(spark, [(lang, "a") for lang in "xyz"]), NgramFeatures(bucket_bits=24))
