@@ -26,7 +26,10 @@ from tallymill.llm.rows import KEY_TYPE
 PASSAGES_TYPE = "array<struct<start: int, end: int, source_id: bigint, similarity: double>>"
 
 # The passage starts that are crowded under some band and under all, as bounds of ranges. Without any, no words.
-TEXT_COLUMNS = f"key {KEY_TYPE}, passages {PASSAGES_TYPE}, words binary, in_some array<int>, in_all array<int>"
+TEXT_COLUMNS = (
+    f"key {KEY_TYPE}, passages {PASSAGES_TYPE}, words binary, in_some array<int>, in_all array<int>,"
+    " stretches array<struct<start: int, words: binary>>"
+)
 
 # A cell has so many ``starts`` from ``start`` on, from where its ``anchor`` is counted too.
 CELL_COLUMNS = "signature bigint, doc_id bigint, digest bigint, start int, starts int, anchor int, is_wanted boolean"
@@ -81,14 +84,35 @@ def compare(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[
         passages = _merged(words, _together([equal, similar, earlier]), sources)
 
         crowds = depth_of(*_bounds(batch["crowded"], words), len(words.values))
+        stretches = _stretches(words, crowds > 0, _bounds(batch["linked"], words), rules)
         crowds[depth_of(equal.starts, equal.ends - rules.min_words + 1, len(crowds)) > 0] = 0
         in_some, in_all = _listed_runs(crowds > 0, words), _listed_runs(crowds == rules.bands, words)
         is_open = in_some.value_lengths().to_numpy() > 0
         kept_words = batch["words"].take(pa.array(np.arange(len(batch)), mask=~is_open))
         rows = {"key": batch["key"], "passages": passages, "words": kept_words, "in_some": in_some, "in_all": in_all}
+        rows["stretches"] = stretches
         yield pa.record_batch(rows).filter(is_open | (passages.value_lengths().to_numpy() > 0))
 
 
+def _stretches(words: Ragged, is_crowded: np.ndarray, linked: np.ndarray, rules: PassageRules) -> pa.ListArray:
+    """Per document, the text that comparing its crowded starts with all their partners would take in.
+
+    That is their passages and the ``linked`` ones that adjoin them, with the margin that every comparison has.
+    """
+    size = len(words.values)
+    starts, ends = runs(is_crowded | (depth_of(*linked, size) > 0))
+    owners, crowded_before = words.owners(starts), offsets_of(is_crowded)
+    starts = np.maximum(starts - rules.min_words, words.offsets[owners])
+    ends = np.minimum(ends - 1 + 2 * rules.min_words, words.offsets[owners + 1])
+    heads = np.flatnonzero(starts >= np.append(0, ends)[:-1])
+    owners, starts, ends = owners[heads], starts[heads], np.maximum.reduceat(ends, heads)
+    owners, starts, ends = (field[crowded_before[ends] > crowded_before[starts]] for field in (owners, starts, ends))
+    at = starts - words.offsets[owners]
+    fields = {"start": at.astype(np.int32), "words": words.slices(owners, at, ends - starts).to_bytes()}
+    offsets = np.searchsorted(starts, words.offsets).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+
+
 def _all_cells(words: Ragged, rules: PassageRules) -> Iterator[tuple[Cells, np.ndarray]]:
     return ((cells, np.ones(len(cells.firsts), bool)) for cells in _band_cells(words, rules, in_crowds=False))
 

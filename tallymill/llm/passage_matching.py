@@ -9,6 +9,7 @@ import numpy as np
 from tallymill.llm.batches import Ragged, is_space, offsets_of, ranges, runs, scramble, window_hashes
 
 _POSITION = np.uint64(2**32 - 1)
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -17,7 +18,8 @@ class PassageRules:
     one, and the Jaccard similarity of their shingles, repeats included, is at least ``min_similarity``.
 
     Two passages meet if they agree under all ``band_hashes`` hash functions of one of the ``bands``. A signature
-    with over ``few_holders`` places is crowded, and those are told apart by the longer ``crowd_bands``.
+    with over ``few_holders`` places is crowded. The longer ``crowd_bands`` settle most of a crowd cheaply, and an
+    exact search does the rest.
     """
 
     min_words: int = 50
@@ -40,6 +42,11 @@ class PassageRules:
         """The shingles in a shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_shared(self) -> int:
+        """No passage shares fewer shingles than this with one that it repeats."""
+        return int(self.min_similarity * self.width)
+
     def functions(self, in_crowds: bool) -> list[range]:
         """The numbers of each band's hash functions. No two bands of either search share one."""
         count, size = (self.crowd_bands, self.crowd_band_hashes) if in_crowds else (self.bands, self.band_hashes)
@@ -102,6 +109,26 @@ def similar_passages(ours: Ragged, theirs: Ragged, shifts: np.ndarray, rules: Pa
     return Matches(owners[kept], here[kept] - origins, ends, similarities[kept])
 
 
+def may_cover(
+    is_open: np.ndarray, is_shared: np.ndarray, rules: PassageRules, places: tuple[np.ndarray, ...] | None = None
+) -> np.ndarray:
+    """Whether a text with one row of ``is_shared`` among our shingles could match a passage with an open word of ours.
+
+    False is certain. Their side of a match has at least the shared shingles. Given the lowest and highest ``places``
+    of our shingles in their text, its length is bounded by the distance between its ends instead. Either way the
+    test is a difference of running scores, so each end needs only the best start that is far enough before it.
+    """
+    at, shared, needed = np.arange(is_shared.shape[1]), np.cumsum(is_shared, axis=1), rules.min_similarity
+    as_end = shared - needed * (at + 1)
+    as_start = as_end - (1 - needed + _ROUNDING)
+    if places:
+        as_end, as_start = as_end + needed * (shared - places[0]), as_start + needed * (shared - places[1])
+    last_open = np.maximum.accumulate(np.where(is_open, np.arange(len(is_open)), -1))[rules.shingle_words - 1 :]
+    latest = np.minimum(at - rules.width + 1, last_open)
+    best = np.minimum.accumulate(np.where(is_shared, as_start, np.inf), axis=1).take(latest, axis=1, mode="clip")
+    return (is_shared & (latest >= 0) & (as_end >= best)).any(axis=1)
+
+
 def _joined_anchors(anchors: np.ndarray) -> tuple[np.ndarray, ...]:
     """Make one anchor of those that overlap and have the same comparison and shift."""
     comparisons, starts, ends, shifts = anchors[np.lexsort(anchors.T[[1, 3, 0]])].T

@@ -8,17 +8,20 @@
 4. Word-for-word copies are now settled, because their originals stand for them. What is left of the crowded groups
    goes through the same steps again with longer bands, which split a crowd by similarity. The longest band is
    the passage itself, so no exact repeat can hide in a crowd.
+5. An edited repeat can still hide behind a first cell that does not match it. So the text around every crowded cell
+   goes to the exact search of ``crowds``, which settles the words that are left against all earlier holders.
 
-A cell has a fixed number of links at most, so the work grows in proportion to the words, whatever they are.
+A cell has a fixed number of links at most, so the first four steps grow in proportion to the words, whatever they are.
 """
 
+import json
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm import passage_batches
+from tallymill.llm import crowds, passage_batches
 from tallymill.llm.expressions import SPACE
 from tallymill.llm.passage_batches import CELL_COLUMNS, PASSAGES_TYPE, TEXT_COLUMNS
 from tallymill.llm.passage_matching import PassageRules, without_words
@@ -44,8 +47,9 @@ def mark_repeats(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     is the text without them. Words are separated by ASCII white space.
 
     Every passage that an earlier document has word for word is found; similar ones are found with a
-    probability that grows with their length and with the number of bands. The first occurrence stays, and so
-    do repeats within one document. Documents are ordered by id, nulls first, and then by a digest of the text.
+    probability that grows with their length and with the number of bands, and none is lost because many
+    documents share its signature. The first occurrence stays, and so do repeats within one document.
+    Documents are ordered by id, nulls first, and then by a digest of the text.
     Rows with the same id and text are one document. Null, empty and short texts stay as they are, long ones are
     searched whole, and an empty table gives no rows.
     """
@@ -69,7 +73,17 @@ def _passages(documents: DataFrame, rules: PassageRules) -> DataFrame:
     settled, crowded = searched.where(F.col("words").isNull()), searched.where(F.col("words").isNotNull())
     if not crowded.isEmpty():
         settled = settled.unionByName(_search(crowded, rules, in_crowds=True))
-    return store(settled.select("key", "passages").where(F.size("passages") > 0))
+    found = settled.select("key", "passages").where(F.size("passages") > 0)
+    stretches = searched.select("key", F.inline("stretches"))
+    return store(found if stretches.isEmpty() else _extended(found, crowds.remaining_matches(stretches, found, rules)))
+
+
+def _extended(found: DataFrame, matches: DataFrame) -> DataFrame:
+    """Merge rows of further matches into each document's ``passages``."""
+    islands = _with_islands(found.select("key", F.inline("passages")).unionByName(matches), ["key"])
+    span = F.struct(F.min("start"), F.max("end"), F.min("source_id"), F.min("similarity"))
+    spans = islands.groupBy("key", "island").agg(span.alias("span"))
+    return spans.groupBy("key").agg(F.sort_array(F.collect_list("span")).cast(PASSAGES_TYPE).alias("passages"))
 
 
 def _hashed_words(documents: DataFrame, rules: PassageRules) -> DataFrame:
@@ -88,22 +102,28 @@ def _search(texts: DataFrame, rules: PassageRules, in_crowds: bool) -> DataFrame
     """
     links, words = _links(texts, rules, in_crowds), texts.select("key", "words")
     if in_crowds:
-        known = texts.select("key", "passages", F.lit(None).cast("array<int>").alias("crowded"))
+        no_starts = F.lit(None).cast("array<int>")
+        known = texts.select("key", "passages", no_starts.alias("crowded"), no_starts.alias("linked"))
     else:
-        starts = F.array("start", F.col("start") + F.col("starts")).alias("crowded")
-        known = links.where("is_crowded").select("key", F.lit(None).cast(PASSAGES_TYPE).alias("passages"), starts)
+        known = _linked_starts(links).withColumn("passages", F.lit(None).cast(PASSAGES_TYPE))
     parts = known.unionByName(_offers(words, _candidates(links, rules)), allowMissingColumns=True)
-    lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("passages", "crowded")]
+    lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("passages", "crowded", "linked")]
     listed = parts.repartition("key").groupBy("key").agg(*lists, F.collect_list("offer").alias("offers"))
     gathered = words.join(listed, "key")
     return store(gathered.mapInArrow(partial(passage_batches.compare, rules), TEXT_COLUMNS))
 
 
+def _linked_starts(links: DataFrame) -> DataFrame:
+    """The starts of every cell that shares its signature, as bounds of a range that is ``crowded`` or ``linked``."""
+    starts, is_crowded = F.array("start", F.col("start") + F.col("starts")), F.col("is_crowded")
+    return links.select("key", F.when(is_crowded, starts).alias("crowded"), F.when(~is_crowded, starts).alias("linked"))
+
+
 def _links(texts: DataFrame, rules: PassageRules, in_crowds: bool) -> DataFrame:
     """A row for each cell and earlier ``partner`` of its signature. In a crowd, that is the first cell, for all.
 
-    A hot signature is salted. The first cells of its pieces are combined afterwards and broadcast, which is one
-    row per hot signature and so at most four per shuffle partition.
+    The first cell of a shared signature is its own partner. A hot signature is salted. The first cells of its pieces
+    are combined afterwards into a constant map, with one entry per hot signature and so at most four per partition.
     """
     cell_rows = partial(passage_batches.cell_rows, rules, in_crowds)
     sampled = texts.sample(1 / SIZING_STRIDE, seed=0).mapInArrow(cell_rows, CELL_COLUMNS)
@@ -128,16 +148,23 @@ def _links(texts: DataFrame, rules: PassageRules, in_crowds: bool) -> DataFrame:
     first = F.first("place").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     earlier = F.array_compact(F.array(*[F.lag("place", n).over(in_order) for n in range(1, rules.few_holders)]))
     is_crowded = is_hot | (F.col("holders") > rules.few_holders)
-    linked = shared.withColumn("partners", F.when(is_crowded, F.array(first)).otherwise(earlier))
+    partners = F.when(is_crowded | (F.size(earlier) == 0), F.array(first)).otherwise(earlier)
+    linked = shared.withColumn("partners", partners)
     hot_signature = F.col("bucket").bitwiseXOR(F.col("salt")).alias("hot_signature")
     columns = "place.*", "start", "starts", "is_wanted", is_crowded.alias("is_crowded"), hot_signature
     is_needed = F.col("is_wanted") | (is_hot & F.array_contains("partners", F.col("place")))
     links = store(linked.where(is_needed).select(*columns, F.explode("partners").alias("partner")))
-    if hot:
-        of_pieces = links.where(F.col("hot_signature").isNotNull()).groupBy("hot_signature")
-        firsts = F.broadcast(store(of_pieces.agg(F.min("partner").alias("first"))))
-        links = links.join(firsts, "hot_signature", "left").withColumn("partner", F.coalesce("first", "partner"))
-    return links.where("is_wanted")
+    return (_with_first_of_pieces(links) if hot else links).where("is_wanted")
+
+
+def _with_first_of_pieces(links: DataFrame) -> DataFrame:
+    """Make the first cell of all its pieces the ``partner`` of each cell of a hot signature."""
+    signature = F.col("hot_signature")
+    firsts = links.where(signature.isNotNull()).groupBy(signature).agg(F.min("partner").alias("first")).collect()
+    entries = json.dumps([row.asDict(recursive=True) for row in firsts])
+    kind = f"array<struct<hot_signature: bigint, first: struct<key: {KEY_TYPE}, anchor: int>>>"
+    first = F.map_from_entries(F.from_json(F.lit(entries), kind))[signature]
+    return links.withColumn("partner", F.when(signature.isNotNull(), first).otherwise(F.col("partner")))
 
 
 def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:

@@ -1,11 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallymill.llm import jobs, substrings
+from tallymill.llm import crowd_batches, crowds, jobs, substrings
 from tallymill.llm.batches import Ragged, scramble
 from tallymill.llm.compact_windows import compact_windows, joined_windows
 from tallymill.llm.passage_matching import PassageRules, similar_passages, without_words
@@ -89,12 +90,45 @@ def test_the_comparison_finds_all_similar_passages_with_insertions_deletions_and
     assert {(number, at) for number, start, end, _ in zip(*matches) for at in range(start, end)} == expected
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 12)), max_size=7), max_size=6), st.randoms())
+def test_the_bounds_in_a_crowd_skip_no_comparison_that_would_add_a_word(recipes, chance):
+    rules = PassageRules(min_words=10, shingle_words=2, min_similarity=0.6)
+    lists = [list(dict.fromkeys(n for at, count in recipe for n in range(at, at + count))) for recipe in recipes]
+    lists = [list(range(40)), *(words for words in lists if len(words) >= rules.min_words)]
+    known, words = [sorted(chance.sample(range(len(one)), 2)) for one in lists], Ragged.of(lists, np.uint32)
+    rows = [
+        {"key": {"doc_id": n, "digest": 0}, "start": 0, "words": content, "found": known[n], "is_asker": is_asker}
+        | {"circle": 1, "circles": [1], "asks": [1]}
+        for n, content in enumerate(words.to_bytes().to_pylist())
+        for is_asker in (False, True)
+    ]
+    matches = crowd_batches.compare(rules, pa.Table.from_pylist(rows[::-1])).to_pylist()
+    for n, bounds in enumerate(known):
+        every = similar_passages(words.take(np.full(n, n)), words.take(np.arange(n)), np.zeros(n, int), rules)
+        expected = {at for start, end in zip(every.starts, every.ends) for at in range(start, end)}
+        found = {at for row in matches if row["key"]["doc_id"] == n for at in range(row["start"], row["end"])}
+        assert found <= expected <= found | set(range(*bounds))
+
+
 @pytest.mark.parametrize(("count", "sizes"), [(150, [2]), (20, [3, 8, 20]), (40, [4, 12, 30, 60])])
 def test_edited_passages_are_found_as_by_brute_force_among_earlier_variants(spark, count, sizes):
     recall, precision = recall_and_precision(spark, edited_families(count, sizes))
     assert recall >= 0.95 and precision == 1
 
 
+@pytest.mark.parametrize("at_scale", [False, True])
+def test_a_crowd_of_variants_gives_exactly_the_words_of_brute_force(spark, request, monkeypatch, at_scale):
+    """The variants are made up, and so many that their signatures are crowded under the long bands too."""
+    if at_scale:
+        request.getfixturevalue("as_at_scale")
+        monkeypatch.setattr(crowds, "MAX_BLOCK_BYTES", 16 * 1024)
+    chance, original = random.Random(1), prose(1, 150)
+    family = {n: [f"x{chance.randrange(3)}" if chance.random() < 0.03 else w for w in original] for n in range(300)}
+    found = removed(substrings.mark_repeats(documents(spark, [(n or None, " ".join(family[n])) for n in family])))
+    assert [n for n, words in repeated_words(family).items() if found[n or None] != words] == []
+
+
 def test_texts_of_one_template_are_not_paired_up_and_edited_copies_among_them_are_found(spark):
     shuffled = []
     for count in (500, 2_000):
