@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results."""
 
+import time
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout, suppress
@@ -92,9 +93,14 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     context, work = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
     yield work
-    context.listenerBus().waitUntilEmpty()
     job_ids, statuses = range(first_job, context.dagScheduler().numTotalJobs()), context.statusStore()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, job_ids)
+    job_info, deadline = spark.sparkContext.statusTracker().getJobInfo, time.monotonic() + 60
+    # A stage that adaptive execution no longer needs runs on after its query, and its counts are not final until then.
+    while any(job is None or job.status == "RUNNING" for job in map(job_info, job_ids)):
+        assert time.monotonic() < deadline, "a job did not end"
+        time.sleep(0.02)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(job_info, job_ids)
     for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
         # Once a session has run many stages, Spark forgets those that it skipped.
         with suppress(Py4JJavaError):
