@@ -14,6 +14,9 @@ from tallymill.llm.batches import scramble
 
 _POSITION = np.uint64(2**32 - 1)
 
+# So many jumps take nearly every node of a random tree to its ancestor.
+_JUMPS = 12
+
 
 class Windows(NamedTuple):
     """Per window: its document, the position of its minimum, and how far its stretch goes to either side."""
@@ -52,7 +55,7 @@ def compact_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, wi
     # The wide nodes are the top of the tree: an ancestor of a wide node is wider still.
     centres = (np.concatenate([minima[:1], minima[1:][minima[1:] != minima[:-1]]]) & _POSITION).astype(np.int64)
     owners = np.searchsorted(starts, centres, "right") - 1
-    left, right = _bounding_ancestors(order[centres].tolist())
+    left, right = _bounding_ancestors(order[centres])
     first = np.maximum(np.append(centres, -1)[left] + 1, starts[owners])
     last = np.minimum(np.append(centres, len(hashes))[right], ends[owners]) - 1
     return Windows(owners, centres, centres - first, last - centres)
@@ -94,12 +97,22 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _bounding_ancestors(values: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Build the Cartesian tree along its right spine. Returns the ancestors that bound each subtree, or -1."""
-    left, right, spine = [], [-1] * len(values), []
-    for node, value in enumerate(values):
-        while spine and values[spine[-1]] > value:
-            right[spine.pop()] = node
-        left.append(spine[-1] if spine else -1)
-        spine.append(node)
-    return np.array(left, np.int64), np.array(right, np.int64)
+def _bounding_ancestors(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ancestors that bound each subtree of the Cartesian tree, which are the nearest smaller values, or -1."""
+    mirrored = _previous_smaller(values[::-1])[::-1]
+    return _previous_smaller(values), np.where(mirrored < 0, -1, len(values) - 1 - mirrored)
+
+
+def _previous_smaller(values: np.ndarray) -> np.ndarray:
+    """All nodes jump along each other's pointers at once. Those left go on one by one, in linear time together."""
+    values = np.concatenate([np.zeros(1, values.dtype), values])
+    previous, nodes = np.arange(-1, len(values) - 1), np.flatnonzero(values[:-1] > values[1:]) + 1
+    for _ in range(_JUMPS):
+        previous[nodes] = reached = previous[previous[nodes]]
+        nodes = nodes[values[reached] > values[nodes]]
+    for node in nodes.tolist():
+        at, value = previous[node], values[node]
+        while values[at] > value:
+            at = previous[at]
+        previous[node] = at
+    return previous[1:] - 1

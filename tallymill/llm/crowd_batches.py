@@ -1,71 +1,127 @@
 """The steps of the exact search in crowds that run inside tasks, on Arrow batches of stretches."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallymill.llm.batches import Ragged, bounded, groups_of_size, offsets_of, ranges, window_hashes
-from tallymill.llm.passage_matching import PassageRules, depth_of, may_cover, similar_passages
+from tallymill.llm.passage_matching import (
+    PassageRules,
+    depth_of,
+    may_cover,
+    repeats_pairing,
+    runs_may_cover,
+    similar_passages,
+)
 from tallymill.llm.rows import KEY_TYPE
 
-SHINGLE_COLUMNS = f"shingle bigint, stretch bigint, key {KEY_TYPE}, at int"
+# ``found`` has the bounds of the ranges that are known to repeat.
+_STRETCH_COLUMNS = f"stretch bigint, key {KEY_TYPE}, start int, words binary, found array<bigint>"
 
-# ``found`` has the bounds of the ranges that are known to repeat, and ``asks`` the circles in which to look for more.
-MEMBER_COLUMNS = (
-    f"stretch bigint, key {KEY_TYPE}, start int, words binary,"
-    " found array<bigint>, circles array<bigint>, asks array<bigint>"
-)
+PACKED_COLUMNS = f"{_STRETCH_COLUMNS}, own_circle bigint, pack bigint"
+TALLY_COLUMNS = "pack bigint, bucket bigint, tallies binary"
+
+# ``asks`` has the circles in which to look for more, ascending. ``runs`` has the start, the end and the company of each
+# run of shingles that an earlier document has, and ``companies`` those of all shared shingles.
+MEMBER_COLUMNS = f"{_STRETCH_COLUMNS}, circles array<bigint>, asks array<bigint>, companies array<int>, runs array<int>"
+SEAT_COLUMNS = "circle bigint, ask_block bigint, hold_block bigint, stretch bigint, is_asker boolean"
 MATCH_COLUMNS = f"key {KEY_TYPE}, start int, end int, source_id bigint, similarity double"
 
+MEETING = ["circle", "ask_block", "hold_block"]
+
+# A shingle's company is the sum of its holders' hashes. Two that collide only cause a needless comparison.
+_TALLY = np.dtype([(name, np.int64) for name in ("shingle", "circle", "holders", "company")])
+
 # So many shingles are handled at once, which keeps the passes over them within the processor's cache.
 _STEP_SHINGLES = 64 * 1024
 
-
-def shingle_rows(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "words", 4 * _STEP_SHINGLES):
-        shingles = _shingles(Ragged.from_bytes(batch["words"], np.uint32), rules)
-        owners, at = _places(shingles)
-        rows = {name: batch[name].take(owners) for name in ("stretch", "key")}
-        yield pa.record_batch({"shingle": shingles.values, **rows, "at": at.astype(np.int32)})
-
-
-def member_rows(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From a stretch's ``shared`` shingles and its document's ``passages``, tell where it belongs and where it asks."""
-    for batch in bounded(batches, "words"):
-        sizes, origins = Ragged.from_bytes(batch["words"], np.uint32).lengths(), batch["start"].to_numpy()
-        shared = [_lists(batch["shared"], name) for name in ("at", "holders", "circle", "is_known")]
-        passages = [_lists(batch["passages"], bound) for bound in ("start", "end")]
-        lists = {"found": [], "circles": [], "asks": []}
-        for row, (size, origin) in enumerate(zip(sizes, origins)):
-            at, holders, circles, is_known = (field.row(row) for field in shared)
-            found = (np.column_stack([bounds.row(row) for bounds in passages]) - origin).clip(0, size)
-            found = found[found[:, 0] < found[:, 1]].ravel().astype(np.int64)
-            limit = _holders_to_ask(_is_open(found, size), at[is_known], holders[is_known], rules)
-            lists["found"].append(found)
-            lists["circles"].append(np.unique(circles))
-            lists["asks"].append(np.unique(circles[is_known & (holders <= limit)]))
-        rows = {name: batch[name] for name in ("stretch", "key", "start", "words")}
-        yield pa.record_batch(rows | {name: pa.array(values, pa.list_(pa.int64())) for name, values in lists.items()})
+# Comparing so many words takes about as long as finding out which shifts of a source can be left out.
+_THINNING_WORDS = 1024
+
+
+def packed_rows(pack_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut stretches that come in order into packs, each of which takes the ``number`` of its first."""
+    for batch in bounded(batches, "words", pack_bytes):
+        yield batch.drop_columns("number").append_column("pack", pa.repeat(batch["number"][0], len(batch)))
+
+
+def tally_rows(rules: PassageRules, n_buckets: int, pack: pa.Table) -> pa.Table:
+    """Tally each distinct shingle of a pack, and deal the tallies to buckets by their shingle."""
+    batch = _in_order(pack)
+    shingles = _shingles(Ragged.from_bytes(batch["words"], np.uint32), rules)
+    tallies = np.empty(len(shingles.values), _TALLY)
+    tallies["shingle"], tallies["holders"] = shingles.values, 1
+    tallies["circle"] = np.repeat(batch["own_circle"].to_numpy(), shingles.lengths())
+    tallies["company"] = np.repeat(batch["stretch"].to_numpy().astype(np.uint32), shingles.lengths())
+    tallies = _summed(tallies)[0]
+    buckets = tallies["shingle"] % n_buckets
+    used, sizes = np.unique(buckets, return_counts=True)
+    dealt = Ragged(tallies.take(np.argsort(buckets, kind="stable")), offsets_of(sizes))
+    return pa.table({"pack": pa.repeat(batch["pack"][0], len(used)), "bucket": used, "tallies": dealt.to_bytes()})
+
+
+def total_rows(bucket: pa.Table) -> pa.Table:
+    """Sum a bucket's tallies over the packs, and give each pack the totals of its shingles that occur twice or more."""
+    bucket = bucket.sort_by("pack")
+    tallies = Ragged.from_bytes(bucket["tallies"].combine_chunks(), _TALLY)
+    totals, numbers = _summed(tallies.values)
+    is_shared = totals["holders"][numbers] > 1
+    shared = Ragged(totals.take(numbers[is_shared]), offsets_of(is_shared)[tallies.offsets])
+    return pa.table({"pack": bucket["pack"], "bucket": bucket["bucket"], "tallies": shared.to_bytes()})
+
+
+def member_rows(rules: PassageRules, pack: pa.Table, totals: pa.Table) -> pa.Table:
+    """From the ``totals`` of a pack's shared shingles, tell where each stretch belongs and where it asks."""
+    batch = _in_order(pack)
+    words, found = Ragged.from_bytes(batch["words"], np.uint32), _lists(batch["found"])
+    totals = Ragged.from_bytes(totals["tallies"].combine_chunks(), _TALLY).values
+    shared, starts, lengths = _shared_runs(_shingles(words, rules), totals)
+    members, sizes = np.flatnonzero(lengths.sums() >= rules.min_shared), words.lengths()
+    lists = {"circles": [], "asks": [], "companies": [], "runs": []}
+    for row, own_circle in zip(members, batch["own_circle"].to_numpy()[members]):
+        tallies = shared.row(row)
+        is_known = tallies["circle"] != own_circle
+        runs = np.column_stack([starts.row(row), starts.row(row) + lengths.row(row), tallies["company"]])[is_known]
+        limit = _holders_to_ask(_is_open(found.row(row), sizes[row]), *runs.T[:2], tallies["holders"][is_known], rules)
+        lists["circles"].append(np.unique(tallies["circle"]))
+        lists["asks"].append(np.unique(tallies["circle"][is_known & (tallies["holders"] <= limit)]))
+        lists["companies"].append(np.unique(tallies["company"].astype(np.int32)))
+        lists["runs"].append(runs.ravel().astype(np.int32) if limit else None)
+    rows = {name: batch[name].take(members) for name in ("stretch", "key", "start", "words", "found")}
+    kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32()
+    return pa.table(rows | {name: pa.array(lists[name], pa.list_(kind)) for name, kind in zip(lists, kinds)})
+
+
+def screen(rules: PassageRules, meetings: pa.Table) -> pa.Table:
+    """The seats of the askers and members that share enough runs with one that they meet to cover an open word."""
+    batch = _in_order(meetings, *MEETING)
+    found, runs, companies = (_lists(batch[name]) for name in ("found", "runs", "companies"))
+    sizes, counts, is_kept = batch["n_words"].to_numpy(), companies.lengths(), np.zeros(len(batch), bool)
+    for asker, due in _meetings(batch, np.flatnonzero(_changes(batch.select(MEETING).columns)) + 1):
+        (starts, ends, ours), is_open = runs.row(asker).reshape(-1, 3).T, _is_open(found.row(asker), sizes[asker])
+        for first, end in groups_of_size(np.maximum(counts[due], len(ours)), _STEP_SHINGLES):
+            sources = due[first:end][~(is_kept[due[first:end]] & is_kept[asker])]
+            is_shared = _are_held(ours, _picked(companies, sources))
+            rows = np.flatnonzero(is_shared @ (ends - starts) >= rules.min_shared)
+            if len(rows):
+                fitting = sources[rows[runs_may_cover(is_open, starts, ends, is_shared[rows], rules)]]
+                is_kept[fitting] = True
+                is_kept[asker] |= len(fitting) > 0
+    return pa.table(batch.select([*MEETING, "stretch", "is_asker"]).filter(is_kept))
 
 
 def compare(rules: PassageRules, blocks: pa.Table) -> pa.Table:
-    """Compare each asker with the members from earlier documents, unless the two also meet in a smaller circle."""
-    order = [(name, "ascending") for name in ("doc_id", "digest", "start")]
-    for name, values in zip(("doc_id", "digest"), blocks["key"].flatten()):
-        blocks = blocks.append_column(name, values)
-    (batch,) = blocks.sort_by(order, null_placement="at_start").combine_chunks().to_batches()
-    words, is_asker = Ragged.from_bytes(batch["words"], np.uint32), batch["is_asker"].to_numpy(zero_copy_only=False)
-    found, circles, asks = (_lists(batch[name]) for name in ("found", "circles", "asks"))
-    keys, circle, shingles = batch["key"].to_pylist(), batch["circle"][0].as_py(), _shingles(words, rules)
-    documents = offsets_of([key != before for before, key in zip(keys, keys[1:])])
-    shingles = shingles._replace(values=np.unique(shingles.values, return_inverse=True)[1])
-    seated, sizes, matches = _places(circles)[0], words.lengths(), []
-
-    for asker in np.flatnonzero(is_asker):
-        is_due = ~is_asker & (documents < documents[asker])
-        is_due[seated[np.isin(circles.values, asks.row(asker)[asks.row(asker) < circle])]] = False
-        due, is_open = np.flatnonzero(is_due), _is_open(found.row(asker), sizes[asker])
+    """Compare the words of each asker with those of the members that it meets here."""
+    batch = _in_order(blocks)
+    words, found = Ragged.from_bytes(batch["words"], np.uint32), _lists(batch["found"])
+    shingles, sizes, matches = _shingles(words, rules), words.lengths(), []
+    shingles = shingles._replace(values=_numbered(shingles.values))
+
+    for asker, due in _meetings(batch):
+        is_open = _is_open(found.row(asker), sizes[asker])
         due = due[_shared_counts(shingles, asker, due) >= rules.min_shared]
         for first, end in groups_of_size(np.maximum(sizes[due], sizes[asker]), _STEP_SHINGLES):
             matches += _new_matches(words, shingles, asker, due[first:end], is_open, rules)
@@ -78,23 +134,93 @@ def compare(rules: PassageRules, blocks: pa.Table) -> pa.Table:
             "key": batch["key"].take(askers),
             "start": (origins + starts).astype(np.int32),
             "end": (origins + ends).astype(np.int32),
-            "source_id": batch["doc_id"].take(sources),
+            "source_id": batch["key"].field("doc_id").take(sources),
             "similarity": fields[4],
         }
     )
 
 
-def _holders_to_ask(is_open: np.ndarray, at: np.ndarray, holders: np.ndarray, rules: PassageRules) -> int:
-    """A small number of holders such that the shingles with more are too few to cover an open word."""
-    if len(at) < rules.min_shared or not is_open.any():
+def _in_order(stretches: pa.Table, *first: str) -> pa.RecordBatch:
+    """One batch, sorted by the columns that come ``first``, and then by document and start."""
+    names = [*first, "key.doc_id", "key.digest", "start"]
+    order = pc.sort_indices(stretches.flatten(), [(name, "ascending") for name in names], null_placement="at_start")
+    (batch,) = stretches.take(order).combine_chunks().to_batches()
+    return batch
+
+
+def _changes(columns: list[pa.Array]) -> np.ndarray:
+    """Whether each row after the first differs from the one before it. Nulls are equal."""
+    codes = [column.dictionary_encode(null_encoding="encode").indices.to_numpy() for column in columns]
+    return np.diff(codes, axis=1).any(axis=0)
+
+
+def _meetings(batch: pa.RecordBatch, cuts: Iterable[int] = ()) -> Iterator[tuple[int, np.ndarray]]:
+    """Each asker with the members from earlier documents, but for those that it also meets in a smaller circle.
+
+    Another meeting begins at each of the ``cuts``.
+    """
+    circles, asks, circle = _lists(batch["circles"]), _lists(batch["asks"]), batch["circle"].to_numpy()
+    is_asker, seated = batch["is_asker"].to_numpy(zero_copy_only=False), _places(circles)[0]
+    documents = offsets_of(_changes(batch["key"].flatten()))
+    for first, end in pairwise([0, *cuts, len(batch)]):
+        seats = slice(circles.offsets[first], circles.offsets[end])
+        is_smaller = circles.values[seats] < circle[first]
+        smaller, members = circles.values[seats][is_smaller], seated[seats][is_smaller] - first
+        for asker in first + np.flatnonzero(is_asker[first:end]):
+            is_due, asked = ~is_asker[first:end] & (documents[first:end] < documents[asker]), asks.row(asker)
+            is_due[members[asked.take(asked.searchsorted(smaller), mode="clip") == smaller]] = False
+            if is_due.any():
+                yield asker, first + np.flatnonzero(is_due)
+
+
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """Number the distinct values from 0, in the order in which they first occur."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _summed(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A total for each distinct shingle, with the circle of its first tally, and the total that each tally is in."""
+    numbers = _numbered(tallies["shingle"])
+    is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+    totals = tallies.compress(is_first)
+    for name in ("holders", "company"):
+        np.add.at(totals[name], numbers[~is_first], tallies[name][~is_first])
+    return totals, numbers
+
+
+def _shared_runs(shingles: Ragged, totals: np.ndarray) -> list[Ragged]:
+    """Per stretch, the runs of shingles that have the same ``totals``: those totals, the starts and the lengths."""
+    entries = pc.index_in(pa.array(shingles.values), pa.array(totals["shingle"])).fill_null(-1).to_numpy()
+    (owners, at), shared = (field[entries >= 0] for field in _places(shingles)), totals.take(entries[entries >= 0])
+    is_head = (np.diff(owners, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 1)
+    for name in ("circle", "holders", "company"):
+        is_head[1:] |= shared[name][1:] != shared[name][:-1]
+    heads = np.flatnonzero(is_head)
+    offsets = np.searchsorted(owners[heads], np.arange(len(shingles.offsets)))
+    return [Ragged(field, offsets) for field in (shared[heads], at[heads], np.diff(heads, append=len(at)))]
+
+
+def _holders_to_ask(
+    is_open: np.ndarray, starts: np.ndarray, ends: np.ndarray, holders: np.ndarray, rules: PassageRules
+) -> int:
+    """A small number of holders such that the runs with more are too few to cover an open word."""
+    if (ends - starts).sum() < rules.min_shared or not is_open.any():
         return 0
-    counts, limit = np.zeros((1, len(is_open) - rules.shingle_words + 1), np.int64), 0
-    counts[0, at] = holders
-    while may_cover(is_open, counts > limit, rules)[0]:
+    limit = 0
+    while runs_may_cover(is_open, starts, ends, holders[None] > limit, rules)[0]:
         limit = 2 * holders[holders > limit].min()
     return limit
 
 
+def _are_held(ours: np.ndarray, theirs: Ragged) -> np.ndarray:
+    """Per list of theirs, which of our values it has."""
+    ordered, is_held = np.sort(ours), np.zeros((len(theirs.offsets) - 1, len(ours)), bool)
+    at = ordered.searchsorted(theirs.values)
+    hits = np.flatnonzero(ordered.take(at, mode="clip") == theirs.values)
+    is_held[theirs.owners(hits), at[hits]] = True
+    return is_held.take(ordered.searchsorted(ours), axis=1)
+
+
 def _new_matches(
     words: Ragged, shingles: Ragged, asker: int, sources: np.ndarray, is_open: np.ndarray, rules: PassageRules
 ) -> Iterator[tuple]:
@@ -116,10 +242,17 @@ def _new_matches(
     trials = [np.column_stack([rows[of_row], places[rows[of_row], at] - at]) for places in (lowest, highest)]
     trials, count = np.unique(np.concatenate(trials), axis=0), 1
     at_once = 1 + _STEP_SHINGLES // words.lengths()[np.append(sources, asker)].max()
+    is_costly = (np.bincount(trials[:, 0]) - 1) * len(is_open) > _THINNING_WORDS
 
     while len(trials):
+        if len(costly := trials[:count, 0][is_costly[trials[:count, 0]]]):
+            own, is_costly[costly[0]] = np.flatnonzero(trials[:, 0] == costly[0]), False
+            is_repeat = repeats_pairing(words.row(asker), words.row(sources[costly[0]]), trials[own, 1], rules)
+            trials = np.delete(trials, own[is_repeat], axis=0)
+            continue
         (rows, shifts), trials, count = trials[:count].T, trials[count:], min(2 * count, at_once)
-        matches = similar_passages(words.take(np.full(len(rows), asker)), words.take(sources[rows]), shifts, rules)
+        ours, theirs = _picked(words, np.full(len(rows), asker)), _picked(words, sources[rows])
+        matches = similar_passages(ours, theirs, shifts, rules)
         n_open = is_open.sum()
         for number, start, end, similarity in zip(*matches):
             if is_open[start:end].any():
@@ -131,14 +264,14 @@ def _new_matches(
 
 def _shared_counts(shingles: Ragged, asker: int, sources: np.ndarray) -> np.ndarray:
     """How many of each source's shingles the asker has. Shingles are given as numbers from 0."""
-    theirs, is_ours = shingles.take(sources), np.zeros(len(shingles.values), bool)
+    theirs, is_ours = _picked(shingles, sources), np.zeros(len(shingles.values), bool)
     is_ours[shingles.row(asker)] = True
     return np.add.reduceat(is_ours[theirs.values], theirs.offsets[:-1], dtype=np.int32)
 
 
 def _their_places(shingles: Ragged, asker: int, sources: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per source, the lowest and the highest place (or -1) of each of the asker's shingles, and which ones repeat."""
-    ours, theirs = shingles.row(asker), shingles.take(sources)
+    ours, theirs = shingles.row(asker), _picked(shingles, sources)
     columns = np.full(max(ours.max(), theirs.values.max()) + 1, -1, np.int32)
     columns[ours] = np.arange(len(ours))
     (owners, at), column = _places(theirs), columns[theirs.values]
@@ -156,15 +289,21 @@ def _shingles(words: Ragged, rules: PassageRules) -> Ragged:
     return Ragged(hashes[ranges(words.offsets[:-1], counts)], offsets_of(counts))
 
 
+def _picked(lists: Ragged, rows: np.ndarray) -> Ragged:
+    """``Ragged.take`` for a few lists out of many, in a time that does not depend on the others."""
+    lengths = lists.offsets[rows + 1] - lists.offsets[rows]
+    return Ragged(lists.values.take(ranges(lists.offsets[rows], lengths)), offsets_of(lengths))
+
+
 def _places(lists: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """For each value, its list and its position in that list."""
     owners = np.repeat(np.arange(len(lists.offsets) - 1), lists.lengths())
     return owners, np.arange(len(owners)) - lists.offsets[owners]
 
 
-def _lists(column: pa.ListArray, field: str | None = None) -> Ragged:
-    """A column of lists, or one field of their structs. A null is an empty list."""
-    values = column.flatten().field(field) if field else column.flatten()
+def _lists(column: pa.ListArray) -> Ragged:
+    """A column of lists. A null is an empty list."""
+    values = column.flatten()
     return Ragged(values.to_numpy(zero_copy_only=False), offsets_of(column.value_lengths().fill_null(0).to_numpy()))
 
 

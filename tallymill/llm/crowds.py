@@ -2,16 +2,20 @@
 
 It finds the words that comparing every stretch with those of all earlier documents would find.
 
-1. Copies of a stretch collapse to the first. The shingles of the others are counted, each with its first document.
+1. Copies of a stretch collapse to the first. The shingles of the others are counted, each with its first document
+   and its *company*, a hash of all its holders. Counts are combined within *packs* of stretches before they move.
 2. A stretch joins a *circle* for each of these first documents, so any two that share a shingle share a circle.
 3. It *asks* only if earlier documents, taken together, have enough of its shingles to cover a word that has not
    been found yet, and only in the circles of its rarest shingles, without which there is no such passage.
-4. A circle is cut into blocks, and each block of askers meets each block of members in a task.
+4. A circle is cut into blocks, and each block of askers meets each block of members in a task. They bring only
+   their companies, which tell what shingles two stretches share, with one number for a whole copied passage.
+5. Those that share enough with another to cover such a word meet again, and their words are compared.
 
-Only the last step grows faster than the words, with a circle's askers times its members. It shuffles no pairs.
+Only the meetings grow faster than the words, with a circle's askers times its members. They shuffle no pairs.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -19,65 +23,114 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm import crowd_batches
-from tallymill.llm.crowd_batches import MATCH_COLUMNS, MEMBER_COLUMNS, SHINGLE_COLUMNS
+from tallymill.llm.crowd_batches import (
+    MATCH_COLUMNS,
+    MEETING,
+    MEMBER_COLUMNS,
+    PACKED_COLUMNS,
+    SEAT_COLUMNS,
+    TALLY_COLUMNS,
+)
 from tallymill.llm.passage_matching import PassageRules
 from tallymill.llm.rows import store
-from tallymill.operators.skew import lookup_join, shuffle_partitions
+from tallymill.operators.broadcast import broadcast_if_small
+from tallymill.operators.skew import PIECES_PER_PARTITION, lookup_join, shuffle_partitions
 
 # The hashed words of a block that is worth a task, and of one that fits into it. Every block is compared.
 MIN_BLOCK_BYTES = 256 * 1024
 MAX_BLOCK_BYTES = 4 * 1024 * 1024
 
+# The hashed words of a pack, and those for which there is one bucket of shingles. Both bound a task's memory.
+PACK_BYTES = 1024 * 1024
+BUCKET_BYTES = 2 * 1024 * 1024
+
+_WORD_BYTES = 4
+
 
 def remaining_matches(stretches: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
-    """The ``MATCH_COLUMNS`` that add words to the ``passages`` already ``found`` for each ``key``.
+    """The ``MATCH_COLUMNS`` that add words to the stored ``passages`` already ``found`` for each ``key``.
 
     A stretch has its document's ``key``, its ``start`` there, and its hashed ``words``.
     """
+    members = store(_members(store(_packed(stretches, found)), rules))
+    seats = store(_per_group(_blocks(members), ["room"], partial(crowd_batches.screen, rules), SEAT_COLUMNS))
+    blocks = members.drop("companies", "runs").join(broadcast_if_small(seats), "stretch")
+    return _per_group(blocks, MEETING, partial(crowd_batches.compare, rules), MATCH_COLUMNS)
 
-    def compare(blocks: pa.Table) -> pa.Table:
-        return crowd_batches.compare(rules, blocks)
 
-    meeting = "circle", "ask_block", "hold_block"
-    blocks = _blocks(_members(stretches, found, rules)).repartition(shuffle_partitions(found), *meeting)
-    return blocks.groupBy(*meeting).applyInArrow(compare, MATCH_COLUMNS)
+def _packed(stretches: DataFrame, found: DataFrame) -> DataFrame:
+    """The distinct stretches as ``PACKED_COLUMNS``. Packs are numbered in the order of their documents."""
+    copies = stretches.groupBy(F.xxhash64("words", "start").alias("stretch"))
+    distinct = copies.agg(F.min(F.struct("key", "start", "words")).alias("first")).select("stretch", "first.*")
 
+    def within(span: Column) -> Column:
+        start = F.col("start")
+        return F.array(F.greatest(span.start - start, F.lit(0)), F.least(span.end - start, _n_words()))
 
-def _members(stretches: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
-    """Stored ``MEMBER_COLUMNS`` for the distinct stretches that share enough shingles to be in any match."""
-    copies = stretches.groupBy(F.xxhash64("words", "start").alias("stretch"))
-    distinct = store(copies.agg(F.min(F.struct("key", "start", "words")).alias("first")).select("stretch", "first.*"))
-    shingles = distinct.mapInArrow(partial(crowd_batches.shingle_rows, rules), SHINGLE_COLUMNS)
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("key").alias("first"))
-    shared = lookup_join(shingles, store(counts.where(F.col("holders") > 1)), ["shingle"], fact_count="holders")
+    bounds = F.flatten(F.filter(F.transform("passages", within), lambda span: span[0] < span[1]))
+    columns = bounds.cast("array<bigint>").alias("found"), F.xxhash64("key").alias("own_circle")
+    known = distinct.join(broadcast_if_small(found), "key", "left").select(*distinct.columns, *columns)
+    numbered = known.orderBy("key", "start").withColumn("number", F.monotonically_increasing_id())
+    return numbered.mapInArrow(partial(crowd_batches.packed_rows, PACK_BYTES), PACKED_COLUMNS)
+
+
+def _members(packed: DataFrame, rules: PassageRules) -> DataFrame:
+    """The ``MEMBER_COLUMNS`` of the stretches that share enough shingles to be in any match.
+
+    However common a shingle is, its bucket gets only one tally of it from each pack.
+    """
 
-    is_known = (F.col("first") < F.col("key")).alias("is_known")
-    entry = F.struct("at", "holders", F.xxhash64("first").alias("circle"), is_known)
-    listed = shared.select("stretch", entry.alias("entry")).repartition("stretch").groupBy("stretch")
-    listed = listed.agg(F.collect_list("entry").alias("shared")).where(F.size("shared") >= rules.min_shared)
-    gathered = distinct.join(listed, "stretch").join(found, "key", "left")
-    return store(gathered.mapInArrow(partial(crowd_batches.member_rows, rules), MEMBER_COLUMNS))
+    def member_rows(pack: pa.Table, totals: pa.Table) -> pa.Table:
+        return crowd_batches.member_rows(rules, pack, totals)
+
+    n_buckets = math.ceil((packed.agg(F.sum(F.length("words"))).first()[0] or 1) / BUCKET_BYTES)
+    tallies = _per_group(packed, ["pack"], partial(crowd_batches.tally_rows, rules, n_buckets), TALLY_COLUMNS)
+    totals = _per_group(tallies, ["bucket"], crowd_batches.total_rows, TALLY_COLUMNS)
+    packs = packed.repartition(shuffle_partitions(packed), "pack").groupBy("pack")
+    return packs.cogroup(totals.groupBy("pack")).applyInArrow(member_rows, MEMBER_COLUMNS)
 
 
 def _blocks(members: DataFrame) -> DataFrame:
     """For each circle in which a stretch asks, every block of its askers with every block of its members.
 
     Each cut copies the other side, so circles are cut only until no two blocks make over a partition's share of work.
+    Most meetings are tiny, so they share a ``room`` with others, about as many as would fill the largest block.
     """
-    seats = members.withColumn("circle", F.explode("circles"))
-    is_asker, size = F.array_contains("asks", F.col("circle")), F.length("words")
+    seats = members.withColumn("n_words", _n_words()).drop("words").withColumn("circle", F.explode("circles"))
+    is_asker, size = F.array_contains("asks", F.col("circle")), _WORD_BYTES * F.col("n_words")
     sizes = seats.groupBy("circle").agg(
-        F.count("*").alias("seats"), F.sum(F.when(is_asker, size)).alias("ask_bytes"), F.sum(size).alias("hold_bytes")
+        F.count("*").alias("seats"),
+        F.sum(F.when(is_asker, size)).alias("ask_bytes"),
+        F.sum(size).alias("hold_bytes"),
+        F.max(F.when(is_asker, F.col("key"))).alias("last_asker"),
     )
     sizes = store(sizes.where(F.col("ask_bytes") > 0))
     work = sizes.agg(F.sum(F.col("ask_bytes").cast("double") * F.col("hold_bytes"))).first()[0] or 0
     block_bytes = min(max(math.sqrt(work / shuffle_partitions(members)), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
-    counts = {f"{name}_blocks": F.ceil(F.col(f"{name}_bytes") / block_bytes) for name in ("ask", "hold")}
-    seats = lookup_join(seats, sizes, ["circle"], fact_count="seats").withColumns(counts)
+    sizes = sizes.withColumns({f"{n}_blocks": F.ceil(F.col(f"{n}_bytes") / block_bytes) for n in ("ask", "hold")})
+    met = sizes.agg(F.sum(sizes.ask_bytes * sizes.hold_blocks + sizes.hold_bytes * sizes.ask_blocks)).first()[0] or 0
+    n_rooms = max(met // MAX_BLOCK_BYTES, PIECES_PER_PARTITION * shuffle_partitions(members))
+    seats = lookup_join(seats, sizes, ["circle"], fact_count="seats")
+
+    def side(rows: DataFrame, own: str, other: str, *lists: str) -> DataFrame:
+        placed = rows.withColumns({f"{own}_block": F.pmod("stretch", f"{own}_blocks"), "is_asker": F.lit(own == "ask")})
+        copied = placed.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+        return copied.select(*MEETING, "stretch", "is_asker", "key", "start", "n_words", *lists)
+
+    askers = side(seats.where(is_asker), "ask", "hold", "found", "asks", "runs")
+    holders = side(seats.where(F.col("key") < F.col("last_asker")), "hold", "ask", "circles", "companies")
+    room = F.pmod(F.xxhash64(*MEETING), F.lit(n_rooms))
+    return askers.unionByName(holders, allowMissingColumns=True).withColumn("room", room)
+
+
+def _per_group(rows: DataFrame, by: list[str], step: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
+    """Apply a step to each group. Their size says little about their work, so Spark may not merge the partitions."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        return step(group)
+
+    return rows.repartition(shuffle_partitions(rows), *by).groupBy(*by).applyInArrow(apply, columns)
 
-    def side(rows: DataFrame, own: str, other: str, asks: Column) -> DataFrame:
-        placed = rows.withColumns({f"{own}_block": F.pmod("stretch", f"{own}_blocks"), "is_asker": asks})
-        return placed.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
 
-    askers = side(seats.where(is_asker), "ask", "hold", F.lit(True))
-    return askers.unionByName(side(seats, "hold", "ask", F.lit(False)))
+def _n_words() -> Column:
+    return (F.length("words") / _WORD_BYTES).cast("int")

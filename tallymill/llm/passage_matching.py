@@ -6,11 +6,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallymill.llm.batches import Ragged, is_space, offsets_of, ranges, runs, scramble, window_hashes
+from tallymill.llm.batches import Ragged, groups_of_size, is_space, offsets_of, ranges, runs, scramble, window_hashes
 
 _POSITION = np.uint64(2**32 - 1)
 _ROUNDING = 1e-6
 
+# Shifts are tried on so many words at once, which bounds the memory for two long texts.
+_STEP_WORDS = 256 * 1024
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -109,6 +112,28 @@ def similar_passages(ours: Ragged, theirs: Ragged, shifts: np.ndarray, rules: Pa
     return Matches(owners[kept], here[kept] - origins, ends, similarities[kept])
 
 
+def repeats_pairing(ours: np.ndarray, theirs: np.ndarray, shifts: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Which shifts pair the shingles of two texts as the shift before them does, and so give the same passages.
+
+    A shingle that each text has once is paired alike under every shift, so only the others are looked at.
+    """
+    our_hashes, their_hashes = (scramble(window_hashes(words, rules.shingle_words), 0) for words in (ours, theirs))
+    hashes, counts = np.unique(np.concatenate([our_hashes, their_hashes]), return_counts=True)
+    here, there = (np.flatnonzero(np.isin(side, hashes[counts > 2])) for side in (our_hashes, their_hashes))
+    is_repeat, size = np.arange(len(shifts)) > 0, len(theirs)
+    if not len(there):
+        return is_repeat
+    for first, last in groups_of_size(np.full(len(shifts) - 1, max(size, len(here))), _STEP_WORDS):
+        count, origins = last - first + 1, size * np.arange(last - first + 1)[:, None]
+        expected = ((here + shifts[first : last + 1, None]).clip(0, size) + origins).ravel()
+        starts, pairings = np.repeat(origins, len(here)), np.full((count, len(here)), -1)
+        copies = (there + origins).ravel(), np.tile(np.resize(their_hashes, size), count)
+        paired, places = _nearest(np.tile(our_hashes[here], count), expected, starts, starts + size, *copies)
+        pairings.ravel()[paired] = places - starts[paired]
+        is_repeat[first + 1 : last + 1] = (pairings[1:] == pairings[:-1]).all(axis=1)
+    return is_repeat
+
+
 def may_cover(
     is_open: np.ndarray, is_shared: np.ndarray, rules: PassageRules, places: tuple[np.ndarray, ...] | None = None
 ) -> np.ndarray:
@@ -123,8 +148,27 @@ def may_cover(
     as_start = as_end - (1 - needed + _ROUNDING)
     if places:
         as_end, as_start = as_end + needed * (shared - places[0]), as_start + needed * (shared - places[1])
-    last_open = np.maximum.accumulate(np.where(is_open, np.arange(len(is_open)), -1))[rules.shingle_words - 1 :]
-    latest = np.minimum(at - rules.width + 1, last_open)
+    return _is_reached(is_shared, as_start, as_end, _latest_starts(is_open, at, rules))
+
+
+def runs_may_cover(
+    is_open: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_shared: np.ndarray, rules: PassageRules
+) -> np.ndarray:
+    """``may_cover`` with a column per run of our shingles, where a text shares each run whole or not at all."""
+    shared, needed = np.cumsum(is_shared * (ends - starts), axis=1), rules.min_similarity
+    as_start, as_end = shared - (ends - starts + needed * starts + _ROUNDING), shared - needed * ends
+    latest = np.searchsorted(starts, _latest_starts(is_open, ends - 1, rules), "right") - 1
+    return _is_reached(is_shared, as_start, as_end, latest)
+
+
+def _latest_starts(is_open: np.ndarray, lasts: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Where a passage that ends with each of these shingles has to start, to be long enough and hold an open word."""
+    last_open = np.maximum.accumulate(np.where(is_open, np.arange(len(is_open)), -1))
+    return np.minimum(lasts - rules.width + 1, last_open[lasts + rules.shingle_words - 1])
+
+
+def _is_reached(is_shared: np.ndarray, as_start: np.ndarray, as_end: np.ndarray, latest: np.ndarray) -> np.ndarray:
+    """Whether a row has a shared end that scores as much as a shared start up to its ``latest``."""
     best = np.minimum.accumulate(np.where(is_shared, as_start, np.inf), axis=1).take(latest, axis=1, mode="clip")
     return (is_shared & (latest >= 0) & (as_end >= best)).any(axis=1)
 
@@ -148,22 +192,29 @@ def _shared_shingles(ours: Ragged, theirs: Ragged, shifts: np.ndarray, shingle_w
         return [there] * 3
     first, end = theirs.offsets[owners], theirs.offsets[owners + 1]
     expected = np.clip(here - ours.offsets[owners] + shifts[owners] + first, first, end)
-    index = np.sort((their_hashes[there] & ~_POSITION) | there.view(np.uint64))
-    wanted = our_hashes[here]
+    paired, there = _nearest(our_hashes[here], expected, first, end, there, their_hashes)
+    return [owners[paired], here[paired], there]
+
+
+def _nearest(
+    wanted: np.ndarray, expected: np.ndarray, first: np.ndarray, end: np.ndarray, there: np.ndarray, hashes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each wanted hash claims the nearest place ``there`` that has it. Returns those that win, and their places."""
+    index = np.sort((hashes[there] & ~_POSITION) | there.view(np.uint64))
     above = np.searchsorted(index, (wanted & ~_POSITION) | expected.view(np.uint64))
 
     def option(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = (index.take(entries, mode="clip") & _POSITION).view(np.int64)
-        return at, np.where((their_hashes[at] == wanted) & (first <= at) & (at < end), abs(at - expected), 2**32)
+        return at, np.where((hashes[at] == wanted) & (first <= at) & (at < end), abs(at - expected), 2**32)
 
     (left, left_miss), (right, right_miss) = option(above - 1), option(above)
     miss = np.minimum(left_miss, right_miss)
     paired = np.flatnonzero(miss < 2**32)
     there = np.where(left_miss < right_miss, left, right)[paired]
-    claims, best = (miss[paired] << 32) | paired, np.full(len(their_hashes), np.iinfo(np.int64).max)
+    claims, best = (miss[paired] << 32) | paired, np.full(len(hashes), np.iinfo(np.int64).max)
     np.minimum.at(best, there, claims)
     has_won = best[there] == claims
-    return [owners[paired[has_won]], here[paired[has_won]], there[has_won]]
+    return paired[has_won], there[has_won]
 
 
 def _shingles(words: Ragged, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -73,9 +73,9 @@ def _passages(documents: DataFrame, rules: PassageRules) -> DataFrame:
     settled, crowded = searched.where(F.col("words").isNull()), searched.where(F.col("words").isNotNull())
     if not crowded.isEmpty():
         settled = settled.unionByName(_search(crowded, rules, in_crowds=True))
-    found = settled.select("key", "passages").where(F.size("passages") > 0)
+    found = store(settled.select("key", "passages").where(F.size("passages") > 0))
     stretches = searched.select("key", F.inline("stretches"))
-    return store(found if stretches.isEmpty() else _extended(found, crowds.remaining_matches(stretches, found, rules)))
+    return found if stretches.isEmpty() else store(_extended(found, crowds.remaining_matches(stretches, found, rules)))
 
 
 def _extended(found: DataFrame, matches: DataFrame) -> DataFrame:

@@ -5,11 +5,21 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallymill.llm import crowd_batches, crowds, jobs, substrings
 from tallymill.llm.batches import Ragged, scramble
 from tallymill.llm.compact_windows import compact_windows, joined_windows
-from tallymill.llm.passage_matching import PassageRules, similar_passages, without_words
+from tallymill.llm.passage_batches import PASSAGES_TYPE, hash_words
+from tallymill.llm.passage_matching import (
+    PassageRules,
+    may_cover,
+    repeats_pairing,
+    runs_may_cover,
+    similar_passages,
+    without_words,
+)
+from tallymill.llm.rows import KEY_TYPE, document_key, store
 from tests.llm.passage_corpora import Family, edited_families, filled_templates, repeated_words
 from tests.llm.support import awkward_rows, documents, nulls_first, prose, words_of
 from tests.support import measured, read_rows, rows_of
@@ -58,6 +68,13 @@ def test_the_windows_are_the_wide_nodes_of_each_documents_cartesian_tree(lists,
     assert list(found) == expected
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_the_windows_of_a_deep_tree(step):
+    values = [*range(200, 400), 7, *[300] * 150, 5, 3, *range(100, 250), 4][::step]
+    windows = compact_windows(np.array(values, np.uint64) << np.uint64(32), np.array([0]), np.array([len(values)]), 3)
+    assert list(zip(*windows[1:])) == plain_windows(values, 0, len(values) - 1, 3)
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 12), min_size=9, max_size=40), min_size=1, max_size=4), st.integers(2, 9))
 def test_the_cells_give_every_passage_the_signature_of_its_min_hashes(lists, width):
@@ -111,6 +128,58 @@ def test_the_bounds_in_a_crowd_skip_no_comparison_that_would_add_a_word(recipes,
         assert found <= expected <= found | set(range(*bounds))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.tuples(st.integers(0, 20), st.integers(4, 12)), min_size=2, max_size=6), min_size=2))
+def test_a_shift_is_left_out_only_if_the_one_before_it_gives_the_same_passages(recipes):
+    rules, shifts = PassageRules(min_words=6, shingle_words=2, min_similarity=0.6), np.arange(-70, 70)
+    lists = [[n for at, count in recipe for n in range(at, at + count)] for recipe in recipes[:2]]
+    ours, theirs = (Ragged.of([words] * len(shifts), np.uint32) for words in lists)
+    passages = [[] for _ in shifts]
+    for number, *passage in zip(*similar_passages(ours, theirs, shifts, rules)):
+        passages[number].append(passage)
+    left_out = np.flatnonzero(repeats_pairing(ours.row(0), theirs.row(0), shifts, rules))
+    assert len(left_out) and all(n and passages[n] == passages[n - 1] for n in left_out)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(1, 9), st.booleans(), st.booleans()), min_size=1, max_size=9), st.randoms())
+def test_the_bound_on_runs_equals_that_on_their_shingles(runs, chance):
+    rules = PassageRules(min_words=10, shingle_words=3, min_similarity=0.6)
+    lengths, is_shared, is_listed = map(np.array, zip(*runs))
+    ends, listed = np.cumsum(lengths), is_shared | is_listed
+    is_open = np.arange(ends[-1] + 2) == chance.randrange(ends[-1] + 3)
+    by_runs = runs_may_cover(is_open, (ends - lengths)[listed], ends[listed], is_shared[None, listed], rules)
+    assert by_runs == may_cover(is_open, np.repeat(is_shared, lengths)[None], rules)
+
+
+@pytest.mark.parametrize("at_scale", [False, True])
+def test_a_long_text_is_not_copied_to_every_circle_that_it_shares_a_phrase_with(spark, request, at_scale):
+    """The texts are made up. Four long ones quote five words from each of 40 originals, which have edited copies."""
+    if at_scale:
+        request.getfixturevalue("as_at_scale")
+    texts = {n: prose(n, 60) for n in range(40)}
+    texts |= {100 + k: [w for n in range(40) for w in texts[n][:5] + prose(100 + 40 * k + n, 250)] for k in range(4)}
+    texts |= {200 + n: [*texts[n][:20], "changed", *texts[n][21:]] for n in range(40)}
+    keyed = documents(spark, [(n, " ".join(texts[n])) for n in texts]).select(document_key(), "text")
+    stretches = store(keyed.mapInArrow(hash_words, f"key {KEY_TYPE}, words binary").withColumn("start", F.lit(0)))
+    found = store(spark.createDataFrame([], f"key {KEY_TYPE}, passages {PASSAGES_TYPE}"))
+    with measured(spark) as work:
+        matches = crowds.remaining_matches(stretches, found, PassageRules())
+        rows = rows_of(matches, "key.doc_id", "start", "end", "source_id", "similarity")
+    assert rows == [(200 + n, 0, 60, n, 51 / 61) for n in range(40)]
+    assert work["shuffled_bytes"] < 60 * sum(map(len, texts.values()))
+
+
+def test_a_crowd_whose_shingles_are_counted_in_many_packs_gives_the_words_of_brute_force(spark, monkeypatch):
+    """The variants are made up. The first has no id."""
+    monkeypatch.setattr(crowds, "PACK_BYTES", 2 * 1024)
+    monkeypatch.setattr(crowds, "BUCKET_BYTES", 8 * 1024)
+    chance, original = random.Random(2), prose(2, 150)
+    family = {n: [f"x{chance.randrange(3)}" if chance.random() < 0.03 else w for w in original] for n in range(150)}
+    found = removed(substrings.mark_repeats(documents(spark, [(n or None, " ".join(family[n])) for n in family])))
+    assert [n for n, words in repeated_words(family).items() if found[n or None] != words] == []
+
+
 @pytest.mark.parametrize(("count", "sizes"), [(150, [2]), (20, [3, 8, 20]), (40, [4, 12, 30, 60])])
 def test_edited_passages_are_found_as_by_brute_force_among_earlier_variants(spark, count, sizes):
     recall, precision = recall_and_precision(spark, edited_families(count, sizes))

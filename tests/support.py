@@ -106,7 +106,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         with suppress(Py4JJavaError):
             stage = statuses.lastStageAttempt(stage_id)
             work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
-            work["tasks"] += stage.numCompleteTasks()
+            work.update(tasks=stage.numCompleteTasks(), shuffled_bytes=stage.shuffleWriteBytes())
     assert work["tasks"] == sum(statuses.job(job_id).numCompletedTasks() for job_id in job_ids), "work went uncounted"
 
 
