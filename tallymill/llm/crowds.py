@@ -32,7 +32,7 @@ from tallymill.llm.crowd_batches import (
     TALLY_COLUMNS,
 )
 from tallymill.llm.passage_matching import PassageRules
-from tallymill.llm.rows import store
+from tallymill.llm.rows import Store, store, temporary_store
 from tallymill.operators.broadcast import broadcast_if_small
 from tallymill.operators.skew import PIECES_PER_PARTITION, lookup_join, shuffle_partitions
 
@@ -47,13 +47,16 @@ BUCKET_BYTES = 2 * 1024 * 1024
 _WORD_BYTES = 4
 
 
-def remaining_matches(stretches: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+def remaining_matches(stretches: DataFrame, found: DataFrame, rules: PassageRules, keep: Store = store) -> DataFrame:
     """The ``MATCH_COLUMNS`` that add words to the stored ``passages`` already ``found`` for each ``key``.
 
-    A stretch has its document's ``key``, its ``start`` there, and its hashed ``words``.
+    A stretch has its document's ``key``, its ``start`` there, and its hashed ``words``. The result reads only the
+    tables that are written with ``keep``.
     """
-    members = store(_members(store(_packed(stretches, found)), rules))
-    seats = store(_per_group(_blocks(members), ["room"], partial(crowd_batches.screen, rules), SEAT_COLUMNS))
+    with temporary_store() as step:
+        members = keep(_members(step(_packed(stretches, found)), rules))
+    with temporary_store() as step:
+        seats = keep(_per_group(_blocks(members, step), ["room"], partial(crowd_batches.screen, rules), SEAT_COLUMNS))
     blocks = members.drop("companies", "runs").join(broadcast_if_small(seats), "stretch")
     return _per_group(blocks, MEETING, partial(crowd_batches.compare, rules), MATCH_COLUMNS)
 
@@ -90,7 +93,7 @@ def _members(packed: DataFrame, rules: PassageRules) -> DataFrame:
     return packs.cogroup(totals.groupBy("pack")).applyInArrow(member_rows, MEMBER_COLUMNS)
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _blocks(members: DataFrame, keep: Store) -> DataFrame:
     """For each circle in which a stretch asks, every block of its askers with every block of its members.
 
     Each cut copies the other side, so circles are cut only until no two blocks make over a partition's share of work.
@@ -104,7 +107,7 @@ def _blocks(members: DataFrame) -> DataFrame:
         F.sum(size).alias("hold_bytes"),
         F.max(F.when(is_asker, F.col("key"))).alias("last_asker"),
     )
-    sizes = store(sizes.where(F.col("ask_bytes") > 0))
+    sizes = keep(sizes.where(F.col("ask_bytes") > 0))
     work = sizes.agg(F.sum(F.col("ask_bytes").cast("double") * F.col("hold_bytes"))).first()[0] or 0
     block_bytes = min(max(math.sqrt(work / shuffle_partitions(members)), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
     sizes = sizes.withColumns({f"{n}_blocks": F.ceil(F.col(f"{n}_bytes") / block_bytes) for n in ("ask", "hold")})

@@ -3,13 +3,19 @@
 The operators work on narrow tables of their own, so no column of the caller can clash with one of theirs.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.broadcast import is_small
 from tallymill.operators.columns import column_named, unused_name
 from tallymill.operators.skew import JoinType, find_hot_keys, salted_join
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import materialize, temporary_tables
+
+Store = Callable[[DataFrame], DataFrame]
 
 KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -74,7 +80,7 @@ def with_text(documents: DataFrame, text: Column) -> list[Column]:
     return own_columns(documents, text=text, n_chars=length)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, write: Store = materialize) -> DataFrame:
     """Write rows to a scratch table on shared storage, and let Spark release the shuffle files behind them.
 
     An operator of several steps then needs the disk of its largest step, not that of all of them. A session
@@ -82,9 +88,16 @@ def store(rows: DataFrame) -> DataFrame:
     """
     settings = rows.sparkSession.conf
     if settings.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
-        return materialize(rows)
+        return write(rows)
     settings.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        return write(rows)
     finally:
         settings.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+@contextmanager
+def temporary_store() -> Iterator[Store]:
+    """Gives a ``store`` whose tables are removed when the block ends, and must not be read after it."""
+    with temporary_tables() as write:
+        yield partial(store, write=write)

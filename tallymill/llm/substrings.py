@@ -15,6 +15,8 @@ A cell has a fixed number of links at most, so the first four steps grow in prop
 """
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -25,10 +27,19 @@ from tallymill.llm import crowds, passage_batches
 from tallymill.llm.expressions import SPACE
 from tallymill.llm.passage_batches import CELL_COLUMNS, PASSAGES_TYPE, TEXT_COLUMNS
 from tallymill.llm.passage_matching import PassageRules, without_words
-from tallymill.llm.rows import KEY_TYPE, attach, document_key, own_columns, store, text_or_empty, with_text
+from tallymill.llm.rows import (
+    KEY_TYPE,
+    Store,
+    attach,
+    document_key,
+    own_columns,
+    store,
+    temporary_store,
+    text_or_empty,
+    with_text,
+)
 from tallymill.operators.columns import evaluate_once, unused_name
 from tallymill.operators.skew import PIECES_PER_PARTITION, find_hot_keys, salted_join, shuffle_partitions
-from tallymill.sources.scratch import LoopState
 
 # A long match is compared in pieces of about this many words, which bounds the size of a row.
 PIECE_WORDS = 2048
@@ -68,14 +79,19 @@ def cut_repeats(documents: DataFrame, rules: PassageRules = PassageRules()) -> D
 
 
 def _passages(documents: DataFrame, rules: PassageRules) -> DataFrame:
-    """A stored row per document that has ``passages``."""
-    searched = _search(_hashed_words(documents, rules), rules, in_crowds=False)
-    settled, crowded = searched.where(F.col("words").isNull()), searched.where(F.col("words").isNotNull())
-    if not crowded.isEmpty():
-        settled = settled.unionByName(_search(crowded, rules, in_crowds=True))
-    found = store(settled.select("key", "passages").where(F.size("passages") > 0))
-    stretches = searched.select("key", F.inline("stretches"))
-    return found if stretches.isEmpty() else store(_extended(found, crowds.remaining_matches(stretches, found, rules)))
+    """A stored row per document that has ``passages``. The tables of the steps go as soon as they have been used."""
+    with temporary_store() as step:
+        with _hashed_words(documents, rules) as words:
+            searched = _search(words, rules, step, in_crowds=False)
+        settled, crowded = searched.where(F.col("words").isNull()), searched.where(F.col("words").isNotNull())
+        if not crowded.isEmpty():
+            settled = settled.unionByName(_search(crowded, rules, step, in_crowds=True))
+        found = settled.select("key", "passages").where(F.size("passages") > 0)
+        stretches = searched.select("key", F.inline("stretches"))
+        if stretches.isEmpty():
+            return store(found)
+        found = step(found)
+        return store(_extended(found, crowds.remaining_matches(stretches, found, rules, step)))
 
 
 def _extended(found: DataFrame, matches: DataFrame) -> DataFrame:
@@ -86,31 +102,41 @@ def _extended(found: DataFrame, matches: DataFrame) -> DataFrame:
     return spans.groupBy("key").agg(F.sort_array(F.collect_list("span")).cast(PASSAGES_TYPE).alias("passages"))
 
 
-def _hashed_words(documents: DataFrame, rules: PassageRules) -> DataFrame:
-    """One stored row per document that is long enough. The words are shuffled for that only if a row repeats."""
-    keyed, table = documents.select(document_key(), text_or_empty()), LoopState()
+@contextmanager
+def _hashed_words(documents: DataFrame, rules: PassageRules) -> Iterator[DataFrame]:
+    """One row per document that is long enough, stored for the block. The words are shuffled only if a row repeats."""
+    keyed = documents.select(document_key(), text_or_empty())
     hashed = keyed.mapInArrow(passage_batches.hash_words, f"key {KEY_TYPE}, words binary")
-    words = table.advance(hashed.where(F.length("words") >= _WORD_BYTES * rules.min_words))
-    repeated = words.groupBy("key").count().where(F.col("count") > 1)
-    return words if repeated.isEmpty() else table.advance(words.dropDuplicates(["key"]))
-
-
-def _search(texts: DataFrame, rules: PassageRules, in_crowds: bool) -> DataFrame:
-    """Link, fetch and compare. Returns stored ``TEXT_COLUMNS`` for the documents with passages or crowded starts.
-
-    What is gathered for a document is in proportion to its own length.
-    """
-    links, words = _links(texts, rules, in_crowds), texts.select("key", "words")
+    with temporary_store() as keep:
+        with temporary_store() as step:
+            words = step(hashed.where(F.length("words") >= _WORD_BYTES * rules.min_words))
+            if words.groupBy("key").count().where(F.col("count") > 1).isEmpty():
+                yield words
+                return
+            distinct = keep(words.dropDuplicates(["key"]))
+        yield distinct
+
+
+def _search(texts: DataFrame, rules: PassageRules, keep: Store, in_crowds: bool) -> DataFrame:
+    """Link, fetch and compare. Returns stored ``TEXT_COLUMNS`` for the documents with passages or crowded starts."""
+    with temporary_store() as step:
+        links = _links(texts, rules, step, in_crowds)
+        gathered = _gathered(texts, links, step(_candidates(links, rules)), in_crowds)
+        return keep(gathered.mapInArrow(partial(passage_batches.compare, rules), TEXT_COLUMNS))
+
+
+def _gathered(texts: DataFrame, links: DataFrame, candidates: DataFrame, in_crowds: bool) -> DataFrame:
+    """Each linked document's words with its ``offers``. What is gathered for it is in proportion to its own length."""
+    words = texts.select("key", "words")
     if in_crowds:
         no_starts = F.lit(None).cast("array<int>")
         known = texts.select("key", "passages", no_starts.alias("crowded"), no_starts.alias("linked"))
     else:
         known = _linked_starts(links).withColumn("passages", F.lit(None).cast(PASSAGES_TYPE))
-    parts = known.unionByName(_offers(words, _candidates(links, rules)), allowMissingColumns=True)
+    parts = known.unionByName(_offers(words, candidates), allowMissingColumns=True)
     lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("passages", "crowded", "linked")]
     listed = parts.repartition("key").groupBy("key").agg(*lists, F.collect_list("offer").alias("offers"))
-    gathered = words.join(listed, "key")
-    return store(gathered.mapInArrow(partial(passage_batches.compare, rules), TEXT_COLUMNS))
+    return words.join(listed, "key")
 
 
 def _linked_starts(links: DataFrame) -> DataFrame:
@@ -119,7 +145,7 @@ def _linked_starts(links: DataFrame) -> DataFrame:
     return links.select("key", F.when(is_crowded, starts).alias("crowded"), F.when(~is_crowded, starts).alias("linked"))
 
 
-def _links(texts: DataFrame, rules: PassageRules, in_crowds: bool) -> DataFrame:
+def _links(texts: DataFrame, rules: PassageRules, keep: Store, in_crowds: bool) -> DataFrame:
     """A row for each cell and earlier ``partner`` of its signature. In a crowd, that is the first cell, for all.
 
     The first cell of a shared signature is its own partner. A hot signature is salted. The first cells of its pieces
@@ -127,7 +153,7 @@ def _links(texts: DataFrame, rules: PassageRules, in_crowds: bool) -> DataFrame:
     """
     cell_rows = partial(passage_batches.cell_rows, rules, in_crowds)
     sampled = texts.sample(1 / SIZING_STRIDE, seed=0).mapInArrow(cell_rows, CELL_COLUMNS)
-    seen = store(sampled.groupBy("signature").count())
+    seen = keep(sampled.groupBy("signature").count())
     size = F.when(F.col("count") > rules.few_holders, F.col("count") * SIZING_STRIDE).otherwise(F.col("count"))
     hot = find_hot_keys(seen.withColumn("size", size), "signature", weight="size")
 
@@ -153,7 +179,7 @@ def _links(texts: DataFrame, rules: PassageRules, in_crowds: bool) -> DataFrame:
     hot_signature = F.col("bucket").bitwiseXOR(F.col("salt")).alias("hot_signature")
     columns = "place.*", "start", "starts", "is_wanted", is_crowded.alias("is_crowded"), hot_signature
     is_needed = F.col("is_wanted") | (is_hot & F.array_contains("partners", F.col("place")))
-    links = store(linked.where(is_needed).select(*columns, F.explode("partners").alias("partner")))
+    links = keep(linked.where(is_needed).select(*columns, F.explode("partners").alias("partner")))
     return (_with_first_of_pieces(links) if hot else links).where("is_wanted")
 
 
@@ -168,7 +194,7 @@ def _with_first_of_pieces(links: DataFrame) -> DataFrame:
 
 
 def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:
-    """Merge the links between two documents into stored pieces to compare, with the ``anchors`` that line them up."""
+    """Merge the links between two documents into pieces to compare, with the ``anchors`` that line them up."""
     start, end, shift = F.col("start"), F.col("end"), F.col("shift")
     intervals = links.where(F.col("key") != F.col("partner.key")).select(
         "key",
@@ -191,7 +217,7 @@ def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:
         with_margin(start + shift, end + shift).alias("theirs"),
         F.flatten(F.sort_array(F.collect_list(F.array(start, end, shift)))).alias("anchors"),
     )
-    return store(pieces.select("key", "source", "ours", "theirs", "anchors"))
+    return pieces.select("key", "source", "ours", "theirs", "anchors")
 
 
 def _with_islands(intervals: DataFrame, within: list[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Intermediate tables on shared storage, where they survive the loss of any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession))
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``materialize`` whose tables are removed when the block ends, and must not be read after it."""
+    folders: list[TemporaryFolder] = []
+
+    def write(rows: DataFrame) -> DataFrame:
+        folders.append(TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession)))
+        return _written(rows, folders[-1].path)
+
+    try:
+        yield write
+    finally:
+        for folder in folders:
+            folder.remove()
+
+
 class LoopState:
     """The scratch table that a loop hands from pass to pass. It takes the disk of two passes, however many run."""
 

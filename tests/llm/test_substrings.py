@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -287,6 +288,24 @@ def test_the_white_space_around_a_cut(spans, expected):
     assert without_words(" a b\nc  é ".encode(), spans).decode() == expected
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_the_tables_of_a_step_do_not_stay_on_disk_beside_those_of_later_ones(spark, monkeypatch, copies):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    others, search, left = set(shared.iterdir()), crowds.remaining_matches, []
+
+    def count_and_search(*arguments):
+        left.append(len(set(shared.iterdir()) - others))
+        return search(*arguments)
+
+    monkeypatch.setattr(crowds, "remaining_matches", count_and_search)
+    passage = " ".join(prose(1, 60))
+    cut = substrings.cut_repeats(documents(spark, [(n, f"{passage} end{n}") for n in range(8)] * copies))
+    # The exact search starts with the results of the two searches before it, and the passages that they found.
+    assert left == [3] and len(set(shared.iterdir()) - others) == 1 and others <= set(shared.iterdir())
+    expected = [(0, f"{passage} end0"), *((n, f"end{n}") for n in range(1, 8))]
+    assert rows_of(cut, "doc_id", "text") == sorted(expected * copies)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert substrings.mark_repeats(documents(spark, [])).collect() == []
 
