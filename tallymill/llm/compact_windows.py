@@ -14,9 +14,6 @@ from tallymill.llm.batches import scramble
 
 _POSITION = np.uint64(2**32 - 1)
 
-# So many jumps take nearly every node of a random tree to its ancestor.
-_JUMPS = 12
-
 
 class Windows(NamedTuple):
     """Per window: its document, the position of its minimum, and how far its stretch goes to either side."""
@@ -104,15 +101,17 @@ def _bounding_ancestors(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """All nodes jump along each other's pointers at once. Those left go on one by one, in linear time together."""
-    values = np.concatenate([np.zeros(1, values.dtype), values])
-    previous, nodes = np.arange(-1, len(values) - 1), np.flatnonzero(values[:-1] > values[1:]) + 1
-    for _ in range(_JUMPS):
-        previous[nodes] = reached = previous[previous[nodes]]
-        nodes = nodes[values[reached] > values[nodes]]
-    for node in nodes.tolist():
-        at, value = previous[node], values[node]
-        while values[at] > value:
-            at = previous[at]
-        previous[node] = at
-    return previous[1:] - 1
+    return _last_within(np.concatenate([np.zeros(1, values.dtype), values]), np.arange(len(values)), values) - 1
+
+
+def _last_within(values: np.ndarray, lasts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each limit, the last position up to its one of ``lasts`` whose value is not above it. The first value is 0.
+
+    Searches that do not end at once go on among the minima of pairs, so each pass halves the values, in any tree.
+    """
+    found, going_on = lasts.copy(), np.flatnonzero(values[lasts] > limits)
+    if len(going_on):
+        limits = limits[going_on]
+        pairs = 2 * _last_within(np.minimum(values[:-1:2], values[1::2]), (lasts[going_on] - 1) >> 1, limits)
+        found[going_on] = pairs + (values[pairs + 1] <= limits)
+    return found

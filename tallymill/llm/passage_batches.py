@@ -1,11 +1,10 @@
 """The steps of the search for repeated passages that run inside tasks, on Arrow batches of documents."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh32_intdigest
 
 from tallymill.llm.batches import (
     Ragged,
@@ -16,12 +15,13 @@ from tallymill.llm.batches import (
     runs,
     scramble,
     split_words,
-    strings_of,
     window_hashes,
 )
 from tallymill.llm.compact_windows import Cells, joined_windows
+from tallymill.llm.link_batches import CELL, bucket_rows
 from tallymill.llm.passage_matching import Matches, PassageRules, depth_of, equal_passages, similar_passages
 from tallymill.llm.rows import KEY_TYPE
+from tallymill.llm.word_hashes import word_hashes
 
 PASSAGES_TYPE = "array<struct<start: int, end: int, source_id: bigint, similarity: double>>"
 
@@ -31,44 +31,30 @@ TEXT_COLUMNS = (
     " stretches array<struct<start: int, words: binary>>"
 )
 
-# A cell has so many ``starts`` from ``start`` on, from where its ``anchor`` is counted too.
-CELL_COLUMNS = "signature bigint, doc_id bigint, digest bigint, start int, starts int, anchor int, is_wanted boolean"
-
 # Small batches keep the many passes over their words within the processor's cache.
 _BATCH_BYTES = 256 * 1024
 
 
 def hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text"):
+    for batch in bounded(batches, "text", _BATCH_BYTES):
         words, offsets = split_words(batch["text"])
-        encoded = words.cast(pa.binary()).dictionary_encode()
-        hashes = np.array(list(map(xxh32_intdigest, strings_of(encoded.dictionary))), np.uint32)
-        content = Ragged(hashes[encoded.indices.to_numpy()], offsets)
-        yield pa.record_batch({"key": batch["key"], "words": content.to_bytes()})
+        yield pa.record_batch({"key": batch["key"], "words": Ragged(word_hashes(words), offsets).to_bytes()})
 
 
-def cell_rows(rules: PassageRules, in_crowds: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The cells of whole documents, or of their crowded starts.
+def signature_rows(rules: PassageRules, in_crowds: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each cell, with only its signature."""
+    return (pa.record_batch({"signature": cells["signature"].copy()}) for cells in _cells(rules, in_crowds, batches))
 
-    A cell whose signature comes from words that were found already serves as a partner, but wants none itself.
-    """
-    for batch in bounded(batches, "words", _BATCH_BYTES):
-        words = Ragged.from_bytes(batch["words"], np.uint32)
-        doc_ids, digests = batch["key"].flatten()
-        for cells, is_wanted in _crowd_cells(batch, words, rules) if in_crowds else _all_cells(words, rules):
-            owners = words.owners(cells.firsts)
-            anchors = (cells.centres[0] - cells.firsts).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "signature": cells.signatures,
-                    "doc_id": doc_ids.take(owners),
-                    "digest": digests.take(owners),
-                    "start": (cells.firsts - words.offsets[owners]).astype(np.int32),
-                    "starts": (cells.lasts - cells.firsts + 1).astype(np.int32),
-                    "anchor": pa.array(anchors, mask=~cells.is_anchored),
-                    "is_wanted": is_wanted,
-                }
-            )
+
+def cell_rows(
+    rules: PassageRules,
+    in_crowds: bool,
+    n_buckets: int,
+    hot_pieces: Mapping[int, int],
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """All cells, packed by the bucket of their signature."""
+    return bucket_rows(n_buckets, hot_pieces, _cells(rules, in_crowds, batches))
 
 
 def compare(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,6 +99,26 @@ def _stretches(words: Ragged, is_crowded: np.ndarray, linked: np.ndarray, rules:
     return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
 
 
+def _cells(rules: PassageRules, in_crowds: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The cells of whole documents, or of their crowded starts.
+
+    A cell whose signature comes from words that were found already serves as a partner, but wants none itself.
+    """
+    for batch in bounded(batches, "words", _BATCH_BYTES):
+        words = Ragged.from_bytes(batch["words"], np.uint32)
+        doc_ids, digests = batch["key"].flatten()
+        keys = {"doc_id": doc_ids.fill_null(0), "has_id": doc_ids.is_valid(), "digest": digests}
+        for cells, is_wanted in _crowd_cells(batch, words, rules) if in_crowds else _all_cells(words, rules):
+            owners, records = words.owners(cells.firsts), np.empty(len(cells.firsts), CELL)
+            for name, values in keys.items():
+                records[name] = values.to_numpy(zero_copy_only=False)[owners]
+            records["signature"], records["is_wanted"] = cells.signatures, is_wanted
+            records["start"], records["starts"] = cells.firsts - words.offsets[owners], cells.lasts - cells.firsts + 1
+            records["anchor"] = np.where(cells.is_anchored, cells.centres[0], cells.firsts) - words.offsets[owners]
+            records["is_anchored"] = cells.is_anchored
+            yield records
+
+
 def _all_cells(words: Ragged, rules: PassageRules) -> Iterator[tuple[Cells, np.ndarray]]:
     return ((cells, np.ones(len(cells.firsts), bool)) for cells in _band_cells(words, rules, in_crowds=False))
 

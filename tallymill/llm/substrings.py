@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm import crowds, passage_batches
+from tallymill.llm import crowds, link_batches, passage_batches
 from tallymill.llm.expressions import SPACE
-from tallymill.llm.passage_batches import CELL_COLUMNS, PASSAGES_TYPE, TEXT_COLUMNS
+from tallymill.llm.link_batches import BUCKET_COLUMNS, LINK_COLUMNS
+from tallymill.llm.passage_batches import PASSAGES_TYPE, TEXT_COLUMNS
 from tallymill.llm.passage_matching import PassageRules, without_words
 from tallymill.llm.rows import (
     KEY_TYPE,
@@ -44,9 +45,12 @@ from tallymill.operators.skew import PIECES_PER_PARTITION, find_hot_keys, salted
 # A long match is compared in pieces of about this many words, which bounds the size of a row.
 PIECE_WORDS = 2048
 
-# One document in so many is enough to tell which signatures are hot. This affects the balance only.
+# One document in so many tells the number of cells, and which signatures are hot. This affects the balance only.
 SIZING_STRIDE = 32
 
+# There is a bucket of signatures for about so many cells, which bounds a task's memory. Each is linked whole.
+BUCKET_CELLS = 128 * 1024
+
 _WORD_BYTES = 4
 
 
@@ -151,36 +155,30 @@ def _links(texts: DataFrame, rules: PassageRules, keep: Store, in_crowds: bool)
     The first cell of a shared signature is its own partner. A hot signature is salted. The first cells of its pieces
     are combined afterwards into a constant map, with one entry per hot signature and so at most four per partition.
     """
-    cell_rows = partial(passage_batches.cell_rows, rules, in_crowds)
-    sampled = texts.sample(1 / SIZING_STRIDE, seed=0).mapInArrow(cell_rows, CELL_COLUMNS)
+
+    def link_rows(bucket: pa.Table) -> pa.Table:
+        return link_batches.link_rows(rules.few_holders, list(hot), bucket)
+
+    n_buckets, hot = _bucket_sizing(texts, rules, keep, in_crowds)
+    cells = texts.mapInArrow(partial(passage_batches.cell_rows, rules, in_crowds, n_buckets, hot), BUCKET_COLUMNS)
+    # With only a few buckets for each partition, hashing them would give some tasks several times their share.
+    buckets = cells.repartitionById(shuffle_partitions(cells), "bucket").groupBy("bucket")
+    links = keep(buckets.applyInArrow(link_rows, LINK_COLUMNS))
+    return (_with_first_of_pieces(links) if hot else links).where("is_wanted")
+
+
+def _bucket_sizing(texts: DataFrame, rules: PassageRules, keep: Store, in_crowds: bool) -> tuple[int, dict[int, int]]:
+    """The number of buckets for the cells, and the number of pieces for each hot signature."""
+    signature_rows = partial(passage_batches.signature_rows, rules, in_crowds)
+    sampled = texts.sample(1 / SIZING_STRIDE, seed=0).mapInArrow(signature_rows, "signature bigint")
     seen = keep(sampled.groupBy("signature").count())
     size = F.when(F.col("count") > rules.few_holders, F.col("count") * SIZING_STRIDE).otherwise(F.col("count"))
     hot = find_hot_keys(seen.withColumn("size", size), "signature", weight="size")
 
-    cells = texts.mapInArrow(cell_rows, CELL_COLUMNS)
-    pieces = hot.pieces(PIECES_PER_PARTITION * shuffle_partitions(cells))
-    piece = F.pmod(F.hash(F.spark_partition_id(), "doc_id", "digest", "start"), pieces)
-    salt = F.when(hot.condition(), piece) if hot else F.lit(None)
-    bucket = F.col("signature").bitwiseXOR(F.coalesce("salt", F.lit(0)))
-    cells = cells.withColumn("salt", salt.cast("bigint")).withColumn("bucket", bucket).drop("signature")
-
-    group, is_hot = Window.partitionBy("bucket"), F.col("salt").isNotNull()
-    holders = F.sum(F.when(F.col("anchor").isNull(), rules.few_holders).otherwise(1)).over(group)
-    shared = cells.withColumn("holders", holders).where(is_hot | (F.col("holders") > 1))
-    key, anchor = F.struct("doc_id", "digest"), F.col("start") + F.coalesce("anchor", F.lit(0))
-    shared = shared.withColumn("place", F.struct(key.alias("key"), anchor.alias("anchor")))
-
-    in_order = group.orderBy("place", "start")
-    first = F.first("place").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier = F.array_compact(F.array(*[F.lag("place", n).over(in_order) for n in range(1, rules.few_holders)]))
-    is_crowded = is_hot | (F.col("holders") > rules.few_holders)
-    partners = F.when(is_crowded | (F.size(earlier) == 0), F.array(first)).otherwise(earlier)
-    linked = shared.withColumn("partners", partners)
-    hot_signature = F.col("bucket").bitwiseXOR(F.col("salt")).alias("hot_signature")
-    columns = "place.*", "start", "starts", "is_wanted", is_crowded.alias("is_crowded"), hot_signature
-    is_needed = F.col("is_wanted") | (is_hot & F.array_contains("partners", F.col("place")))
-    links = keep(linked.where(is_needed).select(*columns, F.explode("partners").alias("partner")))
-    return (_with_first_of_pieces(links) if hot else links).where("is_wanted")
+    n_cells, partitions = SIZING_STRIDE * (seen.agg(F.sum("count")).first()[0] or 0), shuffle_partitions(texts)
+    n_buckets = partitions * max(n_cells // (partitions * BUCKET_CELLS), PIECES_PER_PARTITION)
+    pieces = seen.where(hot.condition()).select("signature", hot.pieces(n_buckets)).collect() if hot else []
+    return n_buckets, dict(pieces)
 
 
 def _with_first_of_pieces(links: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from tallymill.llm import crowd_batches, crowds, jobs, substrings
 from tallymill.llm.batches import Ragged, scramble
@@ -171,6 +172,26 @@ def test_a_long_text_is_not_copied_to_every_circle_that_it_shares_a_phrase_with(
     assert work["shuffled_bytes"] < 60 * sum(map(len, texts.values()))
 
 
+def test_words_of_every_length_get_their_xxh32():
+    words = [(letters * 40)[:size] for size in range(1, 40) for letters in ("abcdefg", "\0", "é字\U0010ffff")]
+    texts = ["skipped", " ".join(words), None, "", " \n", *words]
+    for batch in (pa.record_batch({"key": range(len(texts)), "text": texts})[part] for part in np.s_[1:, 2:5]):
+        hashed = pa.Table.from_batches(hash_words([batch]))["words"].to_pylist()
+        expected = [[xxh32_intdigest(w) for w in (text or "").encode().split()] for text in batch["text"].to_pylist()]
+        assert [np.frombuffer(content, np.uint32).tolist() for content in hashed] == expected
+
+
+def test_text_that_repeats_nothing_is_not_shuffled_as_a_row_per_cell(spark):
+    """The texts are made up. Only the last repeats a passage, from the one without an id."""
+    texts = {n or None: prose(n, 2_000) for n in range(200)}
+    texts[200] = texts[None][500:600]
+    table = documents(spark, [(n, " ".join(texts[n])) for n in texts])
+    with measured(spark) as work:
+        found = removed(substrings.mark_repeats(table))
+    assert {n: words for n, words in found.items() if words} == {200: set(range(100))}
+    assert work["shuffled"] < sum(map(len, texts.values())) / 20
+
+
 def test_a_crowd_whose_shingles_are_counted_in_many_packs_gives_the_words_of_brute_force(spark, monkeypatch):
     """The variants are made up. The first has no id."""
     monkeypatch.setattr(crowds, "PACK_BYTES", 2 * 1024)
