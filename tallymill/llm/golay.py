near_duplicate_groups: send each fingerprint to a fifth as many buckets

Symptom: The near-duplicate search shuffled 6.5 times the bytes for 5 times the documents, and its bucket stages took over a third of the task time.
Evidence: Every fingerprint was copied to about 102 Golay buckets, with keys long enough for billions of documents: 24.0 million rows and 312 of 336 shuffled MB at 0.51 GB.
Fix: Up to 100 million distinct fingerprints, use about 19 shorter Golay keys that still miss no pair, and drop chance meetings before they reach Python. Larger corpora keep the long keys.
Effect: at 0.6 GB of input CPU 693 -> 589 s, shuffle 0.59 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 69 -> 42 MB; at 6 GB of input CPU 3124 -> 1795 s, shuffle 5.81 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 6.37 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 168 -> 50 MB; with hot keys, at 0.6 GB of input CPU 596 -> 364 s, shuffle 0.49 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 71 -> 42 MB.

@@ -14,6 +14,9 @@ A fingerprint is cut into three segments, and four differing bits fall on them i
 
 That makes about a hundred keys per fingerprint, of 33 to 36 bits each. A single index would have 12 bits, and
 its buckets would grow with the corpus from a few thousand documents on.
+
+*Short* keys leave one index out. They are a segment itself in the first case, and in the second an index of each
+of the two segments that differ in one bit. That makes about 19 keys per fingerprint, of 21 to 24 bits each.
 """
 
 from itertools import combinations, permutations, product
@@ -40,14 +43,39 @@ def fuzzy_indices(words: np.ndarray) -> np.ndarray:
 
 def bucket_keys(fingerprints: np.ndarray) -> Ragged:
     """The keys of each fingerprint. The bits above the 36th say which kind of key it is."""
-    shifts = offsets_of(np.array(SEGMENT_BITS))
-    segments = [(fingerprints.view(np.int64) >> shift) & (2**bits - 1) for shift, bits in zip(shifts, SEGMENT_BITS)]
+    segments = _segments(fingerprints)
     fuzzy = [fuzzy_indices(segment) for segment in segments]
 
     # NONE has all bits set, so a key that is built from it comes out negative.
     kinds = [segments[exact][:, None] << INDEX_BITS | fuzzy[other] for exact, other in permutations(range(3), 2)]
     first, second, third = np.array([picks for picks in product(range(FUZZY_INDICES), repeat=3) if 0 in picks]).T
     kinds.append(fuzzy[0][:, first] << 2 * INDEX_BITS | fuzzy[1][:, second] << INDEX_BITS | fuzzy[2][:, third])
+    return _numbered(kinds)
+
+
+def short_bucket_keys(fingerprints: np.ndarray) -> Ragged:
+    """The short keys of each fingerprint. They miss no pair either, but unrelated fingerprints share them sooner."""
+    segments = _segments(fingerprints)
+    fuzzy = [fuzzy_indices(segment) for segment in segments]
+
+    kinds = [segment[:, None] for segment in segments]
+    for first, second in combinations(range(3), 2):
+        # Of two words one bit apart, exactly one has an even number of set bits. Its fingerprint gives the home of
+        # the first segment, and the other fingerprint that of the second.
+        is_even = np.bitwise_count(segments[first])[:, None] % 2 == 0
+        from_first_home = fuzzy[first][:, :1] << INDEX_BITS | fuzzy[second]
+        from_second_home = fuzzy[first] << INDEX_BITS | fuzzy[second][:, :1]
+        kinds.append(np.where(is_even, from_first_home, from_second_home))
+    return _numbered(kinds)
+
+
+def _segments(fingerprints: np.ndarray) -> list[np.ndarray]:
+    shifts = offsets_of(np.array(SEGMENT_BITS))
+    return [(fingerprints.view(np.int64) >> shift) & (2**bits - 1) for shift, bits in zip(shifts, SEGMENT_BITS)]
+
+
+def _numbered(kinds: list[np.ndarray]) -> Ragged:
+    """Each fingerprint's keys of all kinds, marked with their kind and without those built from ``NONE``."""
     keys = np.hstack([keys | number << 3 * INDEX_BITS for number, keys in enumerate(kinds)])
     return Ragged(keys[keys >= 0], offsets_of((keys >= 0).sum(axis=1)))
 

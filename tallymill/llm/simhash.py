@@ -4,14 +4,14 @@ Copies collapse to one fingerprint before any search. The buckets of ``golay`` m
 are exactly those that comparing all fingerprints would give.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm import golay
@@ -30,6 +30,12 @@ BLOCK_SIZE = 512
 # One fingerprint in so many is enough to tell which buckets are crowded. This affects the balance only.
 SIZING_STRIDE = 16
 
+# Up to this many distinct fingerprints, those that share a short key by chance fit into one block.
+SHORT_KEYS_UP_TO = 100_000_000
+
+# Up to this many fingerprints are tested for a close pair sooner than they are handed to Python.
+_SCREENED_MEMBERS = 16
+
 _SHINGLES_AT_ONCE = 1 << 18
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -77,11 +83,13 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"The buckets find every pair only up to {golay.MAX_DISTANCE} differing bits.")
+    needs_long_keys = fingerprints.count() > SHORT_KEYS_UP_TO
+    keys_of = golay.bucket_keys if needs_long_keys else golay.short_bucket_keys
     sample = fingerprints.where(F.pmod(F.hash("fingerprint"), F.lit(SIZING_STRIDE)) == 0)
-    sizes = _in_buckets(sample).groupBy("bucket").agg((F.count("*") * SIZING_STRIDE).alias("members"))
+    sizes = _in_buckets(sample, keys_of).groupBy("bucket").agg((F.count("*") * SIZING_STRIDE).alias("members"))
     crowded = store(sizes.where(F.col("members") > BLOCK_SIZE))
     spread = fingerprints.repartition(shuffle_partitions(fingerprints), "fingerprint")
-    members = lookup_join(_in_buckets(spread), crowded, ["bucket"], "left", fact_count="members")
+    members = lookup_join(_in_buckets(spread, keys_of), crowded, ["bucket"], "left", fact_count="members")
 
     blocks = F.coalesce(F.ceil(F.col("members") / BLOCK_SIZE), F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
@@ -90,9 +98,12 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     dealt = placed.select("bucket", pair.alias("pair"), "fingerprint").repartition("bucket", "pair")
     meetings = dealt.groupBy("bucket", "pair").agg(F.collect_list("fingerprint").alias("members"))
 
-    # Close fingerprints share dozens of buckets, so the same few meet again and again.
-    distinct = meetings.where(F.size("members") > 1).select(F.sort_array("members").alias("members")).distinct()
-    return distinct.mapInArrow(partial(_verify, max_distance), "a bigint, b bigint")
+    promising = meetings.where(_may_hold_a_pair(F.col("members"), max_distance))
+    candidates = promising.select(F.sort_array("members").alias("members"))
+    if needs_long_keys:
+        # Close fingerprints share dozens of these buckets, so the same few meet again and again.
+        candidates = candidates.distinct()
+    return candidates.mapInArrow(partial(_verify, max_distance), "a bigint, b bigint")
 
 
 def fingerprints_of(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -133,8 +144,17 @@ def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     return lookup_join(prints, heads, ["fingerprint"], "left", fact_count="copies")
 
 
-def _in_buckets(fingerprints: DataFrame) -> DataFrame:
-    return fingerprints.mapInArrow(_bucket_rows, "bucket bigint, fingerprint bigint")
+def _in_buckets(fingerprints: DataFrame, keys_of: Callable[[np.ndarray], Ragged]) -> DataFrame:
+    return fingerprints.mapInArrow(partial(_bucket_rows, keys_of), "bucket bigint, fingerprint bigint")
+
+
+def _may_hold_a_pair(members: Column, max_distance: int) -> Column:
+    """False for a lone fingerprint, and for a few of which no two are close. Most meetings are by chance."""
+
+    def has_neighbour(a: Column) -> Column:
+        return F.exists(members, lambda b: (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_distance))
+
+    return (F.size(members) > 1) & ((F.size(members) > _SCREENED_MEMBERS) | F.exists(members, has_neighbour))
 
 
 def _fingerprint(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +163,12 @@ def _fingerprint(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Itera
         yield pa.record_batch({"key": batch["key"], "fingerprint": prints.view(np.int64)})
 
 
-def _bucket_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bucket_rows(
+    keys_of: Callable[[np.ndarray], Ragged], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = batch["fingerprint"].to_numpy()
-        keys = golay.bucket_keys(prints)
+        keys = keys_of(prints)
         yield pa.record_batch({"bucket": keys.values, "fingerprint": np.repeat(prints, keys.lengths())})
 
 

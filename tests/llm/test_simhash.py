@@ -8,7 +8,7 @@ import xxhash
 from tallymill.llm import golay, jobs, simhash
 from tallymill.operators.components import connected_components
 from tests.llm.support import awkward_rows, documents, nulls_first, prose
-from tests.support import frame, read_rows, rows_of
+from tests.support import frame, measured, read_rows, rows_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -49,12 +49,13 @@ def test_the_code_is_perfect_and_gives_one_or_six_indices():
     assert np.bincount((indices != golay.NONE).sum(axis=1)).tolist() == [0, 1 + 23 + 253, 0, 0, 0, 0, 1771]
 
 
-def test_fingerprints_share_a_key_however_four_bits_fall_on_the_segments():
+@pytest.mark.parametrize("keys_of", [golay.bucket_keys, golay.short_bucket_keys])
+def test_fingerprints_share_a_key_however_four_bits_fall_on_the_segments(keys_of):
     chance, segments = random.Random(1), [range(0, 22), range(22, 43), range(43, 64)]
     for errors in (errors for errors in product(range(5), repeat=3) if sum(errors) <= 4):
         flips = [sum(1 << b for bits, n in zip(segments, errors) for b in chance.sample(bits, n)) for _ in range(400)]
         prints = np.array([chance.getrandbits(64) for _ in flips], np.uint64)
-        ours, theirs = golay.bucket_keys(prints), golay.bucket_keys(prints ^ np.array(flips, np.uint64))
+        ours, theirs = keys_of(prints), keys_of(prints ^ np.array(flips, np.uint64))
         assert all(set(ours.row(n).tolist()) & set(theirs.row(n).tolist()) for n in range(len(flips))), errors
 
 
@@ -63,6 +64,36 @@ def test_unrelated_fingerprints_hardly_ever_meet():
     assert len(keys) - len(np.unique(keys)) < 20
 
 
+def test_chance_meetings_under_short_keys_fit_into_a_block_while_those_are_used():
+    count = 200_000
+    keys = golay.short_bucket_keys(np.random.default_rng(1).integers(0, 2**64, count, np.uint64)).values
+    sizes = np.unique(keys, return_counts=True)[1]
+    others_per_fingerprint = (sizes * (sizes - 1)).sum() / len(keys) / count
+    assert others_per_fingerprint * simhash.SHORT_KEYS_UP_TO < simhash.BLOCK_SIZE / 2
+
+
+def test_the_search_shuffles_few_rows_per_fingerprint(spark):
+    fingerprints = spark.range(5_000).selectExpr("xxhash64(id) AS fingerprint")
+    with measured(spark) as work:
+        assert simhash.fingerprint_links(fingerprints).collect() == []
+    assert work["shuffled"] < 25 * 5_000
+
+
+@pytest.mark.parametrize("max_distance", [0, 2, 4])
+@pytest.mark.parametrize("long_keys", [False, True])
+def test_links_connect_crowds_and_lone_pairs_as_all_pairs_would(spark, monkeypatch, long_keys, max_distance):
+    if long_keys:
+        monkeypatch.setattr(simhash, "SHORT_KEYS_UP_TO", 0)
+    chance, prints = random.Random(4), {0, -1, -(2**63), 2**63 - 1}
+    for size in [2] * 150 + [10, 30, 200]:
+        centre = chance.getrandbits(64)
+        flips = [sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 3))) for _ in range(size)]
+        prints |= {(centre ^ flip) - 2**63 for flip in flips}
+    table = frame(spark, [(value,) for value in prints], fingerprint="bigint")
+    close = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance]
+    assert plain_groups(prints, rows_of(simhash.fingerprint_links(table, max_distance))) == plain_groups(prints, close)
+
+
 def test_components_of_a_sorted_path_a_star_and_a_random_graph(spark):
     chance = random.Random(2)
     links = [(n, n + 1) for n in range(25)] + [(-1, -n) for n in range(2, 60)] + [(900, 900), (901, 902), (902, 901)]
