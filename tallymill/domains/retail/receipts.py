retail_transaction_stats: count products apart from the receipts' money

Symptom: The receipt statistics shuffled 51 MB for a table of about 5 MB.
Evidence: Six money sums went through a shuffle by receipt and product (901,406 rows, 29 MB). That scattered each receipt, so the shuffle by receipt combined little (685,532 rows, 22 MB).
Fix: Sum money straight per receipt, and count distinct receipt and product pairs in a shuffle of ids and flags only. Both combine before they shuffle, and nothing is broadcast.
Effect: at 1 GB of input CPU 280 -> 215 s, shuffle 0.55 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.08 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 498 -> 486 s, shuffle 3.44 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.51 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 264 -> 166 s, shuffle 0.44 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.08 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 218 -> 101 MB.

@@ -15,32 +15,19 @@ SKETCH_ACCURACY = 2_000
 
 def transaction_stats(lines: DataFrame) -> DataFrame:
     """Per shopper group: receipts, their share of all, and their mean products, revenue and discount."""
-    cents = _line_cents()
-    per_product = (
-        lines.where(not_null("txn_id"))
-        .groupBy("txn_id", "prod_id")
-        .agg(*_sums_by_group(cents=cents, percent_cents=cents * or_zero("discount")))
-    )
-    receipts = per_product.groupBy("txn_id").agg(
-        *[
-            F.struct(
-                F.count_if(not_null("prod_id") & F.col(f"{group}_cents").isNotNull()).alias("products"),
-                F.sum(f"{group}_cents").alias("cents"),
-                ratio(F.sum(f"{group}_percent_cents"), F.lit(100 * 100), 0).alias("discount"),
-            ).alias(group)
-            for group in _shopper_groups()
-        ]
-    )
+    lines, count = lines.where(not_null("txn_id")), F.count("cents")
+    # Products are only needed in total. Counting them apart keeps the money out of the shuffle by product.
     groups = (
-        receipts.unpivot([], list(_shopper_groups()), "shopper_group", "receipt")
-        .where(F.col("receipt.cents").isNotNull())
+        _receipt_values(lines)
+        .unionByName(_product_totals(lines), allowMissingColumns=True)
         .groupBy("shopper_group")
         .agg(
-            F.count("*").alias("receipts"),
-            mean("receipt.products", 0).alias("mean_products"),
-            ratio(F.sum("receipt.cents"), F.count("*") * 100).alias("mean_revenue"),
-            mean("receipt.discount").alias("mean_discount"),
+            count.alias("receipts"),
+            ratio(F.sum("products"), count, 0).alias("mean_products"),
+            ratio(F.sum("cents"), count * 100).alias("mean_revenue"),
+            mean("discount").alias("mean_discount"),
         )
+        .where(F.col("receipts") > 0)
     )
     share_of_all = percent(F.col("receipts"), F.max("receipts").over(Window.partitionBy())).alias("share_percent")
     return groups.select("shopper_group", "receipts", share_of_all, "mean_products", "mean_revenue", "mean_discount")
@@ -68,6 +55,30 @@ def revenue_quantiles_approx(lines: DataFrame, levels: Sequence[int] = (25, 50,
     return by_level.select("shopper_group", "percentile_level", "receipts", "approx_revenue")
 
 
+def _receipt_values(lines: DataFrame) -> DataFrame:
+    """A row per shopper group and receipt of that group: its revenue in ``cents``, and its rounded ``discount``."""
+    cents = _line_cents()
+    sums = lines.groupBy("txn_id").agg(*_sums_by_group(cents=cents, percent_cents=cents * or_zero("discount")))
+    values = [
+        F.struct(
+            F.col(f"{group}_cents").alias("cents"),
+            ratio(F.col(f"{group}_percent_cents"), F.lit(100 * 100), 0).alias("discount"),
+        ).alias(group)
+        for group in _shopper_groups()
+    ]
+    receipts = sums.select(values).unpivot([], list(_shopper_groups()), "shopper_group", "receipt")
+    return receipts.where(F.col("receipt.cents").isNotNull()).select("shopper_group", "receipt.*")
+
+
+def _product_totals(lines: DataFrame) -> DataFrame:
+    """A row per shopper group: the number of distinct ``products`` on a receipt, summed over its receipts."""
+    groups = _shopper_groups()
+    in_groups = [F.bool_or(belongs).alias(group) for group, belongs in groups.items()]
+    bought = lines.where(not_null("prod_id")).groupBy("txn_id", "prod_id").agg(*in_groups)
+    totals = bought.agg(*[F.count_if(group).alias(group) for group in groups])
+    return totals.unpivot([], list(groups), "shopper_group", "products")
+
+
 def _line_cents() -> Column:
     """A line's revenue in whole cents, which take a third of the room of wide decimals in a shuffle."""
     return or_zero(F.col("qty") * hundredths(F.col("price")))

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 from tallymill.domains.retail import jobs
-from tests.support import lookup, rows_of, write_sources
+from tests.support import lookup, measured, rows_of, write_sources
 
 TREE = [
     lookup(1, "Category", "City"),
@@ -33,6 +33,30 @@ def test_the_two_readings_of_a_triple(spark, tmp_path):
     ]
 
 
+def test_receipt_statistics_of_mixed_repeated_and_incomplete_lines(spark, tmp_path):
+    mixed = [("t", "a", 1, "1.00", 25, True)] * 2 + [("t", "a", 1, "2.00", 0, False), ("t", "b", -1, "1.00", 0, None)]
+    no_product, no_receipt = ("u", None, None, None, None, False), (None, "c", 1, "9.00", 0, True)
+
+    def stats(name: str, lines: list[tuple]) -> list[tuple]:
+        return rows_of(jobs.transaction_stats(spark, write_sources(tmp_path / name, retail_sales=lines)))
+
+    assert stats("all", [*mixed, no_product, no_receipt]) == [
+        ("all", 2, "100.00", 1, "1.50", "0.50"),
+        ("member", 1, "50.00", 1, "2.00", "1.00"),
+        ("non_member", 2, "100.00", 1, "1.00", "0.00"),
+    ]
+    assert stats("no_products", [no_product]) == [(g, 1, "100.00", 0, "0.00", "0.00") for g in ("all", "non_member")]
+    assert stats("no_receipts", [no_receipt]) == []
+
+
+def test_receipt_statistics_shuffle_each_product_of_a_receipt_once(spark, tmp_path, shuffled_joins):
+    lines = [(f"t{n}", code, 1, "1.00", 0, True) for n in range(500) for code in "abcdef"]
+    source = write_sources(tmp_path, retail_sales=lines)
+    with measured(spark) as work:
+        jobs.transaction_stats(spark, source).collect()
+    assert work["shuffled"] < len(lines) + 500 + 100
+
+
 def test_sketched_percentiles_are_real_values_within_the_rank_error(spark, tmp_path):
     chance = random.Random(3)
     lines = [
